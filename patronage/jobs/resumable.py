@@ -1,0 +1,92 @@
+"""A multi-country run that can be stopped at any moment and finished by a later attempt."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import partial
+
+from patronage.jobs.export_jobs import CUSTOMER_JOB, RFM_JOB, ExportJob
+from patronage.paths import SharedPath
+from patronage.reporting import log
+from patronage.session import concurrently
+from patronage.settings import Settings
+from patronage.sources import Sources
+from patronage.sources.exports import ExportFolder, StagedExport
+from patronage.workspace import materialize
+
+
+class ResumableRun:
+    """Keeps a record of its attempts and finished exports under ``_runs/{run_id}`` in the output folder.
+
+    An export is recorded only after it has been published, and published only after it has been written
+    whole. So whenever an attempt dies, the next one redoes exactly what has no record.
+    """
+
+    def __init__(self, output: ExportFolder, run_id: str, jobs: Sequence[ExportJob] = (CUSTOMER_JOB, RFM_JOB)) -> None:
+        self.output = output
+        self.jobs = jobs
+        self._attempts = output.root / "_runs" / run_id / "attempts"
+        self._finished = output.root / "_runs" / run_id / "finished"
+
+    def finished(self) -> dict[tuple[str, str], int]:
+        """For each finished ``(country, export name)``, the attempt that wrote it."""
+        return {(entry["country"], entry["export"]): entry["attempt"] for entry in _read_entries(self._finished)}
+
+    def attempt(
+        self,
+        sources: Sources,
+        countries: Sequence[str],
+        settings: Settings,
+        countries_at_once: int = 1,
+        should_stop: Callable[[], bool] = lambda: False,
+    ) -> bool:
+        """Work on what is unfinished, as of the first attempt's date. Returns whether the run is complete.
+
+        More ``countries_at_once`` share their scans, and lose more work when the attempt dies.
+        ``should_stop``, for instance the end of a maintenance window, is asked before each country is published.
+        """
+        finished = self.finished()
+        due = {job.name: [c for c in countries if (c, job.export.name) not in finished] for job in self.jobs}
+        waiting = sorted(set().union(*due.values()))
+        if not waiting:
+            return True
+        number, as_of = self._begin_attempt(settings.as_of)
+        settings = replace(settings, as_of=as_of)
+        for start in range(0, len(waiting), countries_at_once):
+            group = waiting[start : start + countries_at_once]
+            work = [(job, chosen) for job in self.jobs if (chosen := [c for c in group if c in due[job.name]])]
+            writes = (partial(self._stage, job, sources, chosen, settings) for job, chosen in work)
+            staged = concurrently(sources.spark, writes)
+            for country in group:
+                if should_stop():
+                    log.warning("attempt %d stopped before %s was published", number, country)
+                    return False
+                for export, (_, chosen) in zip(staged, work):
+                    if country in chosen:
+                        self._publish(export, country, number)
+            for export in staged:
+                export.scratch.discard()
+        return True
+
+    def _begin_attempt(self, as_of: date) -> tuple[int, date]:
+        earlier = _read_entries(self._attempts)
+        entry = {"attempt": len(earlier) + 1, "as_of": earlier[0]["as_of"] if earlier else as_of.isoformat()}
+        (self._attempts / f"{entry['attempt']}.json").write_bytes(json.dumps(entry).encode())
+        return entry["attempt"], date.fromisoformat(entry["as_of"])
+
+    def _stage(self, job: ExportJob, sources: Sources, countries: Sequence[str], settings: Settings) -> StagedExport:
+        rows = materialize(job.plan(job.read(sources, settings, countries), settings))
+        return self.output.stage(rows, job.export)
+
+    def _publish(self, staged: StagedExport, country: str, attempt: int) -> None:
+        path = staged.publish(country)
+        entry = {"country": country, "export": staged.export.name, "attempt": attempt, "path": path}
+        (self._finished / f"{staged.export.file_name(country)}.json").write_bytes(json.dumps(entry).encode())
+        log.info("attempt %d published %s", attempt, path)
+
+
+def _read_entries(folder: SharedPath) -> list[dict]:
+    return [json.loads((folder / name).read_bytes()) for name in folder.names()]
