@@ -11,11 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import half_year_ends, half_year_start
 from patronage.functions.money import share
 from patronage.operators.reshape import union_all
 from patronage.plans import customers, rfm
-from patronage.plans.accounts import ACCOUNT, dated_orders
+from patronage.plans.accounts import ACCOUNT, by_account, dated_orders
 from patronage.settings import Settings
 
 # An order counts as a response to a contact 1 to 30 days before it.
@@ -54,11 +53,7 @@ def response_rates(
     """Response by month, medium and the segment that customers had at the last half-year end before it."""
     sent = contacts(advertising).where(F.col("contact_date").between(first_day, last_day))
     followed = with_next_order(sent, dated_orders(transactions).where(F.col("order_date") > first_day))
-    half_years = 2 * (last_day.year - first_day.year) + (last_day.month > 6) - (first_day.month > 6) + 1
-    segments = rfm.scored_on_dates(addresses, transactions, half_year_ends(last_day, half_years), settings)
-    rows = followed.withColumn("as_of", F.date_sub(half_year_start(F.col("contact_date")), 1)).join(
-        segments, [*ACCOUNT, "as_of"]
-    )
+    rows = rfm.with_prior_segment(followed, "contact_date", first_day, last_day, addresses, transactions, settings)
     month = F.trunc("contact_date", "month").alias("contact_month")
     return rows.groupBy("country_code", month, "media_code", "customer_segment").agg(
         F.count("*").alias("contacts"),
@@ -78,4 +73,4 @@ def pressure(addresses: DataFrame, advertising: DataFrame) -> DataFrame:
         F.max("peak").alias("peak_contacts"),
         F.min(F.when(F.col("in_span") == F.col("peak"), F.col("contact_date"))).alias("peak_end"),
     )
-    return per_account.join(customers.consents(addresses), ACCOUNT)
+    return per_account.join(by_account(addresses).agg(customers.has_consent()), ACCOUNT)

@@ -20,7 +20,8 @@ def is_amount(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """The amount rounded to cents, halves away from zero; null for a decimal comma, unit or other text."""
-    return F.when(is_amount(text), text.try_cast(MONEY))
+    # Most tax fields are zero, and a comparison is far cheaper than the pattern.
+    return F.when(text == "0.00", F.lit(0).cast(MONEY)).when(is_amount(text), text.try_cast(MONEY))
 
 
 def amount_or_zero(amount: Column | str) -> Column:

@@ -22,13 +22,13 @@ MAX_HOLDERS = 20
 
 
 def contact_points(addresses: DataFrame, emails: DataFrame) -> DataFrame:
-    """The customers' distinct emails and phones that are no placeholders, with their first holder."""
+    """The emails and phones that link customers: one row per holder, with the ``first_holder``."""
     held = union_all([
         addresses.select(*ACCOUNT, normalized_phone(F.col("phone")).alias("contact_point")),
         of_customers(emails.select(*ACCOUNT, normalized_email(F.col("email_address")).alias("contact_point")), addresses),
     ]).dropna().distinct()
     holders = held.groupBy(*CONTACT_POINT).agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
-    return lookup(held, holders.where(F.col("holders") <= MAX_HOLDERS), CONTACT_POINT)
+    return lookup(held, holders.where(F.col("holders").between(2, MAX_HOLDERS)), CONTACT_POINT)
 
 
 def cluster_members(addresses: DataFrame, links: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def cluster_members(addresses: DataFrame, links: DataFrame) -> DataFrame:
 
 def households(addresses: DataFrame, emails: DataFrame) -> DataFrame:
     """Every customer with the ``cluster_id`` of their household."""
-    shared = contact_points(addresses, emails).where(F.col("holders") > 1)
+    shared = contact_points(addresses, emails)
     return cluster_members(addresses, shared.withColumnRenamed("first_holder", "other_customer_id"))
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronage.identity import duplicates, households
+from patronage.identity import duplicates, households, matching
+from patronage.operators.joins import lookup
+from patronage.plans.accounts import ACCOUNT
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import open_sources
+from patronage.workspace import output_folder
 
 
 def duplicate_customer_pairs(spark: SparkSession, input_root: str) -> DataFrame:
@@ -24,3 +28,17 @@ def household_rfm_segments(spark: SparkSession, input_root: str, settings: Setti
     """Segments of whole households, so that a loyal buyer with several accounts is not several lost ones."""
     shop = open_sources(spark, input_root)
     return households.pooled_segments(households.households(shop.addresses, shop.emails), shop.transactions, settings)
+
+
+def learned_customer_matching(
+    spark: SparkSession, input_root: str, output_root: str | None = None, threshold: float = 0.9
+) -> DataFrame:
+    """Pairs of similar customers with the learned chance that they are one person.
+
+    From ``threshold`` up, ``merged_id`` is the smallest id that the pair is chained to by such matches.
+    """
+    shop = open_sources(spark, input_root)
+    pairs = matching.scored_pairs(shop.addresses, shop.emails, output_folder(spark, output_root) / "models" / "matching.json")
+    is_match = F.col("match_probability") >= threshold
+    merged = lookup(pairs, households.cluster_members(shop.addresses, pairs.where(is_match)), ACCOUNT)
+    return merged.select(*pairs.columns, F.when(is_match, F.col("cluster_id")).alias("merged_id"))

@@ -101,7 +101,7 @@ def _metrics(ledger: DataFrame, as_of: date, since: date | None) -> DataFrame:
     if since is not None:
         entries = entries.where(slot >= since)
         counted = rfm.span_conditions(F.lit(since), slot)
-        counts = {span: inside & ~(counted[span] & (slot <= since)) for span, inside in counts.items()}
+        counts = {span: inside & ~counted[span] for span, inside in counts.items()}
     measures = [F.max("last_day").alias("recency")]
     for span, (orders, net) in rfm.SPANS.items():
         first_in_span = counts[span] & (F.col("previous_slot").isNull() | ~seen_in[span])

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_join_numbers = count(1)
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -21,19 +24,36 @@ def lookup(
     into one value meets both, at the price of one more shuffle of the smaller side. Spark still broadcasts
     a side that it finds small enough. Null keys match nothing; ``where`` is a further join condition.
     """
-    complete = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    packed = dimension.where(complete).withColumn("_lookup_key", F.struct(*keys)).drop(*keys)
-    same_key = F.struct(*keys) == F.col("_lookup_key")
-    return facts.join(packed, same_key if where is None else same_key & where, how).drop("_lookup_key")
+    return _join_on_packed_keys(facts, _without_null_keys(dimension, keys), keys, how, where)
 
 
-def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``parents LEFT JOIN children`` for a parent with very many children.
+def with_children(parents: DataFrame, keys: Sequence[str], *child_tables: DataFrame) -> DataFrame:
+    """``parents`` left-joined with each child table in turn, for a parent with very many children.
 
-    The right side of a left join cannot be split, so this is an inner join plus the childless parents.
+    The right side of a left join cannot be split. So every childless key gets one empty child, found from
+    the key columns alone, and the join becomes an inner one.
     """
-    childless = lookup(parents, children.select(*keys).distinct(), keys, "left_anti")
-    return childless.unionByName(lookup(children, parents, keys), allowMissingColumns=True)
+    parent_keys, rows = parents.select(*keys).distinct(), parents
+    for table in child_tables:
+        children = _without_null_keys(table, keys)
+        childless = parent_keys.join(children.select(*keys).distinct(), list(keys), "left_anti")
+        rows = _join_on_packed_keys(children.unionByName(childless, allowMissingColumns=True), rows, keys, "inner")
+    return rows
+
+
+def _without_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+
+
+def _join_on_packed_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None = None
+) -> DataFrame:
+    # Field names of its own keep this join from inheriting the partitioning of an earlier one on the same keys.
+    number = next(_join_numbers)
+    key = F.struct(*(F.col(name).alias(f"{name}_{number}") for name in keys))
+    packed = right.withColumn("_packed_key", key).drop(*keys)
+    same_key = key == F.col("_packed_key")
+    return left.join(packed, same_key if where is None else same_key & where, how).drop("_packed_key")
 
 
 def span_of(day: str, days: int) -> Column:

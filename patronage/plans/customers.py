@@ -36,19 +36,19 @@ DETAIL_COLUMNS = (
 )
 
 
-def profiles(addresses: DataFrame, settings: Settings) -> DataFrame:
+def profiles(addresses: DataFrame, settings: Settings, *further_aggregates: Column) -> DataFrame:
     """One row per customer. Each attribute is the first value that any of their address rows has for it."""
     return by_account(label_addresses(addresses, settings)).agg(
         *map(first_known, PROFILE_COLUMNS),
         country_label(F.col("country_code"), settings.country_labels).alias("country"),
         F.count("*").alias("address_rows"),
+        *further_aggregates,
     )
 
 
-def consents(addresses: DataFrame) -> DataFrame:
-    """Per customer, ``has_consent``: whether their latest statement on marketing is a clear yes."""
-    latest = by_account(addresses).agg(last_known("marketing_consent"))
-    return latest.select(*ACCOUNT, F.col("marketing_consent").eqNullSafe("Y").alias("has_consent"))
+def has_consent() -> Column:
+    """Aggregate over a customer's address rows: whether their latest statement on marketing is a clear yes."""
+    return last_known("marketing_consent").eqNullSafe("Y").alias("has_consent")
 
 
 def latest_advertising_measures(legacy: bool = False) -> list[Column]:
@@ -84,7 +84,7 @@ def analysis(
         if emails is None:
             raise ValueError("legacy figures depend on the number of email rows")
         customers = customers.join(legacy_multipliers(addresses, emails), ACCOUNT)
-    rows = with_children(customers, sales_by_order(transactions), ACCOUNT).withColumns({
+    rows = with_children(customers, ACCOUNT, sales_by_order(transactions)).withColumns({
         "total_net_sales": amount_or_zero("order_value"),
         "last_advertising_media": F.col("last_media_code"),
     })
@@ -112,7 +112,9 @@ def detail(
 ) -> DataFrame:
     """Every combination of an account's address, email and transaction rows, with its latest advertising."""
     labelled = label_addresses(addresses, settings).withColumnRenamed("row_seq", "address_seq")
-    rows = with_children(labelled, emails.withColumnRenamed("row_seq", "email_seq"), ACCOUNT)
-    rows = lookup(rows, latest_advertising(advertising, settings.legacy), ACCOUNT, "left")
-    rows = with_children(rows, transactions.withColumnRenamed("row_seq", "transaction_seq"), ACCOUNT)
-    return rows.select(*DETAIL_COLUMNS)
+    return with_children(
+        lookup(labelled, latest_advertising(advertising, settings.legacy), ACCOUNT, "left"),
+        ACCOUNT,
+        emails.withColumnRenamed("row_seq", "email_seq"),
+        transactions.withColumnRenamed("row_seq", "transaction_seq"),
+    ).select(*DETAIL_COLUMNS)

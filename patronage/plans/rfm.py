@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions import scoring
 from patronage.functions.aggregates import first_known
-from patronage.functions.dates import in_older_period, in_recent_period, recent_period_start
+from patronage.functions.dates import (
+    half_year_ends,
+    half_year_start,
+    in_older_period,
+    in_recent_period,
+    recent_period_start,
+)
 from patronage.functions.labels import bin_label
 from patronage.functions.money import MONEY, amount_or_zero, from_cents, to_cents
 from patronage.operators.ordering import keep_first
@@ -39,17 +45,20 @@ SEGMENT_COLUMNS = (
 
 
 def span_conditions(as_of: Column, day: Column) -> dict[str, Column]:
-    """For each span, whether a day that is not after ``as_of`` lies in it."""
-    return {"lifetime": F.lit(True), "older": in_older_period(day, as_of), "recent": in_recent_period(day, as_of)}
+    """For each span, whether the day lies in it."""
+    return {"lifetime": day <= as_of, "older": in_older_period(day, as_of), "recent": in_recent_period(day, as_of)}
 
 
 def order_metrics(transactions: DataFrame, as_of: Column, *further_keys: str) -> DataFrame:
-    """Per account and order number: its last date and, for each span, its cents and whether it touches it."""
-    cents = to_cents("net_amount")
-    measures = [F.max("transaction_date").alias("recency")]
-    for span, inside in span_conditions(as_of, F.col("transaction_date")).items():
+    """Per account and order number: its last date and, for each span, its cents and whether it touches it.
+
+    Undated and later rows lie in no span. Filtering those few out first would parse every date twice.
+    """
+    day, cents = F.col("transaction_date"), to_cents("net_amount")
+    measures = [F.max(F.when(day <= as_of, day)).alias("recency")]
+    for span, inside in span_conditions(as_of, day).items():
         measures += [F.bool_or(inside).alias(f"in_{span}"), F.sum(F.when(inside, cents)).alias(f"{span}_cents")]
-    return by_account(until(transactions, as_of), *further_keys, "order_number").agg(*measures)
+    return by_account(transactions, *further_keys, "order_number").agg(*measures)
 
 
 def merge_orders(per_order: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -122,11 +131,28 @@ def scored_on_dates(
     """``scored_customers`` as it stood on each of several dates, given in ``as_of``, from one scan."""
     each_date = F.explode(F.lit(list(dates)))
     keys = [*ACCOUNT, "as_of"]
-    metrics = roll_up(order_metrics(transactions.withColumn("as_of", each_date), F.col("as_of"), "as_of"), keys)
+    known_by_then = until(transactions.withColumn("as_of", each_date), F.col("as_of"))
+    metrics = roll_up(order_metrics(known_by_then, F.col("as_of"), "as_of"), keys)
     rows = accounts(addresses).withColumn("as_of", each_date).join(metrics, keys, "left")
     return with_scores(zero_filled(rows), settings, F.col("as_of"))
 
 
+def with_prior_segment(
+    events: DataFrame,
+    day: str,
+    first_day: date,
+    last_day: date,
+    addresses: DataFrame,
+    transactions: DataFrame,
+    settings: Settings,
+) -> DataFrame:
+    """The events of customers in a range of days, with their segment at the last half-year end before each."""
+    half_years = 2 * (last_day.year - first_day.year) + (last_day.month > 6) - (first_day.month > 6) + 1
+    scored = scored_on_dates(addresses, transactions, half_year_ends(last_day, half_years), settings)
+    dated = events.withColumn("as_of", F.date_sub(half_year_start(F.col(day)), 1))
+    return dated.join(scored.select(*ACCOUNT, "as_of", "customer_segment"), [*ACCOUNT, "as_of"]).drop("as_of")
+
+
 def registered_customers(addresses: DataFrame, preferences: DataFrame) -> DataFrame:
     """Per customer, their first email type and their first valid registration date."""
     email_types = by_account(preferences).agg(first_known("email_type"))

@@ -47,7 +47,7 @@ def mailing_list(
     rest_since: date,
 ) -> DataFrame:
     """The segments' customers who consent, subscribe, have an address and were left alone since a day."""
-    consenting = customers.consents(addresses).where("has_consent")
+    consenting = by_account(addresses).agg(customers.has_consent()).where("has_consent")
     scored = rfm.with_scores(rfm.with_metrics(consenting, transactions, settings.as_of), settings)
     subscribed = accounts(preferences.where(F.col("email_type").isin(*ADVERTISING_EMAIL_TYPES)))
     just_contacted = accounts(contacts(advertising).where(F.col("contact_date") >= rest_since))

@@ -98,6 +98,8 @@ class Settings:
 
     def updated(self, changes: Mapping[str, object]) -> Settings:
         """Apply plain data such as ``{"monetary_bins": {"edges": [150, 300, 750, 1500]}}``."""
+        if unknown := changes.keys() - vars(self).keys():
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         values = dict(changes)
         for name, value in changes.items():
             if name.endswith("_bins"):

@@ -8,14 +8,13 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.operators.reshape import union_all
-from patronage.paths import FileInfo, SharedPath
+from patronage.paths import SharedPath
 from patronage.reporting import local_table
 from patronage.sources.base import MissingInput, Sources
 from patronage.sources.dialect import SHOP_DIALECT, Dialect, unless_null_word
@@ -31,43 +30,55 @@ RECORD_BITS = 31
 PLACE_IN_TASK_MASK = (1 << 33) - 1
 
 
-@dataclass(frozen=True)
 class CsvFile:
-    """One source file, its non-empty pieces and the column names in its header."""
-
-    path: SharedPath
-    pieces: Sequence[FileInfo]
-    header: Sequence[str]
-    dialect: Dialect
-
-    @classmethod
-    def open(cls, path: SharedPath, dialect: Dialect = SHOP_DIALECT) -> CsvFile:
-        pieces = [piece for piece in path.entries() if piece.size]
-        if not pieces:
-            return cls(path, pieces, [], dialect)
-        start = (path / pieces[0].name if path.is_folder() else path).read_bytes(HEADER_BYTES)
-        text = io.StringIO(start.decode(dialect.encoding, errors="replace"), newline="")
-        return cls(path, pieces, next(filter(None, csv.reader(text, delimiter=dialect.separator)), []), dialect)
+    """One source file: its non-empty ``pieces``, and the column names in the ``header`` of the first."""
+
+    def __init__(self, path: SharedPath, dialect: Dialect = SHOP_DIALECT) -> None:
+        self.path = path
+        self.dialect = dialect
+        self.pieces = [piece for piece in path.entries() if piece.size]
+        first = path / self.pieces[0].name if self.pieces and path.is_folder() else path
+        start = first.read_bytes(HEADER_BYTES).decode(dialect.encoding, errors="replace") if self.pieces else ""
+        lines = io.StringIO(start, newline="")
+        self.header: list[str] = next(filter(None, csv.reader(lines, delimiter=dialect.separator)), [])
+        self._header_line = start[: lines.tell()]
 
     def scan(self, columns: Sequence[str]) -> DataFrame:
         """The named fields of every record (null where the header lacks one) and where it was read."""
-        # Spark can check every piece against the header only if that has no blank or repeated name.
-        usable = all(self.header) and len({name.lower() for name in self.header}) == len(self.header)
-        names = self.header if usable else [f"_c{place}" for place in range(len(self.header))]
-        spark = self.path.spark
-        reader = spark.read.options(**self.dialect.options(spark), enforceSchema=not usable)
-        records = reader.schema(StructType([StructField(name, StringType()) for name in names]))
+        records = self._records()
+        fields = [records[place] for place in range(len(self.header))]
 
         def field(name: str) -> Column:
-            return F.col(names[self.header.index(name)]) if name in self.header else F.lit(None).cast("string")
+            if name not in self.header:
+                return F.lit(None).cast("string")
+            value, *later = fields[self.header.index(name) :]
+            has_half_a_line_end = value.endswith("\r") & F.coalesce(*later, F.lit(None)).isNull()
+            return F.when(has_half_a_line_end, F.substring(value, 1, F.length(value) - 1)).otherwise(value)
 
-        return records.csv(self.path.pattern).select(
+        return records.select(
             F.col("_metadata.file_name").alias("_piece"),
             F.shiftright("_metadata.file_block_start", PAGE_BITS).alias("_page"),
             F.monotonically_increasing_id().bitwiseAND(PLACE_IN_TASK_MASK).alias("_place"),
             *(field(name).alias(name) for name in columns),
         )
 
+    def _records(self) -> DataFrame:
+        spark, names = self.path.spark, list(self.header)
+        reader = spark.read.options(**self.dialect.options(spark))
+        if self.dialect.quoted_line_breaks:
+            # Left to guess, Spark expects every record to end like the first and rewrites quoted line breaks.
+            # So records end at LF, a line that is only a CR is skipped, and a CR before the LF is cut off later.
+            reader = reader.options(lineSep="\n", comment="\r")
+            if self._header_line.endswith("\r\n") and not self._header_line.endswith('"\r\n'):
+                names[-1] += "\r"
+        # Spark can check every piece against the header only if that has no blank or repeated name.
+        if all(names) and len({name.lower() for name in names}) == len(names):
+            reader = reader.option("enforceSchema", False)
+        else:
+            names = [f"_c{place}" for place in range(len(names))]
+        records = reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(self.path.pattern)
+        return records.toDF(*(f"_c{place}" for place in range(len(names))))
+
 
 class CsvFolders(Sources):
     """Columns are found by name in each country's own header. Every source is parsed only once."""
@@ -108,7 +119,7 @@ class CsvFolders(Sources):
                 candidates = self.root.names()
             paths = {country: self.root / source_path(table, country) for country in candidates}
             self._files[table] = {
-                country: CsvFile.open(path, self.dialect) for country, path in paths.items() if path.exists()
+                country: CsvFile(path, self.dialect) for country, path in paths.items() if path.exists()
             }
         return self._files[table]
 

@@ -50,6 +50,14 @@ def replace_table(rows: DataFrame, path: SharedPath, partition_by: Sequence[str]
     return read_table(path)
 
 
+def replace_file(content: bytes, path: SharedPath) -> None:
+    """Make ``content``, such as a small model, the file at ``path``."""
+    staging = ScratchFolder(path.parent, "_staging")
+    (staging / path.name).write_bytes(content)
+    publish(staging / path.name, path)
+    staging.discard()
+
+
 def read_table(path: SharedPath) -> DataFrame:
     """A table written by ``replace_table``."""
     schema = _stored_schema(path)
