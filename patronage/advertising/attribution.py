@@ -20,7 +20,13 @@ def last_touches(orders: DataFrame, contacts: DataFrame) -> DataFrame:
     # A contact is the latest one up to the day of the next, so an order matches at most one row.
     is_latest = F.col("next_contact").isNull() | (F.col("order_date") <= F.col("next_contact"))
     touched = join_preceding(
-        orders, "order_date", daily.withColumn("next_contact", following), "contact_date", ACCOUNT, RESPONSE_DAYS, is_latest
+        orders,
+        "order_date",
+        daily.withColumn("next_contact", following),
+        "contact_date",
+        ACCOUNT,
+        RESPONSE_DAYS,
+        is_latest,
     )
     return touched.drop("next_contact").withColumn("days_before", F.datediff("order_date", "contact_date"))
 
@@ -87,6 +93,7 @@ def removal_effects(steps: DataFrame) -> DataFrame:
         )
 
     solved = steps.groupBy("country_code").applyInPandas(
-        solve, "country_code string, media_code string, journeys bigint, base_probability double, probability_without double"
+        solve,
+        "country_code string, media_code string, journeys bigint, base_probability double, probability_without double",
     )
     return solved.withColumn("removal_effect", 1 - share("probability_without", "base_probability"))

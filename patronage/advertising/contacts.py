@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import share
 from patronage.operators.reshape import union_all
-from patronage.plans import customers, rfm
+from patronage.plans import customers
 from patronage.plans.accounts import ACCOUNT, by_account, dated_orders
+from patronage.plans.snapshots import with_prior_segment
 from patronage.settings import Settings
 
 # An order counts as a response to a contact 1 to 30 days before it.
@@ -33,7 +34,8 @@ def with_next_order(contact_rows: DataFrame, orders: DataFrame) -> DataFrame:
     order_days = orders.select(*ACCOUNT, "order_date").distinct()
     eve = F.coalesce("contact_date", F.date_sub("order_date", 1))
     from_the_end = Window.partitionBy(*ACCOUNT).orderBy(eve.desc())
-    timeline = union_all([contact_rows, order_days]).withColumn("next_order_date", F.min("order_date").over(from_the_end))
+    next_order = F.min("order_date").over(from_the_end)
+    timeline = union_all([contact_rows, order_days]).withColumn("next_order_date", next_order)
     return timeline.where(F.col("contact_date").isNotNull()).drop("order_date")
 
 
@@ -53,7 +55,7 @@ def response_rates(
     """Response by month, medium and the segment that customers had at the last half-year end before it."""
     sent = contacts(advertising).where(F.col("contact_date").between(first_day, last_day))
     followed = with_next_order(sent, dated_orders(transactions).where(F.col("order_date") > first_day))
-    rows = rfm.with_prior_segment(followed, "contact_date", first_day, last_day, addresses, transactions, settings)
+    rows = with_prior_segment(followed, "contact_date", first_day, last_day, addresses, transactions, settings)
     month = F.trunc("contact_date", "month").alias("contact_month")
     return rows.groupBy("country_code", month, "media_code", "customer_segment").agg(
         F.count("*").alias("contacts"),

@@ -39,7 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     for flag, variable, purpose in (("--data-path", "DATA_PATH", "input"), ("--output-path", "OUTPUT_PATH", "output")):
         preset = os.environ.get(variable)
-        common.add_argument(flag, default=preset, required=not preset, help=f"the {purpose} root (default: ${variable})")
+        common.add_argument(
+            flag, default=preset, required=not preset, help=f"the {purpose} root (default: ${variable})"
+        )
     common.add_argument("--settings", type=Path, help="a TOML file that changes bins, labels or the as-of date")
     common.add_argument("--as-of", type=date.fromisoformat, help="the reporting date (default: today)")
     common.add_argument("--legacy", action="store_true", help="reproduce the figures of older exports")
@@ -75,13 +77,16 @@ def _run_jobs(options: argparse.Namespace) -> int:
         sources = open_sources(spark, options.data_path, dialect)
         return _resume(ResumableRun(output, options.run_id, MODES[options.mode]), sources, options.countries, settings)
     roots = options.data_path, options.output_path
-    outcome = run(spark, options.mode, options.countries, *roots, settings, single_file=options.single_file, dialect=dialect)
+    layout = {"single_file": options.single_file, "dialect": dialect}
+    outcome = run(spark, options.mode, options.countries, *roots, settings, **layout)
     return 1 if outcome.failures else 0
 
 
 def _resume(resumable: ResumableRun, sources: Sources, countries: Sequence[str], settings: Settings) -> int:
     """Countries with incomplete input are left for a later attempt."""
-    problems = {country: text for job in resumable.jobs for country, text in sources.problems(job.needs, countries).items()}
+    problems = {}
+    for job in resumable.jobs:
+        problems |= sources.problems(job.needs, countries)
     for country, problem in problems.items():
         log.error("%s is skipped: %s", country, problem)
     resumable.attempt(sources, [country for country in countries if country not in problems], settings)

@@ -36,24 +36,17 @@ def half_year_start(day: Column) -> Column:
     return F.make_date(F.year(day), F.when(F.month(day) <= 6, 1).otherwise(7), F.lit(1))
 
 
-def older_period_start(as_of: Column) -> Column:
-    """The first day of the older scoring period."""
-    return F.add_months(half_year_start(as_of), -12 * OLDER_PERIOD_YEARS)
-
-
-def recent_period_start(as_of: Column) -> Column:
-    """The first day of the recent scoring period."""
-    return F.add_months(half_year_start(as_of), -12 * RECENT_PERIOD_YEARS)
-
-
-def in_older_period(day: Column, as_of: Column) -> Column:
-    """Whether the day lies in the three years before the recent period."""
-    return (day >= older_period_start(as_of)) & (day < recent_period_start(as_of))
-
-
-def in_recent_period(day: Column, as_of: Column) -> Column:
-    """Whether the day lies in the recent period, which ends on the eve of the as-of date."""
-    return (day >= recent_period_start(as_of)) & (day < as_of)
+def scoring_periods(as_of: Column) -> Column:
+    """A struct of ``as_of`` and the first days of its periods, ``older_start`` and ``recent_start``.
+
+    The older period ends where the recent one starts, and that ends on the eve of the as-of date.
+    """
+    anchor = half_year_start(as_of)
+    return F.struct(
+        as_of.alias("as_of"),
+        F.add_months(anchor, -12 * OLDER_PERIOD_YEARS).alias("older_start"),
+        F.add_months(anchor, -12 * RECENT_PERIOD_YEARS).alias("recent_start"),
+    )
 
 
 def month_end(day: date, months_later: int = 0) -> date:

@@ -10,12 +10,13 @@ from patronage.operators.near_matches import near_pairs
 from patronage.plans.accounts import ACCOUNT, by_account
 from patronage.workspace import materialize
 
+DETAILS = ("first_name", "last_name", "birth_date", "postal_code", "city")
 MAX_NAME_EDITS = 2
 
 
 def persons(addresses: DataFrame) -> DataFrame:
     """Each customer's first known personal details. Names are trimmed and in lower case; ``name`` is both."""
-    known = by_account(addresses).agg(*map(first_known, ("first_name", "last_name", "birth_date", "postal_code", "city")))
+    known = by_account(addresses).agg(*map(first_known, DETAILS))
     folded = known.withColumns({part: F.lower(F.trim(part)) for part in ("first_name", "last_name", "city")})
     return folded.withColumn("name", F.concat("first_name", F.lit(" "), "last_name"))
 

@@ -23,11 +23,12 @@ MAX_HOLDERS = 20
 
 def contact_points(addresses: DataFrame, emails: DataFrame) -> DataFrame:
     """The emails and phones that link customers: one row per holder, with the ``first_holder``."""
-    held = union_all([
-        addresses.select(*ACCOUNT, normalized_phone(F.col("phone")).alias("contact_point")),
-        of_customers(emails.select(*ACCOUNT, normalized_email(F.col("email_address")).alias("contact_point")), addresses),
-    ]).dropna().distinct()
-    holders = held.groupBy(*CONTACT_POINT).agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
+    phones = addresses.select(*ACCOUNT, normalized_phone(F.col("phone")).alias("contact_point"))
+    mailboxes = emails.select(*ACCOUNT, normalized_email(F.col("email_address")).alias("contact_point"))
+    held = union_all([phones, of_customers(mailboxes, addresses)]).dropna().distinct()
+    holders = held.groupBy(*CONTACT_POINT).agg(
+        F.count("*").alias("holders"), F.min("customer_id").alias("first_holder")
+    )
     return lookup(held, holders.where(F.col("holders").between(2, MAX_HOLDERS)), CONTACT_POINT)
 
 
@@ -51,7 +52,7 @@ def with_cluster_size(members: DataFrame) -> DataFrame:
 
 def pooled_segments(members: DataFrame, transactions: DataFrame, settings: Settings) -> DataFrame:
     """Segment each cluster as one customer, and count the members whose own segment is another."""
-    orders = rfm.order_metrics(transactions, F.lit(settings.as_of))
+    orders = rfm.order_metrics(transactions, settings.as_of)
 
     def scored(rows: DataFrame, metrics: DataFrame, keys: list[str]) -> DataFrame:
         return rfm.with_scores(rfm.zero_filled(rows.join(rfm.roll_up(metrics, keys), keys, "left")), settings)

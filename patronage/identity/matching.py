@@ -10,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
-from operator import mul
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.text import text_or_empty
 from patronage.identity import duplicates, households
-from patronage.identity.duplicates import MAX_NAME_EDITS
+from patronage.identity.duplicates import DETAILS, MAX_NAME_EDITS
 from patronage.identity.households import CONTACT_POINT
 from patronage.models.stored import StoredModel
 from patronage.operators.joins import lookup
@@ -28,11 +27,10 @@ from patronage.operators.near_matches import near_texts
 from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT
-from patronage.session import concurrently
+from patronage.session import concurrently, shuffle_partitions
 from patronage.workspace import materialize
 
 PAIR = [*ACCOUNT, "other_customer_id"]
-DETAILS = ("first_name", "last_name", "birth_date", "postal_code", "city")
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
 
 # Every comparison gives one of these levels, or null if either side lacks the value.
@@ -63,7 +61,8 @@ def scored_pairs(addresses: DataFrame, emails: DataFrame, model_path: SharedPath
     persons, contact_points = concurrently(model_path.spark, (partial(materialize, rows) for rows in tables))
     candidates = materialize(compare(materialize(candidate_pairs(persons, contact_points)), persons, contact_points))
     strangers = compare(random_pairs(persons), persons, contact_points)
-    possible_pairs = sum(row["count"] * (row["count"] - 1) / 2 for row in persons.groupBy("country_code").count().collect())
+    countries = persons.groupBy("country_code").count()
+    possible_pairs = countries.agg(F.sum(F.col("count") / 2 * (F.col("count") - 1))).first()[0] or 0.0
     model = MatchModel.fit(candidates, strangers, possible_pairs).save(model_path)
     return candidates.select(*PAIR, model.probability().alias("match_probability"))
 
@@ -74,8 +73,11 @@ def candidate_pairs(persons: DataFrame, contact_points: DataFrame) -> DataFrame:
     They share an email or phone; or a birth date or postal code and one name, with the other name near.
     """
     rules = [
-        F.struct(F.concat(F.lit(f"{anchor}/{same}/"), F.col(anchor).cast("string")).alias("anchor"),
-                 text_or_empty(F.col(same)).alias("same"), text_or_empty(F.col(near)).alias("text"))
+        F.struct(
+            F.concat(F.lit(f"{anchor}/{same}/"), F.col(anchor).cast("string")).alias("anchor"),
+            text_or_empty(F.col(same)).alias("same"),
+            text_or_empty(F.col(near)).alias("text"),
+        )
         for anchor in ("birth_date", "postal_code")
         for same, near in (("first_name", "last_name"), ("last_name", "first_name"))
     ]
@@ -83,17 +85,24 @@ def candidate_pairs(persons: DataFrame, contact_points: DataFrame) -> DataFrame:
     members = persons.select(*ACCOUNT, F.inline(F.array(*rules))).dropna()
     firsts = materialize(members.groupBy(*block, "text").agg(F.min("customer_id").alias("first_holder")))
     other_firsts = firsts.withColumnsRenamed({"text": "other_text", "first_holder": "customer_id"})
-    near = near_texts(firsts, block, "text", MAX_NAME_EDITS).join(firsts, [*block, "text"]).join(other_firsts, [*block, "other_text"])
+    near = (
+        near_texts(firsts, block, "text", MAX_NAME_EDITS)
+        .join(firsts, [*block, "text"])
+        .join(other_firsts, [*block, "other_text"])
+    )
     found = union_all([lookup(members, firsts, [*block, "text"]), near, contact_points])
     ends = "customer_id", "first_holder"
-    ordered = found.select("country_code", F.least(*ends).alias("customer_id"), F.greatest(*ends).alias("other_customer_id"))
+    ordered = found.select(
+        "country_code", F.least(*ends).alias("customer_id"), F.greatest(*ends).alias("other_customer_id")
+    )
     return ordered.where(F.col("customer_id") != F.col("other_customer_id")).distinct()
 
 
 def random_pairs(persons: DataFrame) -> DataFrame:
     """About one pair per customer: neighbours in an order given by a hash, within evenly sized lots."""
-    lots = int(persons.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shuffled = Window.partitionBy("country_code", F.pmod(F.hash("customer_id"), F.lit(lots))).orderBy(F.xxhash64("customer_id"))
+    lots = shuffle_partitions(persons.sparkSession)
+    lot = F.pmod(F.hash("customer_id"), F.lit(lots))
+    shuffled = Window.partitionBy("country_code", lot).orderBy(F.xxhash64("customer_id"))
     return persons.select(*ACCOUNT, F.lead("customer_id").over(shuffled).alias("other_customer_id")).dropna()
 
 
@@ -153,10 +162,10 @@ class MatchModel(StoredModel):
 
     def probability(self) -> Column:
         """The chance that a compared pair is one person."""
-        expected = {
-            kind: reduce(mul, (F.coalesce(F.get(F.lit(list(levels)), name), F.lit(1.0)) for name, levels in self.chances[kind].items()), F.lit(count))
-            for kind, count in self.pairs.items()
-        }
+        expected = {kind: F.lit(count) for kind, count in self.pairs.items()}
+        for kind, comparisons in self.chances.items():
+            for name, levels in comparisons.items():
+                expected[kind] *= F.coalesce(F.get(F.lit(list(levels)), name), F.lit(1.0))
         return expected["same_person"] / sum(expected.values())
 
 
@@ -169,6 +178,7 @@ def _level_chances(
 ) -> dict[str, list[float]]:
     chances = {}
     for name in COMPARISONS:
-        totals = np.array([counts[patterns[name] == level].sum() + prior_pairs * prior[name][level] for level in LEVELS])
+        seen = np.array([counts[patterns[name] == level].sum() for level in LEVELS])
+        totals = seen + prior_pairs * np.array(prior[name])
         chances[name] = (totals / totals.sum()).tolist()
     return chances

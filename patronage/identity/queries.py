@@ -38,7 +38,8 @@ def learned_customer_matching(
     From ``threshold`` up, ``merged_id`` is the smallest id that the pair is chained to by such matches.
     """
     shop = open_sources(spark, input_root)
-    pairs = matching.scored_pairs(shop.addresses, shop.emails, output_folder(spark, output_root) / "models" / "matching.json")
+    model_path = output_folder(spark, output_root) / "models" / "matching.json"
+    pairs = matching.scored_pairs(shop.addresses, shop.emails, model_path)
     is_match = F.col("match_probability") >= threshold
     merged = lookup(pairs, households.cluster_members(shop.addresses, pairs.where(is_match)), ACCOUNT)
     return merged.select(*pairs.columns, F.when(is_match, F.col("cluster_id")).alias("merged_id"))

@@ -97,7 +97,9 @@ class ExportJob:
 
 
 def _analysis(tables: Tables, settings: Settings) -> DataFrame:
-    return customers.analysis(tables[ADDRESSES], tables[TRANSACTIONS], tables[ADVERTISING], settings, tables.get(EMAILS))
+    return customers.analysis(
+        tables[ADDRESSES], tables[TRANSACTIONS], tables[ADVERTISING], settings, tables.get(EMAILS)
+    )
 
 
 def _segments(tables: Tables, settings: Settings) -> DataFrame:

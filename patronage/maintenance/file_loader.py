@@ -59,7 +59,8 @@ class FileLoader:
 
     def _write_tables(self, files: DataFrame, entry: int) -> None:
         entered = self.ledger.read([entry]).drop(COMMIT)
-        reasons = entered.where(F.col("status") != OK).select("file_id", F.col("status").alias("reason"), "missing_columns")
+        rejected = entered.where(F.col("status") != OK)
+        reasons = rejected.select("file_id", F.col("status").alias("reason"), "missing_columns")
         writes = [partial(self.quarantine.append, files.join(reasons, "file_id"), entry)]
         own_files = files.join(entered, "file_id", "left_semi")
         for name, table in self.tables.items():

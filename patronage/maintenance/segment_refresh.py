@@ -1,35 +1,31 @@
-"""A segment table that is brought up to a later date from the new transactions alone.
-
-Distinct orders cannot simply be added up, because an order may be billed again months later. So a ledger
-keeps each order's sales by ``slot``, a run of days that no scoring period ever divides, together with the
-order's ``previous_slot``. An entry counts as an order in a period only if that previous slot lies before
-the period. That makes every metric a plain sum over entries, wherever the periods move.
-"""
+"""A segment table that is brought up to a later date from the new transactions alone."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import half_year_ends, half_year_start
-from patronage.functions.money import MONEY, money_sum
+from patronage.functions.dates import half_year_ends, half_year_start, scoring_periods
+from patronage.functions.money import MONEY
+from patronage.operators.reshape import computed_once
 from patronage.paths import SharedPath
 from patronage.plans import rfm
-from patronage.plans.accounts import ACCOUNT, accounts, by_account, until
+from patronage.plans.accounts import ACCOUNT, accounts, until
+from patronage.plans.snapshots import ledger_entries, ledger_metrics
 from patronage.settings import Settings
 from patronage.sources.tables import AppendTable, UpsertTable
 
-ORDER = [*ACCOUNT, "order_number"]
 OUTCOME_COLUMNS = (*rfm.LIFETIME_COLUMNS, "r_score", "f_score", "m_score", "customer_segment", "segment_since")
 STORED_COLUMNS = (*ACCOUNT, *OUTCOME_COLUMNS, *rfm.PERIOD_COLUMNS, "is_customer")
 
 
 class SegmentTable:
-    """Both tables use the as-of date as their commit number, so a repeated refresh counts nothing twice.
+    """The segments, and an order ledger from which they can be rebuilt when the scoring periods move.
 
+    Both tables use the as-of date as their commit number, so a repeated refresh counts nothing twice.
     Accounts without an address are kept too, unseen, so that their sales are there once it arrives.
     """
 
@@ -53,7 +49,7 @@ class SegmentTable:
         self._extend_ledger(transactions, as_of)
         # While the periods stand still, the stored metrics only grow by the entries that are new to a span.
         periods_stand = last is not None and half_year_ends(last, 1) == half_year_ends(as_of, 1)
-        gained = _metrics(self.ledger.read(), as_of, last if periods_stand else None)
+        gained = self._metrics(as_of, since=last if periods_stand else None)
         rows = accounts(addresses).withColumn("is_customer", F.lit(True)).join(gained, ACCOUNT, "full")
         if last is None:
             changed = rfm.with_scores(rfm.zero_filled(rows), settings).withColumn("segment_since", F.lit(as_of))
@@ -62,7 +58,8 @@ class SegmentTable:
             rows = rfm.zero_filled(rows.join(stored, ACCOUNT, "full"))
             scored = rfm.with_scores(_plus_stored(rows) if periods_stand else rows, settings)
             stays = F.col("stored.is_customer") & (F.col("customer_segment") == F.col("stored.customer_segment"))
-            dated = scored.withColumn("segment_since", F.when(stays, F.col("stored.segment_since")).otherwise(as_of))
+            since = F.when(stays, F.col("stored.segment_since")).otherwise(as_of)
+            dated = computed_once(scored.withColumn("segment_since", since).select(*STORED_COLUMNS, "stored"))
             changed = dated.where(~F.struct(*STORED_COLUMNS).eqNullSafe(F.col("stored")))
         self.table.upsert(changed.select(*STORED_COLUMNS), _commit(as_of))
 
@@ -71,18 +68,19 @@ class SegmentTable:
         if covered is not None and as_of <= covered:
             return
         day = F.col("transaction_date")
-        new, slot_start = until(transactions, as_of), half_year_start(day)
+        new, slot_start, earlier = until(transactions, as_of), half_year_start(day), None
         if covered is not None:
-            new, slot_start = new.where(day > covered), F.greatest(slot_start, F.lit(covered + timedelta(days=1)))
+            new, earlier = new.where(day > covered), self.ledger.read()
+            slot_start = F.greatest(slot_start, F.lit(covered + timedelta(days=1)))
         # The as-of day is a slot of its own: it joins the recent period only at the next refresh.
-        entries = by_account(new, "order_number", F.when(day == as_of, day).otherwise(slot_start).alias("slot")).agg(
-            money_sum("net_amount").alias("net"), F.max(day).alias("last_day")
-        )
-        previous = F.lag("slot").over(Window.partitionBy(*ORDER).orderBy("slot"))
-        if covered is not None:
-            earlier = self.ledger.read().groupBy(*ORDER).agg(F.max("slot").alias("stored_slot"))
-            entries, previous = entries.join(earlier, ORDER, "left"), F.coalesce(previous, "stored_slot")
-        self.ledger.append(entries.withColumn("previous_slot", previous).drop("stored_slot"), _commit(as_of))
+        slot = F.when(day == as_of, day).otherwise(slot_start)
+        self.ledger.append(ledger_entries(new, slot, earlier), _commit(as_of))
+
+    def _metrics(self, as_of: date, since: date | None) -> DataFrame:
+        entries, counted = self.ledger.read(), None
+        if since is not None:
+            entries, counted = entries.where(F.col("slot") >= since), scoring_periods(F.lit(since))
+        return entries.groupBy(*ACCOUNT).agg(*ledger_metrics(scoring_periods(F.lit(as_of)), counted))
 
 
 def _commit(day: date) -> int:
@@ -93,22 +91,6 @@ def _last_date(commits: Sequence[int]) -> date | None:
     return date.fromisoformat(str(commits[-1])) if commits else None
 
 
-def _metrics(ledger: DataFrame, as_of: date, since: date | None) -> DataFrame:
-    """Each account's metrics on ``as_of``, or what they gained after ``since`` in the same half-year."""
-    slot = F.col("slot")
-    entries = ledger.where(slot <= as_of)
-    counts, seen_in = (rfm.span_conditions(F.lit(as_of), day) for day in (slot, F.col("previous_slot")))
-    if since is not None:
-        entries = entries.where(slot >= since)
-        counted = rfm.span_conditions(F.lit(since), slot)
-        counts = {span: inside & ~counted[span] for span, inside in counts.items()}
-    measures = [F.max("last_day").alias("recency")]
-    for span, (orders, net) in rfm.SPANS.items():
-        first_in_span = counts[span] & (F.col("previous_slot").isNull() | ~seen_in[span])
-        measures += [F.count(F.when(first_in_span, F.col("order_number"))).alias(orders), money_sum("net", counts[span]).alias(net)]
-    return entries.groupBy(*ACCOUNT).agg(*measures)
-
-
 def _plus_stored(gained: DataFrame) -> DataFrame:
     def total(name: str) -> Column:
         return F.col(name) + F.zeroifnull(f"stored.{name}")

@@ -45,6 +45,8 @@ class ClusterModel(StoredModel):
 
     def assign(self, buyers: DataFrame) -> DataFrame:
         """Add each buyer's position and the ``cluster_no`` of the nearest centre. They may be new buyers."""
-        distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, centre)) for centre in self.centres))
+        distances = F.array(
+            *(sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, centre)) for centre in self.centres)
+        )
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return self.standardize(buyers).withColumn("cluster_no", nearest.cast("int"))

@@ -30,7 +30,9 @@ BULK_SPENDING = 5000
 class CustomerHistory:
     """Every customer's profile and daily activity, computed once for any number of occasions."""
 
-    def __init__(self, addresses: DataFrame, transactions: DataFrame, advertising: DataFrame, settings: Settings) -> None:
+    def __init__(
+        self, addresses: DataFrame, transactions: DataFrame, advertising: DataFrame, settings: Settings
+    ) -> None:
         self.settings = settings
         self.profiles = customers.profiles(addresses, settings, customers.has_consent())
         events = union_all([
@@ -79,7 +81,8 @@ class CustomerHistory:
         if days_ahead:
             known["later_net"] = from_cents(F.sum("cents").over(in_time.rangeBetween(1, days_ahead)))
 
-        timeline = union_all([occasions, self.activity]).withColumn("day_number", F.datediff("day", F.lit(self.settings.as_of)))
+        day_number = F.datediff("day", F.lit(self.settings.as_of))
+        timeline = union_all([occasions, self.activity]).withColumn("day_number", day_number)
         described = timeline.withColumns(known).where(F.col("traded").isNull())
         return described.select(*occasions.columns, *known).join(self.profiles, ACCOUNT)
 

@@ -16,6 +16,7 @@ from patronage.models.history import CustomerHistory
 from patronage.paths import SharedPath
 from patronage.plans import rfm
 from patronage.plans.accounts import ACCOUNT
+from patronage.plans.snapshots import with_prior_segment
 from patronage.reporting import report
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import Sources, open_sources
@@ -48,7 +49,8 @@ def contact_response_prediction(
     year_end = date(settings.as_of.year - 1, 12, 31)
     first_day, last_training_day = response.training_days(year_end)
     last_day = settings.as_of - timedelta(days=RESPONSE_DAYS)
-    rows = materialize(history.describe(response.contact_outcomes(shop.transactions, shop.advertising, first_day, last_day)))
+    outcomes = response.contact_outcomes(shop.transactions, shop.advertising, first_day, last_day)
+    rows = materialize(history.describe(outcomes))
     examples = rows.where(F.col("day") <= last_training_day)
     model = response.ResponseModel.train(history, examples, _models(spark, output_root) / "response.json")
     return model.test(rows.where(F.col("day") > year_end))
@@ -81,7 +83,8 @@ def advertising_uplift(
     history = _history(shop, settings)
     last_day = settings.as_of - timedelta(days=RESPONSE_DAYS)
     days = years_before(last_day, 1) + timedelta(days=1), last_day
-    occasions = rfm.with_prior_segment(uplift.quiet_days(history, *days), "day", *days, shop.addresses, shop.transactions, settings)
+    quiet_days = uplift.quiet_days(history, *days)
+    occasions = with_prior_segment(quiet_days, "day", *days, shop.addresses, shop.transactions, settings)
     return uplift.estimate(history, materialize(occasions), "customer_segment", _models(spark, output_root) / "uplift")
 
 
@@ -98,7 +101,8 @@ def rfm_clusters(
     buyers = materialize(scored.where(F.col("recency").isNotNull()).select(*ACCOUNT, *AXES.values()))
     model = ClusterModel.fit(buyers, clusters).save(_models(spark, output_root) / "clusters.json")
     grouped = model.assign(buyers).select(*ACCOUNT, *AXES, "cluster_no")
-    report("cluster", grouped.groupBy("cluster_no").agg(F.count("*").alias("buyers"), *(F.avg(a).alias(a) for a in AXES)))
+    centre = [F.avg(axis).alias(axis) for axis in AXES]
+    report("cluster", grouped.groupBy("cluster_no").agg(F.count("*").alias("buyers"), *centre))
     return grouped
 
 

@@ -60,7 +60,11 @@ def estimate(history: CustomerHistory, occasions: DataFrame, group: str, model_f
         for name, model in zip(fits, concurrently(model_folder.spark, fits.values()))
     )
     rows = occasions.select(
-        group, contacted, net.alias("net"), (net - expected).alias("excess"), F.least(chance, F.lit(MAX_CONTACT_CHANCE)).alias("chance")
+        group,
+        contacted,
+        net.alias("net"),
+        (net - expected).alias("excess"),
+        F.least(chance, F.lit(MAX_CONTACT_CHANCE)).alias("chance"),
     )
     # Weighting comparison days by their odds of a contact makes them resemble the contacted ones.
     with_contact = _mean_excess(contacted.cast("double"))

@@ -25,7 +25,9 @@ def connected_components(links: DataFrame, graph: str, one_end: str, other_end:
     The column ``graph`` keeps independent graphs apart.
     """
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
-        F.col(graph).alias("graph"), F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
+        F.col(graph).alias("graph"),
+        F.greatest(one_end, other_end).alias("node"),
+        F.least(one_end, other_end).alias("root"),
     )
     while True:
         edges = materialize(_flatten_within_tasks(edges))

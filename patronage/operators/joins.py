@@ -48,12 +48,13 @@ def _without_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _join_on_packed_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None = None
 ) -> DataFrame:
-    # Field names of its own keep this join from inheriting the partitioning of an earlier one on the same keys.
-    number = next(_join_numbers)
-    key = F.struct(*(F.col(name).alias(f"{name}_{number}") for name in keys))
-    packed = right.withColumn("_packed_key", key).drop(*keys)
-    same_key = key == F.col("_packed_key")
-    return left.join(packed, same_key if where is None else same_key & where, how).drop("_packed_key")
+    # The hash makes sorting cheap. Its seed keeps this join from inheriting the partitioning of an earlier one.
+    seed = F.lit(str(next(_join_numbers)))
+    renamed = {name: f"_right_{name}" for name in keys}
+    one, other = F.struct(*keys), F.struct(*(F.col(renamed[name]).alias(name) for name in keys))
+    same_key = (F.xxhash64(seed, one) == F.xxhash64(seed, other)) & (one == other)
+    joined = left.join(right.withColumnsRenamed(renamed), same_key if where is None else same_key & where, how)
+    return joined.drop(*renamed.values())
 
 
 def span_of(day: str, days: int) -> Column:

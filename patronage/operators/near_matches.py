@@ -13,29 +13,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup
+from patronage.session import shuffle_partitions
+from patronage.workspace import materialize
 
-# The same holds for equally long beginnings of the two texts, so variants of this many characters find every
-# match, and a pasted note costs no more than a name. Distances are always measured on the whole texts.
-VARIANT_LENGTH = 24
+# The same holds for the outlines of two long texts: this many characters from each end. Their variants find
+# every match, so a pasted note costs no more than a name. Distances are always measured on the whole texts.
+OUTLINE_END = 12
 
 
 def near_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
-    """The pairs of different texts in a block that are near: ``text`` < ``other_text``, and ``distance``."""
+    """The pairs of different texts in a block that are near: ``text``, ``other_text`` and ``distance``."""
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
     shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1)
-    variants = lookup(texts, shared_blocks, block, "left_semi").withColumns(
-        {"variant": F.left("text", F.lit(VARIANT_LENGTH)), "cut": F.lit(VARIANT_LENGTH + 1)}
+    ends = F.concat(F.left("text", F.lit(OUTLINE_END)), F.right("text", F.lit(OUTLINE_END)))
+    outline = F.when(F.length("text") > 2 * OUTLINE_END, ends).otherwise(F.col("text"))
+    entries = materialize(
+        lookup(texts, shared_blocks, block, "left_semi").select(
+            F.struct(*block).alias("block"), "text", outline.alias("outline"), F.xxhash64(*block, outline).alias("id")
+        )
     )
+    others = entries.toDF(*(f"other_{name}" for name in entries.columns))
+    candidates = _meeting_outlines(entries, max_edits).join(entries, "id").join(others, "other_id")
+    once = (F.col("id") < F.col("other_id")) | (F.col("text") < F.col("other_text"))
+    measured = candidates.where(once & (F.col("block") == F.col("other_block"))).select(
+        "block.*", "text", "other_text", F.levenshtein("text", "other_text", max_edits).alias("distance")
+    )
+    return measured.where(F.col("distance") >= 0)
+
+
+def _meeting_outlines(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Each outline with itself and with those that share a variant. Hash collisions only add candidates."""
+    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "id")
+    outlines = spread.select("id", F.xxhash64("block").alias("block"), F.col("outline").alias("variant")).distinct()
     # Deleting from right to left makes each set of positions once. Position 0 deletes nothing.
+    variants, cut = outlines.withColumn("cut", F.length("variant") + 1), F.col("cut")
     for _ in range(max_edits):
-        last_position = F.greatest(F.least(F.col("cut") - 1, F.length("variant")), F.lit(0))
-        shortened = F.when(F.col("cut") > 0, F.overlay("variant", F.lit(""), "cut", 1)).otherwise(F.col("variant"))
-        variants = variants.withColumn("cut", F.explode(F.sequence(F.lit(0), last_position))).withColumn("variant", shortened)
-    keyed = variants.select(*block, "text", F.xxhash64("variant").alias("variant")).hint("merge")
-    met = keyed.join(keyed.withColumnRenamed("text", "other_text"), [*block, "variant"])
-    candidates = met.where(F.col("text") < F.col("other_text")).select(*block, "text", "other_text").distinct()
-    measured = candidates.withColumn("distance", F.levenshtein("text", "other_text", max_edits))
-    return measured.where(F.col("distance") >= 0)
+        positions = variants.withColumn("cut", F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0)))))
+        shortened = F.when(cut > 0, F.overlay("variant", F.lit(""), cut, 1)).otherwise(F.col("variant"))
+        variants = positions.withColumn("variant", shortened)
+    # Spark's size estimate knows nothing of the variants, so it must not choose to broadcast them.
+    keyed = variants.select("id", F.xxhash64("block", "variant").alias("key")).hint("merge")
+    met = keyed.alias("one").join(keyed.alias("other"), "key").where(F.col("one.id") < F.col("other.id"))
+    return met.select("one.id", F.col("other.id").alias("other_id")).union(entries.select("id", "id")).distinct()
 
 
 def near_pairs(rows: DataFrame, block: Sequence[str], key: str, text: str, max_edits: int) -> DataFrame:

@@ -23,3 +23,12 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def with_every_day(rows: DataFrame, name: str, first: date, last: date) -> DataFrame:
     """Repeat each row for every calendar day from ``first`` to ``last``."""
     return rows.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, for filtering on columns that were costly to compute.
+
+    Spark would move such a filter below the computation and repeat that inside it, once per mention of a
+    column. It cannot move a filter past a generator, so the rows are handed on through one.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

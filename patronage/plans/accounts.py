@@ -16,14 +16,19 @@ from patronage.operators.joins import lookup
 ACCOUNT = ["country_code", "customer_id"]
 
 
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows that belong to an account."""
+    return rows.where("country_code IS NOT NULL AND customer_id IS NOT NULL")
+
+
 def by_account(rows: DataFrame, *further_keys: Column | str) -> GroupedData:
     """Group by account, leaving out the rows that have no id."""
-    return rows.where(F.col("customer_id").isNotNull()).groupBy(*ACCOUNT, *further_keys)
+    return identified(rows).groupBy(*ACCOUNT, *further_keys)
 
 
 def accounts(rows: DataFrame) -> DataFrame:
     """The distinct accounts in any source. Those of the addresses are the customers."""
-    return rows.where(F.col("customer_id").isNotNull()).select(*ACCOUNT).distinct()
+    return identified(rows).select(*ACCOUNT).distinct()
 
 
 def of_customers(rows: DataFrame, addresses: DataFrame) -> DataFrame:

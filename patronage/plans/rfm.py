@@ -14,17 +14,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions import scoring
 from patronage.functions.aggregates import first_known
-from patronage.functions.dates import (
-    half_year_ends,
-    half_year_start,
-    in_older_period,
-    in_recent_period,
-    recent_period_start,
-)
+from patronage.functions.dates import scoring_periods
 from patronage.functions.labels import bin_label
 from patronage.functions.money import MONEY, amount_or_zero, from_cents, to_cents
 from patronage.operators.ordering import keep_first
-from patronage.plans.accounts import ACCOUNT, accounts, by_account, legacy_multipliers, until
+from patronage.plans.accounts import ACCOUNT, accounts, by_account, identified, legacy_multipliers, until
 from patronage.settings import Settings
 
 # The spans of time that are measured, each with the columns for its distinct orders and its net sales.
@@ -44,21 +38,25 @@ SEGMENT_COLUMNS = (
 )
 
 
-def span_conditions(as_of: Column, day: Column) -> dict[str, Column]:
-    """For each span, whether the day lies in it."""
-    return {"lifetime": day <= as_of, "older": in_older_period(day, as_of), "recent": in_recent_period(day, as_of)}
+def span_conditions(periods: Column, day: Column) -> dict[str, Column]:
+    """For each span of the ``scoring_periods``, whether the day lies in it."""
+    return {
+        "lifetime": day <= periods["as_of"],
+        "older": (day >= periods["older_start"]) & (day < periods["recent_start"]),
+        "recent": (day >= periods["recent_start"]) & (day < periods["as_of"]),
+    }
 
 
-def order_metrics(transactions: DataFrame, as_of: Column, *further_keys: str) -> DataFrame:
+def order_metrics(transactions: DataFrame, as_of: date) -> DataFrame:
     """Per account and order number: its last date and, for each span, its cents and whether it touches it.
 
     Undated and later rows lie in no span. Filtering those few out first would parse every date twice.
     """
     day, cents = F.col("transaction_date"), to_cents("net_amount")
     measures = [F.max(F.when(day <= as_of, day)).alias("recency")]
-    for span, inside in span_conditions(as_of, day).items():
+    for span, inside in span_conditions(scoring_periods(F.lit(as_of)), day).items():
         measures += [F.bool_or(inside).alias(f"in_{span}"), F.sum(F.when(inside, cents)).alias(f"{span}_cents")]
-    return by_account(transactions, *further_keys, "order_number").agg(*measures)
+    return by_account(transactions, "order_number").agg(*measures)
 
 
 def merge_orders(per_order: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +89,7 @@ def zero_filled(metrics: DataFrame) -> DataFrame:
 
 def with_metrics(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """Add the lifetime and period metrics to a table with one row per customer."""
-    metrics = roll_up(order_metrics(transactions, F.lit(as_of)), ACCOUNT)
+    metrics = roll_up(order_metrics(transactions, as_of), ACCOUNT)
     return zero_filled(customers.join(metrics, ACCOUNT, "left"))
 
 
@@ -125,34 +123,6 @@ def scored_customers(addresses: DataFrame, transactions: DataFrame, settings: Se
     return with_scores(with_metrics(accounts(addresses), transactions, settings.as_of), settings)
 
 
-def scored_on_dates(
-    addresses: DataFrame, transactions: DataFrame, dates: Sequence[date], settings: Settings
-) -> DataFrame:
-    """``scored_customers`` as it stood on each of several dates, given in ``as_of``, from one scan."""
-    each_date = F.explode(F.lit(list(dates)))
-    keys = [*ACCOUNT, "as_of"]
-    known_by_then = until(transactions.withColumn("as_of", each_date), F.col("as_of"))
-    metrics = roll_up(order_metrics(known_by_then, F.col("as_of"), "as_of"), keys)
-    rows = accounts(addresses).withColumn("as_of", each_date).join(metrics, keys, "left")
-    return with_scores(zero_filled(rows), settings, F.col("as_of"))
-
-
-def with_prior_segment(
-    events: DataFrame,
-    day: str,
-    first_day: date,
-    last_day: date,
-    addresses: DataFrame,
-    transactions: DataFrame,
-    settings: Settings,
-) -> DataFrame:
-    """The events of customers in a range of days, with their segment at the last half-year end before each."""
-    half_years = 2 * (last_day.year - first_day.year) + (last_day.month > 6) - (first_day.month > 6) + 1
-    scored = scored_on_dates(addresses, transactions, half_year_ends(last_day, half_years), settings)
-    dated = events.withColumn("as_of", F.date_sub(half_year_start(F.col(day)), 1))
-    return dated.join(scored.select(*ACCOUNT, "as_of", "customer_segment"), [*ACCOUNT, "as_of"]).drop("as_of")
-
-
 def registered_customers(addresses: DataFrame, preferences: DataFrame) -> DataFrame:
     """Per customer, their first email type and their first valid registration date."""
     email_types = by_account(preferences).agg(first_known("email_type"))
@@ -161,7 +131,7 @@ def registered_customers(addresses: DataFrame, preferences: DataFrame) -> DataFr
 
 def stored_groups(groups: DataFrame) -> DataFrame:
     """The hand-kept group of each account: that of its first row, even if it is null."""
-    return keep_first(groups.where(F.col("customer_id").isNotNull()), ACCOUNT).select(*ACCOUNT, "customer_group")
+    return keep_first(identified(groups), ACCOUNT).select(*ACCOUNT, "customer_group")
 
 
 def segments(
@@ -170,7 +140,7 @@ def segments(
     """The segment export: one row per customer with metrics, scores, segment and hand-kept group."""
     customers = registered_customers(addresses, preferences).join(stored_groups(groups), ACCOUNT, "left")
     if settings.legacy:
-        early = until(transactions, recent_period_start(F.lit(settings.as_of)))
+        early = until(transactions, scoring_periods(F.lit(settings.as_of))["recent_start"])
         customers = customers.join(legacy_multipliers(addresses, preferences), ACCOUNT)
         metrics = with_metrics(customers, early, settings.as_of).withColumns(
             {name: (F.col(name) * F.col("multiplier")).cast(MONEY) for name in NET_SALES}

@@ -11,16 +11,28 @@ from patronage.functions.dates import half_year_start
 from patronage.operators.ordering import Running, with_preceding
 from patronage.operators.reshape import with_every_day
 from patronage.plans.accounts import until
+from patronage.workspace import materialize
 
 USUAL_WEEKS = 5
 ANOMALY_FACTOR = 2
 
 
 def late_arrivals(transactions: DataFrame, as_of: date) -> DataFrame:
-    """The transactions that arrived after a later-dated one of their country, and by how many days."""
-    dated = until(transactions, as_of).select("row_seq", "country_code", "transaction_date", "net_amount")
-    day, latest = F.col("transaction_date"), F.col("latest_date_before")
-    marked = with_preceding(dated, ["country_code"], ["row_seq"], latest_date_before=Running.max(day))
+    """The transactions that arrived after a later-dated one of their country, and by how many days.
+
+    Knowing where each day first appears is enough to tell the late rows. Only they and those first
+    appearances are then put in order, so the punctual bulk of the table is never shuffled.
+    """
+    day, latest, position = F.col("transaction_date"), F.col("latest_date_before"), F.col("row_seq")
+    later_days = Window.partitionBy("country_code").orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = until(transactions, as_of).groupBy("country_code", day).agg(F.min(position).alias("opened"))
+    # One row per country and valid day, however large the table is.
+    calendar = F.broadcast(days.withColumn("overtaken", F.min("opened").over(later_days)))
+    telling = transactions.join(calendar, ["country_code", "transaction_date"]).where(
+        (position == F.col("opened")) | (position > F.col("overtaken"))
+    )
+    rows = materialize(telling.select(position, "country_code", day, "net_amount"))
+    marked = with_preceding(rows, ["country_code"], [position], latest_date_before=Running.max(day))
     return marked.where(day < latest).select(
         "row_seq",
         "country_code",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from patronage.advertising.contacts import contacts
 from patronage.functions.text import normalized_email
 from patronage.operators.joins import lookup
+from patronage.operators.reshape import computed_once
 from patronage.plans import customers, rfm
 from patronage.plans.accounts import ACCOUNT, accounts, by_account
 from patronage.reporting import local_table
@@ -56,7 +57,8 @@ def mailing_list(
         normalized_email(F.min_by("email_address", primary_first)).alias("email_address")
     )
     return (
-        scored.where(F.col("customer_segment").isin(*segments))
+        computed_once(scored.select(*ACCOUNT, "customer_segment", "monetary"))
+        .where(F.col("customer_segment").isin(*segments))
         .join(subscribed, ACCOUNT, "left_semi")
         .join(just_contacted, ACCOUNT, "left_anti")
         .join(best_address, ACCOUNT)

@@ -106,7 +106,8 @@ def winback_audience(
     rest_since = settings.as_of - timedelta(days=rest_days - 1)
     tables = shop.addresses, shop.transactions, shop.emails, shop.advertising, shop.preferences
     audience = materialize(audiences.mailing_list(*tables, settings, target_segments, rest_since))
-    ExportFolder(output_folder(spark, output_root)).write(audience, audiences.WINBACK_EXPORT, shop.countries([ADDRESSES]))
+    output = ExportFolder(output_folder(spark, output_root))
+    output.write(audience, audiences.WINBACK_EXPORT, shop.countries([ADDRESSES]))
     return audience
 
 

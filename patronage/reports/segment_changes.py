@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.money import money_sum, share
-from patronage.plans import rfm
 from patronage.plans.accounts import ACCOUNT
+from patronage.plans.snapshots import scored_on_dates
 from patronage.settings import Settings
 
 
 def history(addresses: DataFrame, transactions: DataFrame, dates: Sequence[date], settings: Settings) -> DataFrame:
     """One row per customer and run of consecutive ``dates`` on which they had the same segment."""
     in_time = Window.partitionBy(*ACCOUNT).orderBy("as_of")
-    snapshots = rfm.scored_on_dates(addresses, transactions, dates, settings).select(
+    snapshots = scored_on_dates(addresses, transactions, dates, settings).select(
         *ACCOUNT,
         "as_of",
         "customer_segment",
@@ -37,7 +37,7 @@ def history(addresses: DataFrame, transactions: DataFrame, dates: Sequence[date]
 def migration(addresses: DataFrame, transactions: DataFrame, since: date, settings: Settings) -> DataFrame:
     """Customers by their segment on ``since`` and on the as-of date, with what they spent in between."""
     in_time = Window.partitionBy(*ACCOUNT).orderBy("as_of")
-    moves = rfm.scored_on_dates(addresses, transactions, [since, settings.as_of], settings).select(
+    moves = scored_on_dates(addresses, transactions, [since, settings.as_of], settings).select(
         "country_code",
         F.lag("customer_segment").over(in_time).alias("from_segment"),
         F.col("customer_segment").alias("to_segment"),
@@ -48,7 +48,12 @@ def migration(addresses: DataFrame, transactions: DataFrame, since: date, settin
     )
     leaving = F.sum("customers").over(Window.partitionBy("country_code", "from_segment"))
     return flows.select(
-        "country_code", "from_segment", "to_segment", "customers", share("customers", leaving).alias("share"), "net_between"
+        "country_code",
+        "from_segment",
+        "to_segment",
+        "customers",
+        share("customers", leaving).alias("share"),
+        "net_between",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import scoring
+from patronage.functions.labels import first_match
 from patronage.functions.money import MONEY, from_cents, money_sum, share, to_cents
 from patronage.operators.ordering import Running, top_per_group, value_ranks, with_preceding
 from patronage.plans import rfm
@@ -25,8 +26,7 @@ SCENARIOS = {
 }
 
 # Class A makes the first 80% of a country's sales and class B the rest up to 95%.
-CLASS_A_PERCENT = 80
-CLASS_B_PERCENT = 95
+CLASS_LIMITS = {"A": 80, "B": 95}
 
 
 def value_profile(scored: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def abc_classes(metrics: DataFrame) -> DataFrame:
     )
     net_before, total = from_cents(F.col("cents_before")), F.col("country_net")
     running_net = (net_before + F.col("monetary")).cast(MONEY)
-    abc_class = F.when(net_before * 100 < total * CLASS_A_PERCENT, "A").when(net_before * 100 < total * CLASS_B_PERCENT, "B")
+    abc_class = first_match(((net_before * 100 < total * percent, name) for name, percent in CLASS_LIMITS.items()), "C")
     with_totals = ranked.join(F.broadcast(totals), "country_code")  # one row per country
     return with_totals.select(
         *ACCOUNT,
@@ -128,5 +128,5 @@ def abc_classes(metrics: DataFrame) -> DataFrame:
         (F.col("customers_before") + 1).alias("value_rank"),
         running_net.alias("running_net"),
         share(running_net, total).alias("running_share"),
-        abc_class.otherwise("C").alias("abc_class"),
+        abc_class.alias("abc_class"),
     )

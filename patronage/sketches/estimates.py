@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import half_year_start
+from patronage.plans.accounts import identified
 
 # 2**14 entries: exact up to 16,384 accounts, with a standard error of 0.8% beyond, in at most 128 KiB.
 THETA_LOG_ENTRIES = 14
@@ -30,7 +31,8 @@ def _merge_lane() -> Column:
 def account_sketches(rows: DataFrame, group: str) -> DataFrame:
     """Per country and ``group``: the exact ``row_count`` and a sketch of the distinct ``accounts``."""
     partial = rows.withColumn("lane", _merge_lane()).groupBy("country_code", group, "lane").agg(
-        F.count("*").alias("row_count"), F.theta_sketch_agg(F.xxhash64("customer_id"), THETA_LOG_ENTRIES).alias("accounts")
+        F.count("*").alias("row_count"),
+        F.theta_sketch_agg(F.xxhash64("customer_id"), THETA_LOG_ENTRIES).alias("accounts"),
     )
     return _merged(partial, ["country_code", group])
 
@@ -58,7 +60,8 @@ def buyers_by_period(monthly: DataFrame) -> DataFrame:
 
 def media_overlap(advertising: DataFrame) -> DataFrame:
     """The estimated audiences of any two media of a country and their overlap. Only sketches are paired."""
-    audiences = account_sketches(advertising.dropna(subset=["customer_id", "advertising_date", "media_code"]), "media_code")
+    contacted = advertising.dropna(subset=["customer_id", "advertising_date", "media_code"])
+    audiences = account_sketches(contacted, "media_code")
     first, second = (
         audiences.select("country_code", F.col("media_code").alias(f"media_{side}"), F.col("accounts").alias(side))
         for side in "ab"
@@ -76,8 +79,7 @@ def media_overlap(advertising: DataFrame) -> DataFrame:
 def heavy_accounts(transactions: DataFrame, one_in: int) -> DataFrame:
     """All accounts with at least one in ``one_in`` of their country's rows, and none with under half that."""
     tracked = int(2 * FREQUENT_ITEMS_ERROR * one_in)
-    identified = transactions.where(F.col("customer_id").isNotNull()).withColumn("lane", _merge_lane())
-    partial = identified.groupBy("country_code", "lane").agg(
+    partial = identified(transactions).withColumn("lane", _merge_lane()).groupBy("country_code", "lane").agg(
         F.count("*").alias("country_rows"), F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("sketch")
     )
     merged = partial.groupBy("country_code").agg(
@@ -97,8 +99,9 @@ def cut_points(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     fractions = [percent / 100 for percent in percents]
     quantiles = scored.where(F.col("recency").isNotNull()).groupBy("country_code").agg(
         F.count("*").alias("buyers"),
-        *(F.percentile_approx(F.col(name).cast("double"), fractions, QUANTILE_ACCURACY).alias(name) for name in metrics),
+        *(F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias(name) for name in metrics),
     )
     per_metric = quantiles.unpivot(["country_code", "buyers"], metrics, "metric", "values")
-    each = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("quantile_pct", "cut_point")
+    by_percent = F.map_from_arrays(F.lit(list(percents)), F.col("values").cast("array<double>"))
+    each = F.explode(by_percent).alias("quantile_pct", "cut_point")
     return per_metric.select("*", each).select("country_code", "metric", "quantile_pct", "buyers", "cut_point")

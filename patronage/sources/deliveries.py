@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.labels import first_match
+from patronage.operators.reshape import computed_once
 from patronage.paths import SharedPath
 from patronage.reporting import report
 from patronage.sources.dialect import SHOP_DIALECT, allow_code_pages, unless_null_word
@@ -103,9 +104,8 @@ def raw_records(files: DataFrame, table: str) -> DataFrame:
     picked = split.withColumns({
         name: _unquote(F.get("_fields", F.col("_places")[place])) for place, name in enumerate(columns)
     })
-    # Handing the fields out through a generator stops later filters from being rewritten into this parsing.
-    values = F.inline(F.array(F.struct(*(unless_null_word(F.col(name)).alias(name) for name in columns))))
-    return picked.select(*carried, F.col("record_no").cast("bigint"), "country_code", values)
+    values = [unless_null_word(F.col(name)).alias(name) for name in columns]
+    return computed_once(picked.select(*carried, F.col("record_no").cast("bigint"), "country_code", *values))
 
 
 def read_delivered(files: DataFrame, table: str) -> DataFrame:

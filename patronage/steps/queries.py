@@ -30,7 +30,8 @@ ROW = ("row_seq", "country_code")
 def normalize_customer_id(spark: SparkSession, input_root: str) -> DataFrame:
     """Each address row's id as delivered and as cleaned."""
     raw = open_sources(spark, input_root).raw(ADDRESSES)
-    return raw.select(*ROW, raw.customer_id.alias("raw_id"), text.clean_customer_id(raw.customer_id).alias("customer_id"))
+    cleaned = text.clean_customer_id(raw.customer_id)
+    return raw.select(*ROW, raw.customer_id.alias("raw_id"), cleaned.alias("customer_id"))
 
 
 def customer_id_from_reference(spark: SparkSession, input_root: str) -> DataFrame:
@@ -84,7 +85,8 @@ def country_labels(spark: SparkSession, input_root: str, settings: Settings = QU
 def null_safe_strings(spark: SparkSession, input_root: str) -> DataFrame:
     """The cleaned address rows with every value as text and none null, for mail merges."""
     addresses = open_sources(spark, input_root).addresses
-    return addresses.withColumns({name: text.text_or_empty(F.col(name)) for name in addresses.columns if name not in ROW})
+    values = [name for name in addresses.columns if name not in ROW]
+    return addresses.withColumns({name: text.text_or_empty(F.col(name)) for name in values})
 
 
 # Joining at row level, which repeats an address row for each of its partners
@@ -167,10 +169,9 @@ def ordered_export(spark: SparkSession, input_root: str, settings: Settings = QU
 
 def half_year_anchors(spark: SparkSession, input_root: str) -> DataFrame:
     """Where the scoring periods would start for a run on each transaction's date."""
-    day = F.col("transaction_date")
-    return open_sources(spark, input_root).transactions.select(
-        *ROW, day, dates.older_period_start(day).alias("older_start"), dates.recent_period_start(day).alias("recent_start")
-    )
+    periods = dates.scoring_periods(F.col("transaction_date"))
+    rows = open_sources(spark, input_root).transactions.withColumn("periods", periods)
+    return rows.select(*ROW, "transaction_date", "periods.older_start", "periods.recent_start")
 
 
 def transactions_until_cutoff(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
@@ -180,7 +181,7 @@ def transactions_until_cutoff(spark: SparkSession, input_root: str, settings: Se
 
 def transactions_by_period(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The transactions that count towards scores, each marked ``older`` or ``recent``."""
-    spans = rfm.span_conditions(F.lit(settings.as_of), F.col("transaction_date"))
+    spans = rfm.span_conditions(dates.scoring_periods(F.lit(settings.as_of)), F.col("transaction_date"))
     period = labels.first_match((spans[name], name) for name in ("older", "recent"))
     return open_sources(spark, input_root).transactions.withColumn("period", period).dropna(subset="period")
 

@@ -76,21 +76,25 @@ class FileMonitor(StreamJob):
         self.alerts = AppendTable(folder / "alerts")
 
     def plan(self, files: DataFrame) -> DataFrame:
+        """One row per checked file, and one without ``file_id`` per record that breaks a rule."""
         day_in_utc = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / SECONDS_PER_DAY))
-        return files.withColumn("received_date", day_in_utc)
+        dated = files.withColumn("received_date", day_in_utc)
+        offending = {}
+        for table in SOURCE_COLUMNS:
+            raw = raw_records(dated, table)
+            offending[table] = raw.where(rules.breaks_a_rule(raw)).select("received_date")
+        return union_all([check_files(dated), stack(offending, "source_table")])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        checked, rejected = check_files(batch), F.col("status") != OK
-        records = {table: raw_records(batch, table) for table in SOURCE_COLUMNS}
-        offending = {table: raw.where(rules.breaks_a_rule(raw)).select("received_date") for table, raw in records.items()}
-        increments = union_all([checked, stack(offending, "source_table")]).groupBy(*self.counts.keys).agg(
+        rejected = F.col("status") != OK
+        increments = batch.groupBy(*self.counts.keys).agg(
             F.count("file_id").alias("files"),
             F.count_if(rejected).alias("rejected_files"),
             count_sum("records").alias("records"),
             F.count_if(F.col("file_id").isNull()).alias("bad_records"),
         )
         writes = [
-            partial(self.alerts.append, checked.where(rejected).drop("records"), number),
+            partial(self.alerts.append, batch.where(rejected).drop("records"), number),
             partial(self.counts.accumulate, increments, number),
         ]
         concurrently(self.spark, writes)

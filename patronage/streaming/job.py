@@ -22,6 +22,8 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A delivery is a fraction of its table. Small blocks let it be read by as many tasks as the whole.
+FEED_BLOCK_BYTES = 2 << 20
 
 
 class StreamJob(ABC):
@@ -51,7 +53,11 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume. ``trigger`` is passed on, as in ``processingTime="1 minute"``."""
-        writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+        return self.start_plan(self.plan(*streams), **trigger)
+
+    def start_plan(self, plan: DataFrame, **trigger: object) -> StreamingQuery:
+        """Like ``start``, for a plan that is started again and again."""
+        writer = plan.writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         if trigger:
             writer = writer.trigger(**trigger)
         state_partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
@@ -99,7 +105,8 @@ class Feed:
             cuts = rows.approxQuantile(arrival, [step / deliveries for step in range(1, deliveries)], 0.01)
             if cuts:
                 delivery = sum((F.col(arrival) > int(cut)).cast("int") for cut in cuts)
-                rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(staged))
+                writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", FEED_BLOCK_BYTES)
+                writer.partitionBy("delivery").parquet(str(staged))
             else:
                 rows.write.parquet(str(staged / "delivery=0"))
             staged.move_to(self._waiting)
@@ -117,7 +124,8 @@ def replay(job: StreamJob, *tables: DataFrame, arrival: str = "row_seq", batches
     """Backfill a job from stored tables. It is stopped after every batch and resumes from its checkpoint."""
     folders = [job.folder / "feeds" / str(place) for place in range(len(tables))]
     feeds = concurrently(job.spark, (partial(Feed, *source, arrival, batches) for source in zip(tables, folders)))
+    plan = job.plan(*(feed.stream for feed in feeds))
     for _ in range(batches):
         for feed in feeds:
             feed.release()
-        job.start(*(feed.stream for feed in feeds), availableNow=True).awaitTermination()
+        job.start_plan(plan, availableNow=True).awaitTermination()

@@ -125,7 +125,10 @@ class DailyClose(StreamJob):
         parts = {"total": None, **{book: F.col("book") == book for book in books}}
         measures = []
         for part, chosen in parts.items():
-            measures += [count_sum("row_count", chosen).alias(f"{part}_rows"), money_sum("net_amount", chosen).alias(f"{part}_net")]
+            measures += [
+                count_sum("row_count", chosen).alias(f"{part}_rows"),
+                money_sum("net_amount", chosen).alias(f"{part}_net"),
+            ]
         return stack(books, "book").groupBy(*SALES_DAY).agg(*measures)
 
     def _first_open_day(self, *seen: DataFrame) -> date:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import scoring_periods
 from patronage.functions.money import to_cents
 from patronage.paths import SharedPath
 from patronage.plans import rfm
@@ -35,7 +36,8 @@ class LiveSegments(StreamJob):
         self.change_log = AppendTable(folder / "segment_changes")
         no_sales = typed(local_table(self.spark, [], raw_schema(TRANSACTIONS).toDDL()))
         prospects = rfm.scored_customers(addresses, no_sales, settings)
-        self.segments.upsert(prospects.withColumn("previous_segment", F.col("customer_segment")).select(*STORED_COLUMNS), 0)
+        unchanged = prospects.withColumn("previous_segment", F.col("customer_segment"))
+        self.segments.upsert(unchanged.select(*STORED_COLUMNS), commit=0)
 
     def plan(self, transactions: DataFrame) -> DataFrame:
         as_of, batch_time = F.lit(self.settings.as_of), F.col("batch_time")
@@ -45,7 +47,7 @@ class LiveSegments(StreamJob):
         )
         cents = F.when(F.col("order_number").isNull(), to_cents("net_amount"))
         measures = [F.max("transaction_date").alias("recency")]
-        for span, inside in rfm.span_conditions(as_of, F.col("transaction_date")).items():
+        for span, inside in rfm.span_conditions(scoring_periods(as_of), F.col("transaction_date")).items():
             entered_now = F.min(F.when(inside, batch_time)) == F.max(batch_time)
             measures += [entered_now.alias(f"in_{span}"), F.sum(F.when(inside, cents)).alias(f"{span}_cents")]
         return by_account(rows, "order_number").agg(*measures)
@@ -54,7 +56,8 @@ class LiveSegments(StreamJob):
         commit = number + 1
         touched = self.segments.with_stored(rfm.roll_up(batch, ACCOUNT), commit).where(F.col("stored").isNotNull())
         metrics = touched.withColumns({name: F.col(name) + F.col(f"stored.{name}") for name in rfm.ORDER_COUNTS})
-        scored = rfm.with_scores(metrics, self.settings).withColumn("previous_segment", F.col("stored.customer_segment"))
+        before = F.col("stored.customer_segment")
+        scored = rfm.with_scores(metrics, self.settings).withColumn("previous_segment", before)
         self.segments.upsert(scored.select(*STORED_COLUMNS), commit)
         moved = self.segments.changes.read([commit]).where(F.col("customer_segment") != F.col("previous_segment"))
         self.change_log.append(moved.select(*ACCOUNT, "previous_segment", "customer_segment"), commit)

@@ -69,7 +69,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "marketing_consent": draw.choice(["Y", "Y", "Y", "N", "y", None]),
             "phone": draw.choice([None, "000 000 0000", "123456", f"+49 (30) {draw.randrange(90):04}"]),
             "registration_date": day(),
-            "birth_date": mostly("1980-05-03", [*ODD_DAYS, "2006-09-30", "2006-10-01", "1959-09-30", "1959-10-01"], 0.5),
+            "birth_date": mostly(
+                "1980-05-03", [*ODD_DAYS, "2006-09-30", "2006-10-01", "1959-09-30", "1959-10-01"], 0.5
+            ),
         }
 
     def transaction() -> dict:
@@ -86,16 +88,24 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def email() -> dict:
         number = draw.randrange(150)
-        spellings = [f"k{number}@shop.example", f" K{number}@SHOP.example", "none@shop.example", "Ä@x", "ä@x", "x", None]
+        spellings = [
+            f"k{number}@shop.example", f" K{number}@SHOP.example", "none@shop.example", "Ä@x", "ä@x", "x", None
+        ]
         return account() | {"email_address": draw.choice(spellings), "is_primary": draw.choice(["Y", "N", "y", None])}
 
     makers = {
         ADDRESSES: (320, address),
         TRANSACTIONS: (1500, transaction),
         EMAILS: (400, email),
-        ADVERTISING: (1200, lambda: account() | {"advertising_date": day(date(2023, 1, 1)), "media_code": draw.choice(MEDIA)}),
-        PREFERENCES: (300, lambda: account() | {"email_type": draw.choice(["newsletter", "promotional", "Service", None])}),
-        GROUPS: (200, lambda: account() | {"customer_group": draw.choice(["Champions", "Lost Customers", "Groß;", None])}),
+        ADVERTISING: (
+            1200, lambda: account() | {"advertising_date": day(date(2023, 1, 1)), "media_code": draw.choice(MEDIA)}
+        ),
+        PREFERENCES: (
+            300, lambda: account() | {"email_type": draw.choice(["newsletter", "promotional", "Service", None])}
+        ),
+        GROUPS: (
+            200, lambda: account() | {"customer_group": draw.choice(["Champions", "Lost Customers", "Groß;", None])}
+        ),
     }
 
     def inbound_file(number: int) -> dict:
@@ -105,7 +115,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         rows = [makers[table][1]() for _ in range(draw.randrange(12))]
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         content = csv_bytes(header, rows, lineterminator=draw.choice(["\n", "\r\n"]), quoting=quoting)
-        damaged = [b"", b"\r\n\n" + content + b"\n\r\n5\n \n;;;;;;;;;;;;;;x", content.rstrip(), content.replace(b";", b",")]
+        damaged = [
+            b"", b"\r\n\n" + content + b"\n\r\n5\n \n;;;;;;;;;;;;;;x", content.rstrip(), content.replace(b";", b",")
+        ]
         path = source_path(table, draw.choice(COUNTRIES))
         return {
             "file_path": mostly(path, [f"{path}.bak", path.upper(), f"old/{path}", f"{path}\n", f"F01/{GROUPS}.csv"]),

@@ -33,7 +33,7 @@ def read_files(folder: str) -> list[File]:
         files.append(file)
         if found := re.fullmatch(r"customer_groups/customer_groups_([^/]+)\.csv", row["file_path"]):
             file.table, file.country = GROUPS, found[1]
-        elif (found := re.fullmatch(r"([^/]+)/(\w+)\.csv", row["file_path"])) and found[2] in SOURCE_COLUMNS.keys() - {GROUPS}:
+        elif found := re.fullmatch(rf"([^/]+)/({'|'.join(SOURCE_COLUMNS.keys() - {GROUPS})})\.csv", row["file_path"]):
             file.country, file.table = found.groups()
         else:
             continue
@@ -41,7 +41,9 @@ def read_files(folder: str) -> list[File]:
         header, columns = next(lines, []), SOURCE_COLUMNS[file.table]
         file.missing = [name for name in columns if name not in header]
         if not file.missing:
-            padded = ([None if field in NULL_WORDS else field for field in line] + [None] * len(header) for line in lines)
+            padded = (
+                [None if field in NULL_WORDS else field for field in line] + [None] * len(header) for line in lines
+            )
             file.records = [{name: line[header.index(name)] for name in columns} for line in padded]
     return files
 
@@ -59,7 +61,8 @@ def delivered_records(folder: str, table: str) -> list[dict]:
 def typed_record(raw: dict) -> dict:
     record = raw | {name: _date(raw[name]) for name in DATE_COLUMNS if name in raw}
     if "customer_reference" not in raw:
-        return record | {"customer_id": None if raw["customer_id"] is None else raw["customer_id"].removesuffix(".0").zfill(10)}
+        given = raw["customer_id"]
+        return record | {"customer_id": None if given is None else given.removesuffix(".0").zfill(10)}
     record |= {name: _amount(raw[name]) for name in AMOUNT_COLUMNS}
     taxes = sum(record[name] or 0 for name in TAX_COLUMNS)
     return record | {

@@ -22,7 +22,8 @@ def as_exported(value):
 
 
 @pytest.mark.parametrize(
-    ("query", "name"), [(queries.write_customer_analysis, "customer_analysis"), (queries.write_rfm_segments, "rfm_segments")]
+    ("query", "name"),
+    [(queries.write_customer_analysis, "customer_analysis"), (queries.write_rfm_segments, "rfm_segments")],
 )
 def test_an_export_in_many_pieces_reads_back_sorted_and_unchanged(spark, awkward, like_a_cluster, query, name):
     rows = defined_rows(name, awkward)

@@ -78,12 +78,24 @@ def test_net_needs_a_gross_amount_but_no_tax(apply):
 
 def test_a_leap_birthday_counts_on_the_first_of_march(apply):
     born = date(2000, 2, 29)
-    cases = {(born, date(2019, 2, 28)): 18, (born, date(2019, 3, 1)): 19, (born, date(1999, 3, 1)): -1, (None, born): None}
+    cases = {
+        (born, date(2019, 2, 28)): 18, (born, date(2019, 3, 1)): 19, (born, date(1999, 3, 1)): -1, (None, born): None
+    }
     assert apply(dates.age_on, cases, "date") == cases
 
 
 def test_age_groups_include_their_upper_edge(apply):
-    cases = {-1: "0-18", 18: "0-18", 19: "19-30", 30: "19-30", 31: "31-50", 50: "31-50", 65: "51-65", 66: "65+", None: "Unknown"}
+    cases = {
+        -1: "0-18",
+        18: "0-18",
+        19: "19-30",
+        30: "19-30",
+        31: "31-50",
+        50: "31-50",
+        65: "51-65",
+        66: "65+",
+        None: "Unknown",
+    }
     assert apply(labels.age_group, cases, "int") == cases
 
 
@@ -107,7 +119,9 @@ def test_the_last_matching_source_wins(apply):
 
 
 def test_salutations(apply):
-    cases = settings.SALUTATIONS | {"1.0": "Mr.", "001.0": "Mr.", "0X": "Diverse", "0": "", "x": "", "10": "", "1.00": "", None: ""}
+    cases = settings.SALUTATIONS | {
+        "1.0": "Mr.", "001.0": "Mr.", "0X": "Diverse", "0": "", "x": "", "10": "", "1.00": "", None: ""
+    }
     assert apply(labels.salutation_label, cases) == cases
 
 
@@ -116,9 +130,10 @@ def test_an_unknown_country_keeps_its_code(apply):
 
 
 def test_periods_move_on_the_first_of_july(apply):
-    for start, years in ((dates.older_period_start, 5), (dates.recent_period_start, 2)):
+    periods = apply(dates.scoring_periods, [date(2025, 6, 30), date(2025, 7, 1)], "date")
+    for start, years in (("older_start", 5), ("recent_start", 2)):
         cases = {date(2025, 6, 30): date(2025 - years, 1, 1), date(2025, 7, 1): date(2025 - years, 7, 1)}
-        assert apply(start, cases, "date") == cases
+        assert {day: found[start] for day, found in periods.items()} == cases
         assert {day: dates.period_start(day, years) for day in cases} == cases
 
 

@@ -22,10 +22,18 @@ from tests.shop import ordered, padded, person, rows_of, write_tables
 def test_duplicate_pairs_against_comparing_everyone(spark, request, shop):
     root, details = request.getfixturevalue(shop), defaultdict(dict)
     for row in sorted(defined_rows("typed_addresses", root), key=lambda row: -row["row_seq"]):
-        known = {name: row[name] for name in ("first_name", "last_name", "birth_date", "postal_code") if row[name] is not None}
+        known = {
+            name: row[name]
+            for name in ("first_name", "last_name", "birth_date", "postal_code")
+            if row[name] is not None
+        }
         details[row["country_code"], row["customer_id"]] |= known
     people = sorted(
-        ((country, d["birth_date"], d["postal_code"]), customer, f"{d['first_name'].strip(' ')} {d['last_name'].strip(' ')}".lower())
+        (
+            (country, d["birth_date"], d["postal_code"]),
+            customer,
+            f"{d['first_name'].strip(' ')} {d['last_name'].strip(' ')}".lower(),
+        )
         for (country, customer), d in details.items()
         if customer is not None and len(d) == 4
     )
@@ -62,7 +70,9 @@ def test_households_score_like_one_customer_with_all_their_sales(spark, awkward,
     for cluster, group in members.items():
         row = pooled[cluster[0], new_ids[group[0]]]
         moved = sum(own[account]["customer_segment"] != row["customer_segment"] for account in group)
-        expected.append((*cluster, len(group), row["frequency"], row["monetary"], row["recency"], row["customer_segment"], moved))
+        expected.append(
+            (*cluster, len(group), row["frequency"], row["monetary"], row["recency"], row["customer_segment"], moved)
+        )
     assert rows_of(queries.household_rfm_segments(spark, awkward)) == ordered(expected)
 
 
@@ -98,4 +108,7 @@ def test_learned_matching_finds_planted_duplicates_and_leaves_housemates_apart(s
 
 
 def test_learned_matching_gives_probabilities_on_awkward_tables(spark, awkward):
-    assert all(0 <= chance <= 1 for (chance,) in rows_of(queries.learned_customer_matching(spark, awkward), "match_probability"))
+    assert all(
+        0 <= chance <= 1
+        for (chance,) in rows_of(queries.learned_customer_matching(spark, awkward), "match_probability")
+    )

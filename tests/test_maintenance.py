@@ -67,7 +67,13 @@ def invoices_by_hand(root):
             delivered[key] = [*(other for other in delivered[key] if other["file_id"] == line["file_id"]), line]
     actions = {key: "replaced" if key in stored else "inserted" for key in delivered}
     return ordered(
-        (*key, len(lines), sum(line["net_amount"] or 0 for line in lines), lines[0].get("file_id"), actions.get(key, "kept"))
+        (
+            *key,
+            len(lines),
+            sum(line["net_amount"] or 0 for line in lines),
+            lines[0].get("file_id"),
+            actions.get(key, "kept"),
+        )
         for key, lines in (stored | delivered).items()
     )
 

@@ -44,14 +44,20 @@ def test_binned_measures_agree_with_exact_ones(spark):
     noise = np.random.default_rng(1).normal(size=(2, 3000))
     table = pd.DataFrame({"score": np.exp(noise[0]).round(1), "amount": np.maximum(noise.sum(axis=0), 0) * 80})
     rows = spark.createDataFrame(table)
-    assert area_under_roc(rows, "score", F.col("amount") > 0) == pytest.approx(exact_area(table.score, table.amount > 0), abs=1e-3)
-    assert rank_correlation(rows, "score", "amount") == pytest.approx(table.score.rank().corr(table.amount.rank()), abs=1e-3)
+    assert area_under_roc(rows, "score", F.col("amount") > 0) == pytest.approx(
+        exact_area(table.score, table.amount > 0), abs=1e-3
+    )
+    assert rank_correlation(rows, "score", "amount") == pytest.approx(
+        table.score.rank().corr(table.amount.rank()), abs=1e-3
+    )
     assert np.isnan(area_under_roc(rows, "score", F.lit(True)))
 
 
 def test_churn_beats_recency(spark, large):
     sales = run_sql(sql_of("typed_transactions"), large).to_pandas().dropna(subset="transaction_date")
-    last_sale = sales[sales.transaction_date <= CUTOFF].sort_values("transaction_date").drop_duplicates(ACCOUNT, keep="last")
+    last_sale = sales[
+        sales.transaction_date <= CUTOFF
+    ].sort_values("transaction_date").drop_duplicates(ACCOUNT, keep="last")
     found = as_pandas(queries.churn_prediction(spark, large)).merge(last_sale, on=ACCOUNT)
     baseline = 1 - exact_area(found.transaction_date, found.churned)
     assert exact_area(found.churn_probability, found.churned) >= baseline + 0.04
@@ -90,8 +96,12 @@ def test_clusters_are_tight_and_the_stored_model_places_new_buyers(spark, sample
 
 
 def test_clusters_of_identical_buyers(spark, tmp_path):
-    tables = {ADDRESSES: [person(n) for n in range(3)], TRANSACTIONS: [sale(n, "2025-01-01", -5, "A") for n in range(3)]}
-    assert rows_of(queries.rfm_clusters(spark, write_tables(tmp_path, tables)), *AXES, "cluster_no") == [(0, 0, 0, 0)] * 3
+    tables = {
+        ADDRESSES: [person(n) for n in range(3)], TRANSACTIONS: [sale(n, "2025-01-01", -5, "A") for n in range(3)]
+    }
+    assert rows_of(
+        queries.rfm_clusters(spark, write_tables(tmp_path, tables)), *AXES, "cluster_no"
+    ) == [(0, 0, 0, 0)] * 3
 
 
 def test_churn_and_value_outcomes_on_awkward_tables(spark, awkward):
@@ -128,15 +138,21 @@ def test_predictions_do_not_change_with_later_or_undated_rows(spark, awkward, tm
     tables = awkward_tables()
     for table, column in ((TRANSACTIONS, "transaction_date"), (ADVERTISING, "advertising_date")):
         tables[table] = [row for row in tables[table] if "1" < (row.get(column) or "") <= known_until]
-    blind, seeing = (query(spark, root).drop("actual_net", "answered") for root in (write_tables(tmp_path, tables), awkward))
+    blind, seeing = (
+        query(spark, root).drop("actual_net", "answered") for root in (write_tables(tmp_path, tables), awkward)
+    )
     predictions = {row[:-1]: row[-1] for row in rows_of(seeing)}
-    assert [row[-1] for row in rows_of(blind)] == pytest.approx([predictions[row[:-1]] for row in rows_of(blind)], rel=1e-5)
+    assert [row[-1] for row in rows_of(blind)] == pytest.approx(
+        [predictions[row[:-1]] for row in rows_of(blind)], rel=1e-5
+    )
 
 
 def test_response_outcomes_on_the_sample_shop(spark, small):
     contacts = [tuple(row.values()) for row in defined_rows("contact_outcomes", small)]
     found = rows_of(queries.contact_response_prediction(spark, small))
-    assert [row[:-1] for row in found] == ordered(row for row in contacts if date(2025, 1, 1) <= row[2] <= date(2025, 8, 31))
+    assert [row[:-1] for row in found] == ordered(
+        row for row in contacts if date(2025, 1, 1) <= row[2] <= date(2025, 8, 31)
+    )
     assert all(0 <= row[-1] <= 1 for row in found)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.components import connected_components
 from patronage.operators.joins import lookup, with_children
-from patronage.operators.near_matches import VARIANT_LENGTH, near_pairs
+from patronage.operators.near_matches import OUTLINE_END, near_pairs
 from patronage.operators.ordering import Running, keep_first, value_ranks, with_preceding
 from patronage.reporting import local_table
 from tests.by_hand import edit_distance
@@ -19,7 +19,9 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 @pytest.fixture
 def pair_of_tables(spark):
-    left = local_table(spark, [("a", 1, 1), ("a", 1, 2), ("a", None, 3), ("b", 1, 4), ("b", 1, 4)], "c string, k int, x int")
+    left = local_table(
+        spark, [("a", 1, 1), ("a", 1, 2), ("a", None, 3), ("b", 1, 4), ("b", 1, 4)], "c string, k int, x int"
+    )
     right = local_table(spark, [("a", 1, 7), ("a", 1, 8), ("a", None, 9), ("a", 2, 10)], "c string, k int, y int")
     return left, right
 
@@ -36,7 +38,9 @@ def test_with_children_is_a_left_join(pair_of_tables):
 
 
 def test_keep_first_keeps_a_whole_row_with_its_nulls(spark):
-    rows = local_table(spark, [(2, "a", "late"), (1, "a", None), (4, None, "y"), (3, None, "x")], "row_seq int, k string, v string")
+    rows = local_table(
+        spark, [(2, "a", "late"), (1, "a", None), (4, None, "y"), (3, None, "x")], "row_seq int, k string, v string"
+    )
     assert rows_of(keep_first(rows, ["k"])) == [(1, "a", None), (3, None, "x")]
 
 
@@ -56,7 +60,9 @@ def test_running_measures_carry_over_from_range_to_range(spark):
 
 def test_value_ranks_span_ties(spark):
     table = local_table(spark, [("a", 5), ("a", 1), ("a", 5), ("a", 9), ("b", 5)], "g string, v int")
-    assert rows_of(value_ranks(table, ["g"], "v")) == [("a", 1, 1, 1, 4), ("a", 5, 2, 3, 4), ("a", 9, 4, 4, 4), ("b", 5, 1, 1, 1)]
+    assert rows_of(value_ranks(table, ["g"], "v")) == [
+        ("a", 1, 1, 1, 4), ("a", 5, 2, 3, 4), ("a", 9, 4, 4, 4), ("b", 5, 1, 1, 1)
+    ]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
@@ -86,9 +92,11 @@ def test_near_pairs_are_those_that_comparing_all_pairs_finds(spark):
             text = text[:at] + draw.choice(["", "a", "é", "😀"]) + text[at + draw.randrange(2) :]
         return text
 
-    lengths = [0, 1, 3, 8, VARIANT_LENGTH - 1, VARIANT_LENGTH, VARIANT_LENGTH + 2, 60]
+    lengths = [0, 1, 3, 8, *range(2 * OUTLINE_END - 1, 2 * OUTLINE_END + 4), 60]
     originals = ["".join(draw.choices("abcé", k=length)) for length in lengths]
     rows = [(key % 2, key, mistyped(draw.choice(originals))) for key in range(160)]
     distances = ((a[0], a[1], b[1], edit_distance(a[2], b[2])) for a, b in combinations(rows, 2) if a[0] == b[0])
     table = local_table(spark, [*rows, (0, 998, None), (None, 999, "a")], "block int, key int, name string")
-    assert rows_of(near_pairs(table, ["block"], "key", "name", 2)) == ordered(pair for pair in distances if pair[3] <= 2)
+    assert rows_of(
+        near_pairs(table, ["block"], "key", "name", 2)
+    ) == ordered(pair for pair in distances if pair[3] <= 2)

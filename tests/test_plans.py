@@ -26,7 +26,9 @@ def test_further_addresses_and_emails_multiply_only_legacy_sales(spark, legacy,
     contacts = [("2025-03-01", "a"), ("2025-01-01", "b"), ("2025-04-01", None)]
     rows = customers.analysis(
         typed_frame(spark, ADDRESSES, [person(1), person("1.0", city="Köln"), person(2)]),
-        typed_frame(spark, TRANSACTIONS, [sale(1, "2025-01-05", 119, "A", tax1="19"), sale(1, None, 0), sale(3, None, 9)]),
+        typed_frame(
+            spark, TRANSACTIONS, [sale(1, "2025-01-05", 119, "A", tax1="19"), sale(1, None, 0), sale(3, None, 9)]
+        ),
         typed_frame(spark, ADVERTISING, [person(1, advertising_date=day, media_code=code) for day, code in contacts]),
         replace(QUARTER_CLOSE, legacy=legacy),
         typed_frame(spark, EMAILS, [person(1), person(1)]),
@@ -39,7 +41,9 @@ def test_further_addresses_and_emails_multiply_only_legacy_sales(spark, legacy,
 
 
 def test_period_boundaries_and_an_order_that_spans_them(spark):
-    days = {"2020-06-30": 1, "2020-07-01": 10, "2023-07-01": 100, "2025-09-30": 1000, "2025-10-01": 10_000, None: 100_000}
+    days = {
+        "2020-06-30": 1, "2020-07-01": 10, "2023-07-01": 100, "2025-09-30": 1000, "2025-10-01": 10_000, None: 100_000
+    }
     sales = typed_frame(spark, TRANSACTIONS, [sale(1, day, gross, "A") for day, gross in days.items()])
     scored = rfm.scored_customers(typed_frame(spark, ADDRESSES, [person(1)]), sales, QUARTER_CLOSE)
     assert rows_of(scored, *rfm.LIFETIME_COLUMNS, *rfm.PERIOD_COLUMNS) == [(1, 1111, date(2025, 9, 30), 1, 10, 1, 100)]
@@ -48,7 +52,9 @@ def test_period_boundaries_and_an_order_that_spans_them(spark):
 def test_one_id_in_two_countries_is_two_customers(spark):
     rows = rfm.segments(
         typed_frame(spark, ADDRESSES, [person(1), person(1, country_code="F02")]),
-        typed_frame(spark, TRANSACTIONS, [sale(1, "2025-09-01", 50, "A"), sale(1, "2025-09-02", -50, "A", country_code="F02")]),
+        typed_frame(
+            spark, TRANSACTIONS, [sale(1, "2025-09-01", 50, "A"), sale(1, "2025-09-02", -50, "A", country_code="F02")]
+        ),
         typed_frame(spark, PREFERENCES, [person(1), person(1, email_type="service")]),
         typed_frame(spark, GROUPS, [person(1), person(1, customer_group="Champions")]),
         QUARTER_CLOSE,
@@ -62,7 +68,9 @@ def test_the_as_of_date_and_bins_are_settings(spark):
     settings = Settings(as_of=date(2021, 2, 1), monetary_bins=Bins((10,), (1, 5)))
     sales = typed_frame(spark, TRANSACTIONS, [sale(1, "2021-01-02", 11, "A"), sale(1, "2021-02-02", 500, "B")])
     scored = rfm.scored_customers(typed_frame(spark, ADDRESSES, [person(1)]), sales, settings)
-    assert rows_of(scored, "monetary", "recency_days", "m_score", "customer_segment") == [(11, 30, 5, "04-Potenziell loyale Kunden")]
+    assert rows_of(
+        scored, "monetary", "recency_days", "m_score", "customer_segment"
+    ) == [(11, 30, 5, "04-Potenziell loyale Kunden")]
 
 
 def test_scores_take_one_pruned_scan_and_no_python(spark, small, configure):

@@ -38,7 +38,9 @@ def test_a_table_without_rows_and_columns(people):
 def test_a_source_that_lacks_a_declared_column_is_still_profiled(spark, tmp_path):
     pq.write_table(arrow_table(EMAILS, [person(1)]).drop_columns("is_primary"), tmp_path / f"{EMAILS}.parquet")
     found = queries.quality_profile(spark, str(tmp_path), {EMAILS: ["email_address", "is_primary"]})
-    assert rows_of(found, "column_name", "is_missing", "null_count") == [("email_address", False, 1), ("is_primary", True, None)]
+    assert rows_of(found, "column_name", "is_missing", "null_count") == [
+        ("email_address", False, 1), ("is_primary", True, None)
+    ]
 
 
 def test_the_gate_types_one_side_keeps_the_other_and_can_be_rerun(spark, tmp_path, folder):
@@ -58,7 +60,9 @@ def test_a_sample_is_exact_even_and_independent_of_storage(spark):
     drawn = rows_of(sample_per_country(raw, 1000, seed=1), "country_code", "group_rows", "row_seq")
     assert Counter(row[:2] for row in set(drawn)) == {("F01", 20_000): 1000, ("F02", 30): 30}
     assert 420 <= sum(row_seq < 70_000 for *_, row_seq in drawn) <= 580
-    assert rows_of(sample_per_country(raw.repartition(5), 1000, seed=1), "country_code", "group_rows", "row_seq") == drawn
+    assert rows_of(
+        sample_per_country(raw.repartition(5), 1000, seed=1), "country_code", "group_rows", "row_seq"
+    ) == drawn
     assert rows_of(sample_per_country(raw, 1000, seed=2), "country_code", "group_rows", "row_seq") != drawn
 
 

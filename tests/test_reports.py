@@ -51,9 +51,13 @@ def test_a_scenario_with_falling_edges_is_rejected(spark, small):
 
 def test_the_mailing_list_takes_its_segments_and_rest_period(spark, tmp_path, folder):
     root = write_tables(tmp_path / "in", {
-        ADDRESSES: [*(person(n, marketing_consent="Y") for n in (1, 2, 3)), person(1), person(3, marketing_consent="N")],
+        ADDRESSES: [
+            *(person(n, marketing_consent="Y") for n in (1, 2, 3)), person(1), person(3, marketing_consent="N")
+        ],
         PREFERENCES: [person(n, email_type="newsletter") for n in (1, 2, 3)],
-        EMAILS: [*(person(n, email_address="old@x") for n in (1, 2, 3)), person(1, email_address=" Main@X", is_primary="Y")],
+        EMAILS: [
+            *(person(n, email_address="old@x") for n in (1, 2, 3)), person(1, email_address=" Main@X", is_primary="Y")
+        ],
         ADVERTISING: [person(n, advertising_date=f"2025-09-{22 + n}", media_code="sms") for n in (1, 2)],
     })
     queries.winback_audience(spark, root, str(folder), target_segments=["13-Interessenten"], rest_days=7)
@@ -69,7 +73,9 @@ def test_removal_effects_against_walking_the_chain(spark, request, shop):
     order_days, journeys = defaultdict(set), defaultdict(list)
     for order in defined_rows("customer_orders", root):
         order_days[order["country_code"], order["customer_id"]].add(order["order_date"])
-    for country, customer, day, medium in sorted(tuple(row.values()) for row in defined_rows("customer_contacts", root)):
+    for country, customer, day, medium in sorted(
+        tuple(row.values()) for row in defined_rows("customer_contacts", root)
+    ):
         later = [ordered for ordered in order_days[country, customer] if day < ordered <= QUARTER_CLOSE.as_of]
         if day <= QUARTER_CLOSE.as_of:
             journeys[country, customer, min(later, default=date.max)].append(medium)

@@ -13,14 +13,18 @@ from tests.shop import ordered, rows_of
 
 
 def accounts_numbered(spark, rows):
-    return spark.range(rows, numPartitions=7).withColumns({"country_code": F.lit("F01"), "customer_id": F.col("id").cast("string")})
+    return spark.range(rows, numPartitions=7).withColumns(
+        {"country_code": F.lit("F01"), "customer_id": F.col("id").cast("string")}
+    )
 
 
 def test_small_buyer_counts_are_exact(spark, awkward):
     periods = defaultdict(list)
     for row in defined_rows("typed_transactions", awkward):
         if (day := row["transaction_date"]) and row["customer_id"] is not None:
-            starts = {"month": day.replace(day=1), "half_year": date(day.year, 7 if day.month > 6 else 1, 1), "all": None}
+            starts = {
+                "month": day.replace(day=1), "half_year": date(day.year, 7 if day.month > 6 else 1, 1), "all": None
+            }
             for period in starts.items():
                 periods[row["country_code"], *period].append(row["customer_id"])
     assert rows_of(queries.approx_distinct_buyers(spark, awkward)) == ordered(
@@ -30,9 +34,13 @@ def test_small_buyer_counts_are_exact(spark, awkward):
 
 def test_large_buyer_counts_are_close_and_ignore_repeats(spark):
     def buyers(rows):
-        return rows_of(estimates.buyers_by_period(estimates.monthly_buyer_sketches(rows)), "period_kind", "buyers_estimate")
+        return rows_of(
+            estimates.buyers_by_period(estimates.monthly_buyer_sketches(rows)), "period_kind", "buyers_estimate"
+        )
 
-    sales = accounts_numbered(spark, 200_000).withColumn("transaction_date", F.make_date(F.lit(2025), F.col("id") % 2 + 1, F.lit(1)))
+    sales = accounts_numbered(spark, 200_000).withColumn(
+        "transaction_date", F.make_date(F.lit(2025), F.col("id") % 2 + 1, F.lit(1))
+    )
     found = buyers(sales)
     assert [estimate for _, estimate in found] == pytest.approx([200_000, 200_000, 100_000, 100_000], rel=0.03)
     assert buyers(sales.union(sales).repartition(3)) == found

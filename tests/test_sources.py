@@ -44,7 +44,9 @@ def test_odd_files_on_disk(spark, tmp_path):
 
 
 def test_odd_files_as_deliveries(spark):
-    files = [{"file_path": f"{name}/{PREFERENCES}.csv", "file_bytes": content} for name, (content, _) in ODD_FILES.items()]
+    files = [
+        {"file_path": f"{name}/{PREFERENCES}.csv", "file_bytes": content} for name, (content, _) in ODD_FILES.items()
+    ]
     found = in_file_order(raw_records(raw_frame(spark, INBOUND_FILES, files), PREFERENCES), "record_no")
     assert found == {name: records for name, (_, records) in ODD_FILES.items()}
 
@@ -113,11 +115,15 @@ def test_the_check_of_delivered_files(spark, request, shop):
 
 
 @pytest.mark.parametrize("shop", ["awkward", "small"])
-@pytest.mark.parametrize(("query", "table"), [(queries.read_address_files, ADDRESSES), (queries.read_transaction_files, TRANSACTIONS)])
+@pytest.mark.parametrize(
+    ("query", "table"), [(queries.read_address_files, ADDRESSES), (queries.read_transaction_files, TRANSACTIONS)]
+)
 def test_delivered_records(spark, request, shop, query, table):
     root = request.getfixturevalue(shop)
     found = query(spark, root)
-    assert rows_of(found) == ordered(tuple(map(record.get, found.columns)) for record in by_hand.delivered_records(root, table))
+    assert rows_of(found) == ordered(
+        tuple(map(record.get, found.columns)) for record in by_hand.delivered_records(root, table)
+    )
 
 
 def test_files_rejected_for_missing_columns_are_reported(spark, awkward, caplog):

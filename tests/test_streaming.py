@@ -64,7 +64,9 @@ def test_latest_advertising_arriving_backwards(shop, awkward, folder):
 def test_conversions_when_one_stream_arrives_backwards(shop, awkward, folder):
     job = AdConversions(folder, shop.transactions, lanes=4)
     advertising = shop.raw(ADVERTISING).withColumn("arrival", -F.col("row_seq"))
-    replay_with_a_crash(job, advertising, shop.raw(TRANSACTIONS).withColumn("arrival", F.col("row_seq")), arrival="arrival")
+    replay_with_a_crash(
+        job, advertising, shop.raw(TRANSACTIONS).withColumn("arrival", F.col("row_seq")), arrival="arrival"
+    )
     assert not job.busy_accounts.read().isEmpty()
     assert_matches_sql(job.result(), "stream_ad_conversions", awkward)
 
@@ -91,7 +93,10 @@ def test_a_day_closes_after_its_grace_period_and_stays_closed(spark, folder):
     assert rows_of(job.closed_days.read(), "sales_date") == [(date(2025, 3, 1),)]
     job.close_remaining_days()
     assert rows_of(job.result(), "sales_date", "total_net", "closed_net", "late_net") == [
-        (date(2025, 2, 1), 128, 0, 128), (date(2025, 3, 1), 9, 1, 8), (date(2025, 3, 2), 82, 82, 0), (date(2025, 3, 9), 4, 4, 0),
+        (date(2025, 2, 1), 128, 0, 128),
+        (date(2025, 3, 1), 9, 1, 8),
+        (date(2025, 3, 2), 82, 82, 0),
+        (date(2025, 3, 9), 4, 4, 0),
     ]
     assert rows_of(job.set_aside.read(), "delivered_date") == [("2030-01-01",), ("soon",)]
 
@@ -111,7 +116,10 @@ def test_the_file_monitor_in_another_time_zone(spark, awkward, folder, configure
     for file in files:
         records = file.records or []
         days[file.received_at.date(), file.table].update(
-            files=1, rejected=int(file.records is None), records=len(records), bad=sum(map(by_hand.breaks_a_rule, records))
+            files=1,
+            rejected=int(file.records is None),
+            records=len(records),
+            bad=sum(map(by_hand.breaks_a_rule, records)),
         )
     assert rows_of(job.result()) == ordered((*key, *counts.values()) for key, counts in days.items())
     assert rows_of(job.alerts.read(), "file_id") == [(file.file_id,) for file in files if file.records is None]
