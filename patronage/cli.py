@@ -18,7 +18,7 @@ from patronage.reporting import log
 from patronage.session import build_session
 from patronage.settings import DEFAULT_COUNTRIES, Settings
 from patronage.sources import MissingInput, Sources, open_sources
-from patronage.sources.dialect import Dialect
+from patronage.sources.dialect import SHOP_DIALECT, Dialect
 from patronage.sources.exports import ExportFolder
 from patronage.sources.tables import replace_table
 
@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_argument("--mode", choices=MODES, default="complete", help="which jobs to run (default: both)")
     jobs.add_argument("--countries", nargs="+", default=DEFAULT_COUNTRIES, metavar="CODE")
     jobs.add_argument("--single-file", action="store_true", help="write each export as one file, not as pieces")
-    jobs.add_argument("--splittable", action="store_true", help="the CSV sources have no line breaks inside fields")
+    jobs.add_argument("--encoding", default=SHOP_DIALECT.encoding, help="of all CSV files (default: %(default)s)")
+    jobs.add_argument("--separator", default=SHOP_DIALECT.separator, help="of all CSV files (default: %(default)s)")
     jobs.add_argument("--run-id", help="record progress under this name, and resume if it has been used before")
     jobs.set_defaults(command=_run_jobs)
 
@@ -71,7 +72,7 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _run_jobs(options: argparse.Namespace) -> int:
-    spark, settings, dialect = build_session(), _settings(options), Dialect(quoted_line_breaks=not options.splittable)
+    spark, settings, dialect = build_session(), _settings(options), Dialect(options.separator, options.encoding)
     if options.run_id:
         output = ExportFolder(SharedPath(spark, options.output_path), options.single_file, dialect)
         sources = open_sources(spark, options.data_path, dialect)

@@ -16,10 +16,13 @@ OLDER_PERIOD_YEARS = 5
 RECENT_PERIOD_YEARS = 2
 
 
-def parse_date(text: Column) -> Column:
-    """The day named by text of exactly the form YYYY-MM-DD, else null."""
+def parse_date(text: Column, *other_layouts: str) -> Column:
+    """The day named by text of exactly the form YYYY-MM-DD, or of another layout such as ``dd.MM.yyyy``."""
     well_formed = text.between(EARLIEST_DAY, LATEST_DAY) & text.rlike(r"\A\d{4}-\d\d-\d\d\z")
-    return F.when(well_formed, text.try_cast("date"))
+    day = F.when(well_formed, text.try_cast("date"))
+    for layout in other_layouts:
+        day = F.coalesce(day, parse_date(F.try_to_date(text, layout).cast("string")))
+    return day
 
 
 def age_on(birth_date: Column, day: Column) -> Column:

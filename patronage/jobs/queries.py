@@ -8,11 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.money import money_sum
+from patronage.jobs.audit import exported_totals
 from patronage.jobs.export_jobs import CUSTOMER_JOB, GROUPS_JOB, RFM_JOB, ExportJob
 from patronage.jobs.resumable import ResumableRun
 from patronage.jobs.runner import RunReport, run
-from patronage.operators.reshape import stack
 from patronage.plans import customers, rfm
 from patronage.plans.accounts import accounts
 from patronage.reporting import local_table, log
@@ -103,13 +102,13 @@ def multi_country_run(
 ) -> DataFrame:
     """Run both jobs for every country and return each one's status and headline figures."""
     outcome = _run_everywhere(spark, "complete", input_root, output_root, settings)
-    sales = customers.sales_summary(outcome.rows(CUSTOMER_JOB)).withColumnRenamed("total_rows", "analysis_rows")
+    sales = _sales_of_successful(outcome).withColumnRenamed("total_rows", "analysis_rows").drop("output_path")
     largest = rfm.distribution(outcome.rows(RFM_JOB)).where(F.col("size_rank") == 1).select(
         "country_code",
         F.col("total_customers").alias("rfm_customers"),
         F.col("customer_segment").alias("largest_segment"),
     )
-    return outcome.statuses().join(sales, "country_code", "left").join(largest, "country_code", "left")
+    return outcome.statuses().join(sales.join(largest, "country_code", "left").fillna(0), "country_code", "left")
 
 
 def customer_only_run(
@@ -117,9 +116,8 @@ def customer_only_run(
 ) -> DataFrame:
     """Run the customer job for every country and return each one's status, sales and export path."""
     outcome = _run_everywhere(spark, "customer", input_root, output_root, settings)
-    paths = local_table(spark, outcome.paths(CUSTOMER_JOB).items(), "country_code string, output_path string")
-    written = customers.sales_summary(outcome.rows(CUSTOMER_JOB)).join(paths, "country_code")
-    return outcome.statuses().select("country_code", "status").join(written, "country_code", "left")
+    statuses = outcome.statuses().select("country_code", "status")
+    return statuses.join(_sales_of_successful(outcome), "country_code", "left")
 
 
 def rfm_only_run(
@@ -128,7 +126,8 @@ def rfm_only_run(
     """Run the segmentation job for every country and return each one's status and segment sizes."""
     outcome = _run_everywhere(spark, "rfm", input_root, output_root, settings)
     sizes = rfm.distribution(outcome.rows(RFM_JOB))
-    return outcome.statuses().select("country_code", "status").join(sizes, "country_code", "left")
+    rows = outcome.statuses().select("country_code", "status").join(sizes, "country_code", "left")
+    return rows.where((F.col("status") == "failed") | F.col("customer_segment").isNotNull())
 
 
 def resume_stopped_run(
@@ -148,16 +147,9 @@ def resume_stopped_run(
     resumed = ResumableRun(output, run_id)
     resumed.attempt(shop, countries, settings, countries_at_once=len(countries))
 
-    published = {}
-    for job, money in ((CUSTOMER_JOB, "total_net_sales"), (RFM_JOB, "monetary")):
-        records = output.read(job.export, countries)
-        published[job.export.name] = records.select("country_code", F.col(money).alias("money"))
-    totals = stack(published, "output_name").groupBy("country_code", "output_name").agg(
-        F.count("*").alias("row_count"), money_sum("money").alias("money_total")
-    )
     attempts = [(*key, attempt) for key, attempt in resumed.finished().items()]
     record = local_table(spark, attempts, "country_code string, output_name string, attempt int")
-    return totals.join(record, ["country_code", "output_name"])
+    return exported_totals(output, countries).join(record, ["country_code", "output_name"])
 
 
 def _run_everywhere(
@@ -167,6 +159,13 @@ def _run_everywhere(
     return run(spark, mode, input_root=input_root, output_root=folder, settings=settings, add_found_countries=True)
 
 
+def _sales_of_successful(outcome: RunReport) -> DataFrame:
+    """The sales summary and export path of each successful country, even of one without customers."""
+    paths = [(country, outcome.paths(CUSTOMER_JOB)[country]) for country in outcome.successful]
+    written = local_table(outcome.spark, paths, "country_code string, output_path string")
+    return customers.sales_summary(outcome.rows(CUSTOMER_JOB)).join(written, "country_code", "right").fillna(0)
+
+
 def _export_and_read_back(job: ExportJob, input_root: str, output: ExportFolder, settings: Settings) -> DataFrame:
     tables = job.read(open_sources(output.root.spark, input_root), settings, None)
     paths = output.write(materialize(job.plan(tables, settings)), job.export)

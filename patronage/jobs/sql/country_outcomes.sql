@@ -12,8 +12,11 @@ WITH outcomes AS (
 )
 SELECT
     outcomes.country_code, if(failed_stage IS NULL, 'ok', 'failed') AS status, failed_stage,
-    total_rows AS analysis_rows, sales.total_customers, total_sales,
-    sizes.total_customers AS rfm_customers, customer_segment AS largest_segment
+    if(status = 'ok', coalesce(total_rows, 0), NULL) AS analysis_rows,
+    if(status = 'ok', coalesce(sales.total_customers, 0), NULL) AS total_customers,
+    if(status = 'ok', coalesce(total_sales, 0), NULL) AS total_sales,
+    if(status = 'ok', coalesce(sizes.total_customers, 0), NULL) AS rfm_customers,
+    customer_segment AS largest_segment
 FROM outcomes
 LEFT JOIN sales_summary AS sales ON sales.country_code = outcomes.country_code AND failed_stage IS NULL
 LEFT JOIN segment_distribution AS sizes ON sizes.country_code = sales.country_code AND size_rank = 1

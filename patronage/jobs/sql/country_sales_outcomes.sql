@@ -7,6 +7,6 @@ WITH outcomes AS (
     FROM delivered_sources
     WHERE is_configured OR list_has_any(sources, needed)
 )
-SELECT outcomes.country_code, status, total_rows, total_customers, total_sales
+SELECT outcomes.country_code, status, if(status = 'ok', coalesce(COLUMNS('^total_'), 0), NULL)
 FROM outcomes
 LEFT JOIN sales_summary AS sales ON sales.country_code = outcomes.country_code AND status = 'ok'

@@ -9,3 +9,4 @@ WITH outcomes AS (
 SELECT outcomes.country_code, status, customer_segment, customers, total_customers, size_rank
 FROM outcomes
 LEFT JOIN segment_distribution AS sizes ON sizes.country_code = outcomes.country_code AND status = 'ok'
+WHERE status = 'failed' OR customers > 0

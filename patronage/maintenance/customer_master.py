@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import first_known, last_known
 from patronage.maintenance.quarantine import RecordQuarantine
+from patronage.operators.joins import lookup
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT, by_account
 from patronage.sources.schemas import ADDRESSES, SOURCE_COLUMNS
@@ -34,14 +35,13 @@ class CustomerMaster:
         and is skipped, so sending old files again cannot undo later changes.
         """
         self.quarantine.add(records.where(F.col("customer_id").isNull()), "missing_id")
-        position = F.struct("file_id", "record_no")
-        newest = by_account(records).agg(
+        commit, position = self.table.next_commit(), F.struct("file_id", "record_no")
+        applied = self.table.read().select(*ACCOUNT, "last_file_id").dropna()
+        fresh = lookup(records, applied, ACCOUNT, "left_anti", F.col("file_id") <= F.col("last_file_id"))
+        newest = by_account(fresh).agg(
             *(last_known(name, position) for name in ATTRIBUTES), F.max("file_id").alias("last_file_id")
         )
-        commit = self.table.next_commit()
-        changes = self.table.with_stored(newest, commit).where(
-            F.col("stored.last_file_id").isNull() | (F.col("last_file_id") > F.col("stored.last_file_id"))
-        )
+        changes = self.table.with_stored(newest, commit)
         merged = changes.withColumns({name: F.coalesce(name, f"stored.{name}") for name in ATTRIBUTES})
         self.table.upsert(merged.drop("stored"), commit)
 

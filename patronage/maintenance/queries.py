@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def upsert_customer_master(spark: SparkSession, input_root: str, output_root: st
     """Apply the delivered address files to the customer master, and return it with what happened to each row."""
     master = CustomerMaster(output_folder(spark, output_root) / "customer_master")
     master.create(open_sources(spark, input_root).addresses)
-    master.apply(read_delivered(inbound_files(spark, input_root), ADDRESSES))
+    master.apply(materialize(read_delivered(inbound_files(spark, input_root), ADDRESSES)))
     return master.with_actions()
 
 
@@ -65,8 +66,8 @@ def incremental_rfm_refresh(
     raw = shop.raw(TRANSACTIONS)
     table = SegmentTable(output_folder(spark, output_root) / "segment_table")
     for as_of in [*(month_end(settings.as_of, -back) for back in range(months, 0, -1)), settings.as_of]:
-        last = table.as_of()
-        # Dates sort as text, and a filter on the text reaches the scan and skips older row groups.
-        new = raw if last is None else raw.where(raw.transaction_date > last.isoformat())
+        last = table.as_of() or date.min
+        # Dates sort as text, and a filter on the text reaches the scan and skips other months' row groups.
+        new = raw.where((raw.transaction_date > last.isoformat()) & (raw.transaction_date <= as_of.isoformat()))
         table.refresh(shop.addresses, typed(new), replace(settings, as_of=as_of))
     return table.read()

@@ -9,6 +9,7 @@ neighbours gathered in one task. Between passes, every task also flattens the ed
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from patronage.operators.joins import lookup
 from patronage.workspace import materialize
 
+# Half a million edges at the default size of an Arrow batch.
+BATCHES_IN_MEMORY = 50
+
 
 def connected_components(links: DataFrame, graph: str, one_end: str, other_end: str) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``; roots themselves are left out.
@@ -59,13 +63,13 @@ def _forms_stars(edges: DataFrame) -> bool:
 
 
 def _flatten_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each evenly sized partition by stars that connect the same nodes."""
+    """Replace the edges of each evenly sized partition by stars that connect the same nodes.
 
-    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = list(batches)
-        if not held:
-            return
-        ends = pd.concat(held).melt(id_vars="graph", value_vars=["node", "root"], value_name="name")
+    The functions are nested so that they travel with the task and executors need not have this package.
+    """
+
+    def stars_of(links: pd.DataFrame) -> pd.DataFrame:
+        ends = links.melt(id_vars="graph", value_vars=["node", "root"], value_name="name")
         by_node = ends.groupby(["graph", "name"], sort=True)
         nodes = by_node.size().index.to_frame(index=False)
         upper, lower = by_node.ngroup().to_numpy().reshape(2, -1)
@@ -75,6 +79,10 @@ def _flatten_within_tasks(edges: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         stars = pd.DataFrame({"graph": nodes["graph"], "node": nodes["name"], "root": nodes["name"].to_numpy()[root]})
-        yield stars[root != np.arange(len(nodes))]
+        return stars[root != np.arange(len(nodes))]
+
+    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, BATCHES_IN_MEMORY)):
+            yield stars_of(pd.concat(held))
 
     return edges.hint("rebalance", "graph", "root").mapInPandas(flatten, edges.schema)

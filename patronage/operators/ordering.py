@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.joins import lookup
 from patronage.workspace import materialize
 
 
@@ -72,7 +73,7 @@ def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     counts = rows.groupBy(*groups, value).count()
     ranked = with_preceding(counts, groups, [value], smaller=Running.sum(F.col("count")))
     sizes = ranked.groupBy(*groups).agg(F.sum("count").alias("group_rows"))
-    return ranked.join(sizes, list(groups)).select(
+    return lookup(ranked, sizes, groups).select(
         *groups,
         value,
         (F.col("smaller") + 1).alias("first_rank"),

@@ -80,13 +80,14 @@ def violations(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def enforce(raw_tables: Mapping[str, DataFrame], folder: SharedPath) -> DataFrame:
-    """Split each source into ``accepted/{table}`` and ``quarantined/{table}``, replacing earlier ones.
+    """Split each source between the folders ``accepted`` and ``quarantined``, replacing earlier tables.
 
+    The first can then serve as the input root of any job.
     Returns, per source and country, the rows read, the rows found on either side afterwards and a status.
     """
     splits = {"accepted": accepted_rows, "quarantined": quarantined_rows}
     writes = {
-        (side, table): partial(replace_table, split(raw), folder / side / table, BY_COUNTRY)
+        (side, table): partial(replace_table, split(raw), folder / side / f"{table}.parquet", BY_COUNTRY)
         for table, raw in raw_tables.items()
         for side, split in splits.items()
     }

@@ -15,13 +15,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
-from patronage.reporting import local_table
+from patronage.reporting import local_table, log
 from patronage.sources.base import MissingInput, Sources
-from patronage.sources.dialect import SHOP_DIALECT, Dialect, unless_null_word
+from patronage.sources.dialect import SHOP_DIALECT, Dialect
 from patronage.sources.schemas import GROUPS, SOURCE_COLUMNS, source_path
 from patronage.workspace import materialize
 
 HEADER_BYTES = 1 << 16
+SPLIT_ABOVE_BYTES = 16 << 20
 
 # A record's row_seq is the number of the 64 KiB page on which its task started to read, followed by
 # 31 bits for its place in that task. That orders 256 TiB of one source without counting or sorting it.
@@ -55,22 +56,39 @@ class CsvFile:
             has_half_a_line_end = value.endswith("\r") & F.coalesce(*later, F.lit(None)).isNull()
             return F.when(has_half_a_line_end, F.substring(value, 1, F.length(value) - 1)).otherwise(value)
 
+        start = F.col("_metadata.file_block_start")
+        too_small = F.raise_error("spark.sql.files.maxPartitionBytes and openCostInBytes must be at least 64k")
+        page = F.when(start.between(1, (1 << PAGE_BITS) - 1), too_small).otherwise(F.shiftright(start, PAGE_BITS))
         return records.select(
             F.col("_metadata.file_name").alias("_piece"),
-            F.shiftright("_metadata.file_block_start", PAGE_BITS).alias("_page"),
+            page.alias("_page"),
             F.monotonically_increasing_id().bitwiseAND(PLACE_IN_TASK_MASK).alias("_place"),
             *(field(name).alias(name) for name in columns),
         )
 
+    def should_split(self) -> bool:
+        """Whether a piece is large enough to be read by several tasks, and every line is a whole record.
+
+        A task cannot start in the middle of a file that has line breaks inside quotes. Such a break leaves
+        an odd number of quotes on a line, which a quick parallel scan finds.
+        """
+        if all(piece.size <= SPLIT_ABOVE_BYTES for piece in self.pieces):
+            return False
+        lines = self.path.spark.read.text(self.path.pattern, lineSep="\n")
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        if lines.where(quotes % 2 == 1).count() == 0:
+            return True
+        log.warning("%s has line breaks inside quotes, so each of its pieces is read by one task", self.path)
+        return False
+
     def _records(self) -> DataFrame:
         spark, names = self.path.spark, list(self.header)
-        reader = spark.read.options(**self.dialect.options(spark))
-        if self.dialect.quoted_line_breaks:
-            # Left to guess, Spark expects every record to end like the first and rewrites quoted line breaks.
-            # So records end at LF, a line that is only a CR is skipped, and a CR before the LF is cut off later.
-            reader = reader.options(lineSep="\n", comment="\r")
-            if self._header_line.endswith("\r\n") and not self._header_line.endswith('"\r\n'):
-                names[-1] += "\r"
+        # Left to guess, Spark expects every record to end like the first and rewrites quoted line breaks.
+        # So records end at LF, a line that is only a CR is skipped, and a CR before the LF is cut off later.
+        line_ends = {"lineSep": "\n", "comment": "\r", "multiLine": not self.should_split()}
+        reader = spark.read.options(**self.dialect.options(spark) | line_ends)
+        if self._header_line.endswith("\r\n") and not self._header_line.endswith('"\r\n'):
+            names[-1] += "\r"
         # Spark can check every piece against the header only if that has no blank or repeated name.
         if all(names) and len({name.lower() for name in names}) == len(names):
             reader = reader.option("enforceSchema", False)
@@ -139,5 +157,5 @@ class CsvFolders(Sources):
         return records.select(
             F.coalesce(row_seq, F.raise_error(F.lit(f"{table} changed while it was read"))).alias("row_seq"),
             "country_code",
-            *(unless_null_word(F.col(name)).alias(name) for name in columns),
+            *(self.dialect.value_of(F.col(name)).alias(name) for name in columns),
         )

@@ -15,7 +15,7 @@ from patronage.functions.labels import first_match
 from patronage.operators.reshape import computed_once
 from patronage.paths import SharedPath
 from patronage.reporting import report
-from patronage.sources.dialect import SHOP_DIALECT, allow_code_pages, unless_null_word
+from patronage.sources.dialect import SHOP_DIALECT, allow_code_pages
 from patronage.sources.parquet_tables import ParquetTables
 from patronage.sources.schemas import SOURCE_COLUMNS, source_path, typed
 
@@ -104,7 +104,7 @@ def raw_records(files: DataFrame, table: str) -> DataFrame:
     picked = split.withColumns({
         name: _unquote(F.get("_fields", F.col("_places")[place])) for place, name in enumerate(columns)
     })
-    values = [unless_null_word(F.col(name)).alias(name) for name in columns]
+    values = [SHOP_DIALECT.value_of(F.col(name)).alias(name) for name in columns]
     return computed_once(picked.select(*carried, F.col("record_no").cast("bigint"), "country_code", *values))
 
 

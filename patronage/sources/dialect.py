@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
@@ -9,22 +10,18 @@ from pyspark.sql import functions as F
 
 # Field values that stand for "no value" in a source file, quoted or not.
 NULL_WORDS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """A header, then records whose fields may be double-quoted, with quotes inside them doubled.
-
-    While ``quoted_line_breaks`` is set, a reader cannot start in the middle of a file, so large files
-    should come as a folder of pieces. Turn it off for sources that have none, and Spark splits any file.
-    """
+    """A header, then records whose fields may be double-quoted, with quotes inside them doubled."""
 
     separator: str = ";"
     encoding: str = "cp850"
-    quoted_line_breaks: bool = True
+    null_words: Sequence[str] = NULL_WORDS
 
     def options(self, spark: SparkSession) -> dict[str, object]:
         """Options for Spark's CSV reader and writer that leave every field exactly as it is."""
@@ -34,12 +31,16 @@ class Dialect:
             "sep": self.separator,
             "encoding": self.encoding,
             "escape": '"',
-            "multiLine": self.quoted_line_breaks,
+            "multiLine": True,
             "emptyValue": "",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
 
+    def value_of(self, field: Column) -> Column:
+        """A source field's text, or null if it is empty or one of the null words."""
+        return F.when(~field.isin("", *self.null_words), field)
+
 
 SHOP_DIALECT = Dialect()
 
@@ -47,8 +48,3 @@ SHOP_DIALECT = Dialect()
 def allow_code_pages(spark: SparkSession) -> None:
     """Let the session use all of Java's character sets. It stays so, because plans are run later."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-
-
-def unless_null_word(field: Column) -> Column:
-    """The field's text, or null if it is empty or one of the null words."""
-    return F.when(~field.isin(*NULL_WORDS), field)

@@ -127,6 +127,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     tables = {table: [make() for _ in range(size)] for table, (size, make) in makers.items()}
     for rows in tables.values():
-        rows += draw.sample(rows, len(rows) // 20)
+        rows += [*draw.sample(rows, len(rows) // 20), {"country_code": "only nulls"}]
     tables[ADVERTISING].append({"country_code": "only ads", "customer_id": "1"})
     return tables | {INBOUND_FILES: [inbound_file(number) for number in range(120)]}

@@ -41,9 +41,8 @@ def read_files(folder: str) -> list[File]:
         header, columns = next(lines, []), SOURCE_COLUMNS[file.table]
         file.missing = [name for name in columns if name not in header]
         if not file.missing:
-            padded = (
-                [None if field in NULL_WORDS else field for field in line] + [None] * len(header) for line in lines
-            )
+            nulls = {"", *NULL_WORDS}
+            padded = ([None if field in nulls else field for field in line] + [None] * len(header) for line in lines)
             file.records = [{name: line[header.index(name)] for name in columns} for line in padded]
     return files
 

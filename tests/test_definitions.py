@@ -1,6 +1,7 @@
 """Every named query that has a SQL definition returns exactly that definition's rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,9 +13,21 @@ DEFINED = [name for name in QUERIES if name in sql_definitions()]
 SPREAD_OVER_RANGES = ["late_transactions", "segment_value_profile", "quantile_rfm_scores", "revenue_concentration"]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward):
+    """The selected comparisons, run side by side: on tiny tables a query keeps only one core busy."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark.newSession(), awkward), name, awkward)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+def test_on_awkward_tables(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["customer_analysis", "rfm_segments", *SPREAD_OVER_RANGES])

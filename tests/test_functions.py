@@ -61,6 +61,11 @@ def test_only_real_days_in_one_layout_are_dates(apply):
     assert apply(dates.parse_date, [*valid, *invalid]) == valid | dict.fromkeys(invalid)
 
 
+def test_other_date_layouts_on_request(apply):
+    cases = dict.fromkeys(["2024-11-04", "04.11.2024"], date(2024, 11, 4)) | dict.fromkeys(["31.12.9999", "31.02.2024"])
+    assert apply(lambda text: dates.parse_date(text, "dd.MM.yyyy"), cases) == cases
+
+
 def test_amounts_are_rounded_away_from_zero(apply):
     valid = {"1.005": "1.01", "-1.005": "-1.01", "1.0049": "1.00", "+7": "7.00", "999999999999.995": "1000000000000.00"}
     invalid = ["1,50", "1e3", ".5", "5.", " 5", "5 EUR", "1234567890123", "", None]

@@ -30,6 +30,10 @@ def test_the_complete_run_reports_every_country(spark, small, folder):
     assert [name for name in folder.names() if "F05" in name] == ["customer_analysis_F05.csv"]
 
 
+def test_a_country_without_customers_succeeds_with_zeros(spark, awkward):
+    assert_matches_sql(queries.multi_country_run(spark, awkward).drop("error"), "country_outcomes", awkward)
+
+
 def test_the_customer_run(spark, awkward):
     outcomes = queries.customer_only_run(spark, awkward)
     assert_matches_sql(outcomes.drop("output_path"), "country_sales_outcomes", awkward)

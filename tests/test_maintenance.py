@@ -16,12 +16,12 @@ from patronage.plans import rfm
 from patronage.settings import QUARTER_CLOSE
 from patronage.sources import open_sources
 from patronage.sources.deliveries import inbound_files, read_delivered
-from patronage.sources.schemas import ADDRESSES, EMAILS, TRANSACTIONS
+from patronage.sources.schemas import ADDRESSES, EMAILS, INBOUND_FILES, TRANSACTIONS
 from patronage.workspace import materialize
 from tests import by_hand
 from tests.comparison import defined_rows
 from tests.failures import Outage, failing_write
-from tests.shop import ordered, rows_of
+from tests.shop import delivery, ordered, person, raw_frame, rows_of, typed_frame
 
 
 def load_summary_by_hand(root):
@@ -119,6 +119,16 @@ def test_the_master_is_the_same_after_batches_a_failure_and_resent_files(spark,
     assert master.quarantine.read().count() == records.where(F.col("customer_id").isNull()).count() > 0
 
 
+def test_an_old_file_resent_along_with_a_new_one_undoes_nothing(spark, folder):
+    changes = [{"city": "Bonn"}, {"city": "Köln"}, {"title": "Dr."}]
+    files = raw_frame(spark, INBOUND_FILES, [delivery(ADDRESSES, [person(1, **change)]) for change in changes])
+    master = CustomerMaster(folder)
+    master.create(typed_frame(spark, ADDRESSES, [person(1)]))
+    for sent in ([1, 2], [1, 3]):
+        master.apply(read_delivered(files.where(F.col("file_id").isin(sent)), ADDRESSES))
+    assert rows_of(master.with_actions(), "title", "city", "action") == [("Dr.", "Köln", "updated")]
+
+
 def test_the_newest_file_wins_in_whatever_order_files_are_merged(spark, awkward, folder):
     history, records = InvoiceHistory(folder), materialize(read_delivered(inbound_files(spark, awkward), TRANSACTIONS))
     history.create(open_sources(spark, awkward).transactions)

@@ -48,9 +48,11 @@ def test_the_gate_types_one_side_keeps_the_other_and_can_be_rerun(spark, tmp_pat
     root = write_tables(tmp_path / "in", {TRANSACTIONS: sales})
     for _ in range(2):
         queries.strict_validation_gate(spark, root, str(folder))
-    assert rows_of(read_table(folder / "accepted" / TRANSACTIONS), "net_amount") == [(10,), (10,)]
-    assert (folder / "accepted" / TRANSACTIONS).names() == ["country_code=F01"]
-    assert rows_of(read_table(folder / "quarantined" / TRANSACTIONS), "gross_amount", "broken_rules") == [
+    stored_name = f"{TRANSACTIONS}.parquet"
+    assert rows_of(open_sources(spark, folder / "accepted").transactions, "net_amount") == [(10,), (10,)]
+    assert rows_of(read_table(folder / "accepted" / stored_name), "net_amount") == [(10,), (10,)]
+    assert (folder / "accepted" / stored_name).names() == ["country_code=F01"]
+    assert rows_of(read_table(folder / "quarantined" / stored_name), "gross_amount", "broken_rules") == [
         ("10,5", "customer_reference: missing_id, transaction_date: bad_date, gross_amount: bad_amount")
     ]
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from patronage.sources import CsvFolders, MissingInput, ParquetTables, open_sources, queries
+from patronage.sources import CsvFolders, MissingInput, ParquetTables, csv_folders, open_sources, queries
 from patronage.sources.deliveries import raw_records
 from patronage.sources.dialect import Dialect
 from patronage.sources.schemas import ADDRESSES, EMAILS, GROUPS, INBOUND_FILES, PREFERENCES, TRANSACTIONS
@@ -36,7 +36,27 @@ def in_file_order(rows, order):
     return found
 
 
-def test_odd_files_on_disk(spark, tmp_path):
+@pytest.fixture(params=["whole pieces", "split where possible"])
+def splitting(request, monkeypatch):
+    if request.param != "whole pieces":
+        monkeypatch.setattr(csv_folders, "SPLIT_ABOVE_BYTES", 0)
+
+
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(folder, monkeypatch):
+    monkeypatch.setattr(csv_folders, "SPLIT_ABOVE_BYTES", 10)
+    for record, expected in ((b'1;"K\x94ln; ""\xe1"""', True), (b'1;"\xe1\n\xe1"', False)):
+        path = folder / f"{expected}.csv"
+        path.write_bytes(HEADER + b"\n" + record)
+        assert csv_folders.CsvFile(path).should_split() == expected
+
+
+def test_another_dialect(spark, tmp_path):
+    write_file(tmp_path / "F01" / f"{PREFERENCES}.csv", "customer_id,email_type\nNA,€;\n-,".encode())
+    rows = open_sources(spark, tmp_path, Dialect(",", "utf-8", null_words=["-"])).raw(PREFERENCES)
+    assert rows_of(rows, "customer_id", "email_type") == [(None, None), ("NA", "€;")]
+
+
+def test_odd_files_on_disk(spark, tmp_path, splitting):
     for name, (content, _) in ODD_FILES.items():
         write_file(tmp_path / name / f"{PREFERENCES}.csv", content)
     found = in_file_order(open_sources(spark, tmp_path).raw(PREFERENCES), "row_seq")
@@ -51,13 +71,12 @@ def test_odd_files_as_deliveries(spark):
     assert found == {name: records for name, (_, records) in ODD_FILES.items()}
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_file_order_survives_pieces_and_splits(spark, tmp_path, configure, quoted_line_breaks):
+def test_file_order_survives_pieces_and_splits(spark, tmp_path, configure, splitting):
     configure({"spark.sql.files.maxPartitionBytes": "64k"})
     for piece, numbers in {"part 2": range(30_000), "part 10": range(30_000, 50_000), "part 11": []}.items():
         content = HEADER + b"".join(b"\n%d;newsletter" % number for number in numbers)
         write_file(tmp_path / "F01" / f"{PREFERENCES}.csv" / piece, content)
-    rows = open_sources(spark, tmp_path, Dialect(quoted_line_breaks=quoted_line_breaks)).raw(PREFERENCES).toArrow()
+    rows = open_sources(spark, tmp_path).raw(PREFERENCES).toArrow()
     assert len(rows["row_seq"].unique()) == 50_000
     assert rows.sort_by("row_seq")["customer_id"].to_pylist() == [str(number) for number in range(50_000)]
 
