@@ -42,7 +42,7 @@ def age_group(age: Column, bins: Bins = AGE_BINS) -> Column:
 
 def salutation_code(text: Column) -> Column:
     """The code without leading zeros and without a trailing ``.0``."""
-    return without_float_suffix(F.ltrim(text, F.lit("0")))
+    return without_float_suffix(F.regexp_replace(text, r"\A0+", ""))
 
 
 def salutation_label(text: Column) -> Column:

@@ -47,8 +47,9 @@ class CustomerMaster:
 
     def with_actions(self) -> DataFrame:
         """The current master, each row marked ``inserted``, ``updated`` or ``unchanged`` since its creation."""
-        before = F.struct(*(f"stored.{name}" for name in ATTRIBUTES))
-        action = F.when(F.col("stored").isNull(), "inserted").when(before == F.struct(*ATTRIBUTES), "unchanged")
-        return self.table.with_stored(self.table.read(), before=1).select(
+        start = self.table.read(before=1).select(*ACCOUNT, F.struct(*ATTRIBUTES).alias("at_start"))
+        before = F.col("at_start")
+        action = F.when(before.isNull(), "inserted").when(before == F.struct(*ATTRIBUTES), "unchanged")
+        return self.table.read().join(start, ACCOUNT, "left").select(
             *ACCOUNT, *ATTRIBUTES, action.otherwise("updated").alias("action"), "last_file_id"
         )

@@ -70,7 +70,7 @@ class ResponseModel:
     def best_media(self, day: date, choice: Sequence[str] | None = None) -> DataFrame:
         """For each consenting customer, the two media of ``choice`` most likely to be answered if sent on the day."""
         if unknown := set(choice or ()) - set(self.media):
-            raise ValueError(f"too few past contacts to judge {', '.join(sorted(unknown))}")
+            raise ValueError(f"too few past contacts to rank {', '.join(sorted(unknown))}")
         customers = self.history.describe(self.history.everyone_on(day)).where("has_consent")
         options = customers.withColumn("media_code", F.explode(F.lit(list(choice or self.media))))
         by_chance = Window.partitionBy(*ACCOUNT).orderBy(F.desc("response_probability"), "media_code")

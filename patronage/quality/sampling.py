@@ -21,7 +21,7 @@ def sample_per_country(raw: DataFrame, size: int, seed: int) -> DataFrame:
 
     Every row draws a lot from the seed and its ``row_seq``, and the smallest lots win, so the sample does
     not depend on how the input is stored. Only about ``2 * size + 200`` rows per country are shuffled; the
-    chance that fewer than ``size`` lots fall below that mark is less than 1e-80.
+    chance that fewer than ``size`` lots fall below that mark is less than 1e-60.
     """
     if size < 1:
         raise ValueError(f"the sample size must be positive, got {size}")

@@ -18,6 +18,7 @@ from patronage.reporting import report
 from patronage.sources.dialect import SHOP_DIALECT, allow_code_pages
 from patronage.sources.parquet_tables import ParquetTables
 from patronage.sources.schemas import SOURCE_COLUMNS, source_path, typed
+from patronage.sources.tables import replace_table
 
 OK = "ok"
 MISSING_COLUMNS = "missing_columns"
@@ -109,10 +110,12 @@ def raw_records(files: DataFrame, table: str) -> DataFrame:
 
 
 def read_delivered(files: DataFrame, table: str) -> DataFrame:
-    """The typed records of one source's delivered files. Files that lack columns are reported."""
-    rejected = check_files(files.where(_is_file_of(table))).where(F.col("missing_columns") != "")
-    by_cause = rejected.groupBy("country_code", "missing_columns").agg(
-        F.count("*").alias("files"), F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file")
-    )
-    report(f"rejected {table} files", by_cause)
+    """The typed records of one source's complete files."""
     return typed(raw_records(files.drop("received_at"), table))
+
+
+def report_rejected(files: DataFrame, table: str, folder: SharedPath) -> None:
+    """List the source's files that lack columns in ``rejected_files/{table}``, and log how many there are."""
+    rejected = computed_once(check_files(files.where(_is_file_of(table)))).where(F.col("status") != OK)
+    listed = replace_table(rejected.drop("records"), folder / "rejected_files" / table)
+    report(f"rejected {table} files", listed.groupBy("country_code").count())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.sources.deliveries import check_files, inbound_files, read_delivered
+from patronage.sources.deliveries import check_files, inbound_files, read_delivered, report_rejected
 from patronage.sources.schemas import ADDRESSES, AMOUNT_COLUMNS, TRANSACTIONS
+from patronage.workspace import output_folder
 
 
 def inbound_file_check(spark: SparkSession, input_root: str) -> DataFrame:
@@ -14,14 +15,18 @@ def inbound_file_check(spark: SparkSession, input_root: str) -> DataFrame:
     return checked.select("file_id", "status", "source_table", "country_code", "missing_columns", "records")
 
 
-def read_address_files(spark: SparkSession, input_root: str) -> DataFrame:
+def read_address_files(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """The typed records of the delivered address files, with accents, quotes and leading zeros intact."""
-    return read_delivered(inbound_files(spark, input_root), ADDRESSES)
+    files = inbound_files(spark, input_root)
+    report_rejected(files, ADDRESSES, output_folder(spark, output_root))
+    return read_delivered(files, ADDRESSES)
 
 
-def read_transaction_files(spark: SparkSession, input_root: str) -> DataFrame:
+def read_transaction_files(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """The typed records of the delivered transaction files, with customer id and net amount."""
-    return read_delivered(inbound_files(spark, input_root), TRANSACTIONS).select(
+    files = inbound_files(spark, input_root)
+    report_rejected(files, TRANSACTIONS, output_folder(spark, output_root))
+    return read_delivered(files, TRANSACTIONS).select(
         "file_id", "record_no", "country_code", "invoice_number", "order_number", "customer_reference",
         "customer_id", "transaction_date", *AMOUNT_COLUMNS, "net_amount",
     )

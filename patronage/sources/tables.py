@@ -141,18 +141,29 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given commit."""
-        snapshot, changes = self._parts(before)
-        if snapshot and not changes:
-            return self.snapshots.read(snapshot).drop(COMMIT)
-        versions = union_all([self.changes.read(changes), *(self.snapshots.read([n]) for n in snapshot)])
-        if len(snapshot) + len(changes) > 1:
-            versions = keep_first(versions, self.keys, -F.col(COMMIT))
-        return versions.drop(COMMIT)
+        return self._newest(self._versions(before), self.keys, before)
 
     def with_stored(self, rows: DataFrame, before: int) -> DataFrame:
-        """Add the struct ``stored``: the row that each key had before a commit. Null keys are equal."""
-        stored = self.read(before).select(F.struct(*self.keys).alias("_key"), F.struct("*").alias("stored"))
-        return rows.join(stored, F.struct(*self.keys) == F.col("_key"), "left").drop("_key")
+        """Add the struct ``stored``: the row that each key had before a commit. Null keys are equal.
+
+        Other keys are left out first, so for a few rows the table is scanned but not shuffled.
+        """
+        keyed = rows.withColumn("_key", F.struct(*self.keys))
+        versions = self._versions(before).withColumn("_key", F.struct(*self.keys))
+        newest = self._newest(versions.join(keyed, "_key", "left_semi"), ["_key"], before)
+        stored = newest.select("_key", F.struct(*newest.drop("_key").columns).alias("stored"))
+        return keyed.join(stored, "_key", "left").drop("_key")
+
+    def _versions(self, before: int | None) -> DataFrame:
+        parts = zip((self.snapshots, self.changes), self._parts(before))
+        found = [table.read(commits) for table, commits in parts if commits]
+        if not found:
+            raise FileNotFoundError(f"nothing has been written to {self.changes.path}")
+        return union_all(found)
+
+    def _newest(self, versions: DataFrame, keys: Sequence[str], before: int | None) -> DataFrame:
+        several = sum(map(len, self._parts(before))) > 1
+        return (keep_first(versions, keys, -F.col(COMMIT)) if several else versions).drop(COMMIT)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the commits after it."""

@@ -14,7 +14,7 @@ from patronage.functions.money import money_sum
 from patronage.operators.reshape import stack, union_all
 from patronage.paths import SharedPath
 from patronage.plans import customers
-from patronage.plans.accounts import ACCOUNT, by_account, until
+from patronage.plans.accounts import ACCOUNT, accounts, by_account, until
 from patronage.session import concurrently
 from patronage.settings import Settings
 from patronage.sources.schemas import typed
@@ -63,7 +63,8 @@ class DailySales(StreamJob):
             money_sum("net_amount").alias("net_sales"),
             money_sum("net_amount", F.col("net_amount") < 0).alias("refunds"),
         )
-        increments = per_account.join(self.channels, ACCOUNT, "left").groupBy(*self.totals.keys).agg(
+        channels = self.channels.join(accounts(batch), ACCOUNT, "left_semi")
+        increments = per_account.join(channels, ACCOUNT, "left").groupBy(*self.totals.keys).agg(
             F.sum("row_count").alias("row_count"),
             money_sum("net_sales").alias("net_sales"),
             money_sum("refunds").alias("refunds"),

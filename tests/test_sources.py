@@ -8,6 +8,7 @@ from patronage.sources import CsvFolders, MissingInput, ParquetTables, csv_folde
 from patronage.sources.deliveries import raw_records
 from patronage.sources.dialect import Dialect
 from patronage.sources.schemas import ADDRESSES, EMAILS, GROUPS, INBOUND_FILES, PREFERENCES, TRANSACTIONS
+from patronage.sources.tables import read_table
 from tests import by_hand
 from tests.shop import ordered, padded, raw_frame, rows_of, write_file
 
@@ -145,7 +146,7 @@ def test_delivered_records(spark, request, shop, query, table):
     )
 
 
-def test_files_rejected_for_missing_columns_are_reported(spark, awkward, caplog):
-    caplog.set_level("INFO", "patronage")
-    queries.read_address_files(spark, awkward)
-    assert "missing_columns=customer_id" in caplog.text
+def test_files_rejected_for_missing_columns_are_listed(spark, awkward, folder):
+    queries.read_address_files(spark, awkward, str(folder))
+    rejected = [(file.file_id,) for file in by_hand.read_files(awkward) if file.table == ADDRESSES and file.missing]
+    assert rejected and rows_of(read_table(folder / "rejected_files" / ADDRESSES), "file_id") == rejected
