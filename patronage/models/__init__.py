@@ -1 +1 @@
-"""Learned models of customer behaviour. Each is stored, applied from its stored form and tested on later data."""
+"""Learned models of customer behaviour. Each is stored, and then applied from its stored form."""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import years_before
 from patronage.models.history import indicators
-from patronage.models.linear import dot_product, input_array
 from patronage.operators.reshape import with_every_day
 from patronage.plans.accounts import dated_orders
 
@@ -50,7 +49,8 @@ def fit(daily: DataFrame, cutoff: date) -> DataFrame:
 
 def predict(models: DataFrame, daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """``forecast_orders`` for every modelled country and day, next to the orders known for that day."""
-    score = dot_product(_inputs(F.col("cutoff")), "weights")
+    terms = F.zip_with("weights", _inputs(F.col("cutoff")), lambda weight, value: weight * value)
+    score = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return _with_daily_orders(models, daily, first_day, last_day).select(
         "country_code", "order_date", "actual_orders", F.exp(score).alias("forecast_orders")
     )
@@ -76,10 +76,11 @@ def _inputs(cutoff: Column) -> Column:
     day = F.col("order_date")
     years = F.datediff(day, cutoff) / 365
     black_friday = F.next_day(F.make_date(F.year(day), F.lit(11), F.lit(22)), "Fri")
-    return input_array([
+    inputs = [
         F.lit(1),
         F.when(years > 0, years * TREND_DAMPING).otherwise(years),
         *indicators("weekday", range(7), F.weekday(day)).values(),
         *indicators("month", range(1, 13), F.month(day)).values(),
         *indicators("sale_day", range(4), F.datediff(day, black_friday)).values(),
-    ])
+    ]
+    return F.array(*(value.cast("double") for value in inputs))

@@ -7,7 +7,7 @@ dozens, and their predictions add up to what was observed, which the uses here d
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
@@ -29,16 +29,6 @@ Features = Mapping[str, Column]
 RIDGE = 1e-4
 
 
-def input_array(values: Iterable[Column]) -> Column:
-    """Numbers and truth values as one array of doubles, with 0 for a missing one."""
-    return F.transform(F.array(*(value.cast("double") for value in values)), lambda value: F.zeroifnull(value))
-
-
-def dot_product(inputs: Column, weights: Column | str) -> Column:
-    """The sum of the inputs, each times its weight."""
-    return F.aggregate(F.zip_with(inputs, weights, lambda x, w: x * w), F.lit(0.0), lambda total, term: total + term)
-
-
 @dataclass(frozen=True)
 class LinearModel(StoredModel):
     """``binomial`` predicts a probability and ``gaussian`` a number."""
@@ -50,7 +40,7 @@ class LinearModel(StoredModel):
     @classmethod
     def fit(cls, family: Family, examples: DataFrame, features: Features, outcome: Column) -> LinearModel:
         """Learn the outcome from the examples. An input that is the same in all of them gets weight 0."""
-        inputs = input_array(features.values())
+        inputs = F.array(*(value.cast("double") for value in features.values()))
         labelled = examples.select(inputs.alias("inputs"), outcome.cast("double").alias("label")).persist()
         try:
             if labelled.isEmpty():
@@ -69,8 +59,8 @@ class LinearModel(StoredModel):
 
     def predict(self, features: Features) -> Column:
         """The prediction as a plain column expression."""
-        inputs = input_array(features[name] for name in self.weights)
-        score = self.intercept + dot_product(inputs, F.lit(list(self.weights.values())))
+        terms = (features[name].cast("double") * weight for name, weight in self.weights.items() if weight)
+        score = sum(terms, F.lit(self.intercept))
         return 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
 
 

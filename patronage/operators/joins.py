@@ -37,7 +37,9 @@ def with_children(parents: DataFrame, keys: Sequence[str], *child_tables: DataFr
     for table in child_tables:
         children = _without_null_keys(table, keys)
         childless = parent_keys.join(children.select(*keys).distinct(), list(keys), "left_anti")
-        rows = _join_on_packed_keys(children.unionByName(childless, allowMissingColumns=True), rows, keys, "inner")
+        # Were the children broadcast, all rows of the largest parent would be made by one task.
+        completed = children.unionByName(childless, allowMissingColumns=True).hint("merge")
+        rows = _join_on_packed_keys(completed, rows, keys, "inner")
     return rows
 
 

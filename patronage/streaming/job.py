@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.paths import ScratchFolder, SharedPath
 from patronage.session import concurrently, default_options
 from patronage.sources.tables import UpsertTable
+from patronage.workspace import materialized
 
 # Rows count however late they come, so state is never dropped and has to live on disk, not on the heap.
 STATE_OPTIONS = {
@@ -22,8 +23,7 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A delivery is a fraction of its table. Small blocks let it be read by as many tasks as the whole.
-FEED_BLOCK_BYTES = 2 << 20
+MIN_ROWS_PER_FILE = 20_000
 
 
 class StreamJob(ABC):
@@ -65,12 +65,12 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
     def handle(self, batch: DataFrame, number: int) -> None:
-        """Compute the batch exactly once, however often ``store`` reads it. That is what advances the state."""
-        batch.persist().count()
-        try:
-            self.store(batch, number)
-        finally:
-            batch.unpersist()
+        """Compute the batch exactly once, which advances the state, and hand a copy of it to ``store``.
+
+        The copy belongs to the job's own session, because a stateful stream turns adaptive execution off.
+        """
+        with materialized(batch, self.spark) as rows:
+            self.store(rows, number)
 
 
 class AggregateJob(StreamJob):
@@ -83,6 +83,7 @@ class AggregateJob(StreamJob):
         self.table = UpsertTable(folder / "table", keys)
 
     def handle(self, batch: DataFrame, number: int) -> None:
+        """One write needs no copy. A batch that is stored already is still computed, to advance the state."""
         if number in self.table.commits():
             batch.count()
         else:
@@ -102,13 +103,7 @@ class Feed:
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         if not self._waiting.exists():
             staged = ScratchFolder(folder, "_staging")
-            cuts = rows.approxQuantile(arrival, [step / deliveries for step in range(1, deliveries)], 0.01)
-            if cuts:
-                delivery = sum((F.col(arrival) > int(cut)).cast("int") for cut in cuts)
-                writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", FEED_BLOCK_BYTES)
-                writer.partitionBy("delivery").parquet(str(staged))
-            else:
-                rows.write.parquet(str(staged / "delivery=0"))
+            _write_deliveries(rows, arrival, deliveries, staged)
             staged.move_to(self._waiting)
         self._inbox.make_folder()
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
@@ -120,6 +115,19 @@ class Feed:
             (self._waiting / name).move_to(self._inbox / name)
 
 
+def _write_deliveries(rows: DataFrame, arrival: str, deliveries: int, folder: SharedPath) -> None:
+    """Write about equal ranges of ``arrival`` to one folder each, in enough files to keep every core busy."""
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    total, cuts, last = rows.agg(F.count("*"), F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
+    per_file = max(total // (deliveries * folder.spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+    writes = []
+    for number, end in enumerate([*cuts[:-1], last] if total else [0]):
+        writer = rows.where(F.col(arrival) <= end).write.option("maxRecordsPerFile", per_file)
+        writes.append(partial(writer.parquet, str(folder / f"delivery-{number}")))
+        rows = rows.where(F.col(arrival) > end)
+    concurrently(folder.spark, writes)
+
+
 def replay(job: StreamJob, *tables: DataFrame, arrival: str = "row_seq", batches: int = 3) -> None:
     """Backfill a job from stored tables. It is stopped after every batch and resumes from its checkpoint."""
     folders = [job.folder / "feeds" / str(place) for place in range(len(tables))]

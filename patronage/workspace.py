@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +34,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet rather than a checkpoint, because later readers can prune columns and know the true size.
     """
-    spark = rows.sparkSession
+    folder = ScratchFolder(shared_folder(rows.sparkSession), "stage")
+    stored = _copy_to(folder, rows)
+    folder.discard_at_exit()
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is read through ``spark`` and lasts only until the block ends."""
     folder = ScratchFolder(shared_folder(spark), "stage")
+    try:
+        yield _copy_to(folder, rows)
+    finally:
+        folder.discard()
+
+
+def _copy_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
     rows.write.parquet(str(folder))
-    folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
