@@ -110,11 +110,8 @@ def compare(pairs: DataFrame, persons: DataFrame, contact_points: DataFrame) ->
     """Each pair's level of agreement in every comparison."""
     other_account = ["country_code", "other_customer_id"]
     shared = contact_points.select(*CONTACT_POINT, "customer_id")
-    in_common = lookup(
-        lookup(pairs, shared.withColumnRenamed("customer_id", "other_customer_id"), other_account),
-        shared,
-        [*CONTACT_POINT, "customer_id"],
-    )
+    # A contact point has at most MAX_HOLDERS holders, whereas one customer may hold any number of them.
+    in_common = shared.join(shared.withColumnRenamed("customer_id", "other_customer_id"), CONTACT_POINT)
     kinds = in_common.groupBy(*PAIR).agg(F.count_distinct(F.col("contact_point").contains("@")).alias("shared_kinds"))
     details = persons.select(*ACCOUNT, F.struct(*DETAILS).alias("one"))
     others = details.withColumnsRenamed({"customer_id": "other_customer_id", "one": "other"})

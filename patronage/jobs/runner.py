@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.jobs.export_jobs import CUSTOMER_JOB, RFM_JOB, ExportJob, JobResult
 from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
-from patronage.reporting import local_table, log
+from patronage.reporting import first_line, local_table, log
 from patronage.settings import DEFAULT_COUNTRIES, Settings
 from patronage.sources import Sources, open_sources
 from patronage.sources.dialect import SHOP_DIALECT, Dialect
@@ -127,15 +127,10 @@ def _run_isolating_failures(
     except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
         log.warning("the %s job failed for %s", job.name, countries, exc_info=len(countries) == 1)
         if len(countries) == 1:
-            outcome.failures[countries[0]] = Failure(job.name, _first_line(error))
+            outcome.failures[countries[0]] = Failure(job.name, first_line(error))
         else:
             middle = len(countries) // 2
             _run_isolating_failures(job, sources, output, countries[:middle], outcome)
             _run_isolating_failures(job, sources, output, countries[middle:], outcome)
     else:
         outcome.results.setdefault(job.name, []).append(result)
-
-
-def _first_line(error: Exception) -> str:
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.strip().partition("\n")[0]

@@ -30,8 +30,9 @@ class ClusterModel(StoredModel):
         """Learn from scored buyers. Clusters are numbered from the most valuable down."""
         logs = [log_scaled(metric) for metric in AXES.values()]
         means, deviations = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-        if None in means:
-            raise ValueError("there are no buyers to group")
+        if not any(deviations):
+            origin = [0.0] * len(AXES)
+            return cls([mean or 0.0 for mean in means], origin, [origin])
         points = cls(means, deviations).standardize(buyers).select(array_to_vector(F.array(*AXES)).alias("features"))
         centres = KMeans(k=clusters, seed=seed, tol=0.02).fit(points).clusterCenters()
         return cls(means, deviations, sorted((centre.tolist() for centre in centres), key=lambda centre: -centre[-1]))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from patronage.models.stored import StoredModel
 from patronage.paths import SharedPath
+from patronage.reporting import log
 from patronage.session import concurrently
 
 Family = Literal["binomial", "gaussian"]
@@ -44,7 +45,8 @@ class LinearModel(StoredModel):
         labelled = examples.select(inputs.alias("inputs"), outcome.cast("double").alias("label")).persist()
         try:
             if labelled.isEmpty():
-                raise ValueError("the history is too short to hold any training example")
+                log.warning("the history holds no training example, so the model predicts the same for everyone")
+                return cls(family, 0.0, dict.fromkeys(features, 0.0))
             spread = labelled.agg(Summarizer.std(array_to_vector(F.col("inputs")))).first()[0]
             varying = [place for place in range(len(features)) if spread[place] > 0]
             if not varying:
@@ -86,7 +88,7 @@ class SpendModel:
         chance, log_size = concurrently(examples.sparkSession, fits)
         unscaled = cls(chance, log_size).predict(features)
         scale = examples.agg(F.sum(F.greatest(spent, F.lit(0))) / F.sum(unscaled)).first()[0]
-        return cls(chance, replace(log_size, intercept=log_size.intercept + math.log(scale)))
+        return cls(chance, replace(log_size, intercept=log_size.intercept + math.log(scale or 1)))
 
     @classmethod
     def load(cls, folder: SharedPath) -> SpendModel:

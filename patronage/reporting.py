@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,12 @@ def report(title: str, summary: DataFrame) -> list[Row]:
     return rows
 
 
+def first_line(error: Exception) -> str:
+    """What went wrong, without the stack trace that errors from the JVM carry."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few literal rows as a relation of known size, which needs no Python worker to be read."""
     schema = StructType.fromDDL(columns)

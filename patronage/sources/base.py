@@ -41,21 +41,23 @@ class Sources(ABC):
 
     def countries(self, tables: Collection[str] = SOURCE_COLUMNS) -> list[str]:
         """The countries that have at least one of the sources."""
-        return sorted(set().union(*self._deliveries(tables).values()))
+        return sorted(set().union(*concurrently(self.spark, (partial(self.delivered, table) for table in tables))))
+
+    def problem(self, table: str, columns: Sequence[str], country: str) -> str | None:
+        """Why these columns cannot be read for the country, if they cannot."""
+        present = self.delivered(table).get(country)
+        if present is None:
+            return f"{table} is missing"
+        absent = [name for name in columns if name not in present]
+        return f"{table} lacks {', '.join(absent)}" if absent else None
 
     def problems(self, needs: Mapping[str, Sequence[str]], countries: Collection[str]) -> dict[str, str]:
-        """For each country that lacks one of the needed sources or columns, what is missing."""
-        found: dict[str, list[str]] = {}
-        for table, delivered in self._deliveries(needs).items():
-            for country in countries:
-                if country not in delivered:
-                    found.setdefault(country, []).append(f"{table} is missing")
-                elif absent := [name for name in needs[table] if name not in delivered[country]]:
-                    found.setdefault(country, []).append(f"{table} lacks {', '.join(absent)}")
-        return {country: "; ".join(messages) for country, messages in found.items()}
-
-    def _deliveries(self, tables: Collection[str]) -> dict[str, Mapping[str, Collection[str]]]:
-        return dict(zip(tables, concurrently(self.spark, (partial(self.delivered, name) for name in tables))))
+        """For each country that lacks one of the needed sources or columns, what is wrong."""
+        found = {
+            country: "; ".join(filter(None, (self.problem(table, names, country) for table, names in needs.items())))
+            for country in countries
+        }
+        return {country: text for country, text in found.items() if text}
 
     def raw_tables(
         self, needs: Mapping[str, Sequence[str]] = SOURCE_COLUMNS, countries: Collection[str] | None = None

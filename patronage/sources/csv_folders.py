@@ -9,13 +9,14 @@ import csv
 import io
 from collections.abc import Collection, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
-from patronage.reporting import local_table, log
+from patronage.reporting import first_line, local_table, log
 from patronage.sources.base import MissingInput, Sources
 from patronage.sources.dialect import SHOP_DIALECT, Dialect
 from patronage.sources.schemas import GROUPS, SOURCE_COLUMNS, source_path
@@ -105,6 +106,7 @@ class CsvFolders(Sources):
         super().__init__(root)
         self.dialect = dialect
         self._files: dict[str, dict[str, CsvFile]] = {}
+        self._unreadable: dict[tuple[str, str], str] = {}
         self._parsed: dict[str, tuple[set[str], DataFrame]] = {}
 
     def raw(
@@ -122,7 +124,12 @@ class CsvFolders(Sources):
         return rows.where(F.col("country_code").isin(countries)).select("row_seq", "country_code", *columns)
 
     def delivered(self, table: str) -> Mapping[str, Collection[str]]:
-        return {country: file.header for country, file in self._files_of(table).items()}
+        headers = {country: file.header for country, file in self._files_of(table).items()}
+        return headers | {country: [] for name, country in list(self._unreadable) if name == table}
+
+    def problem(self, table: str, columns: Sequence[str], country: str) -> str | None:
+        found = super().problem(table, columns, country)
+        return self._unreadable.get((table, country), found)
 
     def columns(self, table: str) -> list[str]:
         headers = self.delivered(table).values()
@@ -135,10 +142,15 @@ class CsvFolders(Sources):
                 candidates = [name.removeprefix(f"{GROUPS}_").removesuffix(".csv") for name in names]
             else:
                 candidates = self.root.names()
-            paths = {country: self.root / source_path(table, country) for country in candidates}
-            self._files[table] = {
-                country: CsvFile(path, self.dialect) for country, path in paths.items() if path.exists()
-            }
+            files = {}
+            for country in candidates:
+                path = self.root / source_path(table, country)
+                try:
+                    if path.exists():
+                        files[country] = CsvFile(path, self.dialect)
+                except (Py4JJavaError, csv.Error) as error:
+                    self._unreadable[table, country] = f"{table} cannot be read: {first_line(error)}"
+            self._files[table] = files
         return self._files[table]
 
     def _parse(self, table: str, countries: Sequence[str]) -> DataFrame:

@@ -62,7 +62,7 @@ def test_households_score_like_one_customer_with_all_their_sales(spark, awkward,
     rebooked = [
         line | {"customer_reference": f"WS{new_ids[account]}"}
         for line in awkward_tables()[TRANSACTIONS]
-        if (account := (line["country_code"], (line["customer_reference"] or "")[2:12])) in new_ids
+        if (account := (line["country_code"], (line.get("customer_reference") or "")[2:12])) in new_ids
     ]
     merged = {ADDRESSES: [person(new, country_code=old[0]) for old, new in new_ids.items()], TRANSACTIONS: rebooked}
     own, pooled = by_account("rfm_today", awkward), by_account("rfm_today", write_tables(tmp_path, merged))

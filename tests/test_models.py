@@ -95,13 +95,17 @@ def test_clusters_are_tight_and_the_stored_model_places_new_buyers(spark, sample
     assert rows_of(ClusterModel.load(folder / "models" / "clusters.json").assign(newcomer), "cluster_no") == [(0,)]
 
 
-def test_clusters_of_identical_buyers(spark, tmp_path):
-    tables = {
-        ADDRESSES: [person(n) for n in range(3)], TRANSACTIONS: [sale(n, "2025-01-01", -5, "A") for n in range(3)]
-    }
-    assert rows_of(
-        queries.rfm_clusters(spark, write_tables(tmp_path, tables)), *AXES, "cluster_no"
-    ) == [(0, 0, 0, 0)] * 3
+@pytest.mark.parametrize("buyers", [0, 1, 3])
+def test_clusters_of_identical_buyers(spark, tmp_path, buyers):
+    sales = [sale(number, "2025-01-01", -5, "A") for number in range(buyers)]
+    root = write_tables(tmp_path, {ADDRESSES: [person(number) for number in range(3)], TRANSACTIONS: sales})
+    assert rows_of(queries.rfm_clusters(spark, root), *AXES, "cluster_no") == [(0, 0, 0, 0)] * buyers
+
+
+def test_without_a_year_to_learn_from_there_is_a_warning_and_an_even_chance(spark, tmp_path, caplog):
+    root = write_tables(tmp_path, {ADDRESSES: [person(1)], TRANSACTIONS: [sale(1, "2024-09-30", 5)]})
+    assert rows_of(queries.churn_prediction(spark, root), "churned", "churn_probability") == [(True, 0.5)]
+    assert "no training example" in caplog.text
 
 
 def test_churn_and_value_outcomes_on_awkward_tables(spark, awkward):

@@ -107,6 +107,13 @@ def test_missing_files_and_columns_are_found_per_country(spark, tmp_path):
         shop.raw(PREFERENCES)
 
 
+def test_an_unreadable_file_is_a_problem_of_its_own_country_only(spark, tmp_path):
+    write_file(tmp_path / "F01" / f"{PREFERENCES}.csv", HEADER)
+    write_file(tmp_path / "F02" / f"{PREFERENCES}.csv" / "not a piece" / "deeper", HEADER)
+    problems = open_sources(spark, tmp_path).problems({PREFERENCES: ["customer_id"]}, ["F01", "F02"])
+    assert list(problems) == ["F02"] and "cannot be read" in problems["F02"]
+
+
 def test_parquet_columns_are_checked_and_cast_to_the_declared_ones(spark, tmp_path):
     stored = pa.table({"row_seq": [1], "country_code": ["F01"], "customer_id": [12345678.0], "email_type": ["a"]})
     pq.write_table(stored, tmp_path / f"{PREFERENCES}.parquet")
