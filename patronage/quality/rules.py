@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +25,10 @@ ID_COLUMNS = {"customer_id": clean_customer_id, "customer_reference": id_from_re
 FLAG_COLUMNS = ("marketing_consent", "is_primary")
 
 
-def _broken_rules(raw: DataFrame) -> dict[str, Column]:
+def broken_rules(columns: Sequence[str]) -> dict[str, Column]:
     """For each column that has a rule, the name of the rule that its value breaks, or null."""
     rules = {}
-    for name in raw.columns:
+    for name in columns:
         value = F.col(name)
         if name in ID_COLUMNS:
             malformed = ~is_well_formed_id(ID_COLUMNS[name](value))
@@ -44,24 +44,24 @@ def _broken_rules(raw: DataFrame) -> dict[str, Column]:
     return rules
 
 
-def breaks_a_rule(raw: DataFrame) -> Column:
-    """Whether a row of this raw source has at least one offending value."""
-    return F.coalesce(*_broken_rules(raw).values()).isNotNull()
+def breaks_a_rule(columns: Sequence[str]) -> Column:
+    """Whether a raw row has an offending value in at least one of the columns."""
+    return F.coalesce(*broken_rules(columns).values()).isNotNull()
 
 
-def broken_rule_list(raw: DataFrame) -> Column:
+def broken_rule_list(columns: Sequence[str]) -> Column:
     """A row's findings as text, such as ``transaction_date: bad_date, tax1: bad_amount``."""
-    return F.concat_ws(", ", *(F.concat(F.lit(f"{name}: "), rule) for name, rule in _broken_rules(raw).items()))
+    return F.concat_ws(", ", *(F.concat(F.lit(f"{name}: "), rule) for name, rule in broken_rules(columns).items()))
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The rows that break no rule, typed."""
-    return typed(raw.where(~breaks_a_rule(raw)))
+    return typed(raw.where(~breaks_a_rule(raw.columns)))
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """The other rows, unchanged, with their ``broken_rules``."""
-    return raw.where(breaks_a_rule(raw)).withColumn("broken_rules", broken_rule_list(raw))
+    return raw.where(breaks_a_rule(raw.columns)).withColumn("broken_rules", broken_rule_list(raw.columns))
 
 
 def violations(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,9 +70,9 @@ def violations(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     def of_table(raw: DataFrame) -> DataFrame:
         findings = [
             F.struct(F.lit(name).alias("column_name"), rule.alias("rule"), F.col(name).alias("raw_value"))
-            for name, rule in _broken_rules(raw).items()
+            for name, rule in broken_rules(raw.columns).items()
         ]
-        values = raw.where(breaks_a_rule(raw)).select("row_seq", "country_code", F.inline(F.array(*findings)))
+        values = raw.where(breaks_a_rule(raw.columns)).select("row_seq", "country_code", F.inline(F.array(*findings)))
         offending = values.where(F.col("rule").isNotNull())
         return offending.select("row_seq", "column_name", "country_code", "rule", "raw_value")
 

@@ -7,6 +7,9 @@ expressions. Every file is handled in the task that scans it, and no content can
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,49 +59,50 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _with_records(files: DataFrame) -> DataFrame:
-    """Add each file's non-empty records, the header among them, and the header's names."""
+def _opened(files: DataFrame, tables: Collection[str]) -> DataFrame:
+    """Add each file's source among ``tables``, its country, its non-empty records and what its header lacks."""
     allow_code_pages(files.sparkSession)
     text = F.decode("file_bytes", SHOP_DIALECT.encoding)
-    split = files.withColumn("_records", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
-    return split.withColumn("_header", F.transform(_fields(F.coalesce(F.get("_records", 0), F.lit(""))), _unquote))
-
-
-def _missing_columns(table: str) -> Column:
-    return F.array_except(F.lit(list(SOURCE_COLUMNS[table])), "_header")
+    split = files.withColumns({
+        "source_table": first_match((_is_file_of(table), table) for table in tables),
+        "_records": F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""),
+    })
+    header = F.transform(_fields(F.coalesce(F.get("_records", 0), F.lit(""))), _unquote)
+    by_table = {table: F.col("source_table") == table for table in tables}
+    required = first_match((chosen, F.lit(list(SOURCE_COLUMNS[table]))) for table, chosen in by_table.items())
+    return split.withColumn("_header", header).withColumns({
+        "country_code": first_match((chosen, _country_of(table)) for table, chosen in by_table.items()),
+        "missing_columns": F.array_join(F.array_except(required, "_header"), ","),
+    })
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Replace each file's bytes with its status, source, country, missing columns and number of records."""
-    by_table = [(table, F.col("source_table") == table) for table in SOURCE_COLUMNS]
-    known = _with_records(files).withColumn(
-        "source_table", first_match((_is_file_of(table), table) for table in SOURCE_COLUMNS)
-    )
-    described = known.withColumns({
-        "country_code": first_match((chosen, _country_of(table)) for table, chosen in by_table),
-        "missing_columns": F.array_join(
-            first_match((chosen, _missing_columns(table)) for table, chosen in by_table), ","
-        ),
-    })
     complete = F.col("missing_columns") == ""
-    return described.withColumns({
+    return _opened(files, SOURCE_COLUMNS).withColumns({
         "status": F.when(complete, OK).when(~complete, MISSING_COLUMNS).otherwise(UNKNOWN_PATH),
         "records": F.when(complete, F.size("_records") - 1).cast("bigint"),
     }).drop("file_bytes", "_records", "_header")
 
 
-def raw_records(files: DataFrame, table: str) -> DataFrame:
-    """The text fields of one source's complete files, with ``file_id``, ``record_no`` and country.
+def raw_fields(files: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The wanted columns of several sources' complete files, as text, with source, country and ``record_no``.
 
-    Further columns of ``files``, such as the time of arrival, are repeated on each record.
+    A column is null for the other sources. Further columns of ``files`` are repeated on each record.
     """
-    columns = SOURCE_COLUMNS[table]
+    columns = list(dict.fromkeys(name for names in wanted.values() for name in names))
     carried = [name for name in files.columns if name not in ("file_path", "file_bytes")]
-    own_files = _with_records(files.where(_is_file_of(table))).select(
+    origin = ["source_table", "country_code"]
+
+    def place_of(name: str) -> Column:
+        owners = [table for table, names in wanted.items() if name in names]
+        return F.when(F.col("source_table").isin(owners), F.array_position("_header", name).cast("int") - 1)
+
+    own_files = _opened(files.where(reduce(or_, map(_is_file_of, wanted))), wanted).select(
         *carried,
-        _country_of(table).alias("country_code"),
-        F.array(*(F.array_position("_header", name).cast("int") - 1 for name in columns)).alias("_places"),
-        F.when(F.size(_missing_columns(table)) == 0, F.col("_records")).alias("_records"),
+        *origin,
+        F.array(*map(place_of, columns)).alias("_places"),
+        F.when(F.col("missing_columns") == "", F.col("_records")).alias("_records"),
     )
     records = own_files.select("*", F.posexplode("_records").alias("record_no", "_record"))
     split = records.where(F.col("record_no") > 0).withColumn("_fields", _fields(F.col("_record")))
@@ -106,7 +110,12 @@ def raw_records(files: DataFrame, table: str) -> DataFrame:
         name: _unquote(F.get("_fields", F.col("_places")[place])) for place, name in enumerate(columns)
     })
     values = [SHOP_DIALECT.value_of(F.col(name)).alias(name) for name in columns]
-    return computed_once(picked.select(*carried, F.col("record_no").cast("bigint"), "country_code", *values))
+    return computed_once(picked.select(*carried, F.col("record_no").cast("bigint"), *origin, *values))
+
+
+def raw_records(files: DataFrame, table: str) -> DataFrame:
+    """All the text fields of one source's complete files."""
+    return raw_fields(files, {table: SOURCE_COLUMNS[table]}).drop("source_table")
 
 
 def read_delivered(files: DataFrame, table: str) -> DataFrame:

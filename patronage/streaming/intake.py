@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import count_sum
+from patronage.functions.labels import first_match
 from patronage.functions.money import money_sum
-from patronage.operators.reshape import stack, union_all
+from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
 from patronage.quality import rules
 from patronage.session import concurrently
-from patronage.sources.deliveries import OK, check_files, raw_records
+from patronage.sources.deliveries import OK, check_files, raw_fields
 from patronage.sources.schemas import SOURCE_COLUMNS, TRANSACTIONS
 from patronage.sources.tables import BY_COUNTRY, AppendTable, UpsertTable
 from patronage.streaming.job import StreamJob
@@ -79,11 +80,11 @@ class FileMonitor(StreamJob):
         """One row per checked file, and one without ``file_id`` per record that breaks a rule."""
         day_in_utc = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / SECONDS_PER_DAY))
         dated = files.withColumn("received_date", day_in_utc)
-        offending = {}
-        for table in SOURCE_COLUMNS:
-            raw = raw_records(dated, table)
-            offending[table] = raw.where(rules.breaks_a_rule(raw)).select("received_date")
-        return union_all([check_files(dated), stack(offending, "source_table")])
+        checked = {table: list(rules.broken_rules(columns)) for table, columns in SOURCE_COLUMNS.items()}
+        offends = first_match(
+            (F.col("source_table") == table, rules.breaks_a_rule(columns)) for table, columns in checked.items()
+        )
+        return union_all([check_files(dated), raw_fields(dated, checked).where(offends).select(*self.counts.keys)])
 
     def store(self, batch: DataFrame, number: int) -> None:
         rejected = F.col("status") != OK
