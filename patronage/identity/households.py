@@ -13,6 +13,7 @@ from patronage.operators.reshape import union_all
 from patronage.plans import rfm
 from patronage.plans.accounts import ACCOUNT, accounts, of_customers
 from patronage.settings import Settings
+from patronage.workspace import materialize
 
 CLUSTER = ["country_code", "cluster_id"]
 CONTACT_POINT = ["country_code", "contact_point"]
@@ -52,7 +53,7 @@ def with_cluster_size(members: DataFrame) -> DataFrame:
 
 def pooled_segments(members: DataFrame, transactions: DataFrame, settings: Settings) -> DataFrame:
     """Segment each cluster as one customer, and count the members whose own segment is another."""
-    orders = rfm.order_metrics(transactions, settings.as_of)
+    orders = materialize(rfm.order_metrics(transactions, settings.as_of))
 
     def scored(rows: DataFrame, metrics: DataFrame, keys: list[str]) -> DataFrame:
         return rfm.with_scores(rfm.zero_filled(rows.join(rfm.roll_up(metrics, keys), keys, "left")), settings)
