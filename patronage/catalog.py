@@ -17,13 +17,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 _PACKAGE = Path(__file__).parent
+_AREAS = (
+    "advertising", "identity", "jobs", "maintenance", "models", "plans",
+    "quality", "reports", "sketches", "sources", "steps", "streaming",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """All named queries, grouped by package."""
     found = {}
-    for path in sorted(_PACKAGE.glob("*/queries.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.queries")
+    for area in _AREAS:
+        module = import_module(f"{__package__}.{area}.queries")
         for name, value in vars(module).items():
             if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = value
@@ -33,7 +37,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 @cache
 def sql_definitions() -> dict[str, str]:
     """The text of every SQL file by name. One may select from another by that name."""
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE.glob("*/sql/*.sql")}
+    paths = (path for area in _AREAS for path in _PACKAGE.glob(f"{area}/sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
 
 
 def standalone_sql(statement: str) -> str:

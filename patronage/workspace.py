@@ -10,6 +10,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.paths import ScratchFolder, SharedPath
+from patronage.session import default_options
+
+# Once a step's result is stored, nothing reads its shuffle files again.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -50,6 +54,39 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Staging:
+    """The intermediate results of one computation. They are removed when its ``with`` block ends.
+
+    Calling it stores a DataFrame as ``materialize`` does. What is to outlive the block must be materialized in it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folder = ScratchFolder(shared_folder(self._spark), "stage")
+        try:
+            with default_options(rows.sparkSession, _DROP_SHUFFLES):
+                stored = _copy_to(folder, rows)
+        except BaseException:
+            folder.discard()
+            raise
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove results that are no longer needed, ahead of the rest."""
+        for rows in stored:
+            self._folders.pop(rows).discard()
+
+
 def _copy_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
     rows.write.parquet(str(folder))
     return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
