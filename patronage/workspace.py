@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.paths import ScratchFolder, SharedPath
@@ -14,6 +19,7 @@ from patronage.session import default_options
 
 # Once a step's result is stored, nothing reads its shuffle files again.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -33,6 +39,23 @@ def output_folder(spark: SparkSession, chosen: str | None) -> SharedPath:
     return SharedPath(spark, chosen) if chosen else shared_folder(spark) / f"output-{uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this library even where it is not installed on the executors."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = ScratchFolder(shared_folder(spark), "code")
+    bundle = folder / f"{folder.name}.zip"
+    bundle.write_bytes(content.getvalue())
+    folder.discard_at_exit()
+    spark.sparkContext.addPyFile(str(bundle.parent / bundle.name))
+    _supplied.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The copy lasts until the application ends.
 
