@@ -1,8 +1,8 @@
 """Encoding texts as token ids and back, with a byte-level BPE tokenizer in the JSON format of ``tokenizers``.
 
-A task cuts a few megabytes of text into chunks at white space and keeps the distinct ones. Those it has not met
-before are split into words, which ``merges`` encodes in one walk through their trie. Array operations then put the
-documents' ids together. Nothing is shuffled, and the only broadcast is the tokenizer.
+A task cuts a few megabytes of text into chunks at spaces and punctuation and keeps the distinct ones. Those it has
+not met before are split into words, which ``merges`` encodes in one walk through their trie. Array operations then
+put the documents' ids together. Nothing is shuffled, and the only broadcast is the tokenizer.
 
 The ``tokenizers`` library serves only to normalise and split, so that rare characters meet the same Unicode tables
 here as in the model's own tooling.
@@ -14,6 +14,7 @@ import json
 import re
 import struct
 from pathlib import Path
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from patronage.llm.batches import Columns, annotate
 from patronage.llm.merges import Merges
 from patronage.llm.texts import utf8
 
-_TEXT_AT_ONCE = 1 << 21
+_TEXT_AT_ONCE = 1 << 22
 _CHUNK_BYTES_REMEMBERED = 48 << 20
 _SIZE_OF_AN_ENTRY = 140
 # Byte-level tokenizers show these bytes as themselves and number the others from 256 on.
@@ -35,9 +36,13 @@ _BYTES = {chr(byte): byte for byte in _VISIBLE}
 _BYTES.update((chr(256 + number), byte) for number, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE))))
 # Added to a symbol that ends a word, if the tokenizer tells those apart.
 _FINAL = 512
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# First bytes in UTF-8 with which no white space begins.
-_IS_SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_BEFORE, _BETWEEN = 1, 2
+_SYMBOLS = "".join(sorted(_BYTES, key=_BYTES.get))
+# The pattern by which word-level tokenizers split, and the first bytes in UTF-8 of white space beyond ASCII.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
+# Lower-case Latin letters, which every supported tokenizer leaves as they are and in one word.
+_PLAIN_WORD = re.compile(rb" ?(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])++")
 
 
 class Codec:
@@ -59,6 +64,8 @@ class Codec:
         self._at_added = re.compile(f"({longest_first or '(?!)'})")
         without_model = {**spec, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._splitter = Tokenizer.from_str(json.dumps(without_model))
+        self._dropped = b"" if self._splitter.pre_tokenizer.pre_tokenize_str(" ") else b" "
+        self._cuts = _safe_cuts("".join(self._added))
 
         self._as_bytes = spec["decoder"] is not None
         names = {token: name for name, token in {**vocabulary, **self._added}.items()}
@@ -69,8 +76,10 @@ class Codec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of the texts in them."""
         data, offsets = utf8(texts)
-        begins_chunk = np.zeros(len(data) + 2, bool)
-        begins_chunk[: max(len(data) - 1, 0)] = _IS_SPACE[data[:-1]] & _IS_SOLID[data[1:]]
+        cut = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        begins_chunk = np.zeros(len(data) + 1, bool)
+        begins_chunk[: len(cut)] = cut == _BEFORE
+        begins_chunk[1 : len(cut) + 1] |= cut == _BETWEEN
         begins_chunk[offsets] = True
         cuts = np.flatnonzero(begins_chunk)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -99,7 +108,7 @@ class Codec:
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         """The packed ids of distinct chunks. The first that a worker meets, so all frequent ones, are remembered."""
         packed = list(map(self._known.get, chunks))
-        new = {place: self._words(chunks[place].decode()) for place, ids in enumerate(packed) if ids is None}
+        new = {place: self._words(chunks[place]) for place, ids in enumerate(packed) if ids is None}
         words = {word for words in new.values() for word in words if isinstance(word, str)}
         by_word = {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in self._merges.encode(words)}
         by_word.update((token, struct.pack("<I", token)) for token in self._added.values())
@@ -110,18 +119,23 @@ class Codec:
                 self._known_bytes += _SIZE_OF_AN_ENTRY + len(chunks[place]) + len(packed[place])
         return packed
 
-    def _words(self, chunk: str) -> list[str | int]:
+    def _words(self, chunk: bytes) -> list[str | int]:
         """The chunk's words as strings of symbols, and the ids of added tokens between them."""
+        if _PLAIN_WORD.fullmatch(chunk):
+            return [self._ended(chunk.removeprefix(self._dropped).decode("latin-1").translate(_SYMBOLS))]
         words: list[str | int] = []
         normalizer, splitter = self._splitter.normalizer, self._splitter.pre_tokenizer
-        for part in self._at_added.split(chunk):
+        for part in self._at_added.split(chunk.decode()):
             if part in self._added:
                 words.append(self._added[part])
             else:
                 split = splitter.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part)
-                words += [word[:-1] + chr(ord(word[-1]) + self._final) for word, _ in split]
+                words += [self._ended(word) for word, _ in split]
         return words
 
+    def _ended(self, word: str) -> str:
+        return word[:-1] + chr(ord(word[-1]) + self._final)
+
 
 def encode(documents: DataFrame, codec: Codec) -> DataFrame:
     """Add ``token_ids`` for each whole ``text``. A null or empty text has none; every row is handled on its own."""
@@ -154,6 +168,14 @@ def round_trip(documents: DataFrame, codec: Codec) -> DataFrame:
     return annotate(documents, ["text"], compute, "packed_ids binary, decoded string", _TEXT_AT_ONCE)
 
 
+def _safe_cuts(added: str) -> np.ndarray:
+    """For each two bytes in a row, whether a word certainly begins before them or between them."""
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(list(whitespace.encode()), np.setdiff1d(np.arange(0x21, 0x100), _MAYBE_SPACE))] = _BEFORE
+    cuts[np.ix_(list(ascii_letters.encode()), [ord(mark) for mark in punctuation if mark not in added])] = _BETWEEN
+    return cuts.ravel()
+
+
 def _require_supported(spec: dict) -> None:
     """Refuse a tokenizer for which chunks are not independent, or whose model is more than plain merges."""
 
@@ -167,10 +189,11 @@ def _require_supported(spec: dict) -> None:
         model["type"] == "BPE"
         and not any(model.get(option) for option in options)
         and any(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitting)
-        and any(step.get("use_regex") or step.get("behavior") == "Removed" for step in splitting)
+        and any(step.get("use_regex") or step.get("pattern") == {"Regex": _WORD_PATTERN} for step in splitting)
         and {step["type"] for step in steps(spec["normalizer"], "normalizers")} <= {"NFC", "Replace", "Lowercase"}
         and {step["type"] for step in steps(spec["decoder"], "decoders")} <= {"ByteLevel"}
         and not any(token[option] for token in spec["added_tokens"] for option in matching)
+        and not any(set(token["content"]) & set(whitespace) for token in spec["added_tokens"])
     )
     if not supported:
         raise ValueError("only plain byte-level BPE tokenizers that split words at white space are supported")

@@ -9,7 +9,6 @@ computes that state once for each prefix, however many words share it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from os.path import commonprefix
 
 _PAIRS_REMEMBERED = 1 << 18
 
@@ -17,22 +16,28 @@ _PAIRS_REMEMBERED = 1 << 18
 class _Node:
     """A node of a trie whose paths without branches are single edges."""
 
-    __slots__ = ("prefix", "children", "is_word")
+    __slots__ = ("prefix", "is_word", "children")
 
-    def __init__(self, prefix: str, children: dict[str, _Node]) -> None:
-        self.prefix, self.children, self.is_word = prefix, children, False
+    def __init__(self, prefix: str, is_word: bool, children: list[_Node]) -> None:
+        self.prefix, self.is_word, self.children = prefix, is_word, children
 
-    def insert(self, word: str) -> None:
-        node = self
-        while (depth := len(node.prefix)) < len(word):
-            child = node.children.get(word[depth])
-            if child is None:
-                child = node.children[word[depth]] = _Node(word, {})
-            elif not word.startswith(child.prefix):
-                shared = commonprefix((word, child.prefix))
-                child = node.children[word[depth]] = _Node(shared, {child.prefix[len(shared)]: child})
-            node = child
-        node.is_word = True
+
+def _trie(words: Iterable[str]) -> _Node:
+    """Inserted in sorted order, every word branches off the path to the word before it."""
+    path = [_Node("", False, [])]
+    for word in sorted(set(words)):
+        while not word.startswith(path[-1].prefix):
+            path.pop()
+        siblings, depth = path[-1].children, len(path[-1].prefix)
+        if siblings and (other := siblings[-1].prefix)[depth] == word[depth]:
+            while other[depth] == word[depth]:
+                depth += 1
+            siblings[-1] = _Node(word[:depth], False, [siblings[-1]])
+            path.append(siblings[-1])
+        leaf = _Node(word, True, [])
+        path[-1].children.append(leaf)
+        path.append(leaf)
+    return path[0]
 
 
 class Merges:
@@ -58,10 +63,7 @@ class Merges:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word, a string of symbols, with its tokens."""
-        root = _Node("", {})
-        for word in words:
-            root.insert(word)
-        last, pending = [-1], [(root, 0)]
+        last, pending, lengths = [-1], [(_trie(words), 0)], self._lengths
         while pending:
             node, known = pending.pop()
             prefix = node.prefix
@@ -73,7 +75,7 @@ class Merges:
                 tokens, end = [], len(prefix)
                 while end:
                     tokens.append(last[end])
-                    end -= self._lengths[last[end]]
+                    end -= lengths[last[end]]
                 yield prefix, tokens[::-1]
 
     def _advance(self, prefix: str, last: list[int]) -> None:

@@ -50,7 +50,7 @@ def test_the_walk_equals_merging_by_priority(seed):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(st.text() | st.text(" \n\t  a'sB1.́"), min_size=1, max_size=5))
+@given(texts=st.lists(st.text() | st.text(" \n\t  a'sBé<|1.́"), min_size=1, max_size=5))
 def test_any_text_encodes_and_decodes_like_the_library(pair, texts):
     codec, library = pair
     ids = to_lists(*codec.encode(pa.array(texts)))
