@@ -95,7 +95,7 @@ def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
     permutations = (scramble(np.arange(bands * rows)).astype(np.uint32) | 1).reshape(bands, rows)
 
     def sign(texts: pa.Array) -> Columns:
-        ngrams, offsets = Words.of(texts).ngrams(similarity.words)
+        ngrams, offsets = Words.of(texts).ngrams(similarity.words, portable=True)
         values, counts = ngrams.astype(np.uint32), np.diff(offsets)
         starts, permuted = offsets[:-1][counts > 0], np.empty(len(ngrams), np.uint32)
         buckets = np.repeat(scramble(np.arange(bands))[:, None], len(starts), axis=1)

@@ -58,13 +58,17 @@ class Words:
         offsets = offsets_of(is_word)[offsets_of(split.value_lengths().to_numpy())]
         return cls(encoded.indices.to_numpy()[is_word], offsets, encoded.dictionary)
 
-    def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def ngrams(self, size: int, portable: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every ``size`` consecutive words, and the texts' offsets.
 
-        A shorter text has one n-gram, of all its words, unless it has no word.
+        A shorter text has one n-gram, of all its words, unless it has no word. Only ``portable`` hashes, which cost
+        more, can be compared with those of other texts than these.
         """
-        spelled = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        if portable:
+            spelled = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        else:
+            hashes = scramble(np.arange(len(self.vocabulary)))
         lengths = np.diff(self.offsets)
         starts = offsets_of(np.maximum(lengths, size))
         padded = np.zeros(starts[-1] + size, np.uint64)

@@ -28,11 +28,11 @@ def test_slices_of_a_column_give_their_own_bytes_characters_and_words(texts):
 
 
 @quickly
-@given(TEXTS)
-def test_ngram_hashes_are_equal_exactly_for_equal_ngrams(texts):
+@given(TEXTS, st.booleans())
+def test_ngram_hashes_are_equal_exactly_for_equal_ngrams(texts, portable):
     split = [(text or "").lower().split() for text in texts]
     expected = [tuple(own[at : at + 2]) for own in split for at in range(max(len(own) - 1, bool(own)))]
-    hashes = Words.of(pa.array(texts, pa.string())).ngrams(2)[0].tolist()
+    hashes = Words.of(pa.array(texts, pa.string())).ngrams(2, portable)[0].tolist()
     assert len(set(zip(hashes, expected, strict=True))) == len(set(hashes)) == len(set(expected))
 
 
