@@ -69,7 +69,7 @@ class Merges:
             prefix = node.prefix
             del last[known + 1 :]
             self._advance(prefix, last)
-            for child in node.children.values():
+            for child in node.children:
                 pending.append((child, len(prefix)))
             if node.is_word:
                 tokens, end = [], len(prefix)
