@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup
-from patronage.workspace import materialize
+from patronage.workspace import Staging
 
 # Half a million edges at the default size of an Arrow batch.
 BATCHES_IN_MEMORY = 50
@@ -33,11 +33,12 @@ def connected_components(links: DataFrame, graph: str, one_end: str, other_end:
         F.greatest(one_end, other_end).alias("node"),
         F.least(one_end, other_end).alias("root"),
     )
-    while True:
-        edges = materialize(_flatten_within_tasks(edges))
-        if _forms_stars(edges):
-            return edges.withColumnRenamed("graph", graph)
-        edges = _small_star(_large_star(edges))
+    with Staging(links.sparkSession) as stage:
+        edges = stage(_flatten_within_tasks(edges))
+        while not _forms_stars(edges):
+            previous, edges = edges, stage(_flatten_within_tasks(_small_star(_large_star(edges))))
+            stage.release(previous)
+        return stage.keep(edges).withColumnRenamed("graph", graph)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def with_preceding(rows: DataFrame, groups: Sequence[str], order: Sequence, **me
     and are stored once, which makes both readers and any retried task see the same cut.
     """
     ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    return with_preceding_in_ranges(ranged, groups, order, **measures)
+
+
+def with_preceding_in_ranges(ranged: DataFrame, groups: Sequence[str], order: Sequence, **measures: Running) -> DataFrame:
+    """Like ``with_preceding``, for rows that bring their own ``_range``: a number that never falls along ``order``."""
     part = [*groups, "_range"]
     earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

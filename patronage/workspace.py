@@ -80,7 +80,7 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 class Staging:
     """The intermediate results of one computation. They are removed when its ``with`` block ends.
 
-    Calling it stores a DataFrame as ``materialize`` does. What is to outlive the block must be materialized in it.
+    Calling it stores a DataFrame as ``materialize`` does. What is to outlive the block must be kept or materialized.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -104,6 +104,11 @@ class Staging:
         self._folders[stored] = folder
         return stored
 
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let one result outlive the block, until the application ends."""
+        self._folders.pop(stored).discard_at_exit()
+        return stored
+
     def release(self, *stored: DataFrame) -> None:
         """Remove results that are no longer needed, ahead of the rest."""
         for rows in stored:
