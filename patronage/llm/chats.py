@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from patronage.llm.texts import digest
 from patronage.operators.joins import lookup
-from patronage.operators.ordering import Running, with_preceding
+from patronage.operators.ordering import Running, with_preceding_in_ranges
 from patronage.workspace import materialize
 
-_HALVES = ("high", "low")
+# A window covers the turns of one conversation whose numbers differ only in so many last bits.
+_RANGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -59,37 +60,43 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), digest(text).alias("content"))
     said = turns.where(F.col("conv_id").isNotNull()).select("conv_id", place.alias("place"), text.alias("text"))
 
-    sizes = said.select("conv_id", "place", (F.octet_length("text") + len(template.opening) + 1).alias("size"))
-    counted = with_preceding(
-        sizes.distinct(), ["conv_id"], ["place"], position=Running.sum(F.lit(1)), before=Running.sum(F.col("size"))
+    size = F.octet_length("text") + len(template.opening) + 1
+    sizes = _in_ranges(said.select("conv_id", "place", size.alias("size")).distinct())
+    counted = with_preceding_in_ranges(
+        sizes, ["conv_id"], ["place"], position=Running.sum(F.lit(1)), before=Running.sum(F.col("size"))
     )
     numbered = materialize(
         counted.select("conv_id", "place", "position", F.floor(F.col("before") / part_bytes).alias("part"))
     )
-    kept = lookup(numbered.select("conv_id", "part").distinct(), _maximal(numbered), ["conv_id"])
     # Usually no turn lies beyond the first part. Spark then sees a tiny table and shuffles the texts only once.
     overflow = materialize(numbered.where(F.col("part") > 0).drop("position"))
     parted = lookup(said, overflow, ["conv_id", "place"], "left").withColumn("part", F.zeroifnull("part"))
-    return _render(parted.join(kept, ["conv_id", "part"]).distinct(), template)
+    return _render(parted.join(_maximal(numbered).hint("merge"), ["conv_id", "part"]).distinct(), template)
+
+
+def _in_ranges(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("_range", F.coalesce(F.shiftright("place.turn", _RANGE_BITS), F.lit(1 << 62)))
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
-    """conv_id and n_copies of one conversation for each sequence of turns that no other one continues."""
-    hashed = numbered.select(
-        "conv_id",
-        "position",
-        *(F.xxhash64(F.lit(half), "position", "place.role", "place.content").alias(f"own_{half}") for half in _HALVES),
-    )
+    """conv_id, n_copies and each part of one conversation for each sequence of turns that no other one continues."""
+    own = {half: F.xxhash64(F.lit(half), "position", "place.role", "place.content") for half in ("high", "low")}
+    key = [*own, "position"]
     rolling = {
-        half: Running(F.col(f"own_{half}"), F.bit_xor, lambda a, b: F.zeroifnull(a).bitwiseXOR(F.zeroifnull(b)))
-        for half in _HALVES
+        half: Running(value, F.bit_xor, lambda one, other: F.zeroifnull(one).bitwiseXOR(F.zeroifnull(other)))
+        for half, value in own.items()
     }
-    continued = with_preceding(hashed, ["conv_id"], ["position"], **rolling).select(*_HALVES, "position").distinct()
-    whole = hashed.groupBy("conv_id").agg(
-        *(F.bit_xor(f"own_{half}").alias(half) for half in _HALVES), F.count("*").alias("position")
+    prefixes = with_preceding_in_ranges(_in_ranges(numbered), ["conv_id"], ["position"], **rolling)
+    whole = numbered.groupBy("conv_id").agg(
+        *(F.bit_xor(value).alias(half) for half, value in own.items()),
+        F.count("*").alias("position"),
+        F.max("part").alias("last_part"),
+    )
+    distinct = whole.groupBy(*key).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"), F.max("last_part").alias("last_part")
     )
-    distinct = whole.groupBy(*_HALVES, "position").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return distinct.join(continued, [*_HALVES, "position"], "left_anti").select("conv_id", "n_copies")
+    maximal = distinct.join(prefixes.select(*key).distinct(), key, "left_anti")
+    return maximal.select("conv_id", "n_copies", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
 
 
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:

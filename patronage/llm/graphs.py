@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.llm.batches import Batches, Columns, map_batches
 from patronage.operators.components import connected_components
 
 
@@ -20,6 +24,21 @@ def local_roots(count: int, one_end: np.ndarray, other_end: np.ndarray) -> np.nd
     return roots
 
 
-def global_roots(stars: DataFrame) -> DataFrame:
-    """Join up the tasks' ``node``, ``root`` pairs. The smallest node of a component gets no row."""
-    return connected_components(stars.withColumn("graph", F.lit(0)), "graph", "node", "root").drop("graph")
+def global_roots(stars: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """Join up the tasks' stored ``node``, ``root`` pairs. The smallest node of a component gets no row.
+
+    As many links as one task would contract in a pass of ``connected_components`` anyway need no further passes.
+    """
+    links = stars.select("node", "root").where(F.col("node") != F.col("root"))
+    if links.count() <= links_per_task:
+        return map_batches(links.repartition(1), _contract, links.schema)
+    return connected_components(links.withColumn("graph", F.lit(0)), "graph", "node", "root").drop("graph")
+
+
+def _contract(batches: Batches) -> Iterator[Columns]:
+    if held := list(batches):
+        ends = [column.to_numpy(zero_copy_only=False) for column in pa.concat_batches(held).columns]
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        roots = local_roots(len(nodes), *places.reshape(2, -1))
+        moved = roots != np.arange(len(nodes))
+        yield nodes[moved], nodes[roots[moved]]

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import pairwise
 
 import numpy as np
@@ -28,12 +29,14 @@ from patronage.llm.batches import PIECE_SIZE, Columns, annotate, map_groups, run
 from patronage.llm.graphs import global_roots, local_roots
 from patronage.llm.texts import WORD, Words, digest, utf8
 from patronage.operators.joins import lookup
+from patronage.operators.reshape import computed_once, union_all
 from patronage.workspace import Staging, materialize
 
 _TEXTS_PER_BLOCK = 1024
 # N-grams that more texts of a cell share are counted by matrix products, the others pair by pair.
 _RARE = 16
 _COLUMNS_AT_ONCE = 2048
+_ID_OFFSET, _ID_DIGITS = Decimal(1 << 63), 20
 
 
 @dataclass(frozen=True)
@@ -70,18 +73,23 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     A null or blank text links with nothing. Rows with a null or repeated id take part like any other.
     """
     signed = materialize(_sign(documents, similarity))
-    classes = _classes(documents, signed, similarity)
-    return lookup(signed.select("doc_id", "node"), classes, ["node"], "left").select(
+    rows = signed.select("node", "doc_id")
+    own = signed.where(F.col("ngrams") > 0).select("node", F.lit(1).alias("links"), F.col("doc_id").alias("class_id"))
+    classes = union_all([own, _links(documents, signed, similarity)]).groupBy("node").agg(
+        F.min("class_id").alias("class_id"), (F.sum("links") - 1).alias("n_links")
+    )
+    return lookup(rows, classes.where(F.col("n_links") > 0), ["node"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
     )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each class of ``similarity_classes``: that with the smallest id, null counting as largest."""
-    classes = _classes(documents, _sign(documents, similarity), similarity)
+    with Staging(documents.sparkSession) as stage:
+        followers = _links(documents, stage(_sign(documents, similarity)), similarity).where("follows")
     rows = documents.select(_node().alias("node"), "doc_id", F.struct("*").alias("row"))
     firsts = rows.groupBy("node").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id")).alias("row"))
-    return firsts.join(classes.where(~F.col("leads")), "node", "left_anti").select("row.*")
+    return firsts.join(followers, "node", "left_anti").select("row.*")
 
 
 def _node() -> Column:
@@ -109,58 +117,47 @@ def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(named, ["text"], sign, "ngrams long, buckets array<long>").drop("text")
 
 
-def _classes(documents: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """node, class_id, n_links and whether it ``leads`` its class, for every node with a link or a copy."""
+def _links(documents: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two kinds of rows: a node with some of its ``links``, or one that ``follows`` another, with its class_id."""
     with Staging(documents.sparkSession) as stage:
-        nodes = stage(signed.where(F.col("ngrams") > 0).groupBy("node").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            F.first("ngrams").alias("ngrams"),
-            F.first("buckets").alias("buckets"),
-        ))
-        visits = stage(_visits(stage(_blocks(nodes, similarity.block_ngrams, stage))))
-        texts = documents.select(_node().alias("node"), "text").groupBy("node").agg(
-            F.first("text").alias("text"), F.count("*").alias("copies")
+        blocks = _blocks(stage(_candidates(signed)), similarity.block_ngrams)
+        texts = documents.select(_node().alias("node"), "doc_id", "text").groupBy("node").agg(
+            F.first("text").alias("text"), F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")
         )
-        found = stage(_verify(texts.join(visits, "node"), similarity))
-
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        members = stage(nodes.join(links, "node", "left").join(global_roots(found), "node", "left").select(
-            "node",
-            "doc_id",
-            F.coalesce("root", "node").alias("root"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        ).where(F.col("n_links") > 0))
-        leaders = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "node")).alias("leader"))
-        leads = F.col("node") == F.col("leader.node")
-        return materialize(lookup(members, leaders, ["root"]).select(
-            "node", F.col("leader.doc_id").alias("class_id"), "n_links", leads.alias("leads")
-        ))
-
-
-def _blocks(nodes: DataFrame, block_ngrams: int, stage: Staging) -> DataFrame:
-    """node, block and shared buckets of every node that has a candidate.
-
-    Nodes gather around the least of their candidates, and a gathering that is too large is split by hash.
-    """
+        # Behind its smallest id, in digits that sort like the number, the least node of a component names its class.
+        digits = F.lpad((F.col("doc_id").cast("decimal(20)") + _ID_OFFSET).cast("string"), _ID_DIGITS, "0")
+        named = F.concat(F.coalesce(digits, F.lit("9" * _ID_DIGITS)).cast("binary"), "node")
+        found = stage.keep(stage(_verify(texts.join(_visits(blocks), "node").withColumn("node", named), similarity)))
+    class_id = F.substring("root", 1, _ID_DIGITS).cast("string").cast("decimal(20)") - _ID_OFFSET
+    followers = global_roots(found).select("node", class_id.try_cast("long").alias("class_id"), F.lit(True).alias("follows"))
+    return union_all([found.drop("root"), followers]).withColumn("node", F.substr("node", F.lit(_ID_DIGITS + 1)))
+
+
+def _candidates(signed: DataFrame) -> DataFrame:
+    """Every node that shares a bucket: its size, those buckets, and its ``centre``, the least node in them."""
+    entries = signed.select("node", "ngrams", F.explode("buckets").alias("bucket"))
+    lot = F.xxhash64("node")
+    buckets = entries.groupBy("bucket").agg(F.min(lot).alias("centre"), F.max(lot).alias("last"))
+    shared = lookup(entries, buckets.where(F.col("centre") != F.col("last")), ["bucket"])
+    return shared.groupBy("node", "ngrams").agg(F.min("centre").alias("centre"), F.collect_set("bucket").alias("buckets"))
+
+
+def _blocks(candidates: DataFrame, block_ngrams: int) -> DataFrame:
+    """node, block and buckets. Nodes gather at their centres, and a gathering that is too large is split by hash."""
     weight = F.greatest("ngrams", F.lit(block_ngrams // _TEXTS_PER_BLOCK))
-    entries = nodes.select("node", weight.alias("weight"), F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min(F.xxhash64("node")).alias("centre"))
-    shared = lookup(entries, buckets.where(F.col("nodes") > 1), ["bucket"])
-    candidates = stage(shared.groupBy("node", "weight").agg(
-        F.min("centre").alias("centre"), F.collect_list("bucket").alias("buckets")
-    ))
-    gatherings = candidates.groupBy("centre").agg(F.ceil(F.sum("weight") / block_ngrams).alias("blocks"))
-    block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return lookup(candidates, gatherings, ["centre"]).select("node", block.alias("block"), "buckets")
+    gatherings = candidates.groupBy("centre").agg(F.ceil(F.sum(weight) / block_ngrams).alias("blocks"))
+    block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
+    split = lookup(candidates, gatherings.where(F.col("blocks") > 1), ["centre"], "left")
+    return split.select("node", block.alias("block"), "buckets")
 
 
 def _visits(blocks: DataFrame) -> DataFrame:
     """node, block and the ``others``: the blocks that have a node in one of its buckets."""
-    entries = blocks.select("node", "block", F.explode("buckets").alias("bucket"))
+    entries = computed_once(blocks).select("node", "block", F.explode("buckets").alias("bucket"))
     present = entries.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("others"))
-    met = lookup(entries, present, ["bucket"]).groupBy("node", "block")
-    return met.agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+    return lookup(entries, present, ["bucket"]).groupBy("node").agg(
+        F.max("block").alias("block"), F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+    )
 
 
 def _verify(visitors: DataFrame, similarity: Similarity) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from patronage.llm.texts import WORD
 from patronage.operators.joins import lookup
-from patronage.operators.ordering import Running, with_preceding
+from patronage.operators.ordering import Running, with_preceding, with_preceding_in_ranges
+from patronage.session import shuffle_partitions
 from patronage.workspace import materialize
 
 Weighing = Callable[[DataFrame], DataFrame]
@@ -71,9 +72,8 @@ class Mix:
     def stream(self) -> DataFrame:
         """Each input row as often as it is taken, with ``epoch`` and ``position``. Order by that for training."""
         rows = self.documents.select(_item().alias("item"), F.struct("*").alias("row"))
-        taken = lookup(rows, self.schedule, ["item"])
-        return taken.select(F.col("row").withField("epoch", F.col("epoch")).withField(
-            "position", F.col("position")).alias("row")).select("row.*")
+        placed = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
+        return lookup(rows, self.schedule, ["item"]).select(placed.alias("row")).select("row.*")
 
 
 def plan_mix(documents: DataFrame, weigh: Weighing, budget: float = 1.0, epochs: int = 1, seed: int = 0) -> Mix:
@@ -122,7 +122,10 @@ def _schedule(sized: DataFrame, targets: DataFrame, words: float, epochs: int, s
     shuffled = copies.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "item"))
     words_before = Running.sum(F.col("size"))
 
-    queued = with_preceding(shuffled, ["queue"], ["epoch", "lot", "item"], ahead=words_before)
+    # Lots are spread evenly, so their leading bits cut each queue into equal ranges without a sample.
+    bits = shuffle_partitions(sized.sparkSession).bit_length()
+    ranged = shuffled.withColumn("_range", F.shiftleft(F.col("epoch").cast("long"), bits) + F.shiftright("lot", 64 - bits))
+    queued = with_preceding_in_ranges(ranged, ["queue"], ["lot", "item"], ahead=words_before)
     timed = lookup(queued, targets.where(F.col("target") > 0), ["queue"]).select(
         "queue", "item", "epoch", "size", ((F.col("ahead") + F.col("size")) / F.col("target")).alias("finish")
     )

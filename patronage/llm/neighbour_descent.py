@@ -79,7 +79,7 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
 
         linked = graph.where(F.col("links") > 0)
         edges = linked.select("node", F.slice("neighbours", 1, F.col("links")).alias("neighbours"))
-        roots = global_roots(map_batches(edges, _stars, "node long, root long"))
+        roots = global_roots(stage(map_batches(edges, _stars, "node long, root long")))
         found = points.join(linked.select("node", "linked_vectors"), "node", "left").join(roots, "node", "left")
         n_links = F.zeroifnull("linked_vectors") + F.coalesce("copies", F.lit(1)) - 1
         component = F.coalesce("root", "node", "vec_id")

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.reporting import local_table
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {
     "en": "th er an re on at en nd ing ly wh ou".split(),
@@ -34,7 +36,7 @@ def prose(chance: random.Random, count: int, lang: str = "en") -> str:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """From rows of doc_id and text, and optionally lang and source."""
     full = [(*row, *("en", "web")[len(row) - 2 :], row[1] and len(row[1]) or None) for row in rows]
-    return spark.createDataFrame(full, DOCUMENTS).coalesce(3)
+    return local_table(spark, full, DOCUMENTS).coalesce(3)
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.llm.batches import pieces
-from patronage.llm.graphs import local_roots
+from patronage.llm.graphs import global_roots, local_roots
 from patronage.llm.multikey import common_prefixes, multikey_quicksort
 from patronage.llm.texts import Words, characters, utf8
 
@@ -55,3 +56,10 @@ def test_pieces_are_bounded_and_lose_no_row():
 def test_local_roots_follow_a_shuffled_chain():
     chain = np.random.default_rng(1).permutation(np.arange(1, 200))
     assert local_roots(200, chain[1:], chain[:-1]).tolist() == [0] + [1] * 199
+
+
+@pytest.mark.parametrize("links_per_task", [0, 100])
+def test_roots_are_the_same_from_one_task_or_many(spark, like_a_cluster, links_per_task):
+    links = [(bytes([number + 2, 0]), bytes([number, 0])) for number in range(8)]
+    roots = global_roots(spark.createDataFrame([*links, (b"x", b"x")], "node binary, root binary"), links_per_task)
+    assert dict(roots.collect()) == {node: bytes([node[0] % 2, 0]) for node, _ in links}
