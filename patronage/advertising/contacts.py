@@ -55,7 +55,8 @@ def response_rates(
     """Response by month, medium and the segment that customers had at the last half-year end before it."""
     sent = contacts(advertising).where(F.col("contact_date").between(first_day, last_day))
     followed = with_next_order(sent, dated_orders(transactions).where(F.col("order_date") > first_day))
-    rows = with_prior_segment(followed, "contact_date", first_day, last_day, addresses, transactions, settings)
+    days = map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1))
+    rows = with_prior_segment(followed, "contact_date", days, addresses, transactions, settings)
     month = F.trunc("contact_date", "month").alias("contact_month")
     return rows.groupBy("country_code", month, "media_code", "customer_segment").agg(
         F.count("*").alias("contacts"),

@@ -13,6 +13,7 @@ from patronage.functions.dates import RECENT_PERIOD_YEARS, period_start
 from patronage.plans.accounts import dated_orders, of_customers
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import open_sources
+from patronage.sources.schemas import ADVERTISING, TRANSACTIONS
 
 
 def last_touch_attribution(spark: SparkSession, input_root: str) -> DataFrame:
@@ -31,7 +32,7 @@ def multi_touch_attribution(spark: SparkSession, input_root: str) -> DataFrame:
 
 def markov_attribution(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """How far the chance of an order falls when a medium is taken out of customers' journeys."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     orders = dated_orders(shop.transactions).where(F.col("order_date") <= settings.as_of)
     sent = of_customers(contacts(shop.advertising).where(F.col("contact_date") <= settings.as_of), shop.addresses)
     return attribution.removal_effects(attribution.journey_steps(orders, sent))
@@ -39,10 +40,11 @@ def markov_attribution(spark: SparkSession, input_root: str, settings: Settings
 
 def campaign_response(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Response rates by medium, month and prior segment, for recent contacts whose response time is over."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     first_day = period_start(settings.as_of, RECENT_PERIOD_YEARS)
     last_day = settings.as_of - timedelta(days=RESPONSE_DAYS)
-    return response_rates(shop.addresses, shop.transactions, shop.advertising, first_day, last_day, settings)
+    sales, sent = shop.dated(TRANSACTIONS, last_day=settings.as_of), shop.dated(ADVERTISING, first_day, last_day)
+    return response_rates(shop.addresses, sales, sent, first_day, last_day, settings)
 
 
 def contact_pressure(spark: SparkSession, input_root: str) -> DataFrame:

@@ -12,14 +12,13 @@ from datetime import date
 from pathlib import Path
 
 from patronage.catalog import named_queries
-from patronage.jobs import MODES, ResumableRun, run
+from patronage.jobs import MODES, run
 from patronage.paths import SharedPath
 from patronage.reporting import log
 from patronage.session import build_session
 from patronage.settings import DEFAULT_COUNTRIES, Settings
-from patronage.sources import MissingInput, Sources, open_sources
+from patronage.sources import MissingInput
 from patronage.sources.dialect import SHOP_DIALECT, Dialect
-from patronage.sources.exports import ExportFolder
 from patronage.sources.tables import replace_table
 
 
@@ -42,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
         common.add_argument(
             flag, default=preset, required=not preset, help=f"the {purpose} root (default: ${variable})"
         )
-    common.add_argument("--settings", type=Path, help="a TOML file that changes bins, labels or the as-of date")
+    common.add_argument("--settings", type=Path, help="a TOML file that changes bins, labels, layouts or file names")
     common.add_argument("--as-of", type=date.fromisoformat, help="the reporting date (default: today)")
     common.add_argument("--legacy", action="store_true", help="reproduce the figures of older exports")
 
@@ -73,30 +72,15 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _run_jobs(options: argparse.Namespace) -> int:
     spark, settings, dialect = build_session(), _settings(options), Dialect(options.separator, options.encoding)
-    if options.run_id:
-        output = ExportFolder(SharedPath(spark, options.output_path), options.single_file, dialect)
-        sources = open_sources(spark, options.data_path, dialect)
-        return _resume(ResumableRun(output, options.run_id, MODES[options.mode]), sources, options.countries, settings)
     roots = options.data_path, options.output_path
     layout = {"single_file": options.single_file, "dialect": dialect}
-    outcome = run(spark, options.mode, options.countries, *roots, settings, **layout)
+    outcome = run(spark, options.mode, options.countries, *roots, settings, run_id=options.run_id, **layout)
     return 1 if outcome.failures else 0
 
 
-def _resume(resumable: ResumableRun, sources: Sources, countries: Sequence[str], settings: Settings) -> int:
-    """Countries with incomplete input are left for a later attempt."""
-    problems = {}
-    for job in resumable.jobs:
-        problems |= sources.problems(job.needs, countries)
-    for country, problem in problems.items():
-        log.error("%s is skipped: %s", country, problem)
-    resumable.attempt(sources, [country for country in countries if country not in problems], settings)
-    return 1 if problems else 0
-
-
 def _run_query(options: argparse.Namespace) -> int:
     spark, query = build_session(), named_queries()[options.name]
-    offered = {"output_root": options.output_path, "settings": _settings(options)}
+    offered = {"output_root": options.output_path, "settings": _settings(options), "settings_file": options.settings}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     target = SharedPath(spark, options.output_path) / "results" / options.name
     stored = replace_table(query(spark, options.data_path, **accepted), target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -15,14 +16,35 @@ LATEST_DAY = "2261-12-31"
 OLDER_PERIOD_YEARS = 5
 RECENT_PERIOD_YEARS = 2
 
+# What the parts of a date layout match.
+_LAYOUT_PARTS = {
+    "yyyy": r"(?<year>\d{4})", "MM": r"(?<month>\d\d)", "dd": r"(?<day>\d\d)",
+    "HH": r"(?:[01]\d|2[0-3])", "mm": r"[0-5]\d", "ss": r"[0-5]\d", "SSS": r"\d{3}", "[": "(?:", "]": ")?",
+}
+
 
 def parse_date(text: Column, *other_layouts: str) -> Column:
-    """The day named by text of exactly the form YYYY-MM-DD, or of another layout such as ``dd.MM.yyyy``."""
+    """The day named by text of exactly the form YYYY-MM-DD, or of another layout. A time of day is dropped.
+
+    Layouts are written like ``dd.MM.yyyy['T'HH:mm:ss]``, with optional parts in brackets and letters in quotes.
+    """
     well_formed = text.between(EARLIEST_DAY, LATEST_DAY) & text.rlike(r"\A\d{4}-\d\d-\d\d\z")
     day = F.when(well_formed, text.try_cast("date"))
-    for layout in other_layouts:
-        day = F.coalesce(day, parse_date(F.try_to_date(text, layout).cast("string")))
-    return day
+    if not other_layouts:
+        return day
+    rewritten = (
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
+        for pattern in map(_layout_pattern, other_layouts)
+    )
+    standard = F.coalesce(*rewritten)
+    return day.when(standard.between(EARLIEST_DAY, LATEST_DAY), standard.try_cast("date"))
+
+
+def _layout_pattern(layout: str) -> str:
+    parts = [match[0] for match in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", layout)]
+    if not {"yyyy", "MM", "dd"} <= set(parts) or any(part.isalpha() and part not in _LAYOUT_PARTS for part in parts):
+        raise ValueError(f"the date layout {layout!r} needs yyyy, MM and dd, and may add only HH, mm, ss and SSS")
+    return r"\A" + "".join(_LAYOUT_PARTS.get(part) or re.escape(part.strip("'")) for part in parts) + r"\z"
 
 
 def age_on(birth_date: Column, day: Column) -> Column:

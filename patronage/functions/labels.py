@@ -51,9 +51,15 @@ def salutation_label(text: Column) -> Column:
 
 
 def source_name(code: Column, rules: Sequence[SourceRule] = EXPORT_SOURCES) -> Column:
-    """The name of the last rule whose keyword the code contains, ignoring ASCII case; else empty."""
+    """The name of the last rule whose keyword or pattern the code contains, ignoring ASCII case; else empty."""
+
+    def applies(rule: SourceRule) -> Column:
+        if rule.is_pattern:
+            return code.rlike(f"(?i){rule.keyword}")
+        return folded.contains(rule.keyword.encode().lower().decode())
+
     folded = ascii_lower(code)
-    return first_match([(folded.contains(rule.keyword.lower()), rule.name) for rule in reversed(rules)], "")
+    return first_match([(applies(rule), rule.name) for rule in reversed(rules)], "")
 
 
 def channel_type(name: Column, rules: Sequence[SourceRule] = EXPORT_SOURCES) -> Column:

@@ -1,20 +1,20 @@
-"""The three export jobs: read, compute, validate, write per country and report."""
+"""The three export jobs: what each reads, computes, exports and reports."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from patronage.plans import customers, rfm
-from patronage.quality.profile import row_counts, validate_analysis
-from patronage.reporting import log, report
-from patronage.session import concurrently
+from patronage.plans.accounts import order_totals
+from patronage.quality.profile import validate_analysis
 from patronage.settings import Settings
 from patronage.sources import Sources
-from patronage.sources.exports import Export, ExportFolder
+from patronage.sources.exports import Export
 from patronage.sources.schemas import (
     ADDRESSES,
     ADVERTISING,
@@ -25,9 +25,9 @@ from patronage.sources.schemas import (
     SOURCE_COLUMNS,
     TRANSACTIONS,
 )
-from patronage.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
+ORDERS = "orders"
 
 ANALYSIS_EXPORT = Export(
     "customer_analysis",
@@ -48,20 +48,11 @@ SEGMENT_EXPORT = Export(
 GROUP_EXPORT = Export("customer_groups", "customer_id string, customer_group string")
 
 
-@dataclass(frozen=True)
-class JobResult:
-    """A job's exact output rows, each country's export path, and its reports by title."""
-
-    rows: DataFrame
-    paths: Mapping[str, str]
-    reports: Mapping[str, list[Row]]
-
-
 @dataclass(frozen=True)
 class ExportJob:
     """``needs`` names the columns that the job requires of each source; it reads no others.
 
-    Sources in ``legacy_only`` belong to a country's delivery but change nothing except legacy figures.
+    The ``plan`` gets those sources by name. Where a run shares it, ``ORDERS`` stands in for the transactions.
     """
 
     name: str
@@ -69,41 +60,34 @@ class ExportJob:
     needs: Mapping[str, Sequence[str]]
     plan: Callable[[Tables, Settings], DataFrame]
     reports: Mapping[str, Callable[[DataFrame], DataFrame]]
-    legacy_only: Collection[str] = ()
-
-    def read(self, sources: Sources, settings: Settings, countries: Collection[str] | None) -> Tables:
-        """The job's typed input for the chosen countries, or for all."""
-        used = {table: names for table, names in self.needs.items() if settings.legacy or table not in self.legacy_only}
-        return sources.typed_tables(used, countries)
-
-    def run(
-        self, sources: Sources, output: ExportFolder, settings: Settings, countries: Collection[str] | None = None
-    ) -> JobResult:
-        """Export the chosen countries, or all, in one pass. Findings are logged and never block the write."""
-        tables = self.read(sources, settings, countries)
-        rows = materialize(self.plan(tables, settings))
-        summaries = {title: summarize(rows) for title, summarize in self.reports.items()}
-        summaries["row counts"] = row_counts({**tables, self.export.name: rows})
-        paths, *findings = concurrently(
-            sources.spark,
-            [
-                partial(output.write, rows, self.export, countries or ()),
-                *(partial(report, f"{self.name} {title}", summary) for title, summary in summaries.items()),
-            ],
-        )
-        for country, path in paths.items():
-            log.info("%s: wrote %s to %s", self.name, country, path)
-        return JobResult(rows, paths, dict(zip(summaries, findings)))
+    last_day: Callable[[Settings], date | None] = lambda settings: None
+
+    def read(self, sources: Sources, countries: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """The job's typed input for the chosen countries, or for all, without sales after its ``last_day``."""
+        tables = sources.typed_tables(self.needs, countries)
+        if last_day := self.last_day(sources.settings):
+            tables[TRANSACTIONS] = sources.dated(TRANSACTIONS, date.min, last_day, self.needs[TRANSACTIONS], countries)
+        return tables
+
+
+def shared_orders(transactions: DataFrame, settings: Settings) -> DataFrame:
+    """One row per account and order number with all that the customer and the segmentation job take from it."""
+    return rfm.order_metrics(transactions, settings.as_of, *order_totals())
 
 
 def _analysis(tables: Tables, settings: Settings) -> DataFrame:
-    return customers.analysis(
-        tables[ADDRESSES], tables[TRANSACTIONS], tables[ADVERTISING], settings, tables.get(EMAILS)
-    )
+    others = tables[ADVERTISING], settings, tables[EMAILS]
+    if ORDERS not in tables:
+        return customers.analysis(tables[ADDRESSES], tables[TRANSACTIONS], *others)
+    orders = tables[ORDERS].withColumnRenamed("order_number", "order_id")
+    return customers.analysis_of_orders(tables[ADDRESSES], orders, *others)
 
 
 def _segments(tables: Tables, settings: Settings) -> DataFrame:
-    return rfm.segments(tables[ADDRESSES], tables[TRANSACTIONS], tables[PREFERENCES], tables[GROUPS], settings)
+    others = tables[PREFERENCES], tables[GROUPS], settings
+    if ORDERS not in tables:
+        return rfm.segments(tables[ADDRESSES], tables[TRANSACTIONS], *others)
+    return rfm.segments_of_orders(tables[ADDRESSES], tables[ORDERS], *others)
 
 
 def _groups(tables: Tables, settings: Settings) -> DataFrame:
@@ -118,7 +102,6 @@ CUSTOMER_JOB = ExportJob(
     needs={table: SOURCE_COLUMNS[table] for table in (ADDRESSES, TRANSACTIONS, EMAILS, ADVERTISING)},
     plan=_analysis,
     reports={"validation": validate_analysis, "summary": customers.sales_summary},
-    legacy_only=[EMAILS],
 )
 RFM_JOB = ExportJob(
     name="rfm",
@@ -131,6 +114,7 @@ RFM_JOB = ExportJob(
     },
     plan=_segments,
     reports={"summary": rfm.distribution},
+    last_day=lambda settings: rfm.legacy_cutoff(settings) if settings.legacy else None,
 )
 GROUPS_JOB = ExportJob(
     name="groups",

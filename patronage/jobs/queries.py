@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
+from decimal import Decimal
+from functools import partial
+from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.labels import first_match
+from patronage.functions.money import MONEY
+from patronage.jobs.attempt import Attempt, Stopped
 from patronage.jobs.audit import exported_totals
 from patronage.jobs.export_jobs import CUSTOMER_JOB, GROUPS_JOB, RFM_JOB, ExportJob
-from patronage.jobs.resumable import ResumableRun
-from patronage.jobs.runner import RunReport, run
-from patronage.plans import customers, rfm
-from patronage.plans.accounts import accounts
+from patronage.jobs.journal import Journal
+from patronage.jobs.runner import MODES, RunReport, run
+from patronage.plans.accounts import ACCOUNT, identified
 from patronage.reporting import local_table, log
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import open_sources
 from patronage.sources.exports import ExportFolder
+from patronage.sources.schemas import EMAILS
 from patronage.workspace import materialize, output_folder
 
 Countries = Sequence[str] | None
@@ -32,7 +40,7 @@ def customer_analysis(
 ) -> DataFrame:
     """Run the customer job and return its rows: one per customer and order, with profile and advertising."""
     output = ExportFolder(output_folder(spark, output_root))
-    return CUSTOMER_JOB.run(open_sources(spark, input_root), output, settings, countries).rows
+    return Attempt(open_sources(spark, input_root, settings), output).export(CUSTOMER_JOB, countries).rows
 
 
 def rfm_segments(
@@ -44,7 +52,7 @@ def rfm_segments(
 ) -> DataFrame:
     """Run the segmentation job and return its rows: each customer's metrics, scores, segment and group."""
     output = ExportFolder(output_folder(spark, output_root))
-    return RFM_JOB.run(open_sources(spark, input_root), output, settings, countries).rows
+    return Attempt(open_sources(spark, input_root, settings), output).export(RFM_JOB, countries).rows
 
 
 def customer_groups_export(
@@ -56,7 +64,7 @@ def customer_groups_export(
 ) -> DataFrame:
     """Export and return the plain six-group classification of every customer."""
     output = ExportFolder(output_folder(spark, output_root))
-    return GROUPS_JOB.run(open_sources(spark, input_root), output, settings, countries).rows
+    return Attempt(open_sources(spark, input_root, settings), output).export(GROUPS_JOB, countries).rows
 
 
 def legacy_customer_analysis(
@@ -102,13 +110,18 @@ def multi_country_run(
 ) -> DataFrame:
     """Run both jobs for every country and return each one's status and headline figures."""
     outcome = _run_everywhere(spark, "complete", input_root, output_root, settings)
-    sales = _sales_of_successful(outcome).withColumnRenamed("total_rows", "analysis_rows").drop("output_path")
-    largest = rfm.distribution(outcome.rows(RFM_JOB)).where(F.col("size_rank") == 1).select(
-        "country_code",
-        F.col("total_customers").alias("rfm_customers"),
-        F.col("customer_segment").alias("largest_segment"),
+    sales = _sales(outcome)
+    largest = {row.country_code: row for row in outcome.report(RFM_JOB, "summary") if row.size_rank == 1}
+    rows = [(country, "failed", *failure, *[None] * 5) for country, failure in outcome.failures.items()]
+    for country in outcome.successful:
+        segments = (top.total_customers, top.customer_segment) if (top := largest.get(country)) else (0, None)
+        rows.append((country, "ok", None, None, *sales[country], *segments))
+    return local_table(
+        spark,
+        rows,
+        "country_code string, status string, failed_stage string, error string, analysis_rows bigint, "
+        f"total_customers bigint, total_sales {MONEY}, rfm_customers bigint, largest_segment string",
     )
-    return outcome.statuses().join(sales.join(largest, "country_code", "left").fillna(0), "country_code", "left")
 
 
 def customer_only_run(
@@ -116,8 +129,11 @@ def customer_only_run(
 ) -> DataFrame:
     """Run the customer job for every country and return each one's status, sales and export path."""
     outcome = _run_everywhere(spark, "customer", input_root, output_root, settings)
-    statuses = outcome.statuses().select("country_code", "status")
-    return statuses.join(_sales_of_successful(outcome), "country_code", "left")
+    sales, paths = _sales(outcome), outcome.paths(CUSTOMER_JOB)
+    rows = [(country, "failed", *[None] * 4) for country in outcome.failures]
+    rows += [(country, "ok", *sales[country], paths[country]) for country in outcome.successful]
+    figures = f"total_rows bigint, total_customers bigint, total_sales {MONEY}, output_path string"
+    return local_table(spark, rows, f"country_code string, status string, {figures}")
 
 
 def rfm_only_run(
@@ -125,9 +141,10 @@ def rfm_only_run(
 ) -> DataFrame:
     """Run the segmentation job for every country and return each one's status and segment sizes."""
     outcome = _run_everywhere(spark, "rfm", input_root, output_root, settings)
-    sizes = rfm.distribution(outcome.rows(RFM_JOB))
-    rows = outcome.statuses().select("country_code", "status").join(sizes, "country_code", "left")
-    return rows.where((F.col("status") == "failed") | F.col("customer_segment").isNotNull())
+    rows = [(country, "failed", *[None] * 4) for country in outcome.failures]
+    rows += [(country, "ok", *sizes) for country, *sizes in outcome.report(RFM_JOB, "summary")]
+    figures = "customer_segment string, customers bigint, total_customers bigint, size_rank int"
+    return local_table(spark, rows, f"country_code string, status string, {figures}")
 
 
 def resume_stopped_run(
@@ -135,21 +152,58 @@ def resume_stopped_run(
 ) -> DataFrame:
     """A recovery drill: stop a run after its first country, resume it, and audit what was published.
 
-    The first attempt leaves the second country's exports behind unpublished.
+    The first attempt leaves an export of the second country behind unpublished.
     """
-    shop = open_sources(spark, input_root)
-    output = ExportFolder(output_folder(spark, output_root))
-    countries = [row.country_code for row in accounts(shop.addresses).select("country_code").distinct().collect()]
-    run_id = f"drill-{settings.as_of}"
-
-    stopped = ResumableRun(output, run_id)
-    stopped.attempt(shop, countries, settings, countries_at_once=2, should_stop=lambda: bool(stopped.finished()))
-    resumed = ResumableRun(output, run_id)
-    resumed.attempt(shop, countries, settings, countries_at_once=len(countries))
+    folder, run_id = output_folder(spark, output_root), f"drill-{settings.as_of}"
+    countries, journal = _countries_with_customers(spark, input_root, settings), Journal(folder, run_id)
+    attempt = partial(
+        run, spark, "complete", countries, input_root, str(folder), settings, run_id=run_id, allow_empty_sources=True
+    )
+    with suppress(Stopped):
+        attempt(countries_at_once=1, should_stop=lambda: len(journal.finished()) >= len(MODES["complete"]))
+    _require_success(attempt())
 
-    attempts = [(*key, attempt) for key, attempt in resumed.finished().items()]
+    attempts = [(entry.country, entry.export, entry.attempt) for entry in journal.finished()]
     record = local_table(spark, attempts, "country_code string, output_name string, attempt int")
-    return exported_totals(output, countries).join(record, ["country_code", "output_name"])
+    totals = exported_totals(ExportFolder(folder, names=settings.export_names), countries)
+    return totals.join(record, ["country_code", "output_name"])
+
+
+def configured_run(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    settings_file: str | Path | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run both jobs under a settings file, and return each customer as the two exports show them.
+
+    The default file, ``partner_feed.toml``, adds date layouts and source patterns. The run is named after its
+    as-of date unless it is given a ``run_id``, and is resumed if the output root already holds it.
+    """
+    file = Path(settings_file) if settings_file else files(__package__) / "partner_feed.toml"
+    settings = Settings.from_toml(file.read_text(encoding="utf-8"))
+    countries, folder = _countries_with_customers(spark, input_root, settings), str(output_folder(spark, output_root))
+    run_id = run_id or f"configured-{settings.as_of}"
+    outcome = run(spark, "complete", countries, input_root, folder, settings, run_id=run_id, allow_empty_sources=True)
+    _require_success(outcome)
+
+    profile = ("registration_date", "age_group", "source_name", "channel_type", "last_advertising_date")
+    profiles = outcome.rows(CUSTOMER_JOB).groupBy(*ACCOUNT, *profile).agg(F.min("order_date").alias("first_order_date"))
+    segments = outcome.rows(RFM_JOB).select(*ACCOUNT, "recency", "monetary", "customer_segment", "customer_group")
+    emails = outcome.row_counts(CUSTOMER_JOB, EMAILS).items()
+    email_rows = first_match(((F.col("country_code") == country, count) for country, count in emails), 0)
+    return profiles.join(segments, ACCOUNT).withColumn("country_email_rows", email_rows.cast("bigint"))
+
+
+def _countries_with_customers(spark: SparkSession, input_root: str, settings: Settings) -> list[str]:
+    customers = identified(open_sources(spark, input_root, settings).addresses)
+    return [country for (country,) in customers.select("country_code").distinct().collect()]
+
+
+def _require_success(outcome: RunReport) -> None:
+    if outcome.failures:
+        raise RuntimeError(f"the run is incomplete: {outcome.failures}")
 
 
 def _run_everywhere(
@@ -159,15 +213,14 @@ def _run_everywhere(
     return run(spark, mode, input_root=input_root, output_root=folder, settings=settings, add_found_countries=True)
 
 
-def _sales_of_successful(outcome: RunReport) -> DataFrame:
-    """The sales summary and export path of each successful country, even of one without customers."""
-    paths = [(country, outcome.paths(CUSTOMER_JOB)[country]) for country in outcome.successful]
-    written = local_table(outcome.spark, paths, "country_code string, output_path string")
-    return customers.sales_summary(outcome.rows(CUSTOMER_JOB)).join(written, "country_code", "right").fillna(0)
+def _sales(outcome: RunReport) -> dict[str, Sequence]:
+    """The rows, customers and net sales that the run reported for each country; zeros without customers."""
+    reported = {row.country_code: row[1:] for row in outcome.report(CUSTOMER_JOB, "summary")}
+    return dict.fromkeys(outcome.countries, (0, 0, Decimal(0))) | reported
 
 
 def _export_and_read_back(job: ExportJob, input_root: str, output: ExportFolder, settings: Settings) -> DataFrame:
-    tables = job.read(open_sources(output.root.spark, input_root), settings, None)
+    tables = job.read(open_sources(output.root.spark, input_root, settings))
     paths = output.write(materialize(job.plan(tables, settings)), job.export)
     log.info("wrote %s", ", ".join(paths.values()))
     return output.read_numbered(job.export, paths)

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from patronage.jobs.export_jobs import CUSTOMER_JOB, RFM_JOB, ExportJob, JobResult
+from patronage.jobs.attempt import Attempt, JobResult
+from patronage.jobs.export_jobs import CUSTOMER_JOB, RFM_JOB, ExportJob
+from patronage.jobs.journal import Journal
 from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
 from patronage.reporting import first_line, local_table, log
 from patronage.settings import DEFAULT_COUNTRIES, Settings
-from patronage.sources import Sources, open_sources
+from patronage.sources import open_sources
 from patronage.sources.dialect import SHOP_DIALECT, Dialect
 from patronage.sources.exports import ExportFolder
 from patronage.sources.schemas import raw_schema, typed
+from patronage.sources.tables import recover
 
 MODES = {"complete": (CUSTOMER_JOB, RFM_JOB), "customer": (CUSTOMER_JOB,), "rfm": (RFM_JOB,)}
 
@@ -52,16 +55,19 @@ class RunReport:
     def duration(self) -> timedelta:
         return (self.ended or datetime.now(UTC)) - self.started
 
-    def statuses(self) -> DataFrame:
-        """One row per country: ``status``, and for a failed one ``failed_stage`` and ``error``."""
-        rows = [(country, "ok", None, None) for country in self.successful]
-        rows += [(country, "failed", *failure) for country, failure in self.failures.items()]
-        return local_table(self.spark, rows, "country_code string, status string, failed_stage string, error string")
-
     def paths(self, job: ExportJob) -> dict[str, str]:
         """Where the job's exports were written, by country."""
         return {country: path for result in self.results.get(job.name, []) for country, path in result.paths.items()}
 
+    def report(self, job: ExportJob, title: str) -> list[Row]:
+        """One of the job's reports, for all countries that it exported."""
+        return sorted((row for result in self.results.get(job.name, []) for row in result.reports[title]), key=str)
+
+    def row_counts(self, job: ExportJob, stage: str) -> dict[str, int]:
+        """The rows of one of the job's sources, or of its export, by country."""
+        results = self.results.get(job.name, [])
+        return {country: count for result in results for country, count in result.row_counts[stage].items()}
+
     def rows(self, job: ExportJob) -> DataFrame:
         """The job's output rows for the countries that came through the whole run."""
         if job.name not in self.results:
@@ -80,27 +86,45 @@ def run(
     settings: Settings | None = None,
     *,
     add_found_countries: bool = False,
+    allow_empty_sources: bool = False,
     single_file: bool = False,
     dialect: Dialect = SHOP_DIALECT,
+    run_id: str | None = None,
+    countries_at_once: int | None = None,
+    should_stop: Callable[[], bool] = lambda: False,
 ) -> RunReport:
     """Run the customer job, the segmentation job or both.
 
     The roots default to the environment variables ``DATA_PATH`` and ``OUTPUT_PATH``, the settings to those
-    of today. ``add_found_countries`` also runs every other country that occurs in the input.
+    of today. ``add_found_countries`` also runs every other country that occurs in the input. A country without
+    rows in a source fails, unless ``allow_empty_sources``.
+
+    Under a ``run_id`` progress is recorded. The same id resumes the run with the settings that it began with,
+    writes only what is unfinished, and reports on everything. Countries that are run at once share their
+    scans, and lose more work when the run dies or ``should_stop`` makes it raise ``Stopped``.
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {', '.join(MODES)}, got {mode!r}")
-    started = datetime.now(UTC)
-    sources = open_sources(spark, _root(input_root, "DATA_PATH"), dialect)
-    output = ExportFolder(SharedPath(spark, _root(output_root, "OUTPUT_PATH")), single_file, dialect)
-    found = sources.countries({table for job in MODES[mode] for table in job.needs}) if add_found_countries else []
-    outcome = RunReport(spark, settings or Settings(), sorted({*countries, *found}), started)
-    log.info("%s run as of %s started at %s for %s", mode, outcome.settings.as_of, started, outcome.countries)
-
-    for job in MODES[mode]:
-        for country, problem in sources.problems(job.needs, outcome.successful).items():
-            outcome.failures[country] = Failure(job.name, problem)
-        _run_isolating_failures(job, sources, output, outcome.successful, outcome)
+    started, jobs, settings = datetime.now(UTC), MODES[mode], settings or Settings()
+    folder = SharedPath(spark, _root(output_root, "OUTPUT_PATH"))
+    recover(folder)
+    journal = Journal(folder, run_id) if run_id else None
+    settings = journal.settings(settings) if journal else settings
+    sources = open_sources(spark, _root(input_root, "DATA_PATH"), settings, dialect)
+    output = ExportFolder(folder, single_file, dialect, settings.export_names)
+    attempt = Attempt(sources, output, journal, len(jobs) > 1 and not settings.legacy, should_stop)
+
+    found = sources.countries({table for job in jobs for table in job.needs})
+    outcome = RunReport(spark, settings, sorted({*countries, *(found if add_found_countries else ())}), started)
+    log.info("%s run as of %s started at %s for %s", mode, settings.as_of, started, outcome.countries)
+    size = countries_at_once or max(len(outcome.countries), 1)
+    for start in range(0, len(outcome.countries), size):
+        due = outcome.countries[start : start + size]
+        for job in jobs:
+            problems = {} if allow_empty_sources else sources.problems(job.needs, due)
+            outcome.failures.update((country, Failure(job.name, problem)) for country, problem in problems.items())
+            _run_isolating_failures(attempt, job, [country for country in due if country not in problems], outcome)
+            due = [country for country in due if country not in outcome.failures]
 
     outcome.ended = datetime.now(UTC)
     for country, failure in outcome.failures.items():
@@ -116,21 +140,22 @@ def _root(given: str | None, variable: str) -> str:
     return root
 
 
-def _run_isolating_failures(
-    job: ExportJob, sources: Sources, output: ExportFolder, countries: Sequence[str], outcome: RunReport
-) -> None:
-    """Run all countries as one Spark job. If that fails, halve the list until the culprits are alone."""
+def _run_isolating_failures(attempt: Attempt, job: ExportJob, countries: Sequence[str], outcome: RunReport) -> None:
+    """Run all unfinished countries as one Spark job. If that fails, halve the list until the culprits are alone."""
+    if earlier := attempt.recall(job, countries):
+        outcome.results.setdefault(job.name, []).append(earlier)
+        countries = [country for country in countries if country not in earlier.paths]
     if not countries:
         return
     try:
-        result = job.run(sources, output, outcome.settings, countries)
+        result = attempt.export(job, countries)
     except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
         log.warning("the %s job failed for %s", job.name, countries, exc_info=len(countries) == 1)
         if len(countries) == 1:
             outcome.failures[countries[0]] = Failure(job.name, first_line(error))
         else:
             middle = len(countries) // 2
-            _run_isolating_failures(job, sources, output, countries[:middle], outcome)
-            _run_isolating_failures(job, sources, output, countries[middle:], outcome)
+            _run_isolating_failures(attempt, job, countries[:middle], outcome)
+            _run_isolating_failures(attempt, job, countries[middle:], outcome)
     else:
         outcome.results.setdefault(job.name, []).append(result)

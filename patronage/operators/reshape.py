@@ -26,9 +26,9 @@ def with_every_day(rows: DataFrame, name: str, first: date, last: date) -> DataF
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, for filtering on columns that were costly to compute.
+    """The same rows, for filtering on costly columns or for reading in several branches of one plan.
 
-    Spark would move such a filter below the computation and repeat that inside it, once per mention of a
-    column. It cannot move a filter past a generator, so the rows are handed on through one.
+    Spark would repeat the computation inside a filter, once per mention of a column, and give each branch a
+    pruned copy of it. It can do neither past a generator, so the rows are handed on through one.
     """
     return rows.select(F.inline(F.array(F.struct("*"))))

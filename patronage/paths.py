@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -77,12 +79,23 @@ class SharedPath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
-    def read_bytes(self, at_most: int = 1 << 20) -> bytes:
-        stream = self._system.open(self._path)
-        try:
-            return bytes(stream.readNBytes(at_most))
-        finally:
-            stream.close()
+    def read_bytes(self) -> bytes:
+        """The whole of a small file."""
+        return b"".join(self._read_chunks())
+
+    def read_lines(self) -> Iterator[bytes]:
+        """The file's lines with their ends. Only as much is read as is asked for."""
+        unfinished = b""
+        with closing(self._read_chunks()) as chunks:
+            for chunk in chunks:
+                *lines, unfinished = (unfinished + chunk).split(b"\n")
+                yield from (line + b"\n" for line in lines)
+        yield unfinished
+
+    def _read_chunks(self) -> Iterator[bytes]:
+        with closing(self._system.open(self._path)) as stream:
+            while chunk := stream.readNBytes(1 << 16):
+                yield bytes(chunk)
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""

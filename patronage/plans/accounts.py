@@ -41,12 +41,17 @@ def until(transactions: DataFrame, cutoff: Column | date) -> DataFrame:
     return transactions.where(F.col("transaction_date") <= cutoff)
 
 
-def sales_by_order(transactions: DataFrame) -> DataFrame:
-    """Earliest date and net per account and ``order_id``. Unnumbered sales share an undated null order."""
-    return by_account(transactions, F.col("order_number").alias("order_id")).agg(
+def order_totals() -> list[Column]:
+    """Aggregates over an order's transactions: its earliest date and its net. Unnumbered sales stay undated."""
+    return [
         F.min(F.when(F.col("order_number").isNotNull(), F.col("transaction_date"))).alias("order_date"),
         money_sum("net_amount").alias("order_value"),
-    )
+    ]
+
+
+def sales_by_order(transactions: DataFrame) -> DataFrame:
+    """The ``order_totals`` per account and ``order_id``. Unnumbered sales share a null order."""
+    return by_account(transactions, F.col("order_number").alias("order_id")).agg(*order_totals())
 
 
 def dated_orders(transactions: DataFrame) -> DataFrame:

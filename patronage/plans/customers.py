@@ -13,6 +13,7 @@ from patronage.functions.aggregates import first_known, last_known
 from patronage.functions.labels import country_label
 from patronage.functions.money import MONEY, amount_or_zero, money_sum
 from patronage.operators.joins import lookup, with_children
+from patronage.operators.reshape import computed_once
 from patronage.plans.accounts import ACCOUNT, by_account, legacy_multipliers, sales_by_order
 from patronage.plans.cleaning import label_addresses
 from patronage.settings import Settings
@@ -79,12 +80,20 @@ def analysis(
 
     Only legacy figures depend on ``emails``.
     """
+    # The join also needs the orders' keys alone. This way it takes them from the same shuffle, not from a new scan.
+    return analysis_of_orders(addresses, computed_once(sales_by_order(transactions)), advertising, settings, emails)
+
+
+def analysis_of_orders(
+    addresses: DataFrame, orders: DataFrame, advertising: DataFrame, settings: Settings, emails: DataFrame | None = None
+) -> DataFrame:
+    """The ``analysis``, from the rows of ``sales_by_order``."""
     customers = profiles(addresses, settings).join(latest_advertising(advertising, settings.legacy), ACCOUNT, "left")
     if settings.legacy:
         if emails is None:
             raise ValueError("legacy figures depend on the number of email rows")
         customers = customers.join(legacy_multipliers(addresses, emails), ACCOUNT)
-    rows = with_children(customers, ACCOUNT, sales_by_order(transactions)).withColumns({
+    rows = with_children(customers, ACCOUNT, orders).withColumns({
         "total_net_sales": amount_or_zero("order_value"),
         "last_advertising_media": F.col("last_media_code"),
     })

@@ -18,7 +18,7 @@ from patronage.sources.schemas import AMOUNT_COLUMNS
 
 def clean_addresses(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Every address row with a clean id, typed dates, salutation, age, source, channel and country label."""
-    return label_addresses(open_sources(spark, input_root).addresses, settings).select(
+    return label_addresses(open_sources(spark, input_root, settings).addresses, settings).select(
         "row_seq", *ACCOUNT, "salutation", "first_name", "last_name", "city", "registration_date",
         "birth_date", "age", "age_group", "source_name", "channel_type", "country",
     )
@@ -44,7 +44,7 @@ def fill_missing_defaults(
 
 def customer_profiles(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Repeated and partial address rows collapsed into one profile per customer."""
-    return customers.profiles(open_sources(spark, input_root).addresses, settings)
+    return customers.profiles(open_sources(spark, input_root, settings).addresses, settings)
 
 
 def latest_advertising(spark: SparkSession, input_root: str) -> DataFrame:
@@ -54,13 +54,13 @@ def latest_advertising(spark: SparkSession, input_root: str) -> DataFrame:
 
 def customer_detail(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The wide table of every address row with its emails, transactions and latest advertising."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return customers.detail(shop.addresses, shop.transactions, shop.emails, shop.advertising, settings)
 
 
 def customer_lifetime_metrics(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Every customer's orders, net sales and last purchase date up to the as-of date."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     registered = rfm.registered_customers(shop.addresses, shop.preferences)
     metrics = rfm.with_metrics(registered, shop.transactions, settings.as_of)
     return metrics.select(*ACCOUNT, "email_type", "registration_date", *rfm.LIFETIME_COLUMNS)
@@ -68,12 +68,12 @@ def customer_lifetime_metrics(spark: SparkSession, input_root: str, settings: Se
 
 def customer_period_metrics(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Every customer's orders and net sales in the older and in the recent scoring period."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     metrics = rfm.with_metrics(accounts(shop.addresses), shop.transactions, settings.as_of)
     return metrics.select(*ACCOUNT, *rfm.PERIOD_COLUMNS)
 
 
 def rfm_scores(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Every customer's weighted five-year metrics and their four scores from 1 to 5."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return rfm.scored_customers(shop.addresses, shop.transactions, settings).select(*ACCOUNT, *rfm.SCORE_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions import scoring
 from patronage.functions.aggregates import first_known
-from patronage.functions.dates import scoring_periods
+from patronage.functions.dates import RECENT_PERIOD_YEARS, period_start, scoring_periods
 from patronage.functions.labels import bin_label
 from patronage.functions.money import MONEY, amount_or_zero, from_cents, to_cents
 from patronage.operators.ordering import keep_first
@@ -47,7 +47,7 @@ def span_conditions(periods: Column, day: Column) -> dict[str, Column]:
     }
 
 
-def order_metrics(transactions: DataFrame, as_of: date) -> DataFrame:
+def order_metrics(transactions: DataFrame, as_of: date, *further_aggregates: Column) -> DataFrame:
     """Per account and order number: its last date and, for each span, its cents and whether it touches it.
 
     Undated and later rows lie in no span. Filtering those few out first would parse every date twice.
@@ -56,7 +56,7 @@ def order_metrics(transactions: DataFrame, as_of: date) -> DataFrame:
     measures = [F.max(F.when(day <= as_of, day)).alias("recency")]
     for span, inside in span_conditions(scoring_periods(F.lit(as_of)), day).items():
         measures += [F.bool_or(inside).alias(f"in_{span}"), F.sum(F.when(inside, cents)).alias(f"{span}_cents")]
-    return by_account(transactions, "order_number").agg(*measures)
+    return by_account(transactions, "order_number").agg(*measures, *further_aggregates)
 
 
 def merge_orders(per_order: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,8 +89,11 @@ def zero_filled(metrics: DataFrame) -> DataFrame:
 
 def with_metrics(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """Add the lifetime and period metrics to a table with one row per customer."""
-    metrics = roll_up(order_metrics(transactions, as_of), ACCOUNT)
-    return zero_filled(customers.join(metrics, ACCOUNT, "left"))
+    return _with_rolled_up(customers, order_metrics(transactions, as_of))
+
+
+def _with_rolled_up(customers: DataFrame, per_order: DataFrame) -> DataFrame:
+    return zero_filled(customers.join(roll_up(per_order, ACCOUNT), ACCOUNT, "left"))
 
 
 def with_scores(metrics: DataFrame, settings: Settings, as_of: Column | None = None) -> DataFrame:
@@ -138,15 +141,24 @@ def segments(
     addresses: DataFrame, transactions: DataFrame, preferences: DataFrame, groups: DataFrame, settings: Settings
 ) -> DataFrame:
     """The segment export: one row per customer with metrics, scores, segment and hand-kept group."""
+    counted = until(transactions, legacy_cutoff(settings)) if settings.legacy else transactions
+    return segments_of_orders(addresses, order_metrics(counted, settings.as_of), preferences, groups, settings)
+
+
+def legacy_cutoff(settings: Settings) -> date:
+    """The last day whose sales older exports scored: the first of the recent period."""
+    return period_start(settings.as_of, RECENT_PERIOD_YEARS)
+
+
+def segments_of_orders(
+    addresses: DataFrame, per_order: DataFrame, preferences: DataFrame, groups: DataFrame, settings: Settings
+) -> DataFrame:
+    """The ``segments``, from the rows of ``order_metrics``."""
     customers = registered_customers(addresses, preferences).join(stored_groups(groups), ACCOUNT, "left")
+    metrics = _with_rolled_up(customers, per_order)
     if settings.legacy:
-        early = until(transactions, scoring_periods(F.lit(settings.as_of))["recent_start"])
-        customers = customers.join(legacy_multipliers(addresses, preferences), ACCOUNT)
-        metrics = with_metrics(customers, early, settings.as_of).withColumns(
-            {name: (F.col(name) * F.col("multiplier")).cast(MONEY) for name in NET_SALES}
-        )
-    else:
-        metrics = with_metrics(customers, transactions, settings.as_of)
+        multiplied = {name: (F.col(name) * F.col("multiplier")).cast(MONEY) for name in NET_SALES}
+        metrics = metrics.join(legacy_multipliers(addresses, preferences), ACCOUNT).withColumns(multiplied)
     return with_scores(metrics, settings).select(*SEGMENT_COLUMNS)
 
 

@@ -7,7 +7,7 @@ keeps each order's sales by ``slot``, a run of days that no scoring period divid
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +30,8 @@ def ledger_entries(transactions: DataFrame, slot: Column, earlier_entries: DataF
     )
     previous = F.lag("slot").over(Window.partitionBy(*ORDER).orderBy("slot"))
     if earlier_entries is not None:
-        latest = earlier_entries.groupBy(*ORDER).agg(F.max("slot").alias("stored_slot"))
+        continued = earlier_entries.join(transactions.select(*ORDER).distinct(), ORDER, "left_semi")
+        latest = continued.groupBy(*ORDER).agg(F.max("slot").alias("stored_slot"))
         entries, previous = entries.join(latest, ORDER, "left"), F.coalesce(previous, "stored_slot")
     orders = F.col("order_number").isNotNull().cast("int")
     return entries.withColumns({"previous_slot": previous, "orders": orders}).drop("stored_slot")
@@ -71,16 +72,10 @@ def scored_on_dates(
 
 
 def with_prior_segment(
-    events: DataFrame,
-    day: str,
-    first_day: date,
-    last_day: date,
-    addresses: DataFrame,
-    transactions: DataFrame,
-    settings: Settings,
+    events: DataFrame, day: str, days: Iterable[date], addresses: DataFrame, transactions: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The events of customers in a range of days, with their segment at the last half-year end before each."""
-    half_years = 2 * (last_day.year - first_day.year) + (last_day.month > 6) - (first_day.month > 6) + 1
-    scored = scored_on_dates(addresses, transactions, half_year_ends(last_day, half_years), settings)
+    """The events of customers, which lie on the given ``days``, with their segment at the half-year end before."""
+    ends = sorted({half_year_ends(one, 1)[0] for one in days}) or half_year_ends(settings.as_of, 1)
+    scored = scored_on_dates(addresses, transactions, ends, settings)
     dated = events.withColumn("as_of", F.date_sub(half_year_start(F.col(day)), 1))
     return dated.join(scored.select(*ACCOUNT, "as_of", "customer_segment"), [*ACCOUNT, "as_of"]).drop("as_of")

@@ -31,7 +31,7 @@ def quality_profile(
 
 def validate_customer_analysis(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The check that the customer job makes on its output: rows, missing columns, nulls and repeats."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return profile.validate_analysis(customers.analysis(shop.addresses, shop.transactions, shop.advertising, settings))
 
 
@@ -49,7 +49,7 @@ def strict_validation_gate(spark: SparkSession, input_root: str, output_root: st
 
 def stage_row_counts(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Rows per country in every source and stage of both jobs, to see where rows vanish or multiply."""
-    return integrity.stage_counts(open_sources(spark, input_root).typed_tables(), settings.as_of)
+    return integrity.stage_counts(open_sources(spark, input_root, settings).typed_tables(), settings.as_of)
 
 
 def key_integrity_report(spark: SparkSession, input_root: str) -> DataFrame:
@@ -59,19 +59,19 @@ def key_integrity_report(spark: SparkSession, input_root: str) -> DataFrame:
 
 def sales_reconciliation(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Why the source, the customer export and the segment export show different sales, to the cent."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return integrity.reconcile_sales(shop.addresses, shop.transactions, shop.emails, settings.as_of)
 
 
 def late_transactions(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Transactions that arrived after later-dated ones, and whether they reopen an earlier half-year."""
-    return feed.late_arrivals(open_sources(spark, input_root).transactions, settings.as_of)
+    return feed.late_arrivals(open_sources(spark, input_root, settings).transactions, settings.as_of)
 
 
 def daily_volume_anomalies(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The days of the five scoring years on which a country's feed collapsed or spiked."""
     first_day = period_start(settings.as_of, OLDER_PERIOD_YEARS)
-    return feed.volume_anomalies(open_sources(spark, input_root).transactions, first_day, settings.as_of)
+    return feed.volume_anomalies(open_sources(spark, input_root, settings).transactions, first_day, settings.as_of)
 
 
 def validation_sample(

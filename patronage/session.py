@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,9 @@ SESSION_OPTIONS = {
 }
 CONCURRENT_ACTIONS = 8
 
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(name: str = "patronage", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the options the jobs are tuned for. Master and sizing come from ``spark-submit``."""
@@ -36,15 +41,41 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of ``options`` that the session's owner has not set."""
-    unset = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+    """Inside the block, apply those of ``options`` that the session's owner has not set.
+
+    Blocks in several threads may overlap. An option then lasts until the last of them ends.
+    """
+    with _defaults_lock:
+        applied = [key for key in options if _defaults_in_use[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            if not _defaults_in_use[spark, key]:
+                spark.conf.set(key, options[key])
+            _defaults_in_use[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for key in applied:
+                _defaults_in_use[spark, key] -= 1
+                if not _defaults_in_use[spark, key]:
+                    del _defaults_in_use[spark, key]
+                    spark.conf.unset(key)
+
+
+@contextmanager
+def overriding_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply ``options`` whatever the session's owner has set."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

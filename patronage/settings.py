@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,11 +30,15 @@ class Bins:
 
 
 class SourceRule(NamedTuple):
-    """An acquisition code that contains ``keyword`` stands for this source and channel."""
+    """An acquisition code that contains ``keyword``, in any ASCII case, stands for this source and channel.
+
+    With ``is_pattern`` the keyword is a regular expression that is searched for in the code.
+    """
 
     keyword: str
     name: str
     channel: str
+    is_pattern: bool = False
 
 
 # Country folders and the labels that exports show for them.
@@ -85,6 +90,9 @@ class Settings:
     ``legacy`` reproduces the figures of older exports, for comparison during a migration: sales are
     multiplied by a customer's address, email or preference rows, the last advertising medium goes by
     file order, rows without an order show no advertising, and scoring ignores the last two years.
+
+    ``date_layouts`` are read besides YYYY-MM-DD. ``file_names`` and ``export_names`` give a source or an
+    export another path than the usual one, with ``{country}`` for the country's code.
     """
 
     as_of: date = field(default_factory=date.today)
@@ -95,6 +103,14 @@ class Settings:
     age_bins: Bins = AGE_BINS
     source_rules: Sequence[SourceRule] = EXPORT_SOURCES
     country_labels: Mapping[str, str] = field(default_factory=COUNTRY_LABELS.copy)
+    date_layouts: Sequence[str] = ()
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    export_names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name in (*self.file_names.values(), *self.export_names.values()):
+            if "{country}" not in name:
+                raise ValueError(f"the file name {name!r} lacks {{country}}")
 
     def updated(self, changes: Mapping[str, object]) -> Settings:
         """Apply plain data such as ``{"monetary_bins": {"edges": [150, 300, 750, 1500]}}``."""
@@ -113,6 +129,17 @@ class Settings:
         """The defaults, changed by a TOML document whose keys are the field names."""
         return cls().updated(tomllib.loads(text))
 
+    def to_json(self) -> str:
+        """Every field, for storing with a run."""
+        rules = [rule._asdict() for rule in self.source_rules]
+        return json.dumps(asdict(self) | {"as_of": self.as_of.isoformat(), "source_rules": rules}, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str | bytes) -> Settings:
+        """The settings that ``to_json`` wrote."""
+        fields = json.loads(text)
+        return cls().updated(fields | {"as_of": date.fromisoformat(fields["as_of"])})
+
 
 # The named queries report on the close of the third quarter of 2025 unless they are given other settings.
 QUARTER_CLOSE = Settings(as_of=date(2025, 9, 30))

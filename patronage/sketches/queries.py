@@ -27,7 +27,7 @@ def approx_rfm_cut_points(
     percents: Sequence[int] = (20, 40, 60, 80, 99),
 ) -> DataFrame:
     """Each country's quantiles of recency, frequency and monetary value, to recalibrate the score bins."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return estimates.cut_points(rfm.scored_customers(shop.addresses, shop.transactions, settings), percents)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from patronage.paths import SharedPath
+from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources.base import MissingInput, Sources
 from patronage.sources.csv_folders import CsvFolders
 from patronage.sources.dialect import SHOP_DIALECT, Dialect
@@ -13,9 +14,14 @@ from patronage.sources.parquet_tables import ParquetTables
 __all__ = ["CsvFolders", "MissingInput", "ParquetTables", "Sources", "open_sources"]
 
 
-def open_sources(spark: SparkSession, root: str, dialect: Dialect = SHOP_DIALECT) -> Sources:
-    """The sources under ``root``: Parquet tables if it holds any, else per-country CSV folders."""
+def open_sources(
+    spark: SparkSession, root: str, settings: Settings = QUARTER_CLOSE, dialect: Dialect = SHOP_DIALECT
+) -> Sources:
+    """The sources under ``root``: Parquet tables if it holds any, else per-country CSV folders.
+
+    The settings give their date layouts and file names.
+    """
     folder = SharedPath(spark, root)
     if not folder.is_folder():
         raise MissingInput(f"{root} is not a folder")
-    return ParquetTables(folder) if ParquetTables.lie_in(folder) else CsvFolders(folder, dialect)
+    return ParquetTables(folder, settings) if ParquetTables.lie_in(folder) else CsvFolders(folder, settings, dialect)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.paths import SharedPath
 from patronage.session import concurrently
+from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import schemas
-from patronage.sources.schemas import SOURCE_COLUMNS, typed
+from patronage.sources.schemas import EVENT_DATES, SOURCE_COLUMNS, typed
 
 
 class MissingInput(ValueError):
@@ -21,8 +24,9 @@ class MissingInput(ValueError):
 class Sources(ABC):
     """The six sources below one root. The properties give typed rows of all countries."""
 
-    def __init__(self, root: SharedPath) -> None:
+    def __init__(self, root: SharedPath, settings: Settings = QUARTER_CLOSE) -> None:
         self.root = root
+        self.settings = settings
         self.spark = root.spark
 
     @abstractmethod
@@ -70,28 +74,54 @@ class Sources(ABC):
         self, needs: Mapping[str, Sequence[str]] = SOURCE_COLUMNS, countries: Collection[str] | None = None
     ) -> dict[str, DataFrame]:
         """Several typed sources by name; all six by default."""
-        return {table: typed(raw) for table, raw in self.raw_tables(needs, countries).items()}
+        layouts = self.settings.date_layouts
+        return {table: typed(raw, layouts) for table, raw in self.raw_tables(needs, countries).items()}
+
+    def typed(self, table: str) -> DataFrame:
+        """One typed source."""
+        return typed(self.raw(table), self.settings.date_layouts)
+
+    def dated(
+        self,
+        table: str,
+        first_day: date = date.min,
+        last_day: date = date.max,
+        columns: Sequence[str] | None = None,
+        countries: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The typed transactions or advertising of a range of days.
+
+        Standard dates sort as text, so the range reaches the scan and skips the row groups of other times.
+        """
+        raw, day, ends = self.raw(table, columns, countries), F.col(EVENT_DATES[table]), (str(first_day), str(last_day))
+        if self.settings.date_layouts:
+            return typed(raw, self.settings.date_layouts).where(day.between(*ends))
+        return typed(raw.where(day.between(*ends))).where(day.isNotNull())
+
+    def row_counts(self, table: str, countries: Collection[str] | None = None) -> dict[str, int]:
+        """The number of rows of each of the countries that has any."""
+        return dict(self.raw(table, (), countries).groupBy("country_code").count().collect())
 
     @cached_property
     def addresses(self) -> DataFrame:
-        return typed(self.raw(schemas.ADDRESSES))
+        return self.typed(schemas.ADDRESSES)
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return typed(self.raw(schemas.TRANSACTIONS))
+        return self.typed(schemas.TRANSACTIONS)
 
     @cached_property
     def emails(self) -> DataFrame:
-        return typed(self.raw(schemas.EMAILS))
+        return self.typed(schemas.EMAILS)
 
     @cached_property
     def advertising(self) -> DataFrame:
-        return typed(self.raw(schemas.ADVERTISING))
+        return self.typed(schemas.ADVERTISING)
 
     @cached_property
     def preferences(self) -> DataFrame:
-        return typed(self.raw(schemas.PREFERENCES))
+        return self.typed(schemas.PREFERENCES)
 
     @cached_property
     def groups(self) -> DataFrame:
-        return typed(self.raw(schemas.GROUPS))
+        return self.typed(schemas.GROUPS)

@@ -6,121 +6,62 @@ A "file" may be a folder of pieces, read in the order of their names, that all s
 from __future__ import annotations
 
 import csv
-import io
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from patronage.operators.reshape import union_all
+from patronage.functions.labels import first_match
 from patronage.paths import SharedPath
-from patronage.reporting import first_line, local_table, log
+from patronage.reporting import first_line
+from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources.base import MissingInput, Sources
-from patronage.sources.dialect import SHOP_DIALECT, Dialect
-from patronage.sources.schemas import GROUPS, SOURCE_COLUMNS, source_path
-from patronage.workspace import materialize
-
-HEADER_BYTES = 1 << 16
-SPLIT_ABOVE_BYTES = 16 << 20
-
-# A record's row_seq is the number of the 64 KiB page on which its task started to read, followed by
-# 31 bits for its place in that task. That orders 256 TiB of one source without counting or sorting it.
-PAGE_BITS = 16
-RECORD_BITS = 31
-PLACE_IN_TASK_MASK = (1 << 33) - 1
+from patronage.sources.csv_records import parse_records
+from patronage.sources.dialect import SHOP_DIALECT, Dialect, unquote
+from patronage.sources.schemas import SOURCE_COLUMNS, source_path
 
 
 class CsvFile:
-    """One source file: its non-empty ``pieces``, and the column names in the ``header`` of the first."""
+    """One source file, with the column names in the ``header`` of its first piece that is not empty."""
 
     def __init__(self, path: SharedPath, dialect: Dialect = SHOP_DIALECT) -> None:
         self.path = path
-        self.dialect = dialect
-        self.pieces = [piece for piece in path.entries() if piece.size]
-        first = path / self.pieces[0].name if self.pieces and path.is_folder() else path
-        start = first.read_bytes(HEADER_BYTES).decode(dialect.encoding, errors="replace") if self.pieces else ""
-        lines = io.StringIO(start, newline="")
-        self.header: list[str] = next(filter(None, csv.reader(lines, delimiter=dialect.separator)), [])
-        self._header_line = start[: lines.tell()]
-
-    def scan(self, columns: Sequence[str]) -> DataFrame:
-        """The named fields of every record (null where the header lacks one) and where it was read."""
-        records = self._records()
-        fields = [records[place] for place in range(len(self.header))]
-
-        def field(name: str) -> Column:
-            if name not in self.header:
-                return F.lit(None).cast("string")
-            value, *later = fields[self.header.index(name) :]
-            has_half_a_line_end = value.endswith("\r") & F.coalesce(*later, F.lit(None)).isNull()
-            return F.when(has_half_a_line_end, F.substring(value, 1, F.length(value) - 1)).otherwise(value)
-
-        start = F.col("_metadata.file_block_start")
-        too_small = F.raise_error("spark.sql.files.maxPartitionBytes and openCostInBytes must be at least 64k")
-        page = F.when(start.between(1, (1 << PAGE_BITS) - 1), too_small).otherwise(F.shiftright(start, PAGE_BITS))
-        return records.select(
-            F.col("_metadata.file_name").alias("_piece"),
-            page.alias("_page"),
-            F.monotonically_increasing_id().bitwiseAND(PLACE_IN_TASK_MASK).alias("_place"),
-            *(field(name).alias(name) for name in columns),
-        )
-
-    def should_split(self) -> bool:
-        """Whether a piece is large enough to be read by several tasks, and every line is a whole record.
-
-        A task cannot start in the middle of a file that has line breaks inside quotes. Such a break leaves
-        an odd number of quotes on a line, which a quick parallel scan finds.
-        """
-        if all(piece.size <= SPLIT_ABOVE_BYTES for piece in self.pieces):
-            return False
-        lines = self.path.spark.read.text(self.path.pattern, lineSep="\n")
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        if lines.where(quotes % 2 == 1).count() == 0:
-            return True
-        log.warning("%s has line breaks inside quotes, so each of its pieces is read by one task", self.path)
-        return False
-
-    def _records(self) -> DataFrame:
-        spark, names = self.path.spark, list(self.header)
-        # Left to guess, Spark expects every record to end like the first and rewrites quoted line breaks.
-        # So records end at LF, a line that is only a CR is skipped, and a CR before the LF is cut off later.
-        line_ends = {"lineSep": "\n", "comment": "\r", "multiLine": not self.should_split()}
-        reader = spark.read.options(**self.dialect.options(spark) | line_ends)
-        if self._header_line.endswith("\r\n") and not self._header_line.endswith('"\r\n'):
-            names[-1] += "\r"
-        # Spark can check every piece against the header only if that has no blank or repeated name.
-        if all(names) and len({name.lower() for name in names}) == len(names):
-            reader = reader.option("enforceSchema", False)
-        else:
-            names = [f"_c{place}" for place in range(len(names))]
-        records = reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(self.path.pattern)
-        return records.toDF(*(f"_c{place}" for place in range(len(names))))
+        self.header: list[str] = []
+        for piece in (path / name for name in path.names()) if path.is_folder() else [path]:
+            with closing(piece.read_lines()) as lines:
+                decoded = (line.decode(dialect.encoding, errors="replace") for line in lines)
+                self.header = next(filter(None, csv.reader(decoded, delimiter=dialect.separator)), [])
+            if self.header:
+                break
 
 
 class CsvFolders(Sources):
-    """Columns are found by name in each country's own header. Every source is parsed only once."""
+    """Columns are found by name in each country's own header. What has been parsed is stored and used again."""
 
-    def __init__(self, root: SharedPath, dialect: Dialect = SHOP_DIALECT) -> None:
-        super().__init__(root)
+    def __init__(self, root: SharedPath, settings: Settings = QUARTER_CLOSE, dialect: Dialect = SHOP_DIALECT) -> None:
+        super().__init__(root, settings)
         self.dialect = dialect
         self._files: dict[str, dict[str, CsvFile]] = {}
         self._unreadable: dict[tuple[str, str], str] = {}
-        self._parsed: dict[str, tuple[set[str], DataFrame]] = {}
+        self._parsed: list[tuple[str, set[str], DataFrame]] = []
 
     def raw(
         self, table: str, columns: Sequence[str] | None = None, countries: Collection[str] | None = None
     ) -> DataFrame:
-        columns = columns or SOURCE_COLUMNS[table]
+        columns = SOURCE_COLUMNS[table] if columns is None else columns
         countries = sorted(self.delivered(table) if countries is None else countries)
         if not countries:
             raise MissingInput(f"no country has {table} under {self.root}")
         if problems := self.problems({table: columns}, countries):
             raise MissingInput("; ".join(f"{country}: {problem}" for country, problem in problems.items()))
-        if table not in self._parsed or not self._parsed[table][0].issuperset(countries):
-            self._parsed[table] = set(countries), materialize(self._parse(table, countries))
-        rows = self._parsed[table][1]
+        for name, held, rows in self._parsed:
+            if name == table and held >= set(countries) and set(rows.columns) >= set(columns):
+                break
+        else:
+            rows = self._parse(table, columns, countries)
+            self._parsed.append((table, set(countries), rows))
         return rows.where(F.col("country_code").isin(countries)).select("row_seq", "country_code", *columns)
 
     def delivered(self, table: str) -> Mapping[str, Collection[str]]:
@@ -137,14 +78,12 @@ class CsvFolders(Sources):
 
     def _files_of(self, table: str) -> dict[str, CsvFile]:
         if table not in self._files:
-            if table == GROUPS:
-                names = (self.root / GROUPS).names()
-                candidates = [name.removeprefix(f"{GROUPS}_").removesuffix(".csv") for name in names]
-            else:
-                candidates = self.root.names()
+            template = self.settings.file_names.get(table) or source_path(table, "{country}")
+            before, _, after = template.partition("{country}")
+            (folder, _, prefix), suffix = before.rpartition("/"), after.partition("/")[0]
             files = {}
-            for country in candidates:
-                path = self.root / source_path(table, country)
+            for country in (name.removeprefix(prefix).removesuffix(suffix) for name in (self.root / folder).names()):
+                path = self.root / template.replace("{country}", country)
                 try:
                     if path.exists():
                         files[country] = CsvFile(path, self.dialect)
@@ -153,21 +92,20 @@ class CsvFolders(Sources):
             self._files[table] = files
         return self._files[table]
 
-    def _parse(self, table: str, countries: Sequence[str]) -> DataFrame:
-        columns = SOURCE_COLUMNS[table]
-        scans, first_pages, page = [], [], 0
-        for country in countries:
-            file = self._files_of(table)[country]
-            scans.append(file.scan(columns).withColumn("country_code", F.lit(country)))
-            for piece in file.pieces:
-                first_pages.append((country, piece.encoded_name, page))
-                page += (piece.size >> PAGE_BITS) + 1
-        # One short row per piece: smaller than the file listing that Spark holds in order to plan the scan.
-        pieces = local_table(self.spark, first_pages, "country_code string, _piece string, _first_page bigint")
-        records = union_all(scans).join(F.broadcast(pieces), ["country_code", "_piece"], "left")
-        row_seq = F.shiftleft(F.col("_first_page") + F.col("_page"), RECORD_BITS) + F.col("_place")
-        return records.select(
-            F.coalesce(row_seq, F.raise_error(F.lit(f"{table} changed while it was read"))).alias("row_seq"),
-            "country_code",
-            *(self.dialect.value_of(F.col(name)).alias(name) for name in columns),
-        )
+    def _parse(self, table: str, columns: Sequence[str], countries: Sequence[str]) -> DataFrame:
+        files = [self._files_of(table)[country] for country in countries]
+
+        def by_file(values: Sequence) -> Column:
+            return first_match((F.col("file") == number, F.lit(value)) for number, value in enumerate(values))
+
+        def parse(records: DataFrame) -> DataFrame:
+            other_header = F.col("is_header") & (F.transform("fields", unquote) != by_file([f.header for f in files]))
+            refusal = F.raise_error(f"the pieces of a {table} file do not have the same header")
+            picked = records.withColumn("fields", self.dialect.fields(F.col("record"))).withColumns({
+                "is_header": F.when(other_header, refusal).otherwise(F.col("is_header")),
+                **{name: unquote(F.get("fields", by_file([f.header.index(name) for f in files]))) for name in columns},
+            })
+            values = {name: self.dialect.value_of(F.col(name)) for name in columns}
+            return picked.withColumns({"country_code": by_file(countries), **values}).drop("fields")
+
+        return parse_records([file.path for file in files], self.dialect, parse).where(~F.col("is_header"))

@@ -1,6 +1,6 @@
 """Delivered source files that are still bytes in a table, one row per file.
 
-Spark's CSV reader cannot be pointed at a column, so records and fields are cut out with two regular
+Spark's CSV reader cannot be pointed at a column, so records and fields are cut out with regular
 expressions. Every file is handled in the task that scans it, and no content can raise an error.
 """
 
@@ -18,7 +18,7 @@ from patronage.functions.labels import first_match
 from patronage.operators.reshape import computed_once
 from patronage.paths import SharedPath
 from patronage.reporting import report
-from patronage.sources.dialect import SHOP_DIALECT, allow_code_pages
+from patronage.sources.dialect import SHOP_DIALECT, unquote
 from patronage.sources.parquet_tables import ParquetTables
 from patronage.sources.schemas import SOURCE_COLUMNS, source_path, typed
 from patronage.sources.tables import replace_table
@@ -27,10 +27,6 @@ OK = "ok"
 MISSING_COLUMNS = "missing_columns"
 UNKNOWN_PATH = "unknown_path"
 
-# A quote opens a quoted stretch only at the start of a field. Nothing here ever backtracks.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
-
 
 def inbound_files(spark: SparkSession, root: str) -> DataFrame:
     """The table of delivered files under an input root."""
@@ -50,24 +46,13 @@ def _country_of(table: str) -> Column:
     return F.regexp_extract("file_path", _path_pattern(table), 1)
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
 def _opened(files: DataFrame, tables: Collection[str]) -> DataFrame:
     """Add each file's source among ``tables``, its country, its non-empty records and what its header lacks."""
-    allow_code_pages(files.sparkSession)
-    text = F.decode("file_bytes", SHOP_DIALECT.encoding)
     split = files.withColumns({
         "source_table": first_match((_is_file_of(table), table) for table in tables),
-        "_records": F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""),
+        "_records": SHOP_DIALECT.records(SHOP_DIALECT.decode(files.sparkSession, F.col("file_bytes"))),
     })
-    header = F.transform(_fields(F.coalesce(F.get("_records", 0), F.lit(""))), _unquote)
+    header = F.transform(SHOP_DIALECT.fields(F.coalesce(F.get("_records", 0), F.lit(""))), unquote)
     by_table = {table: F.col("source_table") == table for table in tables}
     required = first_match((chosen, F.lit(list(SOURCE_COLUMNS[table]))) for table, chosen in by_table.items())
     return split.withColumn("_header", header).withColumns({
@@ -105,9 +90,9 @@ def raw_fields(files: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFra
         F.when(F.col("missing_columns") == "", F.col("_records")).alias("_records"),
     )
     records = own_files.select("*", F.posexplode("_records").alias("record_no", "_record"))
-    split = records.where(F.col("record_no") > 0).withColumn("_fields", _fields(F.col("_record")))
+    split = records.where(F.col("record_no") > 0).withColumn("_fields", SHOP_DIALECT.fields(F.col("_record")))
     picked = split.withColumns({
-        name: _unquote(F.get("_fields", F.col("_places")[place])) for place, name in enumerate(columns)
+        name: unquote(F.get("_fields", F.col("_places")[place])) for place, name in enumerate(columns)
     })
     values = [SHOP_DIALECT.value_of(F.col(name)).alias(name) for name in columns]
     return computed_once(picked.select(*carried, F.col("record_no").cast("bigint"), *origin, *values))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ NULL_WORDS = (
     "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+_OPENED = '"(?:[^"]++|"")*+'
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,35 @@ class Dialect:
             "ignoreTrailingWhiteSpace": False,
         }
 
+    def decode(self, spark: SparkSession, content: Column) -> Column:
+        """The text of bytes in this dialect's encoding."""
+        allow_code_pages(spark)
+        return F.decode(content, self.encoding)
+
+    def records(self, text: Column) -> Column:
+        """The records of a whole file, without empty lines."""
+        pattern = rf"({self._field}(?:{self._separator}{self._field})*+)(?:\r?\n|\r?\z)"
+        return F.array_remove(F.regexp_extract_all(text, F.lit(pattern)), "")
+
+    def fields(self, record: Column) -> Column:
+        """The fields of one record, still in their quotes. A CR at its end belongs to the line break."""
+        bare = F.when(record.endswith("\r"), F.substring(record, 1, F.length(record) - 1)).otherwise(record)
+        quoted = F.regexp_extract_all(F.concat(bare, F.lit(self.separator)), F.lit(f"({self._field}){self._separator}"))
+        return F.when(record.contains('"'), quoted).otherwise(F.split(bare, self._separator))
+
+    def ends_inside_quotes(self, text: Column) -> Column:
+        """Whether text that begins a record breaks off in the middle of a quoted field."""
+        return text.rlike(rf"\A(?:{self._field}{self._separator})*+{_OPENED}\z")
+
+    @property
+    def _separator(self) -> str:
+        return re.escape(self.separator)
+
+    @property
+    def _field(self) -> str:
+        """A quote opens a quoted stretch only at the start of a field. Nothing here ever backtracks."""
+        return rf'(?:{_OPENED}"?+)?+(?:[^{self._separator}\r\n]++|\r(?!\n|\z))*+'
+
     def value_of(self, field: Column) -> Column:
         """A source field's text, or null if it is empty or one of the null words."""
         return F.when(~field.isin("", *self.null_words), field)
@@ -45,6 +76,12 @@ class Dialect:
 SHOP_DIALECT = Dialect()
 
 
+def unquote(field: Column) -> Column:
+    """A field's text. Anything that follows its closing quote is kept as it is."""
+    inner, rest = (F.regexp_extract(field, r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+
 def allow_code_pages(spark: SparkSession) -> None:
     """Let the session use all of Java's character sets. It stays so, because plans are run later."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")

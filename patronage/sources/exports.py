@@ -7,7 +7,7 @@ renaming, so a reader never sees half an export and other countries' exports are
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -34,11 +34,6 @@ class Export:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.fields).names
 
-    def file_name(self, country: str) -> str:
-        if not country or "/" in country:
-            raise ValueError(f"{country!r} cannot be part of a file name")
-        return f"{self.name}_{country}.csv"
-
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -51,6 +46,14 @@ class ExportFolder:
     root: SharedPath
     single_file: bool = False
     dialect: Dialect = SHOP_DIALECT
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def file_name(self, export: Export, country: str) -> str:
+        """The export's entry in ``names`` with the country filled in, or else ``{name}_{country}.csv``."""
+        name = self.names.get(export.name, f"{export.name}_{{country}}.csv").replace("{country}", country)
+        if not country or "/" in name:
+            raise ValueError(f"{name!r} cannot be a file name")
+        return name
 
     def write(self, rows: DataFrame, export: Export, countries: Collection[str] = ()) -> dict[str, str]:
         """Publish the export of every country in ``rows`` or in ``countries``, and return their paths."""
@@ -93,9 +96,9 @@ class ExportFolder:
             return local_table(spark, [], f"{export.fields}, country_code string, file_name string, _piece string")
         reader = spark.read.schema(export.fields).options(**self.dialect.options(spark), lineSep="\n", mode="FAILFAST")
         return union_all(
-            reader.csv((self.root / export.file_name(country)).pattern).withColumns({
+            reader.csv((self.root / self.file_name(export, country)).pattern).withColumns({
                 "country_code": F.lit(country),
-                "file_name": F.lit(export.file_name(country)),
+                "file_name": F.lit(self.file_name(export, country)),
                 "_piece": F.col("_metadata.file_name"),
             })
             for country in countries
@@ -113,7 +116,7 @@ class StagedExport:
 
     def publish(self, country: str) -> str:
         """Move one country's export to its final name. A country without rows gets just the header."""
-        name = self.export.file_name(country)
+        name = self.destination.file_name(self.export, country)
         folder = self.folders.get(country)
         if folder is None:
             dialect = self.destination.dialect

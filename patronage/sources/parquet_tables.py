@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from patronage.functions.text import float_as_text
 from patronage.paths import SharedPath
+from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources.base import MissingInput, Sources
 from patronage.sources.schemas import INBOUND_FILES, INBOUND_SCHEMA, SOURCE_COLUMNS, raw_schema
 
@@ -17,10 +18,10 @@ from patronage.sources.schemas import INBOUND_FILES, INBOUND_SCHEMA, SOURCE_COLU
 class ParquetTables(Sources):
     """A table without rows for a country counts as that country's missing file."""
 
-    def __init__(self, root: SharedPath) -> None:
-        super().__init__(root)
+    def __init__(self, root: SharedPath, settings: Settings = QUARTER_CLOSE) -> None:
+        super().__init__(root, settings)
         self._tables: dict[str, DataFrame] = {}
-        self._delivered: dict[str, dict[str, list[str]]] = {}
+        self._counts: dict[str, dict[str, int]] = {}
 
     @staticmethod
     def lie_in(root: SharedPath) -> bool:
@@ -31,7 +32,7 @@ class ParquetTables(Sources):
         self, table: str, columns: Sequence[str] | None = None, countries: Collection[str] | None = None
     ) -> DataFrame:
         declared = raw_schema(table)
-        wanted = ["row_seq", "country_code", *(columns or SOURCE_COLUMNS[table])]
+        wanted = ["row_seq", "country_code", *(SOURCE_COLUMNS[table] if columns is None else columns)]
         rows = self._read(table, StructType([declared[name] for name in wanted]))
         return rows if countries is None else rows.where(F.col("country_code").isin(list(countries)))
 
@@ -42,11 +43,13 @@ class ParquetTables(Sources):
     def delivered(self, table: str) -> Mapping[str, Collection[str]]:
         if not (self.root / f"{table}.parquet").exists():
             return {}
-        if table not in self._delivered:
-            stored = self._stored(table)
-            countries = stored.select("country_code").distinct().collect()
-            self._delivered[table] = {row.country_code: stored.columns for row in countries}
-        return self._delivered[table]
+        return dict.fromkeys(self.row_counts(table), self._stored(table).columns)
+
+    def row_counts(self, table: str, countries: Collection[str] | None = None) -> dict[str, int]:
+        """Each table is counted once, which also tells its countries."""
+        if table not in self._counts:
+            self._counts[table] = super().row_counts(table)
+        return {country: n for country, n in self._counts[table].items() if countries is None or country in countries}
 
     def columns(self, table: str) -> list[str]:
         return [name for name in SOURCE_COLUMNS[table] if name in self._stored(table).columns]

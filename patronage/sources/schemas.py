@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
@@ -33,6 +35,7 @@ SOURCE_COLUMNS = {
     GROUPS: ("customer_id", "customer_group"),
 }
 DATE_COLUMNS = ("registration_date", "birth_date", "transaction_date", "advertising_date")
+EVENT_DATES = {TRANSACTIONS: "transaction_date", ADVERTISING: "advertising_date"}
 TAX_COLUMNS = ("tax1", "tax2", "tax3")
 AMOUNT_COLUMNS = ("gross_amount", *TAX_COLUMNS)
 
@@ -56,13 +59,13 @@ def source_path(table: str, country: str) -> str:
     return f"{GROUPS}/{GROUPS}_{country}.csv" if table == GROUPS else f"{country}/{table}.csv"
 
 
-def typed(raw: DataFrame) -> DataFrame:
+def typed(raw: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
     """Clean the ids and parse the dates and amounts of any source. Unreadable text becomes null.
 
     Transactions also get their ``customer_id`` and ``net_amount``. No row is dropped.
     """
     present = set(raw.columns)
-    parsed = {name: parse_date(F.col(name)) for name in DATE_COLUMNS if name in present}
+    parsed = {name: parse_date(F.col(name), *date_layouts) for name in DATE_COLUMNS if name in present}
     parsed |= {name: parse_amount(F.col(name)) for name in AMOUNT_COLUMNS if name in present}
     if "customer_reference" in present:
         parsed["customer_id"] = id_from_reference(F.col("customer_reference"))

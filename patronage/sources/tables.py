@@ -11,7 +11,7 @@ import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -23,13 +23,32 @@ BY_COUNTRY = ("country_code",)
 COMMIT = "commit"
 REPLACED = "_replaced"
 SCHEMA_FILE = "_schema.json"
+_MAKING_WAY = "_making_way"
+_BUCKET = "key_bucket"
 
 
 def publish(staged: SharedPath, target: SharedPath) -> None:
-    """Give staged output its final name. What had that name is kept under ``_replaced``, for rollback."""
-    if target.exists():
-        target.move_to(target.parent / REPLACED / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}" / target.name)
-    staged.move_to(target)
+    """Give staged output its final name. What had that name is kept under ``_replaced``, or put back on failure."""
+    _settle(target)
+    try:
+        if target.exists():
+            target.move_to(target.parent / _MAKING_WAY / target.name)
+        staged.move_to(target)
+    finally:
+        _settle(target)
+
+
+def recover(folder: SharedPath) -> None:
+    """Put back every output in the folder that a crash caught between the two renames of ``publish``."""
+    for name in (folder / _MAKING_WAY).names():
+        _settle(folder / name)
+
+
+def _settle(target: SharedPath) -> None:
+    earlier = target.parent / _MAKING_WAY / target.name
+    if earlier.exists():
+        kept = target.parent / REPLACED / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}" / target.name
+        earlier.move_to(kept if target.exists() else target)
 
 
 def _stage(rows: DataFrame, parent: SharedPath, partition_by: Sequence[str]) -> SharedPath:
@@ -104,13 +123,21 @@ class UpsertTable:
     """A table with one row per key, whose upserts write only the changed rows.
 
     A reader takes each key's newest row. Every ``snapshot_every`` commits the whole table is written
-    out, which limits how many commits a reader has to merge.
+    out, which limits how many commits a reader has to merge. With several ``buckets`` the keys are hashed
+    into that many folders, and looking keys up reads only theirs. The number must never change.
     """
 
     def __init__(
-        self, path: SharedPath, keys: Sequence[str], partition_by: Sequence[str] = (), snapshot_every: int = 20
+        self,
+        path: SharedPath,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        snapshot_every: int = 20,
+        buckets: int = 1,
     ) -> None:
         self.keys = list(keys)
+        self.buckets = buckets
+        partition_by = [*partition_by, _BUCKET] if buckets > 1 else partition_by
         self.changes = AppendTable(path / "changes", partition_by)
         self.snapshots = AppendTable(path / "snapshots", partition_by)
         self.snapshot_every = snapshot_every
@@ -124,9 +151,9 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Store ``rows``, at most one per key, as the given commit or as the next one."""
         commit = self.next_commit() if commit is None else commit
-        self.changes.append(rows, commit)
+        self.changes.append(self._bucketed(rows), commit)
         if len(self._parts(commit + 1)[1]) >= self.snapshot_every:
-            self.snapshots.append(self.read(before=commit + 1), commit)
+            self.snapshots.append(self._bucketed(self.read(before=commit + 1)), commit)
 
     def accumulate(self, increments: DataFrame, commit: int) -> None:
         """Add the non-key columns of ``increments`` to the stored totals of their keys."""
@@ -150,10 +177,19 @@ class UpsertTable:
         """
         keyed = rows.withColumn("_key", F.struct(*self.keys))
         versions = self._versions(before).withColumn("_key", F.struct(*self.keys))
+        if self.buckets > 1:
+            touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+            versions = versions.where(F.col(_BUCKET).isin(touched))
         newest = self._newest(versions.join(keyed, "_key", "left_semi"), ["_key"], before)
         stored = newest.select("_key", F.struct(*newest.drop("_key").columns).alias("stored"))
         return keyed.join(stored, "_key", "left").drop("_key")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET) if self.buckets > 1 else rows
+
     def _versions(self, before: int | None) -> DataFrame:
         parts = zip((self.snapshots, self.changes), self._parts(before))
         found = [table.read(commits) for table, commits in parts if commits]
@@ -163,7 +199,7 @@ class UpsertTable:
 
     def _newest(self, versions: DataFrame, keys: Sequence[str], before: int | None) -> DataFrame:
         several = sum(map(len, self._parts(before))) > 1
-        return (keep_first(versions, keys, -F.col(COMMIT)) if several else versions).drop(COMMIT)
+        return (keep_first(versions, keys, -F.col(COMMIT)) if several else versions).drop(COMMIT, _BUCKET)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the commits after it."""

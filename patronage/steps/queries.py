@@ -15,11 +15,11 @@ from patronage.operators.joins import lookup, with_children
 from patronage.operators.ordering import Running, keep_first, with_preceding
 from patronage.operators.reshape import union_all
 from patronage.plans import customers, rfm
-from patronage.plans.accounts import ACCOUNT, accounts, until
+from patronage.plans.accounts import ACCOUNT, accounts
 from patronage.plans.cleaning import label_addresses
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import open_sources
-from patronage.sources.schemas import ADDRESSES, AMOUNT_COLUMNS
+from patronage.sources.schemas import ADDRESSES, AMOUNT_COLUMNS, TRANSACTIONS
 
 ROW = ("row_seq", "country_code")
 
@@ -106,8 +106,8 @@ def join_transactions(spark: SparkSession, input_root: str) -> DataFrame:
 
 def join_rfm_transactions(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Every address row with each of its account's transactions up to the as-of date, or with none."""
-    shop = open_sources(spark, input_root)
-    sales = until(shop.transactions, settings.as_of).select(*ACCOUNT, "order_number", "transaction_date", "net_amount")
+    shop = open_sources(spark, input_root, settings)
+    sales = shop.dated(TRANSACTIONS, last_day=settings.as_of).select(*ACCOUNT, "order_number", "transaction_date", "net_amount")
     return with_children(_address_keys(shop.addresses), ACCOUNT, sales)
 
 
@@ -132,9 +132,16 @@ def rows_without_order(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def project_and_rename(spark: SparkSession, input_root: str) -> DataFrame:
-    """The joined rows' sales columns under the names that the export gives them."""
-    names = {"order_number": "order_id", "transaction_date": "order_date", "net_amount": "total_net_sales"}
-    return join_transactions(spark, input_root).select(*ACCOUNT, *names).withColumnsRenamed(names)
+    """The joined rows' sales and latest medium under the names that the export gives them."""
+    names = {
+        "order_number": "order_id",
+        "transaction_date": "order_date",
+        "net_amount": "total_net_sales",
+        "last_media_code": "last_advertising_media",
+    }
+    latest = customers.latest_advertising(open_sources(spark, input_root).advertising)
+    rows = lookup(join_transactions(spark, input_root), latest, ACCOUNT, "left")
+    return rows.select(*ACCOUNT, *names).withColumnsRenamed(names)
 
 
 def dedup_customer_orders(spark: SparkSession, input_root: str) -> DataFrame:
@@ -176,14 +183,16 @@ def half_year_anchors(spark: SparkSession, input_root: str) -> DataFrame:
 
 def transactions_until_cutoff(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The transactions that count towards lifetime metrics."""
-    return until(open_sources(spark, input_root).transactions, settings.as_of)
+    return open_sources(spark, input_root, settings).dated(TRANSACTIONS, last_day=settings.as_of)
 
 
 def transactions_by_period(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The transactions that count towards scores, each marked ``older`` or ``recent``."""
     spans = rfm.span_conditions(dates.scoring_periods(F.lit(settings.as_of)), F.col("transaction_date"))
     period = labels.first_match((spans[name], name) for name in ("older", "recent"))
-    return open_sources(spark, input_root).transactions.withColumn("period", period).dropna(subset="period")
+    first_day = dates.period_start(settings.as_of, dates.OLDER_PERIOD_YEARS)
+    scored = open_sources(spark, input_root, settings).dated(TRANSACTIONS, first_day, settings.as_of)
+    return scored.withColumn("period", period).dropna(subset="period")
 
 
 def zero_fill_metrics(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
@@ -257,7 +266,7 @@ def join_customer_groups(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, input_root: str, settings: Settings) -> DataFrame:
-    return label_addresses(open_sources(spark, input_root).addresses, settings)
+    return label_addresses(open_sources(spark, input_root, settings).addresses, settings)
 
 
 def _address_keys(addresses: DataFrame) -> DataFrame:
@@ -265,12 +274,12 @@ def _address_keys(addresses: DataFrame) -> DataFrame:
 
 
 def _analysis(spark: SparkSession, input_root: str, settings: Settings) -> DataFrame:
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return customers.analysis(shop.addresses, shop.transactions, shop.advertising, settings)
 
 
 def _scored(spark: SparkSession, input_root: str, settings: Settings, *columns: Column | str) -> DataFrame:
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return rfm.scored_customers(shop.addresses, shop.transactions, settings).select(*ACCOUNT, *columns)
 
 

@@ -66,6 +66,14 @@ def test_other_date_layouts_on_request(apply):
     assert apply(lambda text: dates.parse_date(text, "dd.MM.yyyy"), cases) == cases
 
 
+def test_a_layout_with_an_optional_time_of_day(apply):
+    cases = dict.fromkeys(["20241104", "20241104T23:59:59"], date(2024, 11, 4))
+    cases |= dict.fromkeys(["20241104T24:00:00", "20241104 10:00:00", "2024114", "20241104\n", "16771231", None])
+    assert apply(lambda text: dates.parse_date(text, "yyyyMMdd['T'HH:mm:ss]"), cases) == cases
+    with pytest.raises(ValueError, match="layout"):
+        dates.parse_date(F.lit(""), "d.M.yy")
+
+
 def test_amounts_are_rounded_away_from_zero(apply):
     valid = {"1.005": "1.01", "-1.005": "-1.01", "1.0049": "1.00", "+7": "7.00", "999999999999.995": "1000000000000.00"}
     invalid = ["1,50", "1e3", ".5", "5.", " 5", "5 EUR", "1234567890123", "", None]
@@ -123,6 +131,14 @@ def test_the_last_matching_source_wins(apply):
     assert apply(labels.channel_type, ["Google", "Offline", ""]) == {"Google": "Online", "Offline": "Offline", "": ""}
 
 
+def test_keywords_fold_like_the_codes_and_patterns_are_opt_in(apply):
+    rules = [settings.SourceRule("Österreich", "Fair", "Offline"), settings.SourceRule("^tv.$", "TV", "Offline")]
+    cases = {"Österreich-Messe": "Fair", "ÖSTERREICH": "Fair", "österreich": "", "TV1": "", "a^TV.$": "TV"}
+    assert apply(lambda code: labels.source_name(code, rules), cases) == cases
+    patterns = [rule._replace(is_pattern=True) for rule in rules]
+    assert apply(lambda code: labels.source_name(code, patterns), cases) == cases | {"TV1": "TV", "a^TV.$": ""}
+
+
 def test_salutations(apply):
     cases = settings.SALUTATIONS | {
         "1.0": "Mr.", "001.0": "Mr.", "0X": "Diverse", "0": "", "x": "", "10": "", "1.00": "", None: ""

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from patronage import cli
-from patronage.jobs import CUSTOMER_JOB, GROUPS_JOB, RFM_JOB, ResumableRun, queries, run
-from patronage.settings import QUARTER_CLOSE
+from patronage.jobs import CUSTOMER_JOB, RFM_JOB, Attempt, queries, run
+from patronage.settings import QUARTER_CLOSE, Bins
 from patronage.sources import open_sources
 from patronage.sources.exports import ExportFolder, StagedExport
 from patronage.sources.schemas import ADDRESSES, ADVERTISING, GROUPS, SOURCE_COLUMNS, TRANSACTIONS, source_path
 from tests.comparison import assert_matches_sql, defined_rows
+from tests.failures import Outage
 from tests.shop import ordered, padded, person, rows_of, sale, write_csv_folders, write_file, write_tables
 
 
@@ -70,9 +71,10 @@ def test_files_to_files_with_broken_countries(spark, tmp_path, folder, monkeypat
 
 def test_a_job_reports_counts_validation_and_totals(spark, tmp_path, folder):
     shop = open_sources(spark, write_tables(tmp_path / "in", one_customer_in("F01", "F02")))
-    reports = CUSTOMER_JOB.run(shop, ExportFolder(folder), QUARTER_CLOSE, ["F02"]).reports
+    result = Attempt(shop, ExportFolder(folder)).export(CUSTOMER_JOB, ["F02"])
+    reports = result.reports
     assert [tuple(row) for row in reports["summary"]] == [("F02", 1, 1, 250)]
-    assert {row.stage for row in reports["row counts"]} == {ADDRESSES, TRANSACTIONS, ADVERTISING, "customer_analysis"}
+    assert result.row_counts == dict.fromkeys([*CUSTOMER_JOB.needs, "customer_analysis"], {"F02": 1})
     assert {row.column_name for row in reports["validation"] if row.null_count} == {"first_name", "last_name", "city"}
     assert folder.names() == ["customer_analysis_F02.csv"]
 
@@ -81,7 +83,7 @@ def test_the_group_export_leaves_its_namesake_among_the_sources_alone(spark, tmp
     root = write_csv_folders(tmp_path, one_customer_in("F01"))
     before = (tmp_path / source_path(GROUPS, "F01")).read_bytes()
     queries.customer_groups_export(spark, root, output_root=root)
-    assert (tmp_path / GROUPS_JOB.export.file_name("F01")).exists()
+    assert (tmp_path / "customer_groups_F01.csv").exists()
     assert (tmp_path / source_path(GROUPS, "F01")).read_bytes() == before
 
 
@@ -96,33 +98,65 @@ def test_the_recovery_drill_gives_the_totals_of_an_unbroken_run(spark, awkward):
     assert rows_of(queries.resume_stopped_run(spark, awkward)) == ordered(expected)
 
 
-def test_a_crashed_run_resumes_with_its_first_date_and_rewrites_nothing(spark, tmp_path, folder, monkeypatch):
-    countries = ["F01", "F02"]
-    shop = open_sources(spark, write_tables(tmp_path / "in", one_customer_in(*countries)))
-    output, publish = ExportFolder(folder), StagedExport.publish
+def test_a_crashed_run_resumes_with_its_first_settings_and_rewrites_nothing(spark, tmp_path, folder, monkeypatch):
+    countries, publish = ["F01", "F02", "F05"], StagedExport.publish
+    tables = one_customer_in(*countries)
+    root = write_tables(tmp_path / "in", tables | {GROUPS: tables[GROUPS][:2]})
 
     def attempt(settings):
-        return ResumableRun(output, "nightly", [RFM_JOB]).attempt(shop, countries, settings)
+        return run(spark, "complete", countries, root, str(folder), settings, run_id="nightly")
 
     def files():
         return {path: path.stat().st_mtime_ns for path in Path(str(folder)).rglob("*") if path.is_file()}
 
+    def findings(outcome):
+        reports = [outcome.report(job, title) for job in (CUSTOMER_JOB, RFM_JOB) for title in job.reports]
+        return outcome.failures, outcome.paths(CUSTOMER_JOB), outcome.row_counts(CUSTOMER_JOB, ADDRESSES), reports
+
     def crash_at_second_country(staged, country):
         if country == "F02":
-            raise OSError("connection lost")
+            raise Outage
         return publish(staged, country)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(Outage):
         patch.setattr(StagedExport, "publish", crash_at_second_country)
         attempt(QUARTER_CLOSE)
-    assert folder.names() == ["rfm_segments_F01.csv"]
+    assert folder.names() == ["customer_analysis_F01.csv"]
     after_crash = files()
 
-    assert attempt(replace(QUARTER_CLOSE, as_of=date(2026, 1, 1)))
+    resumed = attempt(replace(QUARTER_CLOSE, as_of=date(2026, 1, 1), legacy=True, monetary_bins=Bins([1], [1, 5])))
     finished = files()
     assert after_crash.items() <= finished.items()
-    assert rows_of(output.read(RFM_JOB.export, countries), "recency_days") == [(10,), (10,)]
-    assert attempt(QUARTER_CLOSE) and files() == finished
+    assert rows_of(ExportFolder(folder).read(RFM_JOB.export, countries[:2]), "recency_days", "m_score") == [(10, 3)] * 2
+    assert list(resumed.failures) == ["F05"] and "customer_analysis_F05.csv" in folder.names()
+    assert {row.country_code for row in resumed.report(CUSTOMER_JOB, "validation")} == set(countries)
+    assert findings(attempt(QUARTER_CLOSE)) == findings(resumed) and files() == finished
+
+
+def test_a_configured_run_reads_the_feeds_own_dates_and_patterns(spark, tmp_path):
+    root = write_tables(tmp_path, {
+        ADDRESSES: [
+            person(1, registration_date="31.01.2020", birth_date="19900101T23:59:59", source="x GOOGLE_Ads"),
+            person(2, registration_date="2020-01-31 24:00:00", birth_date="1.1.1990", source="my amazon"),
+        ],
+        TRANSACTIONS: [sale(1, "2025-09-20 08:00:00", 50, "A"), sale(1, "20250101", 7, "B"), sale(2, "31.02.2025", 9)],
+        ADVERTISING: [person(1, advertising_date="01.03.2025 00:00:00"), person(2, advertising_date="99991231")],
+    })
+    assert [row[2:] for row in rows_of(queries.configured_run(spark, root))] == [
+        (
+            date(2020, 1, 31), "31-50", "Google", "Online", date(2025, 3, 1), date(2025, 1, 1), date(2025, 9, 20), 57,
+            "04-Potenziell loyale Kunden", None, 0,
+        ),
+        (None, "Unknown", "", "", None, None, None, 0, "13-Interessenten", None, 0),
+    ]
+
+
+def test_file_names_are_settings(spark, tmp_path, folder):
+    root = Path(write_csv_folders(tmp_path / "in", one_customer_in("F01") | {GROUPS: []}))
+    write_file(root / "gruppen-F01.txt", b"customer_id;customer_group\n1;Handel\n")
+    names = {"file_names": {GROUPS: "gruppen-{country}.txt"}, "export_names": {"rfm_segments": "{country}.rfm"}}
+    outcome = run(spark, "rfm", ["F01"], str(root), str(folder), QUARTER_CLOSE.updated(names))
+    assert folder.names() == ["F01.rfm"] and rows_of(outcome.rows(RFM_JOB), "customer_group") == [("Handel",)]
 
 
 @pytest.mark.parametrize("resumable", [[], ["--run-id", "september"]])

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.advertising.queries import last_touch_attribution
+from patronage.catalog import named_queries
+from patronage.jobs import RFM_JOB
 from patronage.plans import customers, rfm
 from patronage.plans.queries import customer_detail, rfm_scores
 from patronage.settings import QUARTER_CLOSE, Bins, Settings
@@ -82,6 +84,29 @@ def test_scores_take_one_pruned_scan_and_no_python(spark, small, configure):
     assert not re.search("Python|Expand|SinglePartition|Window", plan)
 
 
+def test_the_analysis_scans_the_transactions_once(spark, small):
+    shop = open_sources(spark, small)
+    plan = executed_plan(customers.analysis(shop.addresses, shop.transactions, shop.advertising, QUARTER_CLOSE))
+    assert len(re.findall(r"FileScan parquet \[[^]]*customer_reference", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["transactions_until_cutoff", "transactions_by_period", "rolling_active_customers", "campaign_response", None]
+)
+def test_a_range_of_dates_reaches_the_scan_unless_other_layouts_are_read(spark, small, configure, name):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+
+    def pushes_a_date(settings):
+        if name:
+            rows = named_queries()[name](spark, small, settings)
+        else:
+            rows = RFM_JOB.read(open_sources(spark, small, replace(settings, legacy=True)))[TRANSACTIONS]
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        return bool(re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(transaction_date,20", plan))
+
+    assert pushes_a_date(QUARTER_CLOSE) and not pushes_a_date(replace(QUARTER_CLOSE, date_layouts=["dd.MM.yyyy"]))
+
+
 @pytest.mark.parametrize("query", ["analysis", "detail", "last touch"])
 def test_the_join_of_a_collective_account_is_split_over_tasks(spark, tmp_path, like_a_cluster, configure, query):
     configure({

@@ -29,3 +29,9 @@ def test_a_settings_file_changes_only_what_it_names():
 def test_a_misspelt_setting_is_rejected():
     with pytest.raises(ValueError, match="monetry_bins"):
         Settings.from_toml("monetry_bins.edges = [1]")
+
+
+def test_stored_settings_come_back_the_same():
+    settings = Settings(legacy=True, date_layouts=["yyyyMMdd"], source_rules=[SourceRule("^a", "A", "Online", True)])
+    restored = Settings.from_json(settings.to_json())
+    assert restored.to_json() == settings.to_json() and restored.source_rules[0].is_pattern

@@ -1,10 +1,14 @@
 """Reading Parquet tables, CSV folders and delivered files."""
 
+import csv
+import io
+from random import Random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from patronage.sources import CsvFolders, MissingInput, ParquetTables, csv_folders, open_sources, queries
+from patronage.sources import CsvFolders, MissingInput, ParquetTables, open_sources, queries
 from patronage.sources.deliveries import raw_records
 from patronage.sources.dialect import Dialect
 from patronage.sources.schemas import ADDRESSES, EMAILS, GROUPS, INBOUND_FILES, PREFERENCES, TRANSACTIONS
@@ -37,27 +41,36 @@ def in_file_order(rows, order):
     return found
 
 
-@pytest.fixture(params=["whole pieces", "split where possible"])
-def splitting(request, monkeypatch):
-    if request.param != "whole pieces":
-        monkeypatch.setattr(csv_folders, "SPLIT_ABOVE_BYTES", 0)
+@pytest.mark.parametrize("block_bytes", [701, 4096])
+def test_a_file_in_many_blocks_reads_like_pythons_csv(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    # Deliberately awkward fields, made up for the test.
+    fields = ['Jo 5" x', '"Meier\nHinterhaus"', '"a\r\n\r\nb"', '"ß;""\n"";"', '"\n"', '"x"y"', '""', "Köln", ""]
+    draw = Random(block_bytes)
+    records = [";".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(400)]
+    records.insert(200, '1;"' + 'no record;""\n' * 400 + '";Y\n')
+    text = "customer_id;email_address;is_primary\n" + "".join(records)
+    write_file(tmp_path / "F01" / f"{EMAILS}.csv", text.encode("cp850"))
+
+    assert spark.read.text(str(tmp_path / "F01")).rdd.getNumPartitions() >= 4
+    found = open_sources(spark, tmp_path).raw(EMAILS).orderBy("row_seq").collect()
+    expected = filter(None, csv.reader(io.StringIO("".join(records), newline=""), delimiter=";"))
+    assert [row[2:] for row in found] == [tuple(field or None for field in record) for record in expected]
 
 
-def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(folder, monkeypatch):
-    monkeypatch.setattr(csv_folders, "SPLIT_ABOVE_BYTES", 10)
-    for record, expected in ((b'1;"K\x94ln; ""\xe1"""', True), (b'1;"\xe1\n\xe1"', False)):
-        path = folder / f"{expected}.csv"
-        path.write_bytes(HEADER + b"\n" + record)
-        assert csv_folders.CsvFile(path).should_split() == expected
+def test_a_very_long_header_after_many_empty_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "32k"})
+    write_file(tmp_path / "F01" / f"{PREFERENCES}.csv", b"\n" * 70_000 + b"x" * 70_000 + b";" + HEADER + b"\n0;1;a")
+    assert rows_of(open_sources(spark, tmp_path).raw(PREFERENCES), "customer_id", "email_type") == [("1", "a")]
 
 
 def test_another_dialect(spark, tmp_path):
     write_file(tmp_path / "F01" / f"{PREFERENCES}.csv", "customer_id,email_type\nNA,€;\n-,".encode())
-    rows = open_sources(spark, tmp_path, Dialect(",", "utf-8", null_words=["-"])).raw(PREFERENCES)
+    rows = open_sources(spark, tmp_path, dialect=Dialect(",", "utf-8", null_words=["-"])).raw(PREFERENCES)
     assert rows_of(rows, "customer_id", "email_type") == [(None, None), ("NA", "€;")]
 
 
-def test_odd_files_on_disk(spark, tmp_path, splitting):
+def test_odd_files_on_disk(spark, tmp_path):
     for name, (content, _) in ODD_FILES.items():
         write_file(tmp_path / name / f"{PREFERENCES}.csv", content)
     found = in_file_order(open_sources(spark, tmp_path).raw(PREFERENCES), "row_seq")
@@ -72,7 +85,7 @@ def test_odd_files_as_deliveries(spark):
     assert found == {name: records for name, (_, records) in ODD_FILES.items()}
 
 
-def test_file_order_survives_pieces_and_splits(spark, tmp_path, configure, splitting):
+def test_file_order_survives_pieces_and_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "64k"})
     for piece, numbers in {"part 2": range(30_000), "part 10": range(30_000, 50_000), "part 11": []}.items():
         content = HEADER + b"".join(b"\n%d;newsletter" % number for number in numbers)

@@ -1,14 +1,17 @@
 """Stored tables and the shared working folder."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.paths import SharedPath
 from patronage.reporting import local_table
-from patronage.sources.tables import BY_COUNTRY, AppendTable, UpsertTable, read_table, replace_table
-from patronage.workspace import materialize, shared_folder
+from patronage.sources.tables import BY_COUNTRY, AppendTable, UpsertTable, publish, read_table, recover, replace_table
+from patronage.workspace import Staging, materialize, shared_folder
+from tests.failures import Outage
 from tests.shop import rows_of
 
 
@@ -31,6 +34,25 @@ def test_a_table_is_replaced_whole_or_not_at_all(folder, values):
     assert list(Path(str(folder)).glob("_replaced/*/table/country_code=07"))
 
 
+@pytest.mark.parametrize("failing_renames", [[2], [2, 3]])
+def test_a_failed_publication_leaves_or_restores_the_earlier_output(folder, monkeypatch, failing_renames):
+    target, staged, move, renames = folder / "export", folder / "staged", SharedPath.move_to, count(1)
+    target.write_bytes(b"old" * 500_000)
+    staged.write_bytes(b"new")
+
+    def unreliable(source, destination):
+        if next(renames) in failing_renames:
+            raise Outage
+        move(source, destination)
+
+    monkeypatch.setattr(SharedPath, "move_to", unreliable)
+    with pytest.raises(Outage):
+        publish(staged, target)
+    if 3 in failing_renames:
+        recover(folder)
+    assert target.read_bytes() == b"old" * 500_000
+
+
 def test_a_repeated_or_failed_commit_adds_nothing(folder, values):
     table = AppendTable(folder, BY_COUNTRY)
     table.append(values(("a", 1)), 0)
@@ -53,8 +75,9 @@ def test_upserts_read_the_same_with_and_without_snapshots(folder, values):
     assert rows_of(table.read()) == [(None, 4), ("a", None), ("b", 4), ("c", 5)]
 
 
-def test_increments_count_once_even_for_a_null_key(folder, values):
-    table = UpsertTable(folder, ["country_code"])
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_increments_count_once_even_for_a_null_key(folder, values, buckets):
+    table = UpsertTable(folder, ["country_code"], snapshot_every=2, buckets=buckets)
     for commit in (0, 1, 1):
         table.accumulate(values(("a", 2), (None, 5)), commit)
     assert rows_of(table.read()) == [(None, 10), ("a", 4)]
@@ -65,6 +88,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, values):
     assert str(shared_folder(spark)).removeprefix("file:") in file
 
 
+def test_staged_results_are_removed_unless_they_are_kept(spark, values):
+    before = set(shared_folder(spark).names())
+    with Staging(spark) as stage:
+        kept = stage.keep(stage(stage(values(("a", 1))).distinct()))
+    assert rows_of(kept) == [("a", 1)] and len(set(shared_folder(spark).names()) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
