@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.advertising.contacts import RESPONSE_DAYS
-from patronage.operators.joins import span_of, spans_after
+from patronage.operators.joins import lookup, span_of, spans_after
+from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
-from patronage.plans.accounts import ACCOUNT, by_account
+from patronage.plans.accounts import ACCOUNT, by_account, identified
 from patronage.plans.customers import latest_advertising_measures
-from patronage.sketches.estimates import heavy_accounts
 from patronage.sources.schemas import typed
-from patronage.sources.tables import AppendTable
+from patronage.sources.tables import COMMIT, AppendTable
 from patronage.streaming.job import AggregateJob, StreamJob
 
 CONVERSION_COLUMNS = ("advertising_seq", "transaction_seq", *ACCOUNT, "media_code", "days_after", "net_amount")
@@ -31,46 +31,47 @@ class LatestAdvertising(AggregateJob):
 class AdConversions(StreamJob):
     """Pairs advertising with the purchases 1 to 30 days later, whichever of the two arrives first.
 
-    The streams meet on the account and a 30-day stretch of the calendar. Spark cannot split a skewed
-    stream-to-stream join, so the purchases of an account that had one in ``BUSY_ONE_IN`` of its country's
-    rows in ``history`` are dealt out over ``lanes``, and its advertising is copied to each. Those accounts
-    are stored at the first start, because the join's state depends on them.
+    Spark cannot split a skewed stream-to-stream join. So both sides are stored, by year, and each batch is joined
+    with the years that it touches in an ordinary join, where any account that has grown too large is split.
     """
 
-    BUSY_ONE_IN = 20
-
-    def __init__(self, folder: SharedPath, history: DataFrame, lanes: int = 64) -> None:
+    def __init__(self, folder: SharedPath) -> None:
         super().__init__(folder)
+        self.events = AppendTable(folder / "events", ["year"])
         self.pairs = AppendTable(folder / "conversions")
-        self.busy_accounts = AppendTable(folder / "busy_accounts")
-        busy = heavy_accounts(history, self.BUSY_ONE_IN)
-        self.busy_accounts.append(busy.select(*ACCOUNT, F.lit(lanes).alias("lanes")), 0)
 
     def plan(self, advertising: DataFrame, transactions: DataFrame) -> DataFrame:
-        busy = F.broadcast(self.busy_accounts.read())  # at most 2 * BUSY_ONE_IN rows per country
-        lanes = F.coalesce("lanes", F.lit(1))
-        sent = typed(advertising).join(busy, ACCOUNT, "left").select(
-            F.col("row_seq").alias("advertising_seq"),
-            *ACCOUNT,
-            "advertising_date",
-            "media_code",
-            F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-        )
-        bought = typed(transactions).where(F.col("net_amount") > 0).join(busy, ACCOUNT, "left").select(
-            F.col("row_seq").alias("transaction_seq"),
-            *ACCOUNT,
-            "transaction_date",
-            "net_amount",
-            F.pmod(F.hash("row_seq"), lanes).alias("lane"),
+        sent = typed(advertising).select(
+            F.col("row_seq").alias("advertising_seq"), *ACCOUNT, "advertising_date", "media_code"
         )
-        pairs = sent.withColumn("span", spans_after("advertising_date", RESPONSE_DAYS)).join(
-            bought.withColumn("span", span_of("transaction_date", RESPONSE_DAYS)), [*ACCOUNT, "span", "lane"]
+        bought = typed(transactions).where(F.col("net_amount") > 0).select(
+            F.col("row_seq").alias("transaction_seq"), *ACCOUNT, "transaction_date", "net_amount"
         )
-        timed = pairs.withColumn("days_after", F.datediff("transaction_date", "advertising_date"))
-        return timed.where(F.col("days_after").between(1, RESPONSE_DAYS)).select(*CONVERSION_COLUMNS)
+        year = F.year(F.coalesce("advertising_date", "transaction_date"))
+        return identified(union_all([sent, bought])).withColumn("year", year).dropna(subset="year")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.pairs.append(batch, number)
+        self.events.append(batch.hint("rebalance", "year"), number)
+        far_end = F.coalesce(F.date_add("advertising_date", RESPONSE_DAYS), F.date_sub("transaction_date", RESPONSE_DAYS))
+        years = [year for (year,) in batch.select(F.explode(F.array("year", F.year(far_end)))).distinct().collect()]
+        stored, commit = self.events.read().where(F.col("year").isin(years)), F.col(COMMIT)
+        pairs = _conversions(batch, stored.where(commit <= number)), _conversions(stored.where(commit < number), batch)
+        self.pairs.append(union_all(pairs), number)
 
     def result(self) -> DataFrame:
         return self.pairs.read().select(*CONVERSION_COLUMNS)
+
+
+def _conversions(with_advertising: DataFrame, with_purchases: DataFrame) -> DataFrame:
+    """The two meet on the account and a 30-day stretch of the calendar, not on its whole history."""
+    sent = with_advertising.dropna(subset="advertising_seq").select(
+        "advertising_seq", *ACCOUNT, "advertising_date", "media_code",
+        spans_after("advertising_date", RESPONSE_DAYS).alias("span"),
+    )
+    bought = with_purchases.dropna(subset="transaction_seq").select(
+        "transaction_seq", *ACCOUNT, "transaction_date", "net_amount",
+        span_of("transaction_date", RESPONSE_DAYS).alias("span"),
+    )
+    days_after = F.datediff("transaction_date", "advertising_date")
+    pairs = lookup(bought, sent, [*ACCOUNT, "span"], where=days_after.between(1, RESPONSE_DAYS))
+    return pairs.withColumn("days_after", days_after).select(*CONVERSION_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.paths import ScratchFolder, SharedPath
-from patronage.session import concurrently, default_options
+from patronage.session import concurrently, default_options, overriding_options
 from patronage.sources.tables import UpsertTable
 from patronage.workspace import materialized
 
@@ -24,6 +25,8 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 MIN_ROWS_PER_FILE = 20_000
+_SHUFFLE = "spark.sql.shuffle.partitions"
+_LAST_ARRIVAL = "_last_arrival"
 
 
 class StreamJob(ABC):
@@ -51,17 +54,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say at this moment."""
 
-    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start or resume. ``trigger`` is passed on, as in ``processingTime="1 minute"``."""
-        return self.start_plan(self.plan(*streams), **trigger)
+    def start(self, *streams: DataFrame, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start or resume. ``trigger`` is passed on, as in ``processingTime="1 minute"``.
 
-    def start_plan(self, plan: DataFrame, **trigger: object) -> StreamingQuery:
+        The first start fixes ``state_partitions`` for good. They default to the session's shuffle partitions, or on
+        a single machine where those are not set, to its cores.
+        """
+        return self.start_plan(self.plan(*streams), state_partitions, **trigger)
+
+    def start_plan(self, plan: DataFrame, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
         """Like ``start``, for a plan that is started again and again."""
         writer = plan.writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         if trigger:
             writer = writer.trigger(**trigger)
-        state_partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_options(self.spark, STATE_OPTIONS | state_partitions):
+        context = self.spark.sparkContext
+        cores = {_SHUFFLE: str(context.defaultParallelism)} if context.master.startswith("local") else {}
+        chosen = {_SHUFFLE: str(state_partitions)} if state_partitions else {}
+        with default_options(self.spark, STATE_OPTIONS | cores), overriding_options(self.spark, chosen):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
     def handle(self, batch: DataFrame, number: int) -> None:
@@ -97,22 +106,33 @@ class AggregateJob(StreamJob):
 
 
 class Feed:
-    """A stored table cut into deliveries, which are released into an inbox in their order of arrival."""
+    """A stored table cut into deliveries, which are released into an inbox in their order of arrival.
+
+    ``arrival`` is a whole number that rises as the table grows. Each time a feed is opened, the rows beyond the
+    highest one that it has taken so far become a new intake of deliveries.
+    """
 
     def __init__(self, rows: DataFrame, folder: SharedPath, arrival: str, deliveries: int) -> None:
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        if not self._waiting.exists():
+        self._intakes, self._inbox = folder / "intakes", folder / "inbox"
+        taken = self._intakes.names()
+        seen = json.loads((self._intakes / taken[-1] / _LAST_ARRIVAL).read_bytes()) if taken else None
+        new = rows if seen is None else rows.where(F.col(arrival) > seen)
+        if not taken or not new.isEmpty():
             staged = ScratchFolder(folder, "_staging")
-            _write_deliveries(rows, arrival, deliveries, staged)
-            staged.move_to(self._waiting)
+            _write_deliveries(new, arrival, deliveries, staged)
+            staged.move_to(self._intakes / f"intake-{len(taken)}")
         self._inbox.make_folder()
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.pattern)
 
+    def waiting(self) -> list[tuple[str, str]]:
+        """The intake and name of each delivery that has not been released, oldest first."""
+        return [(intake, name) for intake in self._intakes.names() for name in (self._intakes / intake).names()]
+
     def release(self) -> None:
         """Move the next delivery, if there is one, into the inbox."""
-        for name in self._waiting.names()[:1]:
-            (self._waiting / name).move_to(self._inbox / name)
+        for intake, name in self.waiting()[:1]:
+            (self._intakes / intake / name).move_to(self._inbox / f"{intake}-{name}")
 
 
 def _write_deliveries(rows: DataFrame, arrival: str, deliveries: int, folder: SharedPath) -> None:
@@ -126,14 +146,18 @@ def _write_deliveries(rows: DataFrame, arrival: str, deliveries: int, folder: Sh
         writes.append(partial(writer.parquet, str(folder / f"delivery-{number}")))
         rows = rows.where(F.col(arrival) > end)
     concurrently(folder.spark, writes)
+    (folder / _LAST_ARRIVAL).write_bytes(json.dumps(last).encode())
 
 
-def replay(job: StreamJob, *tables: DataFrame, arrival: str = "row_seq", batches: int = 3) -> None:
-    """Backfill a job from stored tables. It is stopped after every batch and resumes from its checkpoint."""
+def replay(
+    job: StreamJob, *tables: DataFrame, arrival: str = "row_seq", batches: int = 3, state_partitions: int | None = None
+) -> None:
+    """Feed a job the rows of stored tables that it has not had yet. It is stopped and resumed after every batch."""
     folders = [job.folder / "feeds" / str(place) for place in range(len(tables))]
     feeds = concurrently(job.spark, (partial(Feed, *source, arrival, batches) for source in zip(tables, folders)))
     plan = job.plan(*(feed.stream for feed in feeds))
-    for _ in range(batches):
+    # Even with nothing waiting, the last delivery may have been released just before a crash.
+    for _ in range(max(1, *(len(feed.waiting()) for feed in feeds))):
         for feed in feeds:
             feed.release()
-        job.start_plan(plan, availableNow=True).awaitTermination()
+        job.start_plan(plan, state_partitions, availableNow=True).awaitTermination()

@@ -1,4 +1,7 @@
-"""Named queries that replay the stored sources through a streaming job and return what it then holds."""
+"""Named queries that replay the stored sources through a streaming job and return what it then holds.
+
+Given the same ``output_root`` again, they take up the rows that have been added to the sources since.
+"""
 
 from __future__ import annotations
 
@@ -41,7 +44,7 @@ def stream_daily_sales(
     spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
 ) -> DataFrame:
     """Daily net sales and refunds per country and acquisition channel, late transactions included."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     job = DailySales(output_folder(spark, output_root) / "daily_sales", shop.addresses, settings)
     replay(job, shop.raw(TRANSACTIONS))
     return job.result()
@@ -51,8 +54,8 @@ def stream_daily_close(
     spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
 ) -> DataFrame:
     """Each sales day's closed figures, and the adjustments that arrived after its grace period."""
-    job = DailyClose(output_folder(spark, output_root) / "daily_close", settings.as_of)
-    replay(job, open_sources(spark, input_root).raw(TRANSACTIONS))
+    job = DailyClose(output_folder(spark, output_root) / "daily_close", settings)
+    replay(job, open_sources(spark, input_root, settings).raw(TRANSACTIONS))
     job.close_remaining_days()
     return job.result()
 
@@ -61,7 +64,7 @@ def stream_rfm_segments(
     spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
 ) -> DataFrame:
     """Every customer's metrics, scores and segment, as kept current from the transaction stream."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     job = LiveSegments(output_folder(spark, output_root) / "live_segments", shop.addresses, settings)
     replay(job, shop.raw(TRANSACTIONS))
     return job.result()
@@ -77,6 +80,6 @@ def stream_latest_advertising(spark: SparkSession, input_root: str, output_root:
 def stream_ad_conversions(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Every pair of an advertising row and a purchase by the same account 1 to 30 days later."""
     shop = open_sources(spark, input_root)
-    job = AdConversions(output_folder(spark, output_root) / "ad_conversions", history=shop.transactions)
+    job = AdConversions(output_folder(spark, output_root) / "ad_conversions")
     replay(job, shop.raw(ADVERTISING), shop.raw(TRANSACTIONS))
     return job.result()

@@ -50,12 +50,13 @@ class DailySales(StreamJob):
 
     def __init__(self, folder: SharedPath, addresses: DataFrame, settings: Settings) -> None:
         super().__init__(folder)
+        self.date_layouts = settings.date_layouts
         self.channels = materialize(customers.profiles(addresses, settings).select(*ACCOUNT, "channel_type"))
         self.totals = UpsertTable(folder / "daily_sales", [*SALES_DAY, "channel_type"])
 
     def plan(self, transactions: DataFrame) -> DataFrame:
-        rows = typed(transactions).select(*ACCOUNT, F.col("transaction_date").alias("sales_date"), "net_amount")
-        return rows.where(F.col("sales_date").isNotNull())
+        rows = typed(transactions, self.date_layouts).withColumnRenamed("transaction_date", "sales_date")
+        return rows.select(*ACCOUNT, "sales_date", "net_amount").where(F.col("sales_date").isNotNull())
 
     def store(self, batch: DataFrame, number: int) -> None:
         per_account = batch.groupBy(*ACCOUNT, "sales_date").agg(
@@ -79,14 +80,16 @@ class DailyClose(StreamJob):
     """Closes a day for good once a row dated more than ``grace_days`` later has arrived.
 
     Rows for a closed day are booked as adjustments. A watermark would drop them, so the few open days are
-    kept in a table instead. Undated rows and those after ``as_of`` are set aside and close nothing.
-    """
+    kept in a table instead. Undated rows and those after the as-of date are set aside and close nothing.
 
-    LAST_CLOSE = 1 << 62
+    Batch ``n`` closes days in commit ``2n``. If the stream ends after it, commit ``2n + 1`` closes the rest; a stream
+    that goes on later finds those days closed too.
+    """
 
-    def __init__(self, folder: SharedPath, as_of: date, grace_days: int = 7) -> None:
+    def __init__(self, folder: SharedPath, settings: Settings, grace_days: int = 7) -> None:
         super().__init__(folder)
-        self.as_of = as_of
+        self.as_of = settings.as_of
+        self.date_layouts = settings.date_layouts
         self.grace = timedelta(days=grace_days)
         self.open_days = AppendTable(folder / "open_days")
         self.closed_days = AppendTable(folder / "closed_days")
@@ -94,22 +97,23 @@ class DailyClose(StreamJob):
         self.set_aside = AppendTable(folder / "set_aside")
 
     def plan(self, transactions: DataFrame) -> DataFrame:
-        return typed(transactions.withColumn("delivered_date", F.col("transaction_date")))
+        return typed(transactions.withColumn("delivered_date", F.col("transaction_date")), self.date_layouts)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        if self.LAST_CLOSE in self.closed_days.commits():
-            raise RuntimeError(f"the books in {self.folder} have been closed for good")
         sales = until(batch, self.as_of).withColumnRenamed("transaction_date", "sales_date")
-        still_open = [self.open_days.read([last]) for last in self.open_days.commits(before=number)[-1:]]
-        too_late = F.col("sales_date") < self._first_open_day(*still_open)
+        endings = [commit for commit in self.closed_days.commits(before=2 * number) if commit % 2]
+        earlier = [] if 2 * number - 1 in endings else self.open_days.commits(before=number)[-1:]
+        still_open = [self.open_days.read([last]) for last in earlier]
+        reopened_on = _latest_day(*(self.closed_days.read([commit]) for commit in endings)) + timedelta(days=1)
+        too_late = F.col("sales_date") < max(_latest_day(*still_open) - self.grace, reopened_on)
         in_time = sales.where(~too_late).select(*SALES_DAY, F.lit(1).alias("row_count"), "net_amount")
         days = union_all([in_time, *still_open]).groupBy(*SALES_DAY).agg(
             F.sum("row_count").alias("row_count"), money_sum("net_amount").alias("net_amount")
         )
-        closes = F.col("sales_date") < self._first_open_day(sales, *still_open)
+        closes = F.col("sales_date") < _latest_day(sales, *still_open) - self.grace
         unusable = F.col("transaction_date").isNull() | (F.col("transaction_date") > self.as_of)
         writes = [
-            partial(self.closed_days.append, days.where(closes), number),
+            partial(self.closed_days.append, days.where(closes), 2 * number),
             partial(self.open_days.append, days.where(~closes), number),
             partial(self.adjustments.append, sales.where(too_late), number),
             partial(self.set_aside.append, batch.where(unusable), number),
@@ -118,8 +122,8 @@ class DailyClose(StreamJob):
 
     def close_remaining_days(self) -> None:
         """Close the days that are still open when the stream has ended."""
-        remaining = self.open_days.read(self.open_days.commits()[-1:])
-        self.closed_days.append(remaining.select(*SALES_DAY, "row_count", "net_amount"), self.LAST_CLOSE)
+        last = self.open_days.commits()[-1]
+        self.closed_days.append(self.open_days.read([last]).select(*SALES_DAY, "row_count", "net_amount"), 2 * last + 1)
 
     def result(self) -> DataFrame:
         books = {"closed": self.closed_days.read(), "late": self.adjustments.read().withColumn("row_count", F.lit(1))}
@@ -132,6 +136,8 @@ class DailyClose(StreamJob):
             ]
         return stack(books, "book").groupBy(*SALES_DAY).agg(*measures)
 
-    def _first_open_day(self, *seen: DataFrame) -> date:
-        latest = union_all(seen).agg(F.max("sales_date")).first()[0] if seen else None
-        return date.fromisoformat(EARLIEST_DAY) if latest is None else latest - self.grace
+
+def _latest_day(*seen: DataFrame) -> date:
+    """The latest sales date in any of the tables, or else the day before the earliest possible one."""
+    latest = union_all(seen).agg(F.max("sales_date")).first()[0] if seen else None
+    return latest or date.fromisoformat(EARLIEST_DAY) - timedelta(days=1)

@@ -25,14 +25,17 @@ class LiveSegments(StreamJob):
 
     The state has a small row per order, which tells whether this batch is the order's first in a span, and
     one per account, with its running net sales. No account's orders are ever held in one place.
+
+    A batch reads only those ``buckets`` of the stored table that hold its customers. That pays where there are
+    several times as many buckets as a batch has customers.
     """
 
     output_mode = "update"
 
-    def __init__(self, folder: SharedPath, addresses: DataFrame, settings: Settings) -> None:
+    def __init__(self, folder: SharedPath, addresses: DataFrame, settings: Settings, buckets: int = 16) -> None:
         super().__init__(folder)
         self.settings = settings
-        self.segments = UpsertTable(folder / "segments", ACCOUNT)
+        self.segments = UpsertTable(folder / "segments", ACCOUNT, buckets=buckets)
         self.change_log = AppendTable(folder / "segment_changes")
         no_sales = typed(local_table(self.spark, [], raw_schema(TRANSACTIONS).toDDL()))
         prospects = rfm.scored_customers(addresses, no_sales, settings)
@@ -42,7 +45,7 @@ class LiveSegments(StreamJob):
     def plan(self, transactions: DataFrame) -> DataFrame:
         as_of, batch_time = F.lit(self.settings.as_of), F.col("batch_time")
         for_order_and_account = F.explode(F.array_distinct(F.array("order_number", F.lit(None))))
-        rows = until(typed(transactions), as_of).withColumns(
+        rows = until(typed(transactions, self.settings.date_layouts), as_of).withColumns(
             {"order_number": for_order_and_account, "batch_time": F.current_timestamp()}
         )
         cents = F.when(F.col("order_number").isNull(), to_cents("net_amount"))

@@ -16,7 +16,7 @@ from patronage.streaming import queries
 from patronage.streaming.advertising import AdConversions, LatestAdvertising
 from patronage.streaming.intake import FileMonitor, TransactionIntake
 from patronage.streaming.job import replay
-from patronage.streaming.sales import DailyClose, DailySales
+from patronage.streaming.sales import DailyClose, DailySales, OrderTotals
 from patronage.streaming.segments import LiveSegments
 from tests import by_hand
 from tests.comparison import assert_matches_sql
@@ -29,8 +29,11 @@ def shop(spark, awkward):
     return open_sources(spark, awkward)
 
 
-def replay_with_a_crash(job, *tables, **options):
-    """The second batch is stored, but the job dies before the checkpoint knows, so Spark repeats it."""
+def replay_with_a_crash(job, *tables, arrival="row_seq"):
+    """Replay two thirds of each table in two batches, and after a crash the tables as they have grown since.
+
+    The second batch is stored, but the job dies before the checkpoint knows, so Spark repeats it.
+    """
     handle = job.handle
 
     def handle_and_die(batch, number):
@@ -38,9 +41,17 @@ def replay_with_a_crash(job, *tables, **options):
         if number == 1:
             raise Outage
 
+    earlier = [rows.where(F.col(arrival) <= rows.agg(F.percentile(arrival, 2 / 3)).first()[0]) for rows in tables]
     with patch.object(job, "handle", handle_and_die), pytest.raises(StreamingQueryException, match="Outage"):
-        replay(job, *tables, **options)
-    replay(job, *tables, **options)
+        replay(job, *earlier, arrival=arrival, batches=2, state_partitions=3)
+    replay(job, *tables, arrival=arrival, batches=1)
+
+
+def test_order_totals_keep_their_first_number_of_state_partitions(shop, awkward, folder):
+    job = OrderTotals(folder)
+    replay_with_a_crash(job, shop.raw(TRANSACTIONS))
+    assert_matches_sql(job.result(), "stream_order_totals", awkward)
+    assert (folder / "checkpoint/state/0").names() == ["0", "1", "2"]
 
 
 def test_intake(shop, awkward, folder):
@@ -62,18 +73,17 @@ def test_latest_advertising_arriving_backwards(shop, awkward, folder):
 
 
 def test_conversions_when_one_stream_arrives_backwards(shop, awkward, folder):
-    job = AdConversions(folder, shop.transactions, lanes=4)
+    job = AdConversions(folder)
     advertising = shop.raw(ADVERTISING).withColumn("arrival", -F.col("row_seq"))
     replay_with_a_crash(
         job, advertising, shop.raw(TRANSACTIONS).withColumn("arrival", F.col("row_seq")), arrival="arrival"
     )
-    assert not job.busy_accounts.read().isEmpty()
     assert_matches_sql(job.result(), "stream_ad_conversions", awkward)
 
 
 def test_the_change_log_leads_from_prospect_to_the_final_segment(shop, awkward, folder):
     job = LiveSegments(folder, shop.addresses, QUARTER_CLOSE)
-    replay_with_a_crash(job, shop.raw(TRANSACTIONS), batches=4)
+    replay_with_a_crash(job, shop.raw(TRANSACTIONS))
     assert_matches_sql(job.result(), "stream_rfm_segments", awkward)
     segments = defaultdict(lambda: "13-Interessenten")
     for change in job.change_log.read().orderBy("commit").collect():
@@ -88,7 +98,7 @@ def test_a_day_closes_after_its_grace_period_and_stays_closed(spark, folder):
         [("2025-03-01", 8), ("2025-03-02", 16), ("2030-01-01", 32)],
         [("2025-03-02", 64), ("2025-02-01", 128), ("soon", 256)],
     ]
-    job = DailyClose(folder, QUARTER_CLOSE.as_of)
+    job = DailyClose(folder, QUARTER_CLOSE)
     replay_with_a_crash(job, raw_frame(spark, TRANSACTIONS, [sale(1, *row) for rows in batches for row in rows]))
     assert rows_of(job.closed_days.read(), "sales_date") == [(date(2025, 3, 1),)]
     job.close_remaining_days()
@@ -101,6 +111,14 @@ def test_a_day_closes_after_its_grace_period_and_stays_closed(spark, folder):
     assert rows_of(job.set_aside.read(), "delivered_date") == [("2030-01-01",), ("soon",)]
 
 
+def test_a_finished_close_books_later_rows_for_its_days_as_adjustments(spark, tmp_path, folder):
+    sales = [sale(1, "2025-03-09", 1)]
+    queries.stream_daily_close(spark, write_tables(tmp_path / "first", {TRANSACTIONS: sales}), str(folder))
+    sales += [sale(1, "2025-03-10", 2), sale(1, "2025-03-09", 4), sale(1, "2025-03-10", 8)]
+    books = queries.stream_daily_close(spark, write_tables(tmp_path / "grown", {TRANSACTIONS: sales}), str(folder))
+    assert rows_of(books, "sales_date", "closed_net", "late_net") == [(date(2025, 3, 9), 1, 4), (date(2025, 3, 10), 10, 0)]
+
+
 def test_closed_and_late_rows_add_up_and_a_rerun_changes_nothing(spark, small, folder):
     first, second = (queries.stream_daily_close(spark, small, str(folder)) for _ in range(2))
     assert_matches_sql(second.select(second.columns[:4]), "daily_totals", small)
