@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import years_before
-from patronage.models.history import indicators
+from patronage.models.history import fading, indicators
 from patronage.operators.reshape import with_every_day
 from patronage.plans.accounts import dated_orders
 
-# Older days say little about next year, and stray ancient dates nothing.
-TRAINING_YEARS = 3
 # Growth slows down, so only this share of the fitted trend is carried forward.
 TREND_DAMPING = 0.7
 
@@ -25,22 +23,33 @@ def daily_orders(transactions: DataFrame) -> DataFrame:
     return dated_orders(transactions).groupBy("country_code", "order_date").agg(F.count("*").alias("actual_orders"))
 
 
-def fit(daily: DataFrame, cutoff: date) -> DataFrame:
-    """One Poisson regression per country, as a row of ``weights``. Each is fitted to at most 1,100 days."""
-    first_orders = daily.groupBy("country_code").agg(F.min("order_date").alias("first_order"))
-    days = _with_daily_orders(first_orders, daily, years_before(cutoff, TRAINING_YEARS) + timedelta(days=1), cutoff)
-    examples = days.where(F.col("order_date") >= F.col("first_order")).withColumn("inputs", _inputs(F.lit(cutoff)))
+def fit(daily: DataFrame, cutoff: date, half_life_days: float) -> DataFrame:
+    """One Poisson regression per country, as a row of ``weights``, over its whole history up to the cutoff.
+
+    A day's weight fades with age. A whole year without orders, as after a stray ancient date, is no part of the
+    history. The calendar bounds the rows of a country.
+    """
+    day = F.col("order_date")
+    years_back = F.floor(F.datediff(F.lit(cutoff), day) / 365).cast("int")
+    trading = daily.where(day <= cutoff).groupBy("country_code").agg(
+        F.min(day).alias("first_order"), F.collect_set(F.date_sub(F.lit(cutoff), 365 * years_back)).alias("year_ends")
+    )
+    each_day = F.explode(F.sequence(F.greatest(F.date_sub("year_end", 364), "first_order"), "year_end"))
+    days = trading.withColumn("year_end", F.explode("year_ends")).select("country_code", each_day.alias("order_date"))
+    examples = _with_orders(days, daily).withColumns(
+        {"inputs": _inputs(F.lit(cutoff)), "weight": fading("order_date", cutoff, half_life_days)}
+    )
 
     def regress(country: pd.DataFrame) -> pd.DataFrame:
         ordered = country.sort_values("order_date")
         inputs, counts = np.stack(ordered["inputs"]), ordered["actual_orders"].to_numpy(float)
         # A weak pull towards "no effect" keeps a country with a short history from getting wild weights.
         penalty = np.diag([1e-6] + [10.0] * (inputs.shape[1] - 1))
-        expected = (counts + counts.mean()) / 2 + 1e-3
+        expected, fade = (counts + counts.mean()) / 2 + 1e-3, ordered["weight"].to_numpy()
         for _ in range(25):
-            target = np.log(expected) + counts / expected - 1
-            weights = np.linalg.solve(inputs.T * expected @ inputs + penalty, inputs.T * expected @ target)
-            expected = np.exp(inputs @ weights)
+            target, weighted = np.log(expected) + counts / expected - 1, inputs.T * expected * fade
+            weights = np.linalg.solve(weighted @ inputs + penalty, weighted @ target)
+            expected = np.exp(np.clip(inputs @ weights, -50, 50))
         return pd.DataFrame({"country_code": country["country_code"].iloc[:1], "weights": [weights]})
 
     models = examples.groupBy("country_code").applyInPandas(regress, "country_code string, weights array<double>")
@@ -51,7 +60,7 @@ def predict(models: DataFrame, daily: DataFrame, first_day: date, last_day: date
     """``forecast_orders`` for every modelled country and day, next to the orders known for that day."""
     terms = F.zip_with("weights", _inputs(F.col("cutoff")), lambda weight, value: weight * value)
     score = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return _with_daily_orders(models, daily, first_day, last_day).select(
+    return _with_orders(with_every_day(models, "order_date", first_day, last_day), daily).select(
         "country_code", "order_date", "actual_orders", F.exp(score).alias("forecast_orders")
     )
 
@@ -67,8 +76,7 @@ def errors(forecast: DataFrame, daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _with_daily_orders(countries: DataFrame, daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    days = with_every_day(countries, "order_date", first_day, last_day)
+def _with_orders(days: DataFrame, daily: DataFrame) -> DataFrame:
     return days.join(daily, ["country_code", "order_date"], "left").fillna(0, "actual_orders")
 
 

@@ -88,6 +88,16 @@ class CustomerHistory:
 
     def features(self) -> dict[str, Column]:
         """Model inputs by name, over the rows of ``describe``."""
+        return {
+            **self.behaviour(),
+            "has_consent": F.col("has_consent"),
+            "is_company": F.col("salutation").startswith("Company"),
+            **indicators("source_name", [rule.name for rule in self.settings.source_rules]),
+            **indicators("age_group", self.settings.age_bins.labels),
+        }
+
+    def behaviour(self) -> dict[str, Column]:
+        """Those of the ``features`` that change from day to day."""
 
         def days(value: Column | str) -> Column:
             return F.least(value, F.lit(LONG_AGO_DAYS))
@@ -106,13 +116,14 @@ class CustomerHistory:
             "log_basket": log_scaled(F.try_divide("past_net", "past_purchases")),
             "log_bulk": F.log(F.greatest(F.col(f"net_{HALF_LIVES_DAYS[1]}") / BULK_SPENDING, F.lit(1))),
             **{f"log_{name}": log_scaled(name) for name in faded},
-            "has_consent": F.col("has_consent"),
-            "is_company": F.col("salutation").startswith("Company"),
-            **indicators("source_name", [rule.name for rule in self.settings.source_rules]),
-            **indicators("age_group", self.settings.age_bins.labels),
         }
 
 
+def fading(day: str, today: date, half_life_days: float) -> Column:
+    """The weight of an example from that day: 1 today, and half as much with every half-life of age."""
+    return F.pow(0.5, F.datediff(F.lit(today), day) / half_life_days)
+
+
 def log_scaled(value: Column | str) -> Column:
     """The logarithm of 1 plus the value, with negative and missing values as 0."""
     return F.log1p(F.greatest(value, F.lit(0)))

@@ -39,10 +39,13 @@ class LinearModel(StoredModel):
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, family: Family, examples: DataFrame, features: Features, outcome: Column) -> LinearModel:
+    def fit(
+        cls, family: Family, examples: DataFrame, features: Features, outcome: Column, weight: Column | float = 1.0
+    ) -> LinearModel:
         """Learn the outcome from the examples. An input that is the same in all of them gets weight 0."""
         inputs = F.array(*(value.cast("double") for value in features.values()))
-        labelled = examples.select(inputs.alias("inputs"), outcome.cast("double").alias("label")).persist()
+        columns = inputs.alias("inputs"), outcome.cast("double").alias("label"), F.lit(weight).alias("weight")
+        labelled = examples.select(*columns).persist()
         try:
             if labelled.isEmpty():
                 log.warning("the history holds no training example, so the model predicts the same for everyone")
@@ -53,7 +56,7 @@ class LinearModel(StoredModel):
                 return cls(family, _link(family, labelled.agg(F.avg("label")).first()[0]), dict.fromkeys(features, 0.0))
             picked = F.expr(f"array({', '.join(f'inputs[{place}]' for place in varying)})")
             regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=0.05, maxIter=12)
-            fitted = regression.fit(labelled.withColumn("features", array_to_vector(picked)))
+            fitted = regression.setWeightCol("weight").fit(labelled.withColumn("features", array_to_vector(picked)))
         finally:
             labelled.unpersist()
         learned = dict(zip(varying, fitted.coefficients.toArray().tolist()))
@@ -61,9 +64,17 @@ class LinearModel(StoredModel):
 
     def predict(self, features: Features) -> Column:
         """The prediction as a plain column expression."""
+        return logistic(self.score(features)) if self.family == "binomial" else self.score(features)
+
+    def score(self, features: Features) -> Column:
+        """The weighted sum of the inputs: the prediction itself, or its log odds."""
         terms = (features[name].cast("double") * weight for name, weight in self.weights.items() if weight)
-        score = sum(terms, F.lit(self.intercept))
-        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
+        return sum(terms, F.lit(self.intercept))
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _link(family: Family, mean: float) -> float:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from patronage.advertising.contacts import RESPONSE_DAYS
 from patronage.functions.dates import years_before
-from patronage.models import forecast, next_year, response, uplift
+from patronage.models import forecast, next_year, uplift
 from patronage.models.clusters import AXES, ClusterModel
 from patronage.models.history import CustomerHistory
+from patronage.models.response import ResponseModel, contact_outcomes
 from patronage.paths import SharedPath
 from patronage.plans import rfm
 from patronage.plans.accounts import ACCOUNT
@@ -20,6 +21,7 @@ from patronage.plans.snapshots import with_prior_segment
 from patronage.reporting import report
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import Sources, open_sources
+from patronage.sources.schemas import ADVERTISING
 from patronage.sources.tables import replace_table
 from patronage.workspace import materialize, output_folder
 
@@ -28,7 +30,7 @@ def churn_prediction(
     spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
 ) -> DataFrame:
     """Each active customer's chance of buying nothing for a year, predicted a year ago, and what happened."""
-    history = _history(open_sources(spark, input_root), settings)
+    history = _history(open_sources(spark, input_root, settings), settings)
     return next_year.predict_churn(history, years_before(settings.as_of, 1), _models(spark, output_root) / "churn.json")
 
 
@@ -36,23 +38,23 @@ def customer_value_prediction(
     spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
 ) -> DataFrame:
     """Each buyer's net sales over twelve months, predicted a year ago, and what they really spent."""
-    history = _history(open_sources(spark, input_root), settings)
+    history = _history(open_sources(spark, input_root, settings), settings)
     return next_year.predict_value(history, years_before(settings.as_of, 1), _models(spark, output_root) / "value")
 
 
 def contact_response_prediction(
-    spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    settings: Settings = QUARTER_CLOSE,
+    half_life_days: float = 730,
 ) -> DataFrame:
     """The chance of an order after each of this year's contacts, by a model from the end of last year."""
-    shop = open_sources(spark, input_root)
-    history = _history(shop, settings)
-    year_end = date(settings.as_of.year - 1, 12, 31)
-    first_day, last_training_day = response.training_days(year_end)
-    last_day = settings.as_of - timedelta(days=RESPONSE_DAYS)
-    outcomes = response.contact_outcomes(shop.transactions, shop.advertising, first_day, last_day)
-    rows = materialize(history.describe(outcomes))
-    examples = rows.where(F.col("day") <= last_training_day)
-    model = response.ResponseModel.train(history, examples, _models(spark, output_root) / "response.json")
+    shop = open_sources(spark, input_root, settings)
+    history, year_end = _history(shop, settings), date(settings.as_of.year - 1, 12, 31)
+    rows = _described_contacts(shop, history)
+    examples = rows.where(F.col("day") <= year_end - timedelta(days=RESPONSE_DAYS))
+    model = ResponseModel.train(history, examples, year_end, half_life_days, _models(spark, output_root) / "response")
     return model.test(rows.where(F.col("day") > year_end))
 
 
@@ -62,30 +64,33 @@ def next_best_medium(
     output_root: str | None = None,
     settings: Settings = QUARTER_CLOSE,
     media: Sequence[str] | None = None,
+    half_life_days: float = 730,
 ) -> DataFrame:
     """For each consenting customer, the medium most likely to be answered tomorrow, and the runner-up.
 
     Media are ranked by response alone; ``media`` limits the choice to those that the budget allows.
     """
-    shop = open_sources(spark, input_root)
-    history = _history(shop, settings)
-    outcomes = response.contact_outcomes(shop.transactions, shop.advertising, *response.training_days(settings.as_of))
-    examples = materialize(history.describe(outcomes))
-    model = response.ResponseModel.train(history, examples, _models(spark, output_root) / "next_medium.json")
-    return model.best_media(settings.as_of + timedelta(days=1), media)
+    shop = open_sources(spark, input_root, settings)
+    history, folder = _history(shop, settings), _models(spark, output_root) / "next_medium"
+    model = ResponseModel.train(history, _described_contacts(shop, history), settings.as_of, half_life_days, folder)
+    return model.best_media(settings.as_of + timedelta(days=1), shop.advertising, media)
 
 
 def advertising_uplift(
-    spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    settings: Settings = QUARTER_CLOSE,
+    period_days: int = 30,
 ) -> DataFrame:
-    """The extra net sales that last year's advertising caused, by the segment customers were in before it."""
-    shop = open_sources(spark, input_root)
+    """The extra net sales that all past advertising caused, by the segment customers were in before it."""
+    shop = open_sources(spark, input_root, settings)
     history = _history(shop, settings)
-    last_day = settings.as_of - timedelta(days=RESPONSE_DAYS)
-    days = years_before(last_day, 1) + timedelta(days=1), last_day
-    quiet_days = uplift.quiet_days(history, *days)
-    occasions = with_prior_segment(quiet_days, "day", *days, shop.addresses, shop.transactions, settings)
-    return uplift.estimate(history, materialize(occasions), "customer_segment", _models(spark, output_root) / "uplift")
+    sent = uplift.contacts_by_period(history, settings.as_of - timedelta(days=RESPONSE_DAYS), period_days)
+    first_days = [day for (day,) in sent.select("day").distinct().collect()]
+    panel = uplift.panel(history, sent, period_days)
+    periods = with_prior_segment(panel, "day", first_days, shop.addresses, shop.transactions, settings)
+    return uplift.estimate(history, periods, "customer_segment", _models(spark, output_root) / "uplift")
 
 
 def rfm_clusters(
@@ -96,7 +101,7 @@ def rfm_clusters(
     clusters: int = 6,
 ) -> DataFrame:
     """Buyers in groups learned from recency, frequency and monetary value. Logs each group's size and centre."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     scored = rfm.scored_customers(shop.addresses, shop.transactions, settings)
     buyers = materialize(scored.where(F.col("recency").isNotNull()).select(*ACCOUNT, *AXES.values()))
     model = ClusterModel.fit(buyers, clusters).save(_models(spark, output_root) / "clusters.json")
@@ -107,12 +112,16 @@ def rfm_clusters(
 
 
 def daily_order_forecast(
-    spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    settings: Settings = QUARTER_CLOSE,
+    half_life_days: float = 365,
 ) -> DataFrame:
     """Each country's daily orders over the last year, as forecast a year ago and as they came."""
     cutoff = years_before(settings.as_of, 1)
-    daily = materialize(forecast.daily_orders(open_sources(spark, input_root).transactions))
-    models = replace_table(forecast.fit(daily, cutoff), _models(spark, output_root) / "daily_orders")
+    daily = materialize(forecast.daily_orders(open_sources(spark, input_root, settings).transactions))
+    models = replace_table(forecast.fit(daily, cutoff, half_life_days), _models(spark, output_root) / "daily_orders")
     predicted = forecast.predict(models, daily, cutoff + timedelta(days=1), settings.as_of)
     report("order forecast", forecast.errors(predicted, daily, cutoff))
     return predicted
@@ -122,5 +131,11 @@ def _history(shop: Sources, settings: Settings) -> CustomerHistory:
     return CustomerHistory(shop.addresses, shop.transactions, shop.advertising, settings)
 
 
+def _described_contacts(shop: Sources, history: CustomerHistory) -> DataFrame:
+    """Every contact whose response time is over."""
+    sent = shop.dated(ADVERTISING, last_day=history.settings.as_of - timedelta(days=RESPONSE_DAYS))
+    return materialize(history.describe(contact_outcomes(shop.transactions, sent)))
+
+
 def _models(spark: SparkSession, output_root: str | None) -> SharedPath:
     return output_folder(spark, output_root) / "models"

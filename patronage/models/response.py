@@ -1,64 +1,76 @@
-"""The chance that an advertising contact is followed by an order: whom to contact, and by which medium."""
+"""The chance that an advertising contact is followed by an order: whom to contact, and by which medium.
+
+One regression gives the odds from a customer's past and the season. Every medium then gets an effect of its own
+on those odds, for several kinds of customer. The effects are shrunk towards none, so a rare medium counts as far
+as its few contacts bear it out. All past contacts are learned from, older ones with less weight.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Iterator, Sequence
+from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.advertising.contacts import RESPONSE_DAYS, contacts, is_answered, with_next_order
-from patronage.functions.dates import years_before
 from patronage.models.evaluation import area_under_roc
-from patronage.models.history import HALF_LIVES_DAYS, CustomerHistory, indicators, log_scaled
-from patronage.models.linear import LinearModel
+from patronage.models.history import HALF_LIVES_DAYS, CustomerHistory, fading, indicators, log_scaled
+from patronage.models.linear import LinearModel, logistic
 from patronage.operators.joins import lookup
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT, dated_orders
 from patronage.reporting import log
-from patronage.workspace import materialize
+from patronage.sources.tables import replace_table
+from patronage.workspace import Staging, materialize
 
-TRAINING_YEARS = 2
-# The commonest media get effects of their own. Rare and unseen ones share the model's base rate.
-MAX_MEDIA = 12
-MIN_MEDIUM_SHARE = 0.005
+# A medium has an effect on all customers, and further ones on the older, the offline and the active ones.
+TRAITS = ("anyone", "older", "offline", "active")
+# The precision of the prior on each effect: without evidence, it lies within about half a unit of log odds.
+SHRINKAGE = 4.0
+NEWTON_STEPS = 4
 
 
-def contact_outcomes(transactions: DataFrame, advertising: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The contacts of a range of days as occasions, with whether each was ``answered`` by an order."""
-    sent = contacts(advertising).where(F.col("contact_date").between(first_day, last_day))
-    followed = with_next_order(sent, dated_orders(transactions).where(F.col("order_date") > first_day))
+def contact_outcomes(transactions: DataFrame, advertising: DataFrame) -> DataFrame:
+    """The contacts as occasions, with whether each was ``answered`` by an order."""
+    followed = with_next_order(contacts(advertising), dated_orders(transactions))
     return followed.select(*ACCOUNT, F.col("contact_date").alias("day"), "media_code", is_answered().alias("answered"))
 
 
-def training_days(known_until: date) -> tuple[date, date]:
-    """The first and last day of the contacts to learn from: those whose outcome is known by the given day."""
-    return years_before(known_until, TRAINING_YEARS), known_until - timedelta(days=RESPONSE_DAYS)
-
-
 class ResponseModel:
-    """Responsiveness from a customer's past and the season, plus each medium's effect on such a customer."""
+    """A ``base`` model, and a table with the ``effects`` of every medium, however it is spelled."""
 
-    def __init__(self, history: CustomerHistory, model: LinearModel) -> None:
+    def __init__(self, history: CustomerHistory, base: LinearModel, effects: DataFrame) -> None:
         self.history = history
-        self.media = [name.removeprefix("medium=") for name in model.weights if name.startswith("medium=")]
-        self.probability = model.predict(_features(history, self.media)).alias("response_probability")
+        self.base = base
+        self.effects = effects
 
     @classmethod
-    def train(cls, history: CustomerHistory, examples: DataFrame, path: SharedPath) -> ResponseModel:
+    def train(
+        cls, history: CustomerHistory, examples: DataFrame, today: date, half_life_days: float, folder: SharedPath
+    ) -> ResponseModel:
         """Learn from described ``contact_outcomes`` and store the model."""
-        counts = examples.groupBy(_medium().alias("medium")).count()
-        commonest = counts.orderBy(F.desc("count"), "medium").take(MAX_MEDIA)
-        enough = MIN_MEDIUM_SHARE * sum(row["count"] for row in commonest)
-        features = _features(history, [row.medium for row in commonest if row["count"] >= enough])
-        return cls(history, LinearModel.fit("binomial", examples, features, F.col("answered")).save(path))
+        weight, features = fading("day", today, half_life_days), _features(history)
+        base = LinearModel.fit("binomial", examples, features, F.col("answered"), weight).save(folder / "base.json")
+        with Staging(folder.spark) as stage:
+            inputs = _with_inputs(examples, history, base)
+            rows = stage(inputs.select("medium", "odds", *TRAITS, F.col("answered").cast("int"), weight.alias("weight")))
+            effects = _improved(rows.withColumn("effects", F.lit([0.0] * len(TRAITS))))
+            for _ in range(NEWTON_STEPS - 1):
+                effects = _improved(lookup(rows, stage(effects), ["medium"]))
+            return cls(history, base, replace_table(effects, folder / "media"))
+
+    def score(self, occasions: DataFrame) -> DataFrame:
+        """Add ``response_probability`` to described occasions with a ``media_code``. An unseen one has no effect."""
+        rows = lookup(_with_inputs(occasions, self.history, self.base), self.effects, ["medium"], "left")
+        return rows.select(*occasions.columns, _probability().alias("response_probability"))
 
     def test(self, examples: DataFrame) -> DataFrame:
         """Score later contacts, and log how that compares with knowing each medium's true response rate."""
-        scored = materialize(
-            examples.select(*ACCOUNT, F.col("day").alias("contact_date"), "media_code", "answered", self.probability)
-        )
+        columns = *ACCOUNT, F.col("day").alias("contact_date"), "media_code", "answered", "response_probability"
+        scored = materialize(self.score(examples).select(*columns))
         rates = scored.groupBy("media_code").agg(F.avg(F.col("answered").cast("int")).alias("medium_rate"))
         log.info(
             "response model: area under the ROC curve %.3f, against %.3f for the medium's response rate",
@@ -67,14 +79,21 @@ class ResponseModel:
         )
         return scored
 
-    def best_media(self, day: date, choice: Sequence[str] | None = None) -> DataFrame:
-        """For each consenting customer, the two media of ``choice`` most likely to be answered if sent on the day."""
-        if unknown := set(choice or ()) - set(self.media):
-            raise ValueError(f"too few past contacts to rank {', '.join(sorted(unknown))}")
+    def best_media(self, day: date, advertising: DataFrame, choice: Sequence[str] | None = None) -> DataFrame:
+        """For each consenting customer, the two media most likely to be answered if sent on the day.
+
+        On offer are all media in their country's ``advertising``, or those of ``choice``, in their commonest spelling
+        there. Where there is none, the customer's medium is null.
+        """
+        used = advertising.groupBy("country_code", "media_code").count().dropna()
+        if choice is not None:
+            used = used.where(_medium().isin([code.strip(" ").lower() for code in choice]))
+        spelling = F.min_by("media_code", F.struct(-F.col("count"), "media_code")).alias("media_code")
+        offered = used.groupBy("country_code", _medium()).agg(spelling).select("country_code", "media_code")
         customers = self.history.describe(self.history.everyone_on(day)).where("has_consent")
-        options = customers.withColumn("media_code", F.explode(F.lit(list(choice or self.media))))
+        options = self.score(lookup(customers, offered, ["country_code"], "left"))
         by_chance = Window.partitionBy(*ACCOUNT).orderBy(F.desc("response_probability"), "media_code")
-        ranked = options.select(*ACCOUNT, "media_code", self.probability).withColumns({
+        ranked = options.select(*ACCOUNT, "media_code", "response_probability").withColumns({
             "runner_up": F.lead("media_code").over(by_chance),
             "runner_up_probability": F.lead("response_probability").over(by_chance),
             "place": F.row_number().over(by_chance),
@@ -86,17 +105,43 @@ def _medium() -> Column:
     return F.lower(F.trim("media_code"))
 
 
-def _features(history: CustomerHistory, media: Sequence[str]) -> dict[str, Column]:
-    response_month = F.month(F.date_add("day", RESPONSE_DAYS // 2))
-    by_medium = indicators("medium", media, _medium())
-    traits = {
-        "older": F.col("age_group").isin(*history.settings.age_bins.labels[-2:]).cast("double"),
-        "offline": (F.col("channel_type") == "Offline").cast("double"),
-        "active": log_scaled(f"purchases_{HALF_LIVES_DAYS[1]}"),
-    }
-    fit = {
-        f"{trait} & {medium}": F.when(is_used, value).otherwise(0)
-        for medium, is_used in by_medium.items()
-        for trait, value in traits.items()
-    }
-    return history.features() | indicators("month", range(2, 13), response_month) | by_medium | fit
+def _features(history: CustomerHistory) -> dict[str, Column]:
+    return history.features() | indicators("month", range(2, 13), F.month(F.date_add("day", RESPONSE_DAYS // 2)))
+
+
+def _with_inputs(occasions: DataFrame, history: CustomerHistory, base: LinearModel) -> DataFrame:
+    traits = (
+        F.lit(True),
+        F.col("age_group").isin(*history.settings.age_bins.labels[-2:]),
+        F.col("channel_type") == "Offline",
+        log_scaled(f"purchases_{HALF_LIVES_DAYS[1]}"),
+    )
+    inputs = {name: value.cast("double") for name, value in zip(TRAITS, traits)}
+    return occasions.withColumns({"medium": _medium(), "odds": base.score(_features(history)), **inputs})
+
+
+def _probability() -> Column:
+    effect = sum(F.col(name) * F.col("effects")[place] for place, name in enumerate(TRAITS))
+    return logistic(F.col("odds") + F.zeroifnull(effect))
+
+
+def _improved(rows: DataFrame) -> DataFrame:
+    """Each medium's effects after one step of Newton's method. Spark adds up the slopes and curvatures."""
+    size, shrinkage = len(TRAITS), SHRINKAGE
+    chance, weight = F.col("chance"), F.col("weight")
+    error, doubt = weight * (F.col("answered") - chance), weight * chance * (1 - chance)
+    totals = rows.withColumn("chance", _probability()).groupBy("medium", "effects").agg(
+        F.array(*(F.sum(error * F.col(name)) for name in TRAITS)).alias("slope"),
+        F.array(*(F.sum(doubt * F.col(one) * F.col(other)) for one in TRAITS for other in TRAITS)).alias("curvature"),
+    )
+
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for media in filter(len, batches):
+            effects, slope, curvature = (np.stack(media[name]) for name in ("effects", "slope", "curvature"))
+            matrices = curvature.reshape(-1, size, size) + shrinkage * np.eye(size)
+            moves = np.linalg.solve(matrices, (slope - shrinkage * effects)[:, :, None])[:, :, 0]
+            # A full step overshoots where the base model is far off.
+            moves /= np.maximum(np.abs(moves).max(axis=1, keepdims=True), 1)
+            yield pd.DataFrame({"medium": media["medium"], "effects": list(effects + moves)})
+
+    return totals.mapInPandas(step, "medium string, effects array<double>")

@@ -1,95 +1,99 @@
 """The sales that advertising causes, estimated without a random control group.
 
-Advertising goes mostly to good customers, so comparing the contacted with the rest overstates it. Here, days
-on which advertising reached a customer after at least 30 quiet days are compared with equally quiet days on
-which it did not. Two models correct for who was chosen: one for the chance of being contacted and one for
-the sales to expect without it. The estimate holds if either is right (Bang and Robins, "Doubly Robust
-Estimation in Missing Data and Causal Inference Models", 2005), provided that customers were picked only on
-what the data shows. It covers the 30 days after the contact, follow-up contacts included.
+Advertising goes mostly to good customers, so comparing the contacted with the rest overstates it. Here all of time
+is cut into periods, and every customer has a row for each period in which their country advertised at all. A
+customer's periods are compared only with each other, which removes whatever is lasting about them. Two regressions
+then take out of both the contacts and the sales what the season and the customer's past, earlier contacts included,
+lead one to expect. The effect is the slope between the remainders (Robinson, "Root-N-Consistent Semiparametric
+Regression", 1988). No contact is left out and no row is sampled, weighted or clipped.
+
+The estimate assumes that the timing of contacts depended only on what the data shows. It includes the effect of
+follow-up contacts.
 """
 
 from __future__ import annotations
 
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.advertising.contacts import RESPONSE_DAYS
 from patronage.models.history import HALF_LIVES_DAYS, CustomerHistory, indicators
 from patronage.models.linear import LinearModel
-from patronage.operators.reshape import union_all
+from patronage.operators.joins import lookup
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT
 from patronage.session import concurrently
+from patronage.workspace import Staging, materialize
 
-# Each customer offers one day out of every so many, chosen by a hash, for comparison.
-COMPARISON_INTERVAL_DAYS = 60
-# Limits the weight of a comparison day on which a contact was all but certain.
-MAX_CONTACT_CHANCE = 0.95
 
+def contacts_by_period(history: CustomerHistory, last_day: date, period_days: int) -> DataFrame:
+    """The contacts ``sent`` to each account up to ``last_day``, by the first ``day`` of their period."""
+    periods_back = F.floor(F.datediff(F.lit(last_day), "day") / period_days) + 1
+    first_day = F.date_sub(F.lit(last_day), (periods_back * period_days - 1).cast("int"))
+    contacted = history.activity.where((F.col("contacts") > 0) & (F.col("day") <= last_day))
+    return contacted.groupBy(*ACCOUNT, first_day.alias("day")).agg(F.sum("contacts").alias("sent"))
 
-def quiet_days(history: CustomerHistory, first_day: date, last_day: date) -> DataFrame:
-    """Described occasions after 30 days without advertising: all that were ``contacted``, and comparison days."""
-    interval_starts = F.sequence(F.lit(first_day), F.lit(last_day), F.expr(f"INTERVAL {COMPARISON_INTERVAL_DAYS} DAYS"))
-    offered = history.profiles.select(*ACCOUNT, F.explode(interval_starts).alias("start")).select(
-        *ACCOUNT, F.date_add("start", F.pmod(F.hash(*ACCOUNT, "start"), F.lit(COMPARISON_INTERVAL_DAYS))).alias("day")
-    )
-    days = union_all([history.activity.where(F.col("contacts") > 0), offered])
-    occasions = days.where(F.col("day").between(first_day, last_day)).groupBy(*ACCOUNT, "day").agg(
-        (F.count("contacts") > 0).alias("contacted")
-    )
-    rested = F.col("days_since_contact").isNull() | (F.col("days_since_contact") > RESPONSE_DAYS)
-    return history.describe(occasions, RESPONSE_DAYS).where(rested)
 
+def panel(history: CustomerHistory, sent: DataFrame, period_days: int) -> DataFrame:
+    """Every customer in every period, with their past and their sales until its last day's response time is over."""
+    calendar = sent.groupBy("country_code").agg(F.collect_set("day").alias("days"))
+    everyone = lookup(history.profiles, calendar, ["country_code"]).select(*ACCOUNT, F.explode("days").alias("day"))
+    occasions = everyone.join(sent, [*ACCOUNT, "day"], "left").fillna(0, "sent")
+    return history.describe(occasions, period_days - 1 + RESPONSE_DAYS)
 
-def estimate(history: CustomerHistory, occasions: DataFrame, group: str, model_folder: SharedPath) -> DataFrame:
-    """Per ``group`` of ``quiet_days``: sales after a contact, what they would have been, and the difference."""
-    contacted, net = F.col("contacted"), F.col("later_net").cast("double")
-    features = history.features() | indicators("month", range(2, 13), F.month("day"))
-    # Expected sales are proportional to past ones, not to their logarithm.
-    with_amounts = features | {f"net_{half_life}": F.zeroifnull(f"net_{half_life}") for half_life in HALF_LIVES_DAYS}
-    fits = {
-        "contact_chance": partial(LinearModel.fit, "binomial", occasions, features, contacted),
-        "sales_without_contact": partial(LinearModel.fit, "gaussian", occasions.where(~contacted), with_amounts, net),
-    }
-    chance, expected = (
-        model.save(model_folder / f"{name}.json").predict(with_amounts)
-        for name, model in zip(fits, concurrently(model_folder.spark, fits.values()))
-    )
-    rows = occasions.select(
-        group,
-        contacted,
-        net.alias("net"),
-        (net - expected).alias("excess"),
-        F.least(chance, F.lit(MAX_CONTACT_CHANCE)).alias("chance"),
-    )
-    # Weighting comparison days by their odds of a contact makes them resemble the contacted ones.
-    with_contact = _mean_excess(contacted.cast("double"))
-    without_contact = _mean_excess(F.when(~contacted, F.col("chance") / (1 - F.col("chance"))))
-    uplift = with_contact.mean - without_contact.mean
-    observed = F.avg(F.when(contacted, F.col("net")))
-    return rows.groupBy(group).agg(
-        F.count_if(contacted).alias("contact_days"),
-        F.count_if(~contacted).alias("comparison_days"),
-        observed.alias("net_after_contact"),
-        (observed - F.avg(F.when(~contacted, F.col("net")))).alias("naive_uplift"),
-        uplift.alias("uplift_per_contact"),
-        F.sqrt(F.abs(with_contact.variance + without_contact.variance)).alias("standard_error"),
-        (uplift * F.count_if(contacted)).alias("extra_net_sales"),
-    ).where(F.col("contact_days") > 0)
 
+def estimate(history: CustomerHistory, periods: DataFrame, group: str, model_folder: SharedPath) -> DataFrame:
+    """Per ``group`` of the ``panel``: the net sales that one contact adds, and what a plain comparison would say.
 
-class _Estimate(NamedTuple):
-    mean: Column
-    variance: Column
+    The standard error allows for any dependence among the periods of one customer.
+    """
+    inputs = history.behaviour() | indicators("month", range(2, 13), F.month("day")) | {
+        "registered": F.coalesce(F.col("registration_date") < F.col("day"), F.lit(True)),
+        "registering": F.coalesce(F.datediff("registration_date", "day").between(0, 2 * RESPONSE_DAYS), F.lit(False)),
+        # Expected sales are proportional to past ones, not to their logarithm.
+        **{f"net_{half_life}": F.zeroifnull(f"net_{half_life}") for half_life in HALF_LIVES_DAYS},
+    }
+    outcomes = {"usual_contacts": F.col("sent"), "usual_sales": F.col("later_net")}
+    measured, net = inputs | outcomes, F.col("later_net").cast("double").alias("net")
+    values = periods.select(
+        F.struct(*ACCOUNT).alias("customer"), group, "sent", net,
+        *(value.cast("double").alias(name) for name, value in measured.items()),
+    )
+    within = {name: F.col(name) - F.avg(name).over(Window.partitionBy("customer")) for name in measured}
+    features = {name: F.col(name) for name in inputs}
+    with Staging(periods.sparkSession) as stage:
+        rows = stage(values.withColumns(within))
+        fits = (partial(LinearModel.fit, "gaussian", rows, features, F.col(name)) for name in outcomes)
+        dose, response = (
+            F.col(name) - model.save(model_folder / f"{name}.json").predict(features)
+            for name, model in zip(outcomes, concurrently(model_folder.spark, fits))
+        )
+        return materialize(_slopes(rows.withColumns({"dose": dose, "response": response}), group))
 
 
-def _mean_excess(weight: Column) -> _Estimate:
-    """Aggregates: the weighted mean of ``excess``, and the variance of that mean."""
-    excess, total = F.col("excess"), F.sum(weight)
-    mean = F.try_divide(F.sum(weight * excess), total)
-    squares = F.sum((weight * excess) ** 2) - 2 * mean * F.sum(weight**2 * excess) + mean**2 * F.sum(weight**2)
-    return _Estimate(mean, F.try_divide(squares, total**2))
+def _slopes(rows: DataFrame, group: str) -> DataFrame:
+    sent, net, dose = F.col("sent"), F.col("net"), F.col("dose")
+    totals = {
+        "contacts": sent,
+        "contact_periods": (sent > 0).cast("int"),
+        "comparison_periods": (sent == 0).cast("int"),
+        "net_with": F.when(sent > 0, net),
+        "net_without": F.when(sent == 0, net),
+        "spread": dose**2,
+        "joint": dose * F.col("response"),
+    }
+    per_customer = rows.groupBy(group, "customer").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    spread, joint = F.col("spread"), F.col("joint")
+    uplift = F.try_divide(F.sum(joint), F.sum(spread))
+    scatter = F.sum(joint**2) - 2 * uplift * F.sum(joint * spread) + uplift**2 * F.sum(spread**2)
+    ordinary_net = F.try_divide(F.sum("net_without"), F.sum("comparison_periods")) * F.sum("contact_periods")
+    return per_customer.groupBy(group).agg(
+        *(F.sum(name).alias(name) for name in ("contacts", "contact_periods", "comparison_periods")),
+        F.try_divide(F.sum("net_with") - ordinary_net, F.sum("contacts")).alias("naive_uplift"),
+        uplift.alias("uplift_per_contact"),
+        F.try_divide(F.sqrt(F.abs(scatter)), F.sum(spread)).alias("standard_error"),
+        (uplift * F.sum("contacts")).alias("extra_net_sales"),
+    ).where(F.col("contacts") > 0)

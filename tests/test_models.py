@@ -18,7 +18,6 @@ from patronage.reporting import local_table
 from patronage.settings import QUARTER_CLOSE
 from patronage.sources import open_sources
 from patronage.sources.schemas import ADDRESSES, ADVERTISING, TRANSACTIONS
-from patronage.workspace import materialize
 from tests.awkward_shop import awkward_tables
 from tests.comparison import defined_rows, run_sql
 from tests.shop import ordered, person, rows_of, sale, write_tables
@@ -172,7 +171,23 @@ def test_the_next_medium_follows_a_planted_preference(spark, tmp_path):
             if draw.random() < (0.5 if medium.strip().lower() == favourite else 0.1):
                 tables[TRANSACTIONS].append(sale(number, str(day + timedelta(days=3)), 40, f"O{day}"))
     found = rows_of(queries.next_best_medium(spark, write_tables(tmp_path, tables)), "customer_id", "media_code")
-    assert {int(customer): medium for customer, medium in found} == {n: medium for n, medium in liked.items() if n}
+    spellings = Counter(row["media_code"] for row in tables[ADVERTISING])
+    usual = {"catalog": "catalog", "sms": max(["SMS ", "sms"], key=spellings.get)}
+    assert {int(customer): medium for customer, medium in found} == {n: usual[own] for n, own in liked.items() if n}
+
+
+def test_the_rarest_of_many_media_can_win_and_every_consenting_customer_gets_a_row(spark, tmp_path):
+    draw, tables = Random(10), defaultdict(list)
+    tables[ADDRESSES] = [person(number, marketing_consent="Y") for number in range(500)]
+    tables[ADDRESSES].append(person(1, marketing_consent="Y", country_code="F09"))
+    for contact in range(15_000):
+        number, day = contact % 500, date(2023, 6, 1) - timedelta(days=35 * (contact // 500))
+        medium = "Brief" if contact < 70 else f"medium {draw.randrange(12)}"
+        tables[ADVERTISING].append(person(number, advertising_date=str(day), media_code=medium))
+        if draw.random() < (0.9 if medium == "Brief" else 0.1):
+            tables[TRANSACTIONS].append(sale(number, str(day + timedelta(days=3)), 40, f"O{day}"))
+    found = rows_of(queries.next_best_medium(spark, write_tables(tmp_path, tables)), "country_code", "media_code")
+    assert Counter(found) == {("F01", "Brief"): 500, ("F09", None): 1}
 
 
 def test_uplift_recovers_a_planted_effect_despite_targeting(spark, tmp_path, folder):
@@ -188,8 +203,10 @@ def test_uplift_recovers_a_planted_effect_despite_targeting(spark, tmp_path, fol
                 tables[TRANSACTIONS].append(sale(number, str(day + timedelta(days=25)), effect))
     shop = open_sources(spark, write_tables(tmp_path / "in", tables))
     history = CustomerHistory(shop.addresses, shop.transactions, shop.advertising, QUARTER_CLOSE)
-    occasions = materialize(uplift.quiet_days(history, date(2024, 9, 1), date(2025, 8, 31)))
-    (found,) = uplift.estimate(history, occasions, "country_code", folder).collect()
+    periods = uplift.panel(history, uplift.contacts_by_period(history, date(2025, 8, 31), 30), 30)
+    (found,) = uplift.estimate(history, periods, "country_code", folder).collect()
+    assert found.contacts == sum(row["advertising_date"] <= "2025-08-31" for row in tables[ADVERTISING])
+    assert found.contact_periods + found.comparison_periods == 1500 * 29
     assert found.naive_uplift > 2 * effect
     assert found.uplift_per_contact == pytest.approx(effect, abs=3 * found.standard_error)
     assert found.standard_error < 1.5
@@ -197,4 +214,6 @@ def test_uplift_recovers_a_planted_effect_despite_targeting(spark, tmp_path, fol
 
 def test_uplift_by_segment_on_awkward_tables(spark, awkward):
     found = as_pandas(queries.advertising_uplift(spark, awkward))
-    assert found.customer_segment.is_unique and np.isfinite(found.query("comparison_days > 0").uplift_per_contact).all()
+    assert found.customer_segment.is_unique and np.isfinite(found.uplift_per_contact).all()
+    known = [row for row in defined_rows("contact_outcomes", awkward) if row["contact_date"] <= date(2025, 8, 31)]
+    assert found.contacts.sum() == len(known)
