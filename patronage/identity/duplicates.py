@@ -11,6 +11,7 @@ from patronage.plans.accounts import ACCOUNT, by_account
 from patronage.workspace import materialize
 
 DETAILS = ("first_name", "last_name", "birth_date", "postal_code", "city")
+BLOCK = ["country_code", "birth_date", "postal_code"]
 MAX_NAME_EDITS = 2
 
 
@@ -23,7 +24,10 @@ def persons(addresses: DataFrame) -> DataFrame:
 
 def duplicate_pairs(addresses: DataFrame) -> DataFrame:
     """Pairs of a country's customers with the same birth date and postal code and nearly the same name."""
-    block = ["country_code", "birth_date", "postal_code"]
-    named = materialize(persons(addresses).select(*block, "customer_id", "name"))
-    pairs = near_pairs(named, block, "customer_id", "name", MAX_NAME_EDITS)
+    return pairs_of(materialize(persons(addresses).select(*BLOCK, "customer_id", "name")))
+
+
+def pairs_of(named: DataFrame) -> DataFrame:
+    """The ``duplicate_pairs`` among stored ``persons``."""
+    pairs = near_pairs(named, BLOCK, "customer_id", "name", MAX_NAME_EDITS)
     return pairs.select(*ACCOUNT, "other_customer_id", F.col("distance").alias("name_distance"))

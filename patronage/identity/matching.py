@@ -27,7 +27,7 @@ from patronage.operators.near_matches import near_texts
 from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT
-from patronage.session import concurrently, shuffle_partitions
+from patronage.session import concurrently
 from patronage.workspace import materialize
 
 PAIR = [*ACCOUNT, "other_customer_id"]
@@ -49,13 +49,14 @@ STARTING_CHANCES = {
 COMPARISONS = list(STARTING_CHANCES["same_person"])
 STARTING_WEIGHT_PAIRS = 5
 LEARNING_STEPS = 50
+CUSTOMERS_PER_LOT = 10_000
 
 
 def scored_pairs(addresses: DataFrame, emails: DataFrame, model_path: SharedPath) -> DataFrame:
     """Learn and store a model, and return every candidate pair with its ``match_probability``."""
     real_birth_date = F.nullif("birth_date", F.lit(PLACEHOLDER_BIRTH_DATE))
     tables = (
-        duplicates.persons(addresses).withColumn("birth_date", real_birth_date).select(*ACCOUNT, *DETAILS),
+        duplicates.persons(addresses).withColumn("birth_date", real_birth_date).select(*ACCOUNT, *DETAILS, "name"),
         households.contact_points(addresses, emails),
     )
     persons, contact_points = concurrently(model_path.spark, (partial(materialize, rows) for rows in tables))
@@ -68,9 +69,10 @@ def scored_pairs(addresses: DataFrame, emails: DataFrame, model_path: SharedPath
 
 
 def candidate_pairs(persons: DataFrame, contact_points: DataFrame) -> DataFrame:
-    """The pairs worth comparing. Customers who are alike under a rule are paired with the first of them only.
+    """The pairs worth comparing: all that share an email or phone, and all that the fixed rule finds.
 
-    They share an email or phone; or a birth date or postal code and one name, with the other name near.
+    Also those with the same birth date or postal code, one name equal and the other near. Under that looser rule
+    namesakes can be very many, so the first of them stands for the others and each is paired with that one.
     """
     rules = [
         F.struct(
@@ -90,17 +92,28 @@ def candidate_pairs(persons: DataFrame, contact_points: DataFrame) -> DataFrame:
         .join(firsts, [*block, "text"])
         .join(other_firsts, [*block, "other_text"])
     )
-    found = union_all([lookup(members, firsts, [*block, "text"]), near, contact_points])
-    ends = "customer_id", "first_holder"
+    alike = union_all([lookup(members, firsts, [*block, "text"]), near])
+    found = union_all([
+        alike.withColumnRenamed("first_holder", "other_customer_id"),
+        _fellow_holders(contact_points),
+        duplicates.pairs_of(persons),
+    ])
+    ends = "customer_id", "other_customer_id"
     ordered = found.select(
         "country_code", F.least(*ends).alias("customer_id"), F.greatest(*ends).alias("other_customer_id")
     )
     return ordered.where(F.col("customer_id") != F.col("other_customer_id")).distinct()
 
 
+def _fellow_holders(contact_points: DataFrame) -> DataFrame:
+    """Each two holders of a contact point, of whom there are at most ``MAX_HOLDERS``."""
+    held = contact_points.select(*CONTACT_POINT, "customer_id")
+    return held.join(held.withColumnRenamed("customer_id", "other_customer_id"), CONTACT_POINT)
+
+
 def random_pairs(persons: DataFrame) -> DataFrame:
     """About one pair per customer: neighbours in an order given by a hash, within evenly sized lots."""
-    lots = shuffle_partitions(persons.sparkSession)
+    lots = persons.count() // CUSTOMERS_PER_LOT + 1
     lot = F.pmod(F.hash("customer_id"), F.lit(lots))
     shuffled = Window.partitionBy("country_code", lot).orderBy(F.xxhash64("customer_id"))
     return persons.select(*ACCOUNT, F.lead("customer_id").over(shuffled).alias("other_customer_id")).dropna()
@@ -109,10 +122,9 @@ def random_pairs(persons: DataFrame) -> DataFrame:
 def compare(pairs: DataFrame, persons: DataFrame, contact_points: DataFrame) -> DataFrame:
     """Each pair's level of agreement in every comparison."""
     other_account = ["country_code", "other_customer_id"]
-    shared = contact_points.select(*CONTACT_POINT, "customer_id")
-    # A contact point has at most MAX_HOLDERS holders, whereas one customer may hold any number of them.
-    in_common = shared.join(shared.withColumnRenamed("customer_id", "other_customer_id"), CONTACT_POINT)
-    kinds = in_common.groupBy(*PAIR).agg(F.count_distinct(F.col("contact_point").contains("@")).alias("shared_kinds"))
+    kinds = _fellow_holders(contact_points).groupBy(*PAIR).agg(
+        F.count_distinct(F.col("contact_point").contains("@")).alias("shared_kinds")
+    )
     details = persons.select(*ACCOUNT, F.struct(*DETAILS).alias("one"))
     others = details.withColumnsRenamed({"customer_id": "other_customer_id", "one": "other"})
     rows = lookup(lookup(pairs.join(kinds, PAIR, "left"), details, ACCOUNT), others, other_account)

@@ -112,3 +112,31 @@ def test_learned_matching_gives_probabilities_on_awkward_tables(spark, awkward):
         0 <= chance <= 1
         for (chance,) in rows_of(queries.learned_customer_matching(spark, awkward), "match_probability")
     )
+
+
+def test_the_right_two_of_a_household_of_three_are_merged(spark, tmp_path):
+    home = {"postal_code": "53111", "city": "Bonn", "phone": "0228 5550100"}
+    addresses = [
+        person(1, first_name="Klaus", last_name="Schneider", birth_date="1958-02-11", **home),
+        person(2, first_name="Katharina", last_name="Schneider", birth_date="1961-07-30", **home),
+        person(3, first_name="Katarina", last_name="Schneidr", birth_date="1961-07-30", **home),
+    ]
+    for number in range(10, 99):
+        details = {"first_name": str(number) * 3, "last_name": str(number) * 4, "postal_code": str(number)}
+        addresses.append(person(number, birth_date=str(date(1930, 1, 1) + timedelta(days=211 * number)), **details))
+    pairs = queries.learned_customer_matching(spark, write_tables(tmp_path, {ADDRESSES: addresses}))
+    one, two, three = map(padded, (1, 2, 3))
+    assert rows_of(pairs, "customer_id", "other_customer_id", "merged_id") == [
+        (one, two, None), (one, three, None), (two, three, two)
+    ]
+
+
+def test_fixed_rule_pairs_are_scored_whatever_the_partitions(spark, small, configure):
+    scores = []
+    for partitions in (4, 7):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        scores.append({row[:3]: row[3] for row in rows_of(queries.learned_customer_matching(spark, small))})
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+    unborn = {row["customer_id"] for row in defined_rows("typed_addresses", small) if row["birth_date"] == date(1900, 1, 1)}
+    fixed = {row[:3] for row in rows_of(queries.duplicate_customer_pairs(spark, small)) if row[1] not in unborn}
+    assert fixed and fixed <= scores[0].keys()
