@@ -11,15 +11,17 @@ from patronage.operators.reshape import stack
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT
 from patronage.session import concurrently
-from patronage.sources.deliveries import OK, check_files, raw_records
+from patronage.sources.deliveries import OK, check_files, raw_fields
 from patronage.sources.schemas import SOURCE_COLUMNS, typed
-from patronage.sources.tables import BY_COUNTRY, COMMIT, AppendTable
+from patronage.sources.tables import BY_COUNTRY, AppendTable
+from patronage.workspace import materialize, materialized
 
 
 class FileLoader:
     """A load first enters its files in a ledger and then writes every table under the entry's number.
 
-    A load that was stopped is completed from its ledger entry before the next one begins.
+    A load that was stopped is completed from its ledger entry before the next one begins. The files' bytes are
+    read twice: once to check them and once to parse all sources together.
     """
 
     def __init__(self, folder: SharedPath) -> None:
@@ -32,15 +34,19 @@ class FileLoader:
         new_files = files
         if entries := self.ledger.commits():
             if any(entries[-1] not in table.commits() for table in (self.quarantine, *self.tables.values())):
-                if not self.ledger.read(entries[-1:]).join(files, "file_id", "left_anti").isEmpty():
+                stopped = self.ledger.read(entries[-1:])
+                if not stopped.join(files, "file_id", "left_anti").isEmpty():
                     raise ValueError(f"load {entries[-1]} was stopped and some of its files are gone")
-                self._write_tables(files, entries[-1])
-            new_files = files.join(self.ledger.read(), "file_id", "left_anti")
-            if new_files.isEmpty():
+                self._write_tables(_only(files, stopped), entries[-1])
+            new_ids = files.select("file_id").join(self.ledger.read(), "file_id", "left_anti")
+            if new_ids.isEmpty():
                 return
+            new_files = _only(files, new_ids)
         entry = self.ledger.next_commit()
-        self.ledger.append(check_files(new_files), entry)
-        self._write_tables(files, entry)
+        checked = check_files(new_files.withColumn("rejected_bytes", F.col("file_bytes")))
+        kept = F.when(F.col("status") != OK, F.col("rejected_bytes"))
+        self.ledger.append(checked.withColumn("rejected_bytes", kept), entry)
+        self._write_tables(new_files, entry)
 
     def summary(self) -> DataFrame:
         """Per source and country: files loaded and rejected, and the stored records, null ids and accounts."""
@@ -58,11 +64,19 @@ class FileLoader:
         return files.join(records, keys, "left").fillna(0)
 
     def _write_tables(self, files: DataFrame, entry: int) -> None:
-        entered = self.ledger.read([entry]).drop(COMMIT)
-        rejected = entered.where(F.col("status") != OK)
-        reasons = rejected.select("file_id", F.col("status").alias("reason"), "missing_columns")
-        writes = [partial(self.quarantine.append, files.join(reasons, "file_id"), entry)]
-        own_files = files.join(entered, "file_id", "left_semi")
-        for name, table in self.tables.items():
-            writes.append(partial(table.append, typed(raw_records(own_files, name)), entry))
-        concurrently(files.sparkSession, writes)
+        rejected = self.ledger.read([entry]).where(F.col("status") != OK)
+        quarantined = rejected.withColumnsRenamed({"rejected_bytes": "file_bytes", "status": "reason"})
+        with materialized(raw_fields(files, SOURCE_COLUMNS), files.sparkSession) as records:
+            origin = records.columns[: records.columns.index("source_table")]
+            writes = [partial(self.quarantine.append, quarantined.select(*files.columns, "reason", "missing_columns"), entry)]
+            for name, table in self.tables.items():
+                own = records.where(F.col("source_table") == name).select(*origin, "country_code", *SOURCE_COLUMNS[name])
+                writes.append(partial(table.append, typed(own), entry))
+            concurrently(files.sparkSession, writes)
+
+
+def _only(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The files with the chosen ids. These are mostly one unbroken range, which the scan finds without a join."""
+    in_range = files.where(F.col("file_id").between(*chosen.agg(F.min("file_id"), F.max("file_id")).first()))
+    others = in_range.select("file_id").join(chosen, "file_id", "left_anti")
+    return in_range if others.isEmpty() else in_range.join(materialize(others), "file_id", "left_anti")
