@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.dates import month_end
+from patronage.functions.dates import OLDER_PERIOD_YEARS, month_end, period_start
 from patronage.maintenance.customer_master import CustomerMaster
+from patronage.maintenance.erasure import SourceStore
 from patronage.maintenance.file_loader import FileLoader
 from patronage.maintenance.group_register import GroupRegister
 from patronage.maintenance.invoice_history import InvoiceHistory
 from patronage.maintenance.segment_refresh import SegmentTable
+from patronage.operators.reshape import stack
 from patronage.plans import rfm
+from patronage.plans.accounts import ACCOUNT
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import open_sources
 from patronage.sources.deliveries import inbound_files, read_delivered
-from patronage.sources.schemas import ADDRESSES, TRANSACTIONS, typed
+from patronage.sources.schemas import ADDRESSES, TRANSACTIONS
 from patronage.workspace import materialize, output_folder
 
 
@@ -48,7 +51,7 @@ def upsert_customer_groups(
     spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
 ) -> DataFrame:
     """Refresh the stored customer groups with the computed ones, and show who changed."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     register = GroupRegister(output_folder(spark, output_root) / "group_register")
     register.create(shop.groups)
     return register.refresh(rfm.computed_groups(rfm.scored_customers(shop.addresses, shop.transactions, settings)))
@@ -62,12 +65,25 @@ def incremental_rfm_refresh(
     months: int = 3,
 ) -> DataFrame:
     """Build the segment table ``months`` back and refresh it month by month up to the as-of date."""
-    shop = open_sources(spark, input_root)
-    raw = shop.raw(TRANSACTIONS)
+    shop = open_sources(spark, input_root, settings)
     table = SegmentTable(output_folder(spark, output_root) / "segment_table")
     for as_of in [*(month_end(settings.as_of, -back) for back in range(months, 0, -1)), settings.as_of]:
-        last = table.as_of() or date.min
-        # Dates sort as text, and a filter on the text reaches the scan and skips other months' row groups.
-        new = raw.where((raw.transaction_date > last.isoformat()) & (raw.transaction_date <= as_of.isoformat()))
-        table.refresh(shop.addresses, typed(new), replace(settings, as_of=as_of))
+        new = shop.dated(TRANSACTIONS, (table.as_of() or date.min) + timedelta(days=1), as_of)
+        table.refresh(shop.addresses, new, replace(settings, as_of=as_of))
     return table.read()
+
+
+def erase_dormant_customers(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    settings: Settings = QUARTER_CLOSE,
+    limit: date | None = None,
+) -> DataFrame:
+    """Store the sources, erase the accounts that were last active before ``limit``, and return the rows left.
+
+    The limit defaults to the start of the five years that scoring looks at. The input is never changed.
+    """
+    store = SourceStore(output_folder(spark, output_root) / "sources", settings)
+    store.purge(open_sources(spark, input_root, settings), limit or period_start(settings.as_of, OLDER_PERIOD_YEARS))
+    return stack(store.read().typed_tables(), "source_table").select("source_table", "row_seq", *ACCOUNT, "net_amount")
