@@ -12,11 +12,11 @@ from patronage.functions.aggregates import first_known
 from patronage.functions.dates import RECENT_PERIOD_YEARS, half_year_ends, period_start, years_before
 from patronage.plans import customers, rfm
 from patronage.plans.accounts import by_account
-from patronage.reports import audiences, retention, sales, segment_changes, segments
+from patronage.reports import audiences, retention, sales, segment_changes, segments, star_schema
 from patronage.settings import MARKETING_SOURCES, QUARTER_CLOSE, Settings, SourceRule
 from patronage.sources import open_sources
 from patronage.sources.exports import ExportFolder
-from patronage.sources.schemas import ADDRESSES
+from patronage.sources.schemas import ADDRESSES, TRANSACTIONS
 from patronage.sources.tables import BY_COUNTRY, replace_table
 from patronage.workspace import materialize, output_folder
 
@@ -41,15 +41,29 @@ def segment_history(
     half_years: int = 10,
 ) -> DataFrame:
     """Store and return every customer's segment at the last half-year ends, as spans of validity."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     dates = half_year_ends(settings.as_of + timedelta(days=1), half_years)
     spans = segment_changes.history(shop.addresses, shop.transactions, dates, settings)
     return replace_table(spans, output_folder(spark, output_root) / "segment_history", BY_COUNTRY)
 
 
+def dashboard_star_schema(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    settings: Settings = QUARTER_CLOSE,
+    half_years: int = 10,
+) -> DataFrame:
+    """Publish order facts with their dimensions, and return each with its customer's segment at the time."""
+    shop, target = open_sources(spark, input_root, settings), output_folder(spark, output_root) / "sales_star"
+    dates = half_year_ends(settings.as_of + timedelta(days=1), half_years)
+    star_schema.publish_star(shop.addresses, shop.transactions, dates, settings, target)
+    return star_schema.read_star(target)
+
+
 def segment_migration(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """How customers moved between segments over the last year, and what they spent meanwhile."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return segment_changes.migration(shop.addresses, shop.transactions, years_before(settings.as_of, 1), settings)
 
 
@@ -80,7 +94,7 @@ def top_customers(
     spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE, limit: int = 20
 ) -> DataFrame:
     """The most valuable customers of each segment in each country, for account managers."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     named = by_account(shop.addresses).agg(first_known("last_name"), first_known("city"))
     scored = rfm.with_scores(rfm.with_metrics(named, shop.transactions, settings.as_of), settings)
     return segments.most_valuable(scored, limit).select(
@@ -102,7 +116,7 @@ def winback_audience(
     rest_days: int = 30,
 ) -> DataFrame:
     """Export and return the mailing list for winning back valuable customers who stopped buying."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     rest_since = settings.as_of - timedelta(days=rest_days - 1)
     tables = shop.addresses, shop.transactions, shop.emails, shop.advertising, shop.preferences
     audience = materialize(audiences.mailing_list(*tables, settings, target_segments, rest_since))
@@ -122,7 +136,7 @@ def pseudonymized_export(
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"pass a secret or set {SECRET_VARIABLE}")
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     rows = materialize(audiences.pseudonymous_customers(shop.addresses, shop.transactions, settings, secret))
     ExportFolder(output_folder(spark, output_root)).write(rows, audiences.PSEUDONYMOUS_EXPORT)
     return rows
@@ -130,7 +144,7 @@ def pseudonymized_export(
 
 def sales_summary(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The rows, customers and net sales of each country's customer analysis."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return customers.sales_summary(customers.analysis(shop.addresses, shop.transactions, shop.advertising, settings))
 
 
@@ -138,7 +152,7 @@ def sales_cube(
     spark: SparkSession, input_root: str, output_root: str | None = None, settings: Settings = QUARTER_CLOSE
 ) -> DataFrame:
     """Store and return sales by country, year, channel and age group, with all subtotals."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     cells = sales.cube(shop.addresses, shop.transactions, settings)
     return replace_table(cells, output_folder(spark, output_root) / "sales_cube")
 
@@ -155,29 +169,30 @@ def acquisition_source_value(
     source_rules: Sequence[SourceRule] = MARKETING_SOURCES,
 ) -> DataFrame:
     """Acquisition sources compared by conversion, lifetime value and first-year value."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return sales.by_acquisition_source(shop.addresses, shop.transactions, source_rules, settings.as_of)
 
 
 def cohort_retention(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """For each month's first-time buyers, how many order again in each later month and what they spend."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return retention.cohorts(shop.addresses, shop.transactions, settings.as_of)
 
 
 def rolling_active_customers(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """The active customer base on every day of the recent period, at each recency threshold."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     first_day, horizons = period_start(settings.as_of, RECENT_PERIOD_YEARS), settings.recency_bins.edges
-    return retention.active_customers(shop.addresses, shop.transactions, first_day, settings.as_of, horizons)
+    sales = shop.dated(TRANSACTIONS, first_day - timedelta(days=max(horizons)), settings.as_of)
+    return retention.active_customers(shop.addresses, sales, first_day, settings.as_of, horizons)
 
 
 def repurchase_survival(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """How soon each source's first-time buyers order again, allowing for those who have not had the time."""
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return retention.repurchase_shares(shop.addresses, shop.transactions, settings.recency_bins.edges, settings)
 
 
 def _scored_customers(spark: SparkSession, input_root: str, settings: Settings) -> DataFrame:
-    shop = open_sources(spark, input_root)
+    shop = open_sources(spark, input_root, settings)
     return rfm.scored_customers(shop.addresses, shop.transactions, settings)
