@@ -1,6 +1,6 @@
 """A quality classifier that needs no bad examples: positive-unlabelled learning.
 
-1. A first model learns to tell trusted documents from the corpus at large.
+1. A first model learns to tell trusted documents from the corpus at large, on each half of the rows for the other.
 2. Among the documents that it ranks highest nearly all are good. The corpus's share up there, over the trusted
    documents' share, estimates the class prior (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
 3. The risk on bad documents is the corpus's risk less the prior times that of the trusted ones. The final model
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import to_lists
@@ -32,6 +32,8 @@ from patronage.workspace import Staging
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.05, 1e-4
 _SCORE_BINS = 1000
 _LOTS = 1 << 40
+# With 90% confidence, two shares of n rows are both within this over the root of n of the truth, at every score.
+_DOUBT = 1.36
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,10 @@ def train_quality(documents: DataFrame, trusted: DataFrame, sample_rows: int = 2
         n_all, n_trusted = rows.agg(F.count("*"), F.count("trusted")).first()
         if not n_trusted:
             return QualityModel(np.zeros(len(SIGNALS)), np.inf, 1.0)
-        positive, unlabelled = _sample(rows.where("trusted"), n_trusted, sample_rows), _sample(rows, n_all, sample_rows)
-        prior = _class_prior(rows, *_fit(positive, unlabelled, _telling_apart))
-    return QualityModel(*_fit(positive, unlabelled, _non_negative_risk(prior)), prior)
+        positive = _sample(rows.where("trusted"), n_trusted, sample_rows)
+        unlabelled = _sample(rows, n_all, sample_rows)
+        prior = _class_prior(rows, _cross_fitted_margin(positive, unlabelled))
+    return QualityModel(*_fit(np.concatenate(positive), np.concatenate(unlabelled), _non_negative_risk(prior)), prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -81,9 +84,12 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _sample(rows: DataFrame, count: int, at_most: int) -> np.ndarray:
-    likely = rows.where(F.col("lot") < _LOTS * min(1.0, 1.5 * at_most / count + 50 / count))
-    return matrix_of(likely.orderBy("lot", "signals").limit(at_most).toArrow()["signals"].combine_chunks())
+def _sample(rows: DataFrame, count: int, at_most: int) -> list[np.ndarray]:
+    """The signals of the rows with the lowest lots: those with an even lot, and those with an odd one."""
+    likely = rows.where(F.col("lot") < _LOTS * min(1.0, (1.5 * at_most + 50) / count))
+    drawn = likely.orderBy("lot", "signals").limit(at_most).toArrow()
+    signals = matrix_of(drawn["signals"].combine_chunks())
+    return [signals[drawn["lot"].to_numpy() % 2 == half] for half in (0, 1)]
 
 
 # From the scores of the positive and the unlabelled rows to the slope of a risk at the margin of each.
@@ -122,12 +128,22 @@ def _fit(positive: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes) -> tuple
     return weights[:-1] / scale, float(weights[-1] - centre / scale @ weights[:-1])
 
 
-def _class_prior(rows: DataFrame, weights: np.ndarray, bias: float) -> float:
-    """The ratio of the two shares above the score at which its upper confidence bound is lowest."""
-    margin = sum((F.col("signals")[place] * float(weight) for place, weight in enumerate(weights)), F.lit(bias))
+def _cross_fitted_margin(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> Column:
+    """How trustworthy a row looks to a model of the other half. Its own would favour the trusted rows that it saw."""
+    if not all(map(len, positive + unlabelled)):
+        return F.lit(0.0)
+    even, odd = (
+        sum((F.col("signals")[place] * float(weight) for place, weight in enumerate(weights)), F.lit(bias))
+        for weights, bias in (_fit(*half, _telling_apart) for half in zip(positive, unlabelled))
+    )
+    return F.when(F.col("lot") % 2 == 0, odd).otherwise(even)
+
+
+def _class_prior(rows: DataFrame, margin: Column) -> float:
+    """The ratio of the two shares above the margin at which its upper confidence bound is lowest."""
     bins = rows.groupBy(F.floor(_SCORE_BINS / (1 + F.exp(-margin))).alias("bin")).agg(F.count("*"), F.count("trusted"))
     _, everyone, trusted = np.array(sorted(bins.collect(), reverse=True), float).cumsum(axis=0).T
-    doubt = 0.5 * (everyone[-1] ** -0.5 + trusted[-1] ** -0.5)
+    doubt = _DOUBT * (everyone[-1] ** -0.5 + trusted[-1] ** -0.5)
     everyone, trusted = everyone[trusted > 0] / everyone[-1], trusted[trusted > 0] / trusted[-1]
     best = np.argmin((everyone + doubt) / trusted)
     return float(everyone[best] / trusted[best])

@@ -17,8 +17,8 @@ def corpus(seed, count):
         lambda own: " ".join(f"{word.upper()} {chance.randint(0, 9999)}" for word in own),
         lambda own: " ".join(own[:3] * (len(own) // 3)),
     ]
-    sizes = [chance.randint(20, 300) for _ in range(count)]
-    return [(n, junk[n % 10](words(chance, size)) if n % 10 < 3 else prose(chance, size)) for n, size in enumerate(sizes)]
+    sizes = enumerate(chance.choices(range(20, 300), k=count))
+    return [(n, junk[n % 10](words(chance, size)) if n % 10 < 3 else prose(chance, size)) for n, size in sizes]
 
 
 def train(spark, rows):
