@@ -1,6 +1,6 @@
 """Undoing the disguises of addresses and numbers without losing track of where each character came from.
 
-A transducer rewrites matches of a pattern and records its edits. Three run in turn: look-alike characters, spelled
+A transducer rewrites matches of a pattern and records its edits. They run in turn: look-alike characters, spelled
 digits, and words or entities in place of ``@``, ``.``, ``+`` and ``-``. A span of the final text is taken back
 through the edits of each to the characters of the source.
 """
@@ -112,27 +112,38 @@ def _marked(names: str) -> str:
 
 
 _LABEL = "[a-z0-9-]{1,63}+"
-_HIDDEN_DOT = _marked(rf"{_DOT}|\.") + rf"|&#46;|&period;|(?<=[a-z0-9]) dot (?=[a-z0-9])|(?<=[0-9]) (?:{_DOT}) (?=[0-9])"
-_HIDDEN_DOT += rf"|(?<=[a-z0-9]) (?:{_DOT}) (?=(?:com|org|net|de|fr|es|ch)\b)"
-# A bare "at" is an everyday word. It counts before a disguised domain, or between a mailbox-like name and a domain.
-_BARE_AT = (
-    rf" (?:{_AT}|@) (?=(?:{_LABEL}\.){{0,4}}{_LABEL}(?:{_HIDDEN_DOT})[a-z])"
-    rf"|(?: @ |(?:(?<=[a-z._][0-9])|(?<=[a-z._][0-9]{{2}})) (?:{_AT}) )(?=(?:{_LABEL}\.){{1,4}}[a-z]{{2,24}}\b(?![.\w]*@))"
-)
+_HIDDEN_DOT = "|".join([
+    _marked(rf"{_DOT}|\."),
+    "&#46;|&period;",
+    "(?<=[a-z0-9]) dot (?=[a-z0-9])",
+    f"(?<=[0-9]) (?:{_DOT}) (?=[0-9])",
+    rf"(?<=[a-z0-9]) (?:{_DOT}) (?=(?:com|org|net|de|fr|es|ch)\b)",
+])
+_HIDDEN_DOMAIN = rf"(?:{_LABEL}\.){{0,4}}{_LABEL}(?:{_HIDDEN_DOT})[a-z]"
+_PLAIN_DOMAIN = rf"(?:{_LABEL}\.){{1,4}}[a-z]{{2,24}}\b(?![.\w]{{0,64}}@)"
 _SIGNS = {
-    "@": _marked(f"{_AT}|@") + f"|&#64;|&commat;|%40|{_BARE_AT}",
+    "@": _marked(f"{_AT}|@") + f"|&#64;|&commat;|%40| (?:{_AT}|@) (?={_HIDDEN_DOMAIN})| @ (?={_PLAIN_DOMAIN})",
     ".": _HIDDEN_DOT,
     "+": rf"\b(?:{_PLUS}) ?(?=[0-9])",
     "-": rf"(?<=[0-9]) (?:{_DASH}) (?=[0-9])",
 }
+_MAILBOX_END = re.compile(r"[a-z](?:[._][a-z0-9]+|[0-9]+)\Z", re.I | re.A)
+
+
+def _bare_at(match: re.Match[str]) -> str:
+    """Before a plain domain "at" is an everyday word, unless it follows a name such as ``ann.lee`` or ``ann7``."""
+    return "@" if _MAILBOX_END.search(match.string, max(match.start() - 64, 0), match.start()) else match[0]
+
 
 TRANSDUCERS = (
     Transducer(re.compile(r"[^\x00-\x7F\xC0-\xFF]"), lambda match: _plain(match[0])),
     Transducer(re.compile(rf"\b(?:{_DIGIT})\b", re.I), lambda match: _DIGITS.get(match[0].lower(), match[0])),
     Transducer(
-        re.compile("|".join(f"({forms})" for forms in _SIGNS.values()), re.I | re.A),
+        # Looking at the first character alone spares most places the trial of every form.
+        re.compile(r"(?=[ \[({<_&%p-])(?:" + "|".join(f"({forms})" for forms in _SIGNS.values()) + ")", re.I | re.A),
         lambda match: list(_SIGNS)[match.lastindex - 1],
     ),
+    Transducer(re.compile(f" (?:{_AT}) (?={_PLAIN_DOMAIN})", re.I | re.A), _bare_at),
 )
 
 

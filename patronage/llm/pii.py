@@ -8,7 +8,7 @@ without any digit, sign or disguise pass untouched.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from operator import itemgetter
 from string import ascii_letters, digits
@@ -27,6 +27,7 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _UNBROKEN_CARD = re.compile(r"[0-9]{13,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_LONE_WORD = re.compile(r"[. -]+[^\W\d]+|[^\W\d]+[ -]")
 _NO_DIGIT = re.compile(r"[^0-9]")
 # The sum of the digits of twice each digit, for the Luhn check.
 _DOUBLED = str.maketrans("0123456789", "0246813579")
@@ -77,14 +78,25 @@ def identifiers(text: str) -> list[Span]:
         spans += [Span(kind, start, end, False) for start, end in plain]
         for found in detect(revealed.text) if revealed.text != text else ():
             start, end = revealed.source_span(*found)
-            before = bisect_right(plain, start, key=itemgetter(0))
-            # One spelled digit over and over is a stutter, even where it happens to pass the Luhn check.
-            stutter = len(set(revealed.text[slice(*found)]) - set(" -")) == 1
-            if not stutter and not (before and plain[before - 1][1] >= end):
+            if not _is_stutter(revealed.text[slice(*found)]) and not _restates(text, start, end, plain):
                 spans.append(Span(kind, start, end, True))
     return sorted(spans, key=itemgetter(1))
 
 
+def _is_stutter(number: str) -> bool:
+    """One spelled digit over and over is no card, even where it happens to pass the Luhn check."""
+    return len(set(number) - set(" -")) == 1
+
+
+def _restates(text: str, start: int, end: int, plain: list[tuple[int, int]]) -> bool:
+    """Whether the span is a plain one, at most with a single neighbouring word, such as "one", read as a digit."""
+    before = bisect_left(plain, end, key=itemgetter(0))
+    if not before or plain[before - 1][1] <= start:
+        return False
+    beyond = text[start : plain[before - 1][0]] + text[plain[before - 1][1] : end]
+    return not beyond or " " in beyond and bool(_LONE_WORD.fullmatch(beyond))
+
+
 def _suspects(texts: pa.Array) -> list[str | None]:
     suspicious = pc.match_substring_regex(texts, SUSPICIOUS).to_pylist()
     return [texts[place].as_py() if hit else None for place, hit in enumerate(suspicious)]

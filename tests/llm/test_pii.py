@@ -18,7 +18,10 @@ DISGUISED = [
     ("email", "ann(AT)mail.example(.)org"),
     ("email", "ann dot lee at example dot co dot uk"),
     ("email", "ann.55 at mail4.example.com"),
+    ("email", "ann.lee at example.com"),
     ("email", "ann @ example.com"),
+    ("email", "ann@example.соm"),
+    ("phone", "+49 30 5550 12 three four"),
     ("email", "ann_at_example_dot_com"),
     ("email", "ana arroba ejemplo punto es"),
     ("email", "ann&#64;example.com"),
@@ -83,6 +86,10 @@ def test_clean_text_is_left_alone(text):
     assert identifiers(text) == []
 
 
+def test_a_number_word_beside_a_whole_number_is_no_part_of_it():
+    assert identifiers("+1 (017) 555-0100. One more") == [("phone", 0, 17, False)]
+
+
 def test_offsets_survive_every_transducer():
     revealed = reveal("ﬃ​ seven [dot] x")
     assert revealed.text == "ffi 7.x"
