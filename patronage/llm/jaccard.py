@@ -128,8 +128,8 @@ def _links(documents: DataFrame, signed: DataFrame, similarity: Similarity) -> D
         digits = F.lpad((F.col("doc_id").cast("decimal(20)") + _ID_OFFSET).cast("string"), _ID_DIGITS, "0")
         named = F.concat(F.coalesce(digits, F.lit("9" * _ID_DIGITS)).cast("binary"), "node")
         found = stage.keep(stage(_verify(texts.join(_visits(blocks), "node").withColumn("node", named), similarity)))
-    class_id = F.substring("root", 1, _ID_DIGITS).cast("string").cast("decimal(20)") - _ID_OFFSET
-    followers = global_roots(found).select("node", class_id.try_cast("long").alias("class_id"), F.lit(True).alias("follows"))
+    class_id = (F.substring("root", 1, _ID_DIGITS).cast("string").cast("decimal(20)") - _ID_OFFSET).try_cast("long")
+    followers = global_roots(found).select("node", class_id.alias("class_id"), F.lit(True).alias("follows"))
     return union_all([found.drop("root"), followers]).withColumn("node", F.substr("node", F.lit(_ID_DIGITS + 1)))
 
 
@@ -139,7 +139,9 @@ def _candidates(signed: DataFrame) -> DataFrame:
     lot = F.xxhash64("node")
     buckets = entries.groupBy("bucket").agg(F.min(lot).alias("centre"), F.max(lot).alias("last"))
     shared = lookup(entries, buckets.where(F.col("centre") != F.col("last")), ["bucket"])
-    return shared.groupBy("node", "ngrams").agg(F.min("centre").alias("centre"), F.collect_set("bucket").alias("buckets"))
+    return shared.groupBy("node", "ngrams").agg(
+        F.min("centre").alias("centre"), F.collect_set("bucket").alias("buckets")
+    )
 
 
 def _blocks(candidates: DataFrame, block_ngrams: int) -> DataFrame:

@@ -124,7 +124,8 @@ def _schedule(sized: DataFrame, targets: DataFrame, words: float, epochs: int, s
 
     # Lots are spread evenly, so their leading bits cut each queue into equal ranges without a sample.
     bits = shuffle_partitions(sized.sparkSession).bit_length()
-    ranged = shuffled.withColumn("_range", F.shiftleft(F.col("epoch").cast("long"), bits) + F.shiftright("lot", 64 - bits))
+    part = F.shiftleft(F.col("epoch").cast("long"), bits) + F.shiftright("lot", 64 - bits)
+    ranged = shuffled.withColumn("_range", part)
     queued = with_preceding_in_ranges(ranged, ["queue"], ["lot", "item"], ahead=words_before)
     timed = lookup(queued, targets.where(F.col("target") > 0), ["queue"]).select(
         "queue", "item", "epoch", "size", ((F.col("ahead") + F.col("size")) / F.col("target")).alias("finish")

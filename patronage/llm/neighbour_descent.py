@@ -124,7 +124,8 @@ def _descend(nodes: DataFrame, descent: Descent, stage: Staging) -> tuple[DataFr
 
 def _hosts(descent: Descent, number: int) -> Column:
     """A node itself and the sample of its neighbours at which it meets others in this pass."""
-    drawn = F.transform("neighbours", lambda node: F.struct(F.xxhash64(F.lit([descent.seed, number]), node), node.alias("id")))
+    salt = F.lit([descent.seed, number])
+    drawn = F.transform("neighbours", lambda node: F.struct(F.xxhash64(salt, node), node.alias("id")))
     return F.array_append(F.slice(F.sort_array(drawn), 1, descent.sampled)["id"], F.col("node"))
 
 
@@ -193,7 +194,8 @@ def _merge(lists: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _merge_lists(batch: pa.RecordBatch, groups: np.ndarray, descent: Descent) -> Columns:
-    (others, offsets), (near, _), (weights, _) = (from_lists(batch[name]) for name in ("neighbours", "cosines", "weights"))
+    others, offsets = from_lists(batch["neighbours"])
+    near, weights = (batch[name].flatten().to_numpy() for name in ("cosines", "weights"))
     owner = owners(offsets[groups])
     order = np.lexsort([-near, others, owner])
     order = order[run_offsets(owner[order], others[order])[:-1]]

@@ -12,8 +12,12 @@ from patronage.llm.arrays import owners, sums
 from patronage.llm.batches import run_offsets
 from patronage.llm.texts import Words, characters
 
-_KINDS = ("lower", "upper", "digit", "space", "line_break", "stop", "comma", "emphasis", "punctuation", "symbol", "control")
-_BY_CHARACTER = {"\n": "line_break", ".": "stop", "。": "stop", ",": "comma", "，": "comma", "!": "emphasis", "?": "emphasis"}
+_KINDS = (
+    "lower", "upper", "digit", "space", "line_break", "stop", "comma", "emphasis", "punctuation", "symbol", "control",
+)
+_BY_CHARACTER = {
+    "\n": "line_break", ".": "stop", "。": "stop", ",": "comma", "，": "comma", "!": "emphasis", "?": "emphasis",
+}
 _BY_CATEGORY = {"L": "lower", "M": "lower", "N": "digit", "P": "punctuation", "S": "symbol"}
 _SHARES = (
     *_KINDS, "unfinished_lines", "short_words", "long_words", "letterless_words", "decorated_words",

@@ -19,7 +19,8 @@ from tests.llm.corpus import documents, prose, with_clashes
 
 ODD = [
     None, "", " ", "a", "  two  spaces \n\n x\t", "It's THEY'LL 'sam", "ΟΔΟΣ İ ẞ é ́", "日本語 テスト　x  y",
-    "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", "12345 ½ ...!!!", "x</w> y", "\x00\x1c\x85 😀", "a" * 5001, "=" * 777,
+    "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", "12345 ½ ...!!!", "x</w> y", "\x00\x1c\x85 😀",
+    "a" * 5001, "=" * 777,
 ]
 
 

@@ -60,7 +60,8 @@ def test_held_out_documents_are_classified(spark, small):
 def test_digests(spark, tmp_path):
     # The identifiers are made up for the test.
     text = "é a@b.cd 192.0.2.1 x [at] y [dot] com"
-    documents(spark, [(1, text), (2, None), (3, "<" + "z" * 401 + ">")]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = documents(spark, [(1, text), (2, None), (3, "<" + "z" * 401 + ">")])
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
     nothing = sha256().hexdigest()
     assert sorted(queries.personal_data(spark, str(tmp_path)).collect())[:2] == [
         (1, 1, 1, 0, 0, sha256(b"email:2:8,ip:9:18").hexdigest(), "email:2:8,ip:9:18,email:19:37", 1),
