@@ -72,7 +72,8 @@ class Attempt:
             log.info("%s: wrote %s to %s", job.name, country, paths[country])
             if self.journal:
                 own = {table: by_country[country] for table, by_country in source_rows.items() if country in by_country}
-                self.journal.record(Finished(country, job.export.name, self.journal.attempt, paths[country], kept_as, own))
+                entry = Finished(country, job.export.name, self.journal.attempt, paths[country], kept_as, own)
+                self.journal.record(entry)
         staged.scratch.discard()
         return JobResult(rows, paths, *findings)
 
@@ -82,7 +83,9 @@ class Attempt:
         entries = [entry for entry in finished if entry.export == job.export.name and entry.country in countries]
         if not entries:
             return None
-        rows = union_all(self.journal.rows(entry.rows).where(F.col("country_code") == entry.country) for entry in entries)
+        rows = union_all(
+            self.journal.rows(entry.rows).where(F.col("country_code") == entry.country) for entry in entries
+        )
         source_rows = {
             table: {entry.country: entry.source_rows[table] for entry in entries if table in entry.source_rows}
             for table in job.needs

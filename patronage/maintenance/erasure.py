@@ -46,7 +46,7 @@ class SourceStore:
         return ParquetTables(self.folder, self.settings)
 
     def purge(self, origin: Sources, limit: date) -> dict[str, dict[str, int]]:
-        """Store the sources that are not stored yet, erase the dormant accounts, and count the rows by table and country.
+        """Store the sources that are missing, erase the dormant accounts, and count their rows by table and country.
 
         Their transactions lose the customer reference and their other rows are deleted. Each table changes whole or
         not at all, and one in which nothing is to be erased is not rewritten.

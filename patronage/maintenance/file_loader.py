@@ -65,12 +65,12 @@ class FileLoader:
 
     def _write_tables(self, files: DataFrame, entry: int) -> None:
         rejected = self.ledger.read([entry]).where(F.col("status") != OK)
-        quarantined = rejected.withColumnsRenamed({"rejected_bytes": "file_bytes", "status": "reason"})
+        renamed = rejected.withColumnsRenamed({"rejected_bytes": "file_bytes", "status": "reason"})
+        writes = [partial(self.quarantine.append, renamed.select(*files.columns, "reason", "missing_columns"), entry)]
         with materialized(raw_fields(files, SOURCE_COLUMNS), files.sparkSession) as records:
-            origin = records.columns[: records.columns.index("source_table")]
-            writes = [partial(self.quarantine.append, quarantined.select(*files.columns, "reason", "missing_columns"), entry)]
+            origin = [*records.columns[: records.columns.index("source_table")], "country_code"]
             for name, table in self.tables.items():
-                own = records.where(F.col("source_table") == name).select(*origin, "country_code", *SOURCE_COLUMNS[name])
+                own = records.where(F.col("source_table") == name).select(*origin, *SOURCE_COLUMNS[name])
                 writes.append(partial(table.append, typed(own), entry))
             concurrently(files.sparkSession, writes)
 

@@ -55,8 +55,8 @@ class ResponseModel:
         weight, features = fading("day", today, half_life_days), _features(history)
         base = LinearModel.fit("binomial", examples, features, F.col("answered"), weight).save(folder / "base.json")
         with Staging(folder.spark) as stage:
-            inputs = _with_inputs(examples, history, base)
-            rows = stage(inputs.select("medium", "odds", *TRAITS, F.col("answered").cast("int"), weight.alias("weight")))
+            inputs = _with_inputs(examples, history, base).withColumn("weight", weight)
+            rows = stage(inputs.select("medium", "odds", *TRAITS, F.col("answered").cast("int"), "weight"))
             effects = _improved(rows.withColumn("effects", F.lit([0.0] * len(TRAITS))))
             for _ in range(NEWTON_STEPS - 1):
                 effects = _improved(lookup(rows, stage(effects), ["medium"]))

@@ -58,7 +58,9 @@ def with_preceding(rows: DataFrame, groups: Sequence[str], order: Sequence, **me
     return with_preceding_in_ranges(ranged, groups, order, **measures)
 
 
-def with_preceding_in_ranges(ranged: DataFrame, groups: Sequence[str], order: Sequence, **measures: Running) -> DataFrame:
+def with_preceding_in_ranges(
+    ranged: DataFrame, groups: Sequence[str], order: Sequence, **measures: Running
+) -> DataFrame:
     """Like ``with_preceding``, for rows that bring their own ``_range``: a number that never falls along ``order``."""
     part = [*groups, "_range"]
     earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

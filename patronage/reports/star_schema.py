@@ -64,7 +64,8 @@ def customer_versions(
     """The customer dimension. Keys number the versions in sorted order, so the same input gives the same keys."""
     before = accounts(addresses).withColumns({"customer_segment": F.lit(UNKNOWN), "valid_to": F.lit(min(snapshots))})
     spans = union_all([history(addresses, transactions, snapshots, settings).drop("snapshots"), before])
-    described = spans.join(customers.profiles(addresses, settings).select(*ACCOUNT, "age_group", "source_name"), ACCOUNT)
+    profiles = customers.profiles(addresses, settings).select(*ACCOUNT, "age_group", "source_name")
+    described = spans.join(profiles, ACCOUNT)
     return with_preceding(described, [], [*ACCOUNT, "valid_from"], customer_key=Running.sum(F.lit(1)))
 
 
@@ -74,9 +75,9 @@ def sales_facts(versions: DataFrame, transactions: DataFrame) -> DataFrame:
     day, start, end = F.col("order_date"), F.col("valid_from"), F.col("valid_to")
     current = (start.isNull() | (start < day)) & F.coalesce(day <= end, F.lit(True))
     date_key = F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day), F.lit(UNDATED_KEY))
-    return lookup(orders, versions, ACCOUNT, "left", current).select(
-        "customer_key", date_key.alias("date_key"), "order_id", day, amount_or_zero("order_value").alias("total_net_sales")
-    )
+    net = amount_or_zero("order_value").alias("total_net_sales")
+    placed = lookup(orders, versions, ACCOUNT, "left", current)
+    return placed.select("customer_key", date_key.alias("date_key"), "order_id", day, net)
 
 
 def calendar(facts: DataFrame) -> DataFrame:

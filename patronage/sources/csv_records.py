@@ -47,7 +47,8 @@ def parse_records(files: Sequence[SharedPath], dialect: Dialect, parse: Callable
         blocks = _chain_blocks(lines, files)
         shared = spark.sparkContext.broadcast(blocks)
         ship_package(spark)
-        parts = lines.select("block", "line", "opens", "stays").mapInArrow(lambda b: _join_lines(b, shared.value), _PARTS)
+        marked = lines.select("block", "line", "opens", "stays")
+        parts = marked.mapInArrow(lambda batches: _join_lines(batches, shared.value), _PARTS)
         whole, text = F.col("begins") & F.col("ends"), F.col("record")
         apart = parts.withColumns({"record": F.when(whole, text), "fragment": F.when(~whole, text)})
         stored = materialize(parse(apart).drop("record"))
@@ -56,7 +57,9 @@ def parse_records(files: Sequence[SharedPath], dialect: Dialect, parse: Callable
     if stored.where(~whole).isEmpty():
         return records
     start = F.max(F.when(F.col("begins"), F.col("row_seq"))).over(Window.partitionBy("file").orderBy("row_seq"))
-    fragments = stored.where(~whole).select("file", "is_header", F.struct("row_seq", "fragment").alias("part"), start.alias("row_seq"))
+    fragments = stored.where(~whole).select(
+        "file", "is_header", F.struct("row_seq", "fragment").alias("part"), start.alias("row_seq")
+    )
     stitched = fragments.groupBy("file", "row_seq").agg(
         F.bool_or("is_header").alias("is_header"),
         F.array_join(F.sort_array(F.collect_list("part"))["fragment"], "\n").alias("record"),
@@ -95,7 +98,8 @@ def _chain_blocks(lines: DataFrame, files: Sequence[SharedPath]) -> dict[int, _B
     )
     later_flips = F.size(F.filter("flips", lambda flip: flip > F.coalesce("settled_at", F.lit(-1))))
     order = {(file, piece.encoded_name): n for file, path in enumerate(files) for n, piece in enumerate(path.entries())}
-    found = sorted(facts.withColumn("flips", later_flips).collect(), key=lambda row: (row.file, order[row[:2]], row.start))
+    found = facts.withColumn("flips", later_flips).collect()
+    found.sort(key=lambda row: (row.file, order[row[:2]], row.start))
 
     blocks, first_line = {}, 0
     for _, piece in groupby(found, key=lambda row: row[:2]):

@@ -107,7 +107,8 @@ def join_transactions(spark: SparkSession, input_root: str) -> DataFrame:
 def join_rfm_transactions(spark: SparkSession, input_root: str, settings: Settings = QUARTER_CLOSE) -> DataFrame:
     """Every address row with each of its account's transactions up to the as-of date, or with none."""
     shop = open_sources(spark, input_root, settings)
-    sales = shop.dated(TRANSACTIONS, last_day=settings.as_of).select(*ACCOUNT, "order_number", "transaction_date", "net_amount")
+    counted = shop.dated(TRANSACTIONS, last_day=settings.as_of)
+    sales = counted.select(*ACCOUNT, "order_number", "transaction_date", "net_amount")
     return with_children(_address_keys(shop.addresses), ACCOUNT, sales)
 
 

@@ -52,7 +52,7 @@ class AdConversions(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.events.append(batch.hint("rebalance", "year"), number)
-        far_end = F.coalesce(F.date_add("advertising_date", RESPONSE_DAYS), F.date_sub("transaction_date", RESPONSE_DAYS))
+        far_end = F.coalesce(F.col("advertising_date") + RESPONSE_DAYS, F.col("transaction_date") - RESPONSE_DAYS)
         years = [year for (year,) in batch.select(F.explode(F.array("year", F.year(far_end)))).distinct().collect()]
         stored, commit = self.events.read().where(F.col("year").isin(years)), F.col(COMMIT)
         pairs = _conversions(batch, stored.where(commit <= number)), _conversions(stored.where(commit < number), batch)

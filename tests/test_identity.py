@@ -137,6 +137,7 @@ def test_fixed_rule_pairs_are_scored_whatever_the_partitions(spark, small, confi
         configure({"spark.sql.shuffle.partitions": partitions})
         scores.append({row[:3]: row[3] for row in rows_of(queries.learned_customer_matching(spark, small))})
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)
-    unborn = {row["customer_id"] for row in defined_rows("typed_addresses", small) if row["birth_date"] == date(1900, 1, 1)}
+    addresses = defined_rows("typed_addresses", small)
+    unborn = {row["customer_id"] for row in addresses if row["birth_date"] == date(1900, 1, 1)}
     fixed = {row[:3] for row in rows_of(queries.duplicate_customer_pairs(spark, small)) if row[1] not in unborn}
     assert fixed and fixed <= scores[0].keys()

@@ -91,13 +91,14 @@ def test_the_analysis_scans_the_transactions_once(spark, small):
 
 
 @pytest.mark.parametrize(
-    "name", ["transactions_until_cutoff", "transactions_by_period", "rolling_active_customers", "campaign_response", None]
+    "name",
+    ["transactions_until_cutoff", "transactions_by_period", "rolling_active_customers", "campaign_response", "legacy"],
 )
 def test_a_range_of_dates_reaches_the_scan_unless_other_layouts_are_read(spark, small, configure, name):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
     def pushes_a_date(settings):
-        if name:
+        if name != "legacy":
             rows = named_queries()[name](spark, small, settings)
         else:
             rows = RFM_JOB.read(open_sources(spark, small, replace(settings, legacy=True)))[TRANSACTIONS]

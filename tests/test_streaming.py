@@ -116,7 +116,9 @@ def test_a_finished_close_books_later_rows_for_its_days_as_adjustments(spark, tm
     queries.stream_daily_close(spark, write_tables(tmp_path / "first", {TRANSACTIONS: sales}), str(folder))
     sales += [sale(1, "2025-03-10", 2), sale(1, "2025-03-09", 4), sale(1, "2025-03-10", 8)]
     books = queries.stream_daily_close(spark, write_tables(tmp_path / "grown", {TRANSACTIONS: sales}), str(folder))
-    assert rows_of(books, "sales_date", "closed_net", "late_net") == [(date(2025, 3, 9), 1, 4), (date(2025, 3, 10), 10, 0)]
+    assert rows_of(books, "sales_date", "closed_net", "late_net") == [
+        (date(2025, 3, 9), 1, 4), (date(2025, 3, 10), 10, 0)
+    ]
 
 
 def test_closed_and_late_rows_add_up_and_a_rerun_changes_nothing(spark, small, folder):

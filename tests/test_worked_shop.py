@@ -25,11 +25,12 @@ LEAVING, ASLEEP, PROSPECT = "10-Abwandernde Kunden", "11-Schlafende Kunden", "13
 def root(tmp_path_factory):
     """Up to the as-of date Ann has spent 800 in three orders, Ben 150 long ago, Cleo nothing and Dan 50."""
     ann = person(1, source="google", registration_date="2024-01-01", marketing_consent="Y")
-    contacts = [(1, "01-10", "sms"), (1, "01-10", "sms"), (1, "02-01", "sms"), (1, "02-01", "post"), (2, "03-01", "sms")]
+    contacts = [(1, "01-10", "sms")] * 2 + [(1, "02-01", "sms"), (1, "02-01", "post"), (2, "03-01", "sms")]
     return write_tables(tmp_path_factory.mktemp("worked"), {
         ADDRESSES: [ann, ann, person(2, source="AWIN_x", registration_date="2022-05-01"), person(3), person(4)],
         TRANSACTIONS: [
-            sale(1, "2024-01-10", 119, "A", tax1="19"), sale(1, "2024-02-09", 200, "B"), sale(1, "2025-09-20", 500, "C"),
+            sale(1, "2024-01-10", 119, "A", tax1="19"), sale(1, "2024-02-09", 200, "B"),
+            sale(1, "2025-09-20", 500, "C"),
             sale(4, "2025-09-20", 80, "E"), sale(9, "2025-09-20", 1000, "X"), sale(None, "2025-09-20", 3),
             sale(4, "2025-09-25", -30, "E"), sale(4, "2025-12-01", 9, "F"), sale(2, "2023-07-01", 150, "D"),
             sale(2, None, 7), sale(None, None, "1,5", tax1="2"),
@@ -41,7 +42,8 @@ def root(tmp_path_factory):
 
 
 def test_legacy_segments_see_only_old_sales_and_multiply_them(spark, root):
-    assert rows_of(jobs.legacy_rfm_segments(spark, root), "customer_id", "frequency", "monetary", "customer_segment") == [
+    segments = jobs.legacy_rfm_segments(spark, root)
+    assert rows_of(segments, "customer_id", "frequency", "monetary", "customer_segment") == [
         (ANN, 0, 0, PROSPECT), (BEN, 1, 300, ASLEEP), (CLEO, 0, 0, PROSPECT), (DAN, 0, 0, PROSPECT)
     ]
 
@@ -75,7 +77,8 @@ def test_a_future_row_makes_no_other_late(spark, root):
 
 def test_volume_is_judged_against_the_median_of_five_weeks(spark, tmp_path):
     mondays = {day("2025-01-06") + timedelta(weeks=week): rows for week, rows in enumerate([4, 4, 4, 2, 1, 8, 9])}
-    root = write_tables(tmp_path, {TRANSACTIONS: [sale(1, str(d), 1) for d, rows in mondays.items() for _ in range(rows)]})
+    sales = [sale(1, str(monday), 1) for monday, rows in mondays.items() for _ in range(rows)]
+    root = write_tables(tmp_path, {TRANSACTIONS: sales})
     busy = quality.daily_volume_anomalies(spark, root).where("row_count > 0")
     assert [row[1:] for row in rows_of(busy, "sales_date", "usual_count", "flag")] == [
         (0, "high"), (0, "high"), (0, "high"), (4, "normal"), (4, "low"), (4, "normal"), (4, "high")
@@ -102,15 +105,18 @@ def test_a_rerun_replaces_the_segment_history(spark, root, folder):
 
 def test_migration_and_where_it_leads(spark, root):
     assert rows_of(reports.segment_migration(spark, root).drop("country_code")) == [
-        (LEAVING, LOYAL, 1, 1, 500), (ASLEEP, ASLEEP, 1, 1, 0), (PROSPECT, BACK, 1, 0.5, 50), (PROSPECT, PROSPECT, 1, 0.5, 0)
+        (LEAVING, LOYAL, 1, 1, 500), (ASLEEP, ASLEEP, 1, 1, 0),
+        (PROSPECT, BACK, 1, 0.5, 50), (PROSPECT, PROSPECT, 1, 0.5, 0),
     ]
     later = reports.segment_projection(spark, root).where("years_ahead = 2")
-    assert dict(rows_of(later, "customer_segment", "expected_customers")) == {LOYAL: 1, BACK: 1.75, ASLEEP: 1, PROSPECT: 0.25}
+    sizes = dict(rows_of(later, "customer_segment", "expected_customers"))
+    assert sizes == {LOYAL: 1, BACK: 1.75, ASLEEP: 1, PROSPECT: 0.25}
 
 
 def test_only_lower_frequency_edges_move_anyone(spark, root):
     moves = rows_of(reports.rfm_threshold_what_if(spark, root))
-    assert len(moves) == 12 and [row for row in moves if row[2] != row[3]] == [("frequency", "F01", LOYAL, CHAMPION, 1, 800)]
+    assert len(moves) == 12
+    assert [row for row in moves if row[2] != row[3]] == [("frequency", "F01", LOYAL, CHAMPION, 1, 800)]
 
 
 def test_equal_values_share_a_quintile(spark, root):
@@ -142,7 +148,8 @@ def test_a_rerun_gives_the_same_cube(spark, root, folder):
 def test_half_years_are_compared_with_the_year_before(spark, tmp_path):
     sales = [sale(1, "2024-06-30", 119, tax1="19"), sale(1, "2024-07-01", None), sale(1, "2025-07-01", 5)]
     sales += [sale(1, "2025-01-01", 50), sale(2, "2025-01-02", -12, tax2="-2"), sale(None, "2025-06-30", 1)]
-    assert rows_of(reports.half_year_sales(spark, write_tables(tmp_path, {TRANSACTIONS: sales})).drop("country_code")) == [
+    root = write_tables(tmp_path, {TRANSACTIONS: sales})
+    assert rows_of(reports.half_year_sales(spark, root).drop("country_code")) == [
         (day("2024-01-01"), 119, 19, 100, 0, 1, None),
         (day("2025-01-01"), 39, -2, 41, -10, 2, 100),
         (day("2025-07-01"), 5, 0, 5, 0, 1, None),
@@ -172,8 +179,8 @@ def test_customers_stay_active_up_to_each_horizon(spark, root):
 
 
 def test_a_censored_buyer_counts_only_while_observed(spark, tmp_path):
-    orders = [(1, "2025-01-01"), (1, "2025-01-31"), (2, "2025-01-01"), (2, "2025-03-01"), (3, "2025-01-01"), (4, "2025-08-21")]
-    sales = [sale(who, when, 5, when) for who, when in orders]
+    orders = [(1, "01-01"), (1, "01-31"), (2, "01-01"), (2, "03-01"), (3, "01-01"), (4, "08-21")]
+    sales = [sale(who, f"2025-{when}", 5, when) for who, when in orders]
     root = write_tables(tmp_path, {ADDRESSES: [person(number) for number in range(5)], TRANSACTIONS: sales})
     assert [row[2:] for row in rows_of(reports.repurchase_survival(spark, root))][:2] == [
         (30, 4, 1, 1 - 3 / 4), (90, 4, 2, 1 - 3 / 4 * 1 / 2)
