@@ -29,7 +29,7 @@ from patronage.llm.vectors import matrix_of
 from patronage.operators.joins import lookup
 from patronage.workspace import Staging
 
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.05, 1e-4
+_STEPS, _STEP_SIZE = 600, 0.05
 _SCORE_BINS = 1000
 _LOTS = 1 << 40
 # With 90% confidence, two shares of n rows are both within this over the root of n of the truth, at every score.
@@ -114,14 +114,14 @@ def _non_negative_risk(prior: float) -> _Slopes:
 
 
 def _fit(positive: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes) -> tuple[np.ndarray, float]:
-    """The weights and bias that Adam finds, descending on standardised signals."""
+    """The weights and bias that Adam finds on standardised signals, with a standard normal prior on each weight."""
     centre, scale = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
     sets = [np.column_stack([(rows - centre) / scale, np.ones(len(rows))]) for rows in (positive, unlabelled)]
     weights, momentum, energy = np.zeros((3, len(centre) + 1))
     for step in range(1, _STEPS + 1):
         by_row = slopes(*(_sigmoid(rows @ weights) for rows in sets))
         gradient = sum(slope @ rows / len(rows) for slope, rows in zip(by_row, sets))
-        gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
+        gradient[:-1] += weights[:-1] / len(positive)
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
