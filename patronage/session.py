@@ -17,6 +17,9 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, so Spark should split such code rather than fuse it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run has several hundred pieces of generated code, and streams and later jobs use the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
