@@ -21,17 +21,31 @@ from patronage.workspace import materialize
 OUTLINE_END = 12
 
 
-def near_texts(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
-    """The pairs of different texts in a block that are near: ``text``, ``other_text`` and ``distance``."""
+def near_texts(
+    rows: DataFrame, block: Sequence[str], text: str, max_edits: int, outline_end: int = OUTLINE_END
+) -> DataFrame:
+    """The pairs of different texts in a block that are near: ``text``, ``other_text`` and ``distance``.
+
+    Where so many texts share an outline that its pairs cost more than variants do, the block gets longer outlines.
+    """
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
     shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1)
-    ends = F.concat(F.left("text", F.lit(OUTLINE_END)), F.right("text", F.lit(OUTLINE_END)))
-    outline = F.when(F.length("text") > 2 * OUTLINE_END, ends).otherwise(F.col("text"))
+    ends = F.concat(F.left("text", F.lit(outline_end)), F.right("text", F.lit(outline_end)))
+    outline = F.when(F.length("text") > 2 * outline_end, ends).otherwise(F.col("text"))
     entries = materialize(
         lookup(texts, shared_blocks, block, "left_semi").select(
             F.struct(*block).alias("block"), "text", outline.alias("outline"), F.xxhash64(*block, outline).alias("id")
         )
     )
+    crowded = entries.groupBy("block", "id").count().where(F.col("count") > outline_end**2).select("block")
+    if crowded.isEmpty():
+        return _measured(entries, max_edits)
+    alike, rest = (lookup(entries, crowded, ["block"], how) for how in ("left_semi", "left_anti"))
+    closer = near_texts(alike.select("block.*", "text"), block, "text", max_edits, 2 * outline_end)
+    return _measured(rest, max_edits).union(closer)
+
+
+def _measured(entries: DataFrame, max_edits: int) -> DataFrame:
     others = entries.toDF(*(f"other_{name}" for name in entries.columns))
     candidates = _meeting_outlines(entries, max_edits).join(entries, "id").join(others, "other_id")
     once = (F.col("id") < F.col("other_id")) | (F.col("text") < F.col("other_text"))

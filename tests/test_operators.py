@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.components import connected_components
 from patronage.operators.joins import lookup, with_children
-from patronage.operators.near_matches import OUTLINE_END, near_pairs
+from patronage.operators.near_matches import OUTLINE_END, near_pairs, near_texts
 from patronage.operators.ordering import Running, keep_first, value_ranks, with_preceding
 from patronage.reporting import local_table
 from tests.by_hand import edit_distance
@@ -100,3 +100,13 @@ def test_near_pairs_are_those_that_comparing_all_pairs_finds(spark):
     assert rows_of(
         near_pairs(table, ["block"], "key", "name", 2)
     ) == ordered(pair for pair in distances if pair[3] <= 2)
+
+
+def test_long_texts_with_the_same_ends_are_told_apart_by_longer_outlines(spark):
+    draw = Random(6)
+    texts = {(block, f"ab{''.join(draw.choices('xyz', k=6))}cd") for block in [1] * 40 + [2] * 3}
+    found = near_texts(local_table(spark, texts, "block int, text string"), ["block"], "text", 2, outline_end=2)
+    pairs = ((a[0], a[1], b[1]) for a, b in combinations(sorted(texts), 2) if a[0] == b[0])
+    assert sorted((row[0], *sorted(row[1:3])) for row in found.collect()) == [
+        pair for pair in pairs if edit_distance(*pair[1:]) <= 2
+    ]
