@@ -99,13 +99,15 @@ class CsvFolders(Sources):
             return first_match((F.col("file") == number, F.lit(value)) for number, value in enumerate(values))
 
         def parse(records: DataFrame) -> DataFrame:
-            other_header = F.col("is_header") & (F.transform("fields", unquote) != by_file([f.header for f in files]))
+            picked = records.withColumn("fields", self.dialect.fields(F.col("record"))).withColumns(
+                {name: unquote(F.get("fields", by_file([f.header.index(name) for f in files]))) for name in columns}
+            )
+            other_header = F.col("is_header") & F.col("record").isNotNull() & (F.array(*columns) != F.lit([*columns]))
             refusal = F.raise_error(f"the pieces of a {table} file do not have the same header")
-            picked = records.withColumn("fields", self.dialect.fields(F.col("record"))).withColumns({
+            return picked.withColumns({
                 "is_header": F.when(other_header, refusal).otherwise(F.col("is_header")),
-                **{name: unquote(F.get("fields", by_file([f.header.index(name) for f in files]))) for name in columns},
-            })
-            values = {name: self.dialect.value_of(F.col(name)) for name in columns}
-            return picked.withColumns({"country_code": by_file(countries), **values}).drop("fields")
+                "country_code": by_file(countries),
+                **{name: self.dialect.value_of(F.col(name)) for name in columns},
+            }).drop("fields")
 
         return parse_records([file.path for file in files], self.dialect, parse).where(~F.col("is_header"))

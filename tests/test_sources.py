@@ -29,6 +29,7 @@ ODD_FILES = {
     "spaces": (HEADER + b"\n 1 ; a\\ \n#2;b\n", [(" 1 ", " a\\ "), ("#2", "b")]),
     "reordered": (b'x.y;"email_type";customer_id\n0;a;1\n', [("1", "a")]),
     "repeated name": (b"customer_id;;email_type;Email_Type;email_type\n1;2;a;b;c\n", [("1", "a")]),
+    "byte order mark": (b"\xef\xbb\xbfnote;" + HEADER + b"\n0;1;a\n", [("1", "a")]),
     "header only": (HEADER, []),
     "long note": (HEADER + b'\n1;"' + b'ab;""\n' * 20_000 + b'"\n', [("1", 'ab;"\n' * 20_000)]),
 }
