@@ -116,7 +116,8 @@ _HIDDEN_DOT = "|".join([
     _marked(rf"{_DOT}|\."),
     "&#46;|&period;",
     "(?<=[a-z0-9]) dot (?=[a-z0-9])",
-    f"(?<=[0-9]) (?:{_DOT}) (?=[0-9])",
+    rf"(?<=[0-9]) (?:{_DOT}|\.) (?=[0-9])",
+    r"(?<=[a-z0-9]) \. (?=(?:com|org|net)\b)",
     rf"(?<=[a-z0-9]) (?:{_DOT}) (?=(?:com|org|net|de|fr|es|ch)\b)",
 ])
 _HIDDEN_DOMAIN = rf"(?:{_LABEL}\.){{0,4}}{_LABEL}(?:{_HIDDEN_DOT})[a-z]"
@@ -137,7 +138,11 @@ def _bare_at(match: re.Match[str]) -> str:
 
 TRANSDUCERS = (
     Transducer(re.compile(r"[^\x00-\x7F\xC0-\xFF]"), lambda match: _plain(match[0])),
-    Transducer(re.compile(rf"\b(?:{_DIGIT})\b", re.I), lambda match: _DIGITS.get(match[0].lower(), match[0])),
+    Transducer(
+        # What stands between two spelled digits goes too, so that "one nine two" is one number.
+        re.compile(rf"\b({_DIGIT})\b(?:(?:,? |-)(?=(?:{_DIGIT})\b))?", re.I),
+        lambda match: _DIGITS.get(match[1].lower(), match[0]),
+    ),
     Transducer(
         # Looking at the first character alone spares most places the trial of every form.
         re.compile(r"(?=[ \[({<_&%p-])(?:" + "|".join(f"({forms})" for forms in _SIGNS.values()) + ")", re.I | re.A),

@@ -29,6 +29,9 @@ DISGUISED = [
     ("email", "an​n@exam­ple.com"),
     ("email", "oﬃce@example.com"),
     ("ip", "192[.]0[.]2[.]17"),
+    ("email", "ann @ example . com"),
+    ("ip", "one nine two dot zero dot two dot one-seven"),
+    ("ip", "192 . 0 . 2 . 17"),
     ("ip", "192 dot 0 dot 2 dot seven"),
     ("ip", "１９２。０。２。１７"),
     ("card", "four one one one 1111 1111 one one one ONE"),
@@ -39,6 +42,7 @@ DISGUISED = [
 CLEAN = [
     "Look at example.com for one or two ideas.", "We met at noon. The dot on the map", "dos " * 17,
     "Version 1.2.3 at 10 point 5", "Привет, мир", "4111 1111 1111 1112", "256.1.1.1", "room 12 at night. Then",
+    "we met at noon . then we left", "one, two, three, four, five, six, seven, eight, nine",
 ]
 
 
