@@ -37,6 +37,7 @@ from patronage.operators.joins import lookup
 from patronage.workspace import Staging, materialize
 
 _WINDOWS_AT_ONCE = 1 << 18
+_SPLITTER_BYTES = 16
 _POSITION = np.uint64((1 << 32) - 1)
 # A row with a stretch is a suffix that is still to be compared. One without is a span that is known to repeat.
 _FINDING = "origin binary, start long, end long, anchor int, stretch binary"
@@ -148,9 +149,17 @@ def _suffixes(windows: _Windows, batches: Batches) -> Iterator[Columns]:
 
 
 def _sample_sort(findings: DataFrame, windows: _Windows, bucket_rows: int) -> DataFrame:
+    """Splitters are only a few bytes long, except among suffixes that start alike so often that they must be split.
+
+    There are at most four such starts per bucket, far fewer than the sample that the splitters are drawn from.
+    """
     suffixes = findings.where(F.col("anchor").isNotNull())
-    leading = F.substring("stretch", F.col("anchor") + 1, windows.length)
-    buckets = suffixes.repartitionByRange(max(1, math.ceil(suffixes.count() / bucket_rows)), leading, "origin", "start")
+    whole = F.substring("stretch", F.col("anchor") + 1, windows.length)
+    head = F.substring(whole, 1, min(_SPLITTER_BYTES, windows.lead))
+    common = suffixes.groupBy(F.xxhash64(head)).count().where(F.col("count") > bucket_rows / 4).collect()
+    is_common = F.xxhash64(head).isin([start for start, _ in common])
+    order = F.when(is_common, whole).otherwise(head), F.when(is_common, F.xxhash64("origin", "start"))
+    buckets = suffixes.repartitionByRange(max(1, math.ceil(suffixes.count() / bucket_rows)), *order)
     return map_batches(buckets, partial(_compare_bucket, windows), _FINDING)
 
 
