@@ -13,7 +13,7 @@ Every pair belongs to exactly one cell, so links are counted once without being
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import pairwise
@@ -65,6 +65,9 @@ class Similarity:
         raise ValueError(f"a recall of {self.recall} at {self.threshold} takes more than {self.max_hashes} hashes")
 
 
+_Search = Callable[[DataFrame, DataFrame, Similarity, Staging], DataFrame]
+
+
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): doc_id, class_id and n_links.
 
@@ -75,7 +78,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     signed = materialize(_sign(documents, similarity))
     rows = signed.select("node", "doc_id")
     own = signed.where(F.col("ngrams") > 0).select("node", F.lit(1).alias("links"), F.col("doc_id").alias("class_id"))
-    classes = union_all([own, _links(documents, signed, similarity)]).groupBy("node").agg(
+    classes = union_all([own, _links(documents, signed, similarity, _every_link)]).groupBy("node").agg(
         F.min("class_id").alias("class_id"), (F.sum("links") - 1).alias("n_links")
     )
     return lookup(rows, classes.where(F.col("n_links") > 0), ["node"], "left").select(
@@ -86,7 +89,8 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each class of ``similarity_classes``: that with the smallest id, null counting as largest."""
     with Staging(documents.sparkSession) as stage:
-        followers = _links(documents, stage(_sign(documents, similarity)), similarity).where("follows")
+        signed = stage(_sign(documents, similarity))
+        followers = _links(documents, signed, similarity, _spanning_links).where("follows")
     rows = documents.select(_node().alias("node"), "doc_id", F.struct("*").alias("row"))
     firsts = rows.groupBy("node").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id")).alias("row"))
     return firsts.join(followers, "node", "left_anti").select("row.*")
@@ -117,20 +121,59 @@ def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(named, ["text"], sign, "ngrams long, buckets array<long>").drop("text")
 
 
-def _links(documents: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(documents: DataFrame, signed: DataFrame, similarity: Similarity, search: _Search) -> DataFrame:
     """Two kinds of rows: a node with some of its ``links``, or one that ``follows`` another, with its class_id."""
+    # Behind its smallest id, in digits that sort like the number, the least node of a component names its class.
+    digits = F.lpad((F.min("doc_id").cast("decimal(20)") + _ID_OFFSET).cast("string"), _ID_DIGITS, "0")
+    texts = documents.select(_node().alias("node"), "doc_id", "text").groupBy("node").agg(
+        F.concat(F.coalesce(digits, F.lit("9" * _ID_DIGITS)).cast("binary"), "node").alias("name"),
+        F.count("*").alias("copies"),
+        F.first("text").alias("text"),
+    )
     with Staging(documents.sparkSession) as stage:
-        blocks = _blocks(stage(_candidates(signed)), similarity.block_ngrams)
-        texts = documents.select(_node().alias("node"), "doc_id", "text").groupBy("node").agg(
-            F.first("text").alias("text"), F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")
-        )
-        # Behind its smallest id, in digits that sort like the number, the least node of a component names its class.
-        digits = F.lpad((F.col("doc_id").cast("decimal(20)") + _ID_OFFSET).cast("string"), _ID_DIGITS, "0")
-        named = F.concat(F.coalesce(digits, F.lit("9" * _ID_DIGITS)).cast("binary"), "node")
-        found = stage.keep(stage(_verify(texts.join(_visits(blocks), "node").withColumn("node", named), similarity)))
+        found = stage.keep(stage(search(stage(_candidates(signed)), texts, similarity, stage)))
     class_id = (F.substring("root", 1, _ID_DIGITS).cast("string").cast("decimal(20)") - _ID_OFFSET).try_cast("long")
     followers = global_roots(found).select("node", class_id.alias("class_id"), F.lit(True).alias("follows"))
-    return union_all([found.drop("root"), followers]).withColumn("node", F.substr("node", F.lit(_ID_DIGITS + 1)))
+    return union_all([found.drop("root"), followers]).withColumn("node", _without_id("node"))
+
+
+def _without_id(name: str) -> Column:
+    return F.substr(name, F.lit(_ID_DIGITS + 1))
+
+
+def _every_link(candidates: DataFrame, texts: DataFrame, similarity: Similarity, stage: Staging) -> DataFrame:
+    """Verify all candidates."""
+    entries = _entries(_blocks(candidates, similarity))
+    present = entries.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("others"))
+    return _verify(_visits(lookup(entries, present, ["bucket"])), texts, similarity)
+
+
+def _spanning_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity, stage: Staging) -> DataFrame:
+    """Verify only as much as gives the same classes, so that a large group of near copies takes linear time.
+
+    Each block of a split gathering is first compared with itself and with the gathering's first block. A large
+    ``family`` that is connected by then is compared with all its other candidates, but not with itself again.
+    """
+    crowds = _blocks(candidates, similarity).where(F.col("blocks") > 1)
+    if crowds.isEmpty():
+        return _every_link(candidates, texts, similarity, stage)
+    first = _block(F.lit(0))
+    every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), _block)
+    others = F.when(F.col("block") == first, every).otherwise(F.array("block", first))
+    early = stage(_verify(crowds.select("node", "block", others.alias("others")), texts, similarity))
+
+    roots = global_roots(early).select(_without_id("node").alias("node"), F.xxhash64("root").alias("root"))
+    rooted = stage(candidates.join(roots, "node", "left"))
+    large = _oversized(rooted, "root", similarity).select("root", F.col("root").alias("family"))
+    regrouped = lookup(rooted, large, ["root"], "left").withColumns(
+        {"centre": F.coalesce("family", "centre"), "family": F.struct(F.col("family").alias("id"))}
+    )
+    entries = _entries(_blocks(regrouped, similarity))
+    present = entries.groupBy("bucket", "family").agg(F.sort_array(F.collect_set("block")).alias("others"))
+    strangers = F.isnull("family.id") | (F.col("family") != F.col("other_family"))
+    hosts = present.withColumnRenamed("family", "other_family")
+    due = lookup(present.drop("others"), hosts, ["bucket"], where=strangers)
+    return early.union(_verify(_visits(lookup(entries, due, ["bucket", "family"])), texts, similarity))
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
@@ -144,25 +187,34 @@ def _candidates(signed: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(candidates: DataFrame, block_ngrams: int) -> DataFrame:
-    """node, block and buckets. Nodes gather at their centres, and a gathering that is too large is split by hash."""
-    weight = F.greatest("ngrams", F.lit(block_ngrams // _TEXTS_PER_BLOCK))
-    gatherings = candidates.groupBy("centre").agg(F.ceil(F.sum(weight) / block_ngrams).alias("blocks"))
-    block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
-    split = lookup(candidates, gatherings.where(F.col("blocks") > 1), ["centre"], "left")
-    return split.select("node", block.alias("block"), "buckets")
+def _oversized(nodes: DataFrame, group: str, similarity: Similarity) -> DataFrame:
+    """The groups that fill more than one block, with their number of ``blocks``."""
+    weight = F.greatest("ngrams", F.lit(similarity.block_ngrams // _TEXTS_PER_BLOCK))
+    sizes = nodes.groupBy(group).agg(F.ceil(F.sum(weight) / similarity.block_ngrams).alias("blocks"))
+    return sizes.where(F.col("blocks") > 1)
 
 
-def _visits(blocks: DataFrame) -> DataFrame:
-    """node, block and the ``others``: the blocks that have a node in one of its buckets."""
-    entries = computed_once(blocks).select("node", "block", F.explode("buckets").alias("bucket"))
-    present = entries.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("others"))
-    return lookup(entries, present, ["bucket"]).groupBy("node").agg(
-        F.max("block").alias("block"), F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-    )
+def _block(number: Column) -> Column:
+    return F.xxhash64("centre", number.cast("long"))
+
+
+def _blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each node's ``block``. Nodes gather at their centres, and a gathering that is too large is split by hash."""
+    split = lookup(candidates, _oversized(candidates, "centre", similarity), ["centre"], "left")
+    return split.withColumn("block", _block(F.zeroifnull(F.pmod(F.xxhash64("node"), "blocks"))))
+
+
+def _entries(blocks: DataFrame) -> DataFrame:
+    return computed_once(blocks).withColumn("bucket", F.explode("buckets"))
+
+
+def _visits(entries: DataFrame) -> DataFrame:
+    """node, block and all the ``others``, the blocks that it meets in any of its buckets."""
+    others = F.array_distinct(F.flatten(F.collect_set("others")))
+    return entries.groupBy("node").agg(F.max("block").alias("block"), others.alias("others"))
 
 
-def _verify(visitors: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """node, links and root for each cell in which a node has links. A link to a node counts all its copies."""
 
     def verify(batch: pa.RecordBatch, cells: np.ndarray) -> Iterator[Columns]:
@@ -170,9 +222,9 @@ def _verify(visitors: DataFrame, similarity: Similarity) -> DataFrame:
             piece = batch.slice(cells[first], cells[last] - cells[first])
             yield _verify_cells(piece, cells[first : last + 1] - cells[first], similarity)
 
-    placed = visitors.withColumn("other", F.explode("others")).select(
+    placed = texts.join(visits, "node").withColumn("other", F.explode("others")).select(
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "node", "copies", "text",
+        "block", F.col("name").alias("node"), "copies", "text",
     )
     return map_groups(placed, ["low", "high"], verify, "node binary, links long, root binary")
 

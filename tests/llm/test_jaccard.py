@@ -68,3 +68,19 @@ def test_the_banding_reaches_the_recall(threshold):
 def test_tables_without_any_word(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
     assert similarity_classes(documents(spark, [(7, None)])).collect() == [(7, 7, 0)]
+
+
+def test_large_families_still_meet_each_other_and_outsiders(spark):
+    chance = random.Random(17)
+    chain, texts = words(chance, 400), []
+    for start in (0, 23, 48, 150):
+        for number in range(60):
+            edited = chain[start : start + 200]
+            edited[chance.randrange(20, 180)] = f"edit{number}"
+            texts.append(" ".join(edited))
+    # The first of these is the only bridge between two families; the others hang on to one member each.
+    texts += [" ".join(chain[11:211]), *(f"{text} {' '.join(words(chance, 45))}" for text in texts[::25])]
+    rows = list(enumerate(chance.sample(texts, len(texts))))
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_ngrams=3000))
+    classes = {class_id for _, class_id, _ in brute_force(rows)}
+    assert len(classes) == 3 and sorted(row.doc_id for row in kept.collect()) == sorted(classes)
