@@ -139,7 +139,9 @@ class CharacterModels:
         """Each different ``gram`` with the ``probabilities``, by language, of its last character after the others."""
         alphabet, length = self.alphabet, F.col("length")
         suffixes = _each_length(grams, alphabet).select("length", _last(alphabet, length).alias("gram")).distinct()
-        asked = suffixes.withColumn("shard", _shard(alphabet, self.shards))
+        # Empty rather than null: Spark's Arrow writer is slow on long runs of null lists.
+        unused = {name: F.array().cast(kind) for name, kind in self.arrays.drop("shard", "lang").dtypes}
+        asked = suffixes.withColumns({"shard": _shard(alphabet, self.shards), **unused})
         met = self.arrays.unionByName(asked, allowMissingColumns=True).repartition("shard")
         arrays_first = met.sortWithinPartitions("shard", F.isnotnull("gram"))
         terms = stage(map_batches(arrays_first, partial(_terms, alphabet, len(self.languages)), _TERMS))
