@@ -104,9 +104,12 @@ def _nodes(points: DataFrame, descent: Descent) -> DataFrame:
 def _descend(nodes: DataFrame, descent: Descent, stage: Staging) -> tuple[DataFrame, float]:
     """The final lists, each with its links first, and their audited recall."""
     truth = _true_links(nodes, descent)
-    graph = stage(_merge(_meet(nodes.withColumn("hosts", F.array().cast("array<long>")), descent, 0, stage), descent))
+    newcomers = nodes.withColumns({"hosts": F.array().cast("array<long>"), "bar": F.lit(None).cast("double")})
+    graph = stage(_merge(_meet(newcomers, descent, 0, stage), descent))
+    # A full list without links takes only what is nearer than its last entry.
+    bar = F.when(F.col("links") == 0, F.get("cosines", descent.neighbours - 1)).alias("bar")
     for number in range(1, max(descent.max_passes, 1) + 1):
-        guests = nodes.join(graph.select("node", _hosts(descent, number).alias("hosts")), "node", "left")
+        guests = nodes.join(graph.select("node", _hosts(descent, number).alias("hosts"), bar), "node", "left")
         proposed = _meet(guests, descent, number, stage)
         previous, graph = graph, stage(_merge(proposed.unionByName(graph.select(*proposed.columns)), descent))
         stage.release(previous)
@@ -143,14 +146,15 @@ def _leaves(descent: Descent, number: int, vectors: pa.Array, spaces: pa.Array,
 
 
 def _meet(guests: DataFrame, descent: Descent, number: int, stage: Staging) -> DataFrame:
-    """Proposed lists: for each node and meeting, its links and its nearest others there."""
+    """Proposed lists: for each node and meeting, its links and its nearest others there that clear its ``bar``."""
     placed = annotate(guests, ["vector", "space", "depth"], partial(_leaves, descent, number), "leaves array<long>")
     meetings = F.concat("leaves", F.coalesce("hosts", F.array())).alias("meetings")
-    seats = stage(placed.select("node", "copies", "vector", meetings)).withColumn("meeting", F.explode("meetings"))
+    bar = F.coalesce("bar", F.lit(-np.inf)).alias("bar")
+    seats = stage(placed.select("node", "copies", "vector", bar, meetings)).withColumn("meeting", F.explode("meetings"))
     sizes = seats.groupBy("meeting").agg(F.ceil(F.count("*") / descent.block_rows).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     seated = lookup(seats, stage(sizes.where(F.col("blocks") > 1)), ["meeting"], "left").select(
-        "meeting", "node", "copies", "vector",
+        "meeting", "node", "copies", "vector", "bar",
         F.pmod(F.xxhash64("node"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
@@ -162,13 +166,14 @@ def _meet(guests: DataFrame, descent: Descent, number: int, stage: Staging) -> D
 def _compare(descent: Descent, batch: pa.RecordBatch, cells: np.ndarray) -> Iterator[Columns]:
     nodes, copies, block, low, high = (batch[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
     values, offsets = from_lists(batch["vector"])
-    held, size = [], 0
+    bars, held, size = batch["bar"].to_numpy(), [], 0
     for start, end in pairwise(cells):
         if end - start > 1:
             matrix = rescaled(values[offsets[start] : offsets[end]].astype(np.float64).reshape(end - start, -1))
             sides = (nodes if low[start] == high[start] else block)[start:end]
             apart = sides[:, None] != sides
             near = np.where(apart, cosines(matrix, matrix), -np.inf)
+            apart &= near > bars[start:end, None]
             if end - start > descent.neighbours:
                 worst = np.partition(near, -descent.neighbours, axis=1)[:, -descent.neighbours, None]
                 apart &= near >= np.minimum(worst, descent.threshold)
