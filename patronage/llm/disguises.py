@@ -36,11 +36,9 @@ _DIGITS = {name: str(value) for names in _DIGIT_NAMES for value, name in enumera
 _AT, _DOT, _PLUS, _DASH = "at|arobase|arroba", "dot|punkt|point|punto", "plus", "dash|hyphen|strich|tiret|guion"
 _DIGIT = "|".join(_DIGITS)
 
-# For RE2. A text without any of this holds no identifier, plain or disguised.
-SUSPICIOUS = (
-    rf"[0-9@]|[^\x00-\x7F\xC0-\xFF]|(?i:[\[({{<_-] *(?:{_AT})|(?:^|[^a-z])(?:{_DOT})[^a-z]|&commat;"
-    rf"|(?:(?:{_DIGIT}|{_DASH})[^a-z]+){{3}}|[._][a-z]+ (?:{_AT}) )"
-)
+# For RE2. Every identifier holds an ``@`` or a digit, and this matches all that the transducers can make either from.
+# So a text without any of this holds no identifier, however its dots and other signs are written.
+SUSPICIOUS = rf"[0-9@]|[^\x00-\x7F\xC0-\xFF]|(?i:&commat;|(?:^|[^a-z])(?:{_AT}|{_DIGIT})(?:[^a-z]|$))"
 
 
 class _Edit(NamedTuple):

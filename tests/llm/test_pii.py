@@ -85,6 +85,27 @@ def test_disguised_spans_point_at_the_source_characters(spark):
         assert [(s.kind, row.text[s.start : s.end]) for s in row.pii if s.disguised] == [DISGUISED[row.doc_id]]
 
 
+def test_disguises_are_found_with_nothing_else_suspicious_in_the_text(spark):
+    # Made up for the test, in plain ASCII without a digit.
+    cases = [
+        ("email", "ann at example[.]com"),
+        ("email", "ann at example(.)org"),
+        ("email", "ann AT example { . } org"),
+        ("email", "ana arroba ejemplo<.>es"),
+        ("email", "ann at example&period;com"),
+        ("email", "ann&commat;example&period;com"),
+        ("email", "ann at example . com"),
+        ("email", "ann[.]lee at example.com"),
+        ("email", "ann.one two at example.com"),
+        ("ip", "one&period;two&period;three&period;four"),
+        *DISGUISED,
+    ]
+    rows = documents(spark, [(number, f"See: {text}, then") for number, (_, text) in enumerate(cases)])
+    found = [[(s.kind, row.text[s.start : s.end]) for s in row.pii if s.disguised] for row in find_pii(rows).collect()]
+    assert found == [[case] for case in cases]
+    assert [row.text for row in redact_pii(rows).collect()] == [f"See: [{kind.upper()}], then" for kind, _ in cases]
+
+
 @pytest.mark.parametrize("text", CLEAN)
 def test_clean_text_is_left_alone(text):
     assert identifiers(text) == []
