@@ -23,7 +23,7 @@ from patronage.identity.duplicates import DETAILS, MAX_NAME_EDITS
 from patronage.identity.households import CONTACT_POINT
 from patronage.models.stored import StoredModel
 from patronage.operators.joins import lookup
-from patronage.operators.near_matches import near_texts
+from patronage.operators.near_matches import near_pairs
 from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT
@@ -71,8 +71,8 @@ def scored_pairs(addresses: DataFrame, emails: DataFrame, model_path: SharedPath
 def candidate_pairs(persons: DataFrame, contact_points: DataFrame) -> DataFrame:
     """The pairs worth comparing: all that share an email or phone, and all that the fixed rule finds.
 
-    Also those with the same birth date or postal code, one name equal and the other near. Under that looser rule
-    namesakes can be very many, so the first of them stands for the others and each is paired with that one.
+    Also all with the same birth date or postal code, one name equal and the other equal or near. Namesakes differ
+    in other details that are compared, so none can stand for another, and their pairs grow with a group's square.
     """
     rules = [
         F.struct(
@@ -85,16 +85,8 @@ def candidate_pairs(persons: DataFrame, contact_points: DataFrame) -> DataFrame:
     ]
     block = ["country_code", "anchor", "same"]
     members = persons.select(*ACCOUNT, F.inline(F.array(*rules))).dropna()
-    firsts = materialize(members.groupBy(*block, "text").agg(F.min("customer_id").alias("first_holder")))
-    other_firsts = firsts.withColumnsRenamed({"text": "other_text", "first_holder": "customer_id"})
-    near = (
-        near_texts(firsts, block, "text", MAX_NAME_EDITS)
-        .join(firsts, [*block, "text"])
-        .join(other_firsts, [*block, "other_text"])
-    )
-    alike = union_all([lookup(members, firsts, [*block, "text"]), near])
     found = union_all([
-        alike.withColumnRenamed("first_holder", "other_customer_id"),
+        near_pairs(members, block, "customer_id", "text", MAX_NAME_EDITS),
         _fellow_holders(contact_points),
         duplicates.pairs_of(persons),
     ])

@@ -131,6 +131,22 @@ def test_the_right_two_of_a_household_of_three_are_merged(spark, tmp_path):
     ]
 
 
+def test_namesakes_are_compared_with_each_other_and_not_only_with_the_first(spark, tmp_path):
+    home = {"first_name": "Anna", "postal_code": "53111", "city": "Bonn"}
+    namesakes = [
+        ("Schneider", "1940-11-02"), ("Schneider", "1961-07-30"), ("Schneider", "1961-07-20"), ("Schneider", None),
+        ("Schneidr", "1988-03-15"), ("Schneidr", "1961-07-31"),
+    ]
+    addresses = [person(n, last_name=name, birth_date=born, **home) for n, (name, born) in enumerate(namesakes, 1)]
+    for number in range(10, 99):
+        details = {"first_name": str(number) * 3, "last_name": str(number) * 4, "postal_code": str(number)}
+        addresses.append(person(number, birth_date=str(date(1930, 1, 1) + timedelta(days=211 * number)), **details))
+    pairs = queries.learned_customer_matching(spark, write_tables(tmp_path, {ADDRESSES: addresses}))
+    chances = {row[:2]: row[2] for row in rows_of(pairs, "customer_id", "other_customer_id", "match_probability")}
+    assert chances.keys() == set(combinations(map(padded, range(1, 7)), 2))
+    assert chances[padded(2), padded(3)] > max(chances[padded(1), padded(2)], 0.9)
+
+
 def test_fixed_rule_pairs_are_scored_whatever_the_partitions(spark, small, configure):
     scores = []
     for partitions in (4, 7):
