@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 
@@ -43,8 +43,12 @@ class Descent:
 
     Lists start with room for ``neighbours``. In a pass a node meets at ``sampled`` of them and in one leaf, of about
     ``leaf_rows`` nodes, of each of ``trees`` trees. A task compares two blocks of ``block_rows``. The descent ends
-    when ``probes`` audited nodes have the share ``recall`` of their links, and at most the rest of the linked nodes
-    gained one in the last pass. After ``max_passes`` it ends with a warning.
+    when the audited nodes have the share ``recall`` of their links, both those with few links and those in dense
+    groups, and at most the rest of the linked nodes gained one in the last pass. After ``max_passes`` it ends with a
+    warning.
+
+    The audit draws ``probes`` nodes at a time, until ``linked_probes`` of them have links, but fewer than
+    ``neighbours``, or no node is left. So the rarer such nodes are, the closer it comes to comparing all pairs.
     """
 
     threshold: float = 0.98
@@ -57,14 +61,27 @@ class Descent:
     probes: int = 2048
     max_passes: int = 30
     seed: int = 0
+    linked_probes: int = 200
+
+
+@dataclass
+class _Stratum:
+    """The exact number of ``links`` of each node of one kind among so many ``drawn`` nodes."""
+
+    links: dict[int, int] = field(default_factory=dict)
+    drawn: int = 0
+
+    def recall(self, found: dict[int, int]) -> float:
+        return float(np.mean([min(found.get(node, 0) / links, 1) for node, links in self.links.items()]))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """Link the ``embeddings`` (vec_id, embedding, label) that have the same label and point the same way.
 
     Returns a row per vec_id: n_links (other vectors linked directly), component_id (the smallest id that links lead
-    to, its own included), kept (whether that is its own) and audited_recall (the same in all rows). Cosines are
-    computed in double precision, and no pair below the threshold is linked.
+    to, its own included), kept (whether that is its own) and audited_recall (the same in all rows, and null if
+    there is no link between different vectors to measure). Cosines are computed in double precision, and no pair
+    below the threshold is linked.
 
     A null id or label, or a vector that is null, zero or has null or non-finite components, links with nothing.
     Vectors of different lengths are not compared. Of rows that repeat an id, the greatest usable one counts.
@@ -88,7 +105,7 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
             n_links.alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         ))
 
 
@@ -101,9 +118,11 @@ def _nodes(points: DataFrame, descent: Descent) -> DataFrame:
     return lookup(nodes, spaces, ["label", "length"]).drop("label", "length")
 
 
-def _descend(nodes: DataFrame, descent: Descent, stage: Staging) -> tuple[DataFrame, float]:
+def _descend(nodes: DataFrame, descent: Descent, stage: Staging) -> tuple[DataFrame, float | None]:
     """The final lists, each with its links first, and their audited recall."""
-    truth = _true_links(nodes, descent)
+    strata = _audit_sample(nodes, descent)
+    probes = [node for stratum in strata for node in stratum.links]
+    weights = [len(stratum.links) / stratum.drawn for stratum in strata]
     newcomers = nodes.withColumns({"hosts": F.array().cast("array<long>"), "bar": F.lit(None).cast("double")})
     graph = stage(_merge(_meet(newcomers, descent, 0, stage), descent))
     # A full list without links takes only what is nearer than its last entry.
@@ -114,14 +133,16 @@ def _descend(nodes: DataFrame, descent: Descent, stage: Staging) -> tuple[DataFr
         previous, graph = graph, stage(_merge(proposed.unionByName(graph.select(*proposed.columns)), descent))
         stage.release(previous)
 
-        audited = F.when(F.col("node").isin(list(truth)), F.struct("node", "links"))
+        audited = F.when(F.col("node").isin(probes), F.struct("node", "links"))
         gained, linked, found = graph.agg(
             F.count_if("gained"), F.count_if(F.col("links") > 0), F.map_from_entries(F.collect_list(audited))
         ).first()
-        recall = float(np.mean([min(found.get(node, 0) / links, 1) for node, links in truth.items()] or [1]))
-        if recall >= descent.recall and gained <= (1 - descent.recall) * linked:
+        recalls = [stratum.recall(found) for stratum in strata]
+        recall = float(np.average(recalls, weights=weights)) if strata else None
+        if all(share >= descent.recall for share in recalls) and gained <= (1 - descent.recall) * linked:
             return graph, recall
-    warnings.warn(f"the neighbour graph has not settled; its audited recall is {recall:.3f}", stacklevel=3)
+    lowest = f"as low as {min(recalls):.3f}" if strata else "unknown"
+    warnings.warn(f"the neighbour graph has not settled; its audited recall is {lowest}", stacklevel=3)
     return graph, recall
 
 
@@ -222,10 +243,32 @@ def _merge_lists(batch: pa.RecordBatch, groups: np.ndarray, descent: Descent) ->
     )
 
 
-def _true_links(nodes: DataFrame, descent: Descent) -> dict[int, int]:
+def _audit_sample(nodes: DataFrame, descent: Descent) -> list[_Stratum]:
+    """The probes with few links and those with many, kept apart so that a dense group cannot hide lost pairs."""
+    few, many = _Stratum(), _Stratum()
+    for block in _probe_blocks(nodes, descent):
+        truth = _true_links(nodes, block, descent)
+        for stratum, dense in ((few, False), (many, True)):
+            if len(stratum.links) < descent.linked_probes:
+                stratum.links |= {node: n for node, n in truth.items() if (n >= descent.neighbours) == dense}
+                stratum.drawn += len(block)
+        if len(few.links) >= descent.linked_probes:
+            break
+    return [stratum for stratum in (few, many) if stratum.links]
+
+
+def _probe_blocks(nodes: DataFrame, descent: Descent) -> Iterator[pa.Table]:
+    """All nodes in a pseudo-random order, ``probes`` at a time."""
+    rest = ranked = nodes.withColumn("lot", F.xxhash64(F.lit(descent.seed), "node"))
+    while block := rest.orderBy("lot", "node").limit(descent.probes).toArrow().combine_chunks():
+        yield block
+        lot, node = (F.lit(block[name][-1].as_py()).cast("long").alias(name) for name in ("lot", "node"))
+        rest = ranked.where(F.struct("lot", "node") > F.struct(lot, node))
+
+
+def _true_links(nodes: DataFrame, block: pa.Table, descent: Descent) -> dict[int, int]:
     """The exact number of links of those probes that have any, from a comparison with every node."""
-    drawn = nodes.orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.probes)
-    shared = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow().combine_chunks())
+    shared = nodes.sparkSession.sparkContext.broadcast(block)
 
     def count(batches: Batches) -> Iterator[Columns]:
         probes = shared.value
@@ -240,7 +283,9 @@ def _true_links(nodes: DataFrame, descent: Descent) -> dict[int, int]:
                     links[own] += (linked & (ids[own, None] != others["node"].to_numpy())).sum(axis=1)
         yield ids[links > 0], links[links > 0]
 
-    return dict(map_batches(nodes, count, "node long, links long").groupBy("node").agg(F.sum("links")).collect())
+    truth = dict(map_batches(nodes, count, "node long, links long").groupBy("node").agg(F.sum("links")).collect())
+    shared.destroy()
+    return truth
 
 
 def _stars(batches: Batches) -> Iterator[Columns]:

@@ -66,6 +66,36 @@ def test_the_audit_reports_a_descent_that_was_cut_short(spark):
     assert found[0].audited_recall == pytest.approx(np.mean(shares)) and min(shares) < max(shares) <= 1
 
 
+def test_the_audit_draws_probes_until_it_has_linked_ones(spark):
+    chance = np.random.default_rng(16)
+    lone = chance.standard_normal((300, 16))
+    vectors = np.concatenate([lone, lone[:40] + 0.15 * chance.standard_normal((40, 16))]).astype(np.float32)
+    labels = np.zeros(len(vectors))
+    hasty = Descent(trees=1, leaf_rows=1, sampled=0, max_passes=1, probes=40, recall=0)
+    found = near_duplicate_vectors(table(spark, vectors, labels), hasty).where("vec_id >= 0").collect()
+    truth = true_links(vectors, labels).sum(axis=1)
+    shares = [row.n_links / truth[row.vec_id] for row in found if truth[row.vec_id]]
+    assert 0 < np.mean(shares) < 1
+    assert found[0].audited_recall == pytest.approx(np.mean(shares))
+
+
+def test_a_dense_group_does_not_hide_lost_pairs(spark):
+    chance = np.random.default_rng(17)
+    lone = chance.standard_normal((25, 16))
+    dense = np.arange(1, 601)[:, None] * np.eye(16)[0]
+    vectors = np.concatenate([lone, lone + 0.15 * chance.standard_normal((25, 16)), dense]).astype(np.float32)
+    hasty = Descent(trees=1, leaf_rows=1, sampled=0, max_passes=1, recall=0.96)
+    with pytest.warns(UserWarning, match="audited recall is as low as"):
+        found = near_duplicate_vectors(table(spark, vectors, np.zeros(len(vectors))), hasty)
+    assert hasty.recall < found.first().audited_recall < 1
+
+
+def test_recall_is_null_when_there_is_no_link_to_measure(spark):
+    found = near_duplicate_vectors(table(spark, np.eye(16), np.zeros(16)))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert {(row.n_links, row.audited_recall) for row in found.collect()} == {(0, None)}
+
+
 def test_neighbours_by_inner_product(spark):
     chance = np.random.default_rng(14)
     vectors = (chance.standard_normal((3000, 16)) * chance.uniform(0.3, 3, (3000, 1))).astype(np.float32)
