@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from patronage.advertising.contacts import contacts
 from patronage.functions.money import from_cents, to_cents
 from patronage.operators.reshape import union_all
+from patronage.operators.spreading import spread
 from patronage.plans import customers
 from patronage.plans.accounts import ACCOUNT, by_account
 from patronage.settings import Settings
@@ -46,6 +47,11 @@ class CustomerHistory:
             F.count("media_code").alias("contacts"),
         )
         self.activity = materialize(daily).where(F.col("day").isNotNull())
+        self._active_days = self.activity.count()
+
+    def by_customer(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned by account, over as many tasks as the activity needs."""
+        return spread(rows, ACCOUNT, self._active_days)
 
     def everyone_on(self, *days: date) -> DataFrame:
         """An occasion for every customer on each of the days."""

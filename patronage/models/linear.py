@@ -7,11 +7,12 @@ dozens, and their predictions add up to what was observed, which the uses here d
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
@@ -62,6 +63,23 @@ class LinearModel(StoredModel):
         learned = dict(zip(varying, fitted.coefficients.toArray().tolist()))
         return cls(family, fitted.intercept, {name: learned.get(place, 0.0) for place, name in enumerate(features)})
 
+    @classmethod
+    def fit_centred(cls, inputs: Sequence[str], covariance: np.ndarray, outcome: int) -> LinearModel:
+        """The ``gaussian`` model that ``fit`` learns from examples with means of 0, from their covariance alone.
+
+        The matrix begins with the ``inputs``, and has the outcome in the place ``outcome``.
+        """
+        spread, weights = np.sqrt(covariance.diagonal()), np.zeros(len(inputs))
+        varying = np.flatnonzero(spread[: len(inputs)])
+        if not len(varying):
+            log.warning("no training example differs from another, so the model predicts the same for everyone")
+        elif spread[outcome]:
+            scale = spread[varying]
+            correlation = covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
+            shrinkage = RIDGE / spread[outcome] * np.eye(len(varying))
+            weights[varying] = np.linalg.solve(correlation + shrinkage, covariance[varying, outcome] / scale) / scale
+        return cls("gaussian", 0.0, dict(zip(inputs, weights.tolist())))
+
     def predict(self, features: Features) -> Column:
         """The prediction as a plain column expression."""
         return logistic(self.score(features)) if self.family == "binomial" else self.score(features)

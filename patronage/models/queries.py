@@ -17,7 +17,7 @@ from patronage.models.response import ResponseModel, contact_outcomes
 from patronage.paths import SharedPath
 from patronage.plans import rfm
 from patronage.plans.accounts import ACCOUNT
-from patronage.plans.snapshots import with_prior_segment
+from patronage.plans.snapshots import with_prior_segments
 from patronage.reporting import report
 from patronage.settings import QUARTER_CLOSE, Settings
 from patronage.sources import Sources, open_sources
@@ -89,7 +89,7 @@ def advertising_uplift(
     sent = uplift.contacts_by_period(history, settings.as_of - timedelta(days=RESPONSE_DAYS), period_days)
     first_days = [day for (day,) in sent.select("day").distinct().collect()]
     panel = uplift.panel(history, sent, period_days)
-    periods = with_prior_segment(panel, "day", first_days, shop.addresses, shop.transactions, settings)
+    periods = with_prior_segments(panel, first_days, shop.addresses, shop.transactions, settings)
     return uplift.estimate(history, periods, "customer_segment", _models(spark, output_root) / "uplift")
 
 

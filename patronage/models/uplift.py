@@ -1,7 +1,7 @@
 """The sales that advertising causes, estimated without a random control group.
 
 Advertising goes mostly to good customers, so comparing the contacted with the rest overstates it. Here all of time
-is cut into periods, and every customer has a row for each period in which their country advertised at all. A
+is cut into periods, and every customer is observed in each period in which their country advertised at all. A
 customer's periods are compared only with each other, which removes whatever is lasting about them. Two regressions
 then take out of both the contacts and the sales what the season and the customer's past, earlier contacts included,
 lead one to expect. The effect is the slope between the remainders (Robinson, "Root-N-Consistent Semiparametric
@@ -9,24 +9,31 @@ Regression", 1988). No contact is left out and no row is sampled, weighted or cl
 
 The estimate assumes that the timing of contacts depended only on what the data shows. It includes the effect of
 follow-up contacts.
+
+Customers times periods are many times the input, so they are never stored or shuffled. The panel is packed into one
+row per customer, and tasks unfold it twice: for the sums that fix the regressions, and for those of the slopes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from patronage.advertising.contacts import RESPONSE_DAYS
-from patronage.models.history import HALF_LIVES_DAYS, CustomerHistory, indicators
+from patronage.models.history import CustomerHistory
 from patronage.models.linear import LinearModel
+from patronage.models.periods import FURTHER_INPUTS, OUTCOMES, blocks
 from patronage.operators.joins import lookup
+from patronage.operators.reshape import union_all
 from patronage.paths import SharedPath
 from patronage.plans.accounts import ACCOUNT
-from patronage.session import concurrently
-from patronage.workspace import Staging, materialize
+from patronage.workspace import Staging, materialize, ship_package
 
 
 def contacts_by_period(history: CustomerHistory, last_day: date, period_days: int) -> DataFrame:
@@ -38,59 +45,112 @@ def contacts_by_period(history: CustomerHistory, last_day: date, period_days: in
 
 
 def panel(history: CustomerHistory, sent: DataFrame, period_days: int) -> DataFrame:
-    """Every customer in every period, with their past and their sales until its last day's response time is over."""
-    calendar = sent.groupBy("country_code").agg(F.collect_set("day").alias("days"))
-    everyone = lookup(history.profiles, calendar, ["country_code"]).select(*ACCOUNT, F.explode("days").alias("day"))
-    occasions = everyone.join(sent, [*ACCOUNT, "day"], "left").fillna(0, "sent")
-    return history.describe(occasions, period_days - 1 + RESPONSE_DAYS)
+    """Every customer in every period, with their past and their sales until its last day's response time is over.
+
+    A customer is one row, which ``periods.blocks`` unfolds. Its lists have at most one entry per day.
+    """
+    day = F.unix_date("day").alias("day")
+    calendar = materialize(sent.groupBy("country_code").agg(F.sort_array(F.collect_set(day)).alias("days")))
+    active_day = F.struct(day, "traded", "purchases", F.zeroifnull("cents").alias("cents"), "contacts")
+    lists = history.by_customer(union_all([sent, history.activity])).groupBy(*ACCOUNT).agg(
+        F.collect_list(F.when(F.col("sent").isNull(), active_day)).alias("activity"),
+        F.collect_list(F.when(F.col("sent").isNotNull(), F.struct(day, "sent"))).alias("sent"),
+    )
+    customers = history.by_customer(history.profiles).join(lists, ACCOUNT, "left")
+    return lookup(customers, calendar, ["country_code"]).withColumns({
+        "registration_day": F.unix_date("registration_date"),
+        "days_ahead": F.lit(period_days - 1 + RESPONSE_DAYS),
+    })
 
 
 def estimate(history: CustomerHistory, periods: DataFrame, group: str, model_folder: SharedPath) -> DataFrame:
     """Per ``group`` of the ``panel``: the net sales that one contact adds, and what a plain comparison would say.
 
+    A group that changes over time is a map from dates to the group that the customer is in after them.
     The standard error allows for any dependence among the periods of one customer.
     """
-    inputs = history.behaviour() | indicators("month", range(2, 13), F.month("day")) | {
-        "registered": F.coalesce(F.col("registration_date") < F.col("day"), F.lit(True)),
-        "registering": F.coalesce(F.datediff("registration_date", "day").between(0, 2 * RESPONSE_DAYS), F.lit(False)),
-        # Expected sales are proportional to past ones, not to their logarithm.
-        **{f"net_{half_life}": F.zeroifnull(f"net_{half_life}") for half_life in HALF_LIVES_DAYS},
-    }
-    outcomes = {"usual_contacts": F.col("sent"), "usual_sales": F.col("later_net")}
-    measured, net = inputs | outcomes, F.col("later_net").cast("double").alias("net")
-    values = periods.select(
-        F.struct(*ACCOUNT).alias("customer"), group, "sent", net,
-        *(value.cast("double").alias(name) for name, value in measured.items()),
-    )
-    within = {name: F.col(name) - F.avg(name).over(Window.partitionBy("customer")) for name in measured}
-    features = {name: F.col(name) for name in inputs}
+    inputs = [*history.behaviour(), *FURTHER_INPUTS]
+    packed = "country_code", "days", "days_ahead", "registration_day", "activity", "sent"
+    ship_package(periods.sparkSession)
     with Staging(periods.sparkSession) as stage:
-        rows = stage(values.withColumns(within))
-        fits = (partial(LinearModel.fit, "gaussian", rows, features, F.col(name)) for name in outcomes)
-        dose, response = (
-            F.col(name) - model.save(model_folder / f"{name}.json").predict(features)
-            for name, model in zip(outcomes, concurrently(model_folder.spark, fits))
-        )
-        return materialize(_slopes(rows.withColumns({"dose": dose, "response": response}), group))
-
-
-def _slopes(rows: DataFrame, group: str) -> DataFrame:
-    sent, net, dose = F.col("sent"), F.col("net"), F.col("dose")
-    totals = {
-        "contacts": sent,
-        "contact_periods": (sent > 0).cast("int"),
-        "comparison_periods": (sent == 0).cast("int"),
-        "net_with": F.when(sent > 0, net),
-        "net_without": F.when(sent == 0, net),
-        "spread": dose**2,
-        "joint": dose * F.col("response"),
-    }
-    per_customer = rows.groupBy(group, "customer").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        customers = stage(periods.select(*packed, _labels(periods, group).alias("labels")))
+        covariance = _covariance(customers, [*inputs, *OUTCOMES])
+        models = [
+            LinearModel.fit_centred(inputs, covariance, place).save(model_folder / f"{name}.json")
+            for place, name in enumerate(OUTCOMES, len(inputs))
+        ]
+        return materialize(_slopes(_totals(customers, inputs, models)).withColumnRenamed("label", group))
+
+
+def _labels(periods: DataFrame, group: str) -> Column:
+    """A customer's groups in the order of time. The first dates from before any period."""
+
+    def entry(day: Column, label: Column) -> Column:
+        return F.struct(F.unix_date(day).alias("day"), label.alias("label"))
+
+    ever = F.make_date(F.lit(1), F.lit(1), F.lit(1))
+    if not isinstance(periods.schema[group].dataType, MapType):
+        return F.array(entry(ever, F.col(group)))
+    changes = F.transform(F.map_entries(group), lambda change: entry(change["key"], change["value"]))
+    return F.concat(F.array(entry(ever, F.lit(None))), F.sort_array(changes))
+
+
+def _covariance(customers: DataFrame, names: Sequence[str]) -> np.ndarray:
+    """The covariance of the measures within customers. Spark adds up one matrix of products per task."""
+    size = len(names)
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, cells = np.zeros((size, size)), 0
+        for block in blocks(batches):
+            values = block.deviations(names)
+            products += values @ values.T
+            cells += values.shape[1]
+        yield pa.record_batch({"place": np.arange(size**2), "product": products.ravel(), "cells": [cells] * size**2})
+
+    parts = customers.drop("labels").mapInArrow(multiply, "place long, product double, cells long")
+    means = dict(parts.groupBy("place").agg(F.try_divide(F.sum("product"), F.sum("cells"))).collect())
+    return np.array([means.get(place) or 0.0 for place in range(size**2)]).reshape(size, size)
+
+
+def _totals(customers: DataFrame, inputs: Sequence[str], models: Sequence[LinearModel]) -> DataFrame:
+    """One row per customer and ``label``: their contacts and sales, and the products of what the models leave."""
+    weights = np.array([[model.weights[name] for name in inputs] for model in models])
+    remainders = np.hstack([-weights, np.eye(len(models))])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            dose, response = remainders @ block.deviations([*inputs, *OUTCOMES])
+            sent, net, width = block.sent.ravel(), block.later_net.ravel(), len(block.customers)
+            labels, places = block.groups()
+            row = (places * width + np.arange(width)).ravel()
+            seen = np.flatnonzero(np.bincount(row))
+            counts = {"contacts": sent, "contact_periods": sent > 0, "comparison_periods": sent == 0}
+            amounts = {
+                "net_with": net * (sent > 0),
+                "net_without": net * (sent == 0),
+                "spread": dose**2,
+                "joint": dose * response,
+            }
+            yield pa.record_batch({
+                "label": labels.take(seen // width),
+                **{name: np.bincount(row, values)[seen].astype(np.int64) for name, values in counts.items()},
+                **{name: np.bincount(row, values)[seen] for name, values in amounts.items()},
+            })
+
+    label = customers.schema["labels"].dataType.elementType["label"].dataType.simpleString()
+    return customers.mapInArrow(
+        add_up,
+        f"label {label}, contacts long, contact_periods long, comparison_periods long, "
+        "net_with double, net_without double, spread double, joint double",
+    )
+
+
+def _slopes(per_customer: DataFrame) -> DataFrame:
     spread, joint = F.col("spread"), F.col("joint")
     uplift = F.try_divide(F.sum(joint), F.sum(spread))
     scatter = F.sum(joint**2) - 2 * uplift * F.sum(joint * spread) + uplift**2 * F.sum(spread**2)
     ordinary_net = F.try_divide(F.sum("net_without"), F.sum("comparison_periods")) * F.sum("contact_periods")
-    return per_customer.groupBy(group).agg(
+    return per_customer.groupBy("label").agg(
         *(F.sum(name).alias(name) for name in ("contacts", "contact_periods", "comparison_periods")),
         F.try_divide(F.sum("net_with") - ordinary_net, F.sum("contacts")).alias("naive_uplift"),
         uplift.alias("uplift_per_contact"),

@@ -75,7 +75,21 @@ def with_prior_segment(
     events: DataFrame, day: str, days: Iterable[date], addresses: DataFrame, transactions: DataFrame, settings: Settings
 ) -> DataFrame:
     """The events of customers, which lie on the given ``days``, with their segment at the half-year end before."""
-    ends = sorted({half_year_ends(one, 1)[0] for one in days}) or half_year_ends(settings.as_of, 1)
-    scored = scored_on_dates(addresses, transactions, ends, settings)
+    scored = _segments_before(days, addresses, transactions, settings)
     dated = events.withColumn("as_of", F.date_sub(half_year_start(F.col(day)), 1))
-    return dated.join(scored.select(*ACCOUNT, "as_of", "customer_segment"), [*ACCOUNT, "as_of"]).drop("as_of")
+    return dated.join(scored, [*ACCOUNT, "as_of"]).drop("as_of")
+
+
+def with_prior_segments(
+    rows: DataFrame, days: Iterable[date], addresses: DataFrame, transactions: DataFrame, settings: Settings
+) -> DataFrame:
+    """Like ``with_prior_segment``, for rows that span all ``days``: ``customer_segment`` is a map by half-year end."""
+    by_date = F.map_from_entries(F.collect_list(F.struct("as_of", "customer_segment"))).alias("customer_segment")
+    return rows.join(_segments_before(days, addresses, transactions, settings).groupBy(*ACCOUNT).agg(by_date), ACCOUNT)
+
+
+def _segments_before(
+    days: Iterable[date], addresses: DataFrame, transactions: DataFrame, settings: Settings
+) -> DataFrame:
+    ends = sorted({half_year_ends(one, 1)[0] for one in days}) or half_year_ends(settings.as_of, 1)
+    return scored_on_dates(addresses, transactions, ends, settings).select(*ACCOUNT, "as_of", "customer_segment")
