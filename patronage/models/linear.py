@@ -7,7 +7,8 @@ dozens, and their predictions add up to what was observed, which the uses here d
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from patronage.models.stored import StoredModel
 from patronage.paths import SharedPath
 from patronage.reporting import log
-from patronage.session import concurrently
+from patronage.session import concurrently, default_options
 
 Family = Literal["binomial", "gaussian"]
 Features = Mapping[str, Column]
 
 # Just enough shrinkage to keep the weights finite when an input separates the outcomes.
 RIDGE = 1e-4
+# Stored examples grow several times over when they become inputs, so a task takes fewer bytes than is usual.
+EXAMPLE_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,7 @@ class LinearModel(StoredModel):
         """Learn the outcome from the examples. An input that is the same in all of them gets weight 0."""
         inputs = F.array(*(value.cast("double") for value in features.values()))
         columns = inputs.alias("inputs"), outcome.cast("double").alias("label"), F.lit(weight).alias("weight")
-        labelled = examples.select(*columns).persist()
-        try:
+        with cached_in_small_parts(examples.select(*columns)) as labelled:
             if labelled.isEmpty():
                 log.warning("the history holds no training example, so the model predicts the same for everyone")
                 return cls(family, 0.0, dict.fromkeys(features, 0.0))
@@ -58,8 +60,6 @@ class LinearModel(StoredModel):
             picked = F.expr(f"array({', '.join(f'inputs[{place}]' for place in varying)})")
             regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=0.05, maxIter=12)
             fitted = regression.setWeightCol("weight").fit(labelled.withColumn("features", array_to_vector(picked)))
-        finally:
-            labelled.unpersist()
         learned = dict(zip(varying, fitted.coefficients.toArray().tolist()))
         return cls(family, fitted.intercept, {name: learned.get(place, 0.0) for place, name in enumerate(features)})
 
@@ -90,6 +90,16 @@ class LinearModel(StoredModel):
         return sum(terms, F.lit(self.intercept))
 
 
+@contextmanager
+def cached_in_small_parts(examples: DataFrame) -> Iterator[DataFrame]:
+    """Stored examples, cached until the block ends. More examples make more parts, not larger ones."""
+    with default_options(examples.sparkSession, {"spark.sql.files.maxPartitionBytes": str(EXAMPLE_BYTES_PER_TASK)}):
+        try:
+            yield examples.persist()
+        finally:
+            examples.unpersist()
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability that has these log odds."""
     return 1 / (1 + F.exp(-log_odds))
