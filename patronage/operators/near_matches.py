@@ -1,8 +1,9 @@
-"""An exact edit-distance self-join that does not compare all pairs of a block.
+"""An exact edit-distance self-join that does not compare all pairs of a large block.
 
 Two texts that are at most k edits apart can be made equal by deleting at most k characters from each
 (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). So texts meet only through a shared
 deletion variant, and the work grows with the number of texts and near matches, not with a block's square.
+Only in a small block, where a text has fewer neighbours than it could have variants, are all pairs measured.
 """
 
 from __future__ import annotations
@@ -24,16 +25,30 @@ OUTLINE_END = 12
 def near_texts(
     rows: DataFrame, block: Sequence[str], text: str, max_edits: int, outline_end: int = OUTLINE_END
 ) -> DataFrame:
-    """The pairs of different texts in a block that are near: ``text``, ``other_text`` and ``distance``.
-
-    Where so many texts share an outline that its pairs cost more than variants do, the block gets longer outlines.
-    """
-    texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1)
+    """The pairs of different texts in a block that are near: ``text``, ``other_text`` and ``distance``."""
+    texts = rows.select(*block, F.col(text).alias("text")).dropna().withColumn("_block", F.xxhash64(*block))
+    large = materialize(texts.groupBy("_block").count().where(F.col("count") > outline_end**2).select("_block"))
+    if large.isEmpty():
+        return _by_all_pairs(texts, block, max_edits)
+    many, few = (lookup(texts, large, ["_block"], how) for how in ("left_semi", "left_anti"))
+    return _by_all_pairs(few, block, max_edits).union(_by_variants(many, block, max_edits, outline_end))
+
+
+def _by_all_pairs(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    """A small block fits in one row, so its pairs are measured where they are made and are never shuffled."""
+    gathered = texts.groupBy(*block).agg(F.sort_array(F.collect_set("text")).alias("_texts"))
+    each = gathered.where(F.size("_texts") > 1).select("*", F.posexplode("_texts").alias("_place", "other_text"))
+    pairs = each.withColumn("text", F.explode(F.slice("_texts", 1, F.col("_place"))))
+    distance = F.levenshtein("text", "other_text", max_edits).alias("distance")
+    return pairs.select(*block, "text", "other_text", distance).where(F.col("distance") >= 0)
+
+
+def _by_variants(texts: DataFrame, block: Sequence[str], max_edits: int, outline_end: int) -> DataFrame:
+    """Where so many texts share an outline that its pairs cost more than variants do, the block gets longer ones."""
     ends = F.concat(F.left("text", F.lit(outline_end)), F.right("text", F.lit(outline_end)))
     outline = F.when(F.length("text") > 2 * outline_end, ends).otherwise(F.col("text"))
     entries = materialize(
-        lookup(texts, shared_blocks, block, "left_semi").select(
+        texts.distinct().select(
             F.struct(*block).alias("block"), "text", outline.alias("outline"), F.xxhash64(*block, outline).alias("id")
         )
     )
@@ -79,8 +94,10 @@ def near_pairs(rows: DataFrame, block: Sequence[str], key: str, text: str, max_e
     members = rows.select(*block, key, F.col(text).alias("text")).dropna()
     repeated = members.groupBy(*block, "text").count().where(F.col("count") > 1)
     equal = repeated.select(*block, "text", F.col("text").alias("other_text"), F.lit(0).alias("distance"))
-    matches = near_texts(members, block, "text", max_edits).unionByName(equal)
-    others = members.withColumnsRenamed({key: "other_key", "text": "other_text"})
+    # Once the size of the matches is known, rows without one can be dropped before they are shuffled.
+    matches = materialize(near_texts(members, block, "text", max_edits).unionByName(equal))
+    renamed = members.withColumnsRenamed({key: "other_key", "text": "other_text"})
+    others = lookup(renamed, matches, [*block, "other_text"], "left_semi")
     pairs = lookup(lookup(members, matches, [*block, "text"]), others, [*block, "other_text"])
     return pairs.where((F.col("distance") > 0) | (F.col(key) < F.col("other_key"))).select(
         *block, F.least(key, "other_key").alias(key), F.greatest(key, "other_key").alias(f"other_{key}"), "distance"

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.operators import near_matches
 from patronage.operators.components import connected_components
 from patronage.operators.joins import lookup, with_children
 from patronage.operators.near_matches import OUTLINE_END, near_pairs, near_texts
@@ -110,3 +111,26 @@ def test_long_texts_with_the_same_ends_are_told_apart_by_longer_outlines(spark):
     assert sorted((row[0], *sorted(row[1:3])) for row in found.collect()) == [
         pair for pair in pairs if edit_distance(*pair[1:]) <= 2
     ]
+
+
+def test_only_large_blocks_get_variants_and_no_pair_is_lost(spark, monkeypatch):
+    draw, varied, meet = Random(7), set(), near_matches._meeting_outlines
+
+    def noting_blocks(entries, max_edits):
+        varied.update(block for (block,) in entries.select("block.*").collect())
+        return meet(entries, max_edits)
+
+    def mistyped(text):
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(["", "a", "é", "😀"]) + text[at + draw.randrange(2) :]
+        return text
+
+    monkeypatch.setattr(near_matches, "_meeting_outlines", noting_blocks)
+    lengths = [0, 1, 3, 8, *range(2 * OUTLINE_END - 1, 2 * OUTLINE_END + 4)]
+    originals = ["".join(draw.choices("abcé", k=length)) for length in lengths]
+    texts = [(block, mistyped(draw.choice(originals))) for block in [1] * (OUTLINE_END**2 + 1) + [2] * 40 + [3]]
+    found = near_texts(local_table(spark, texts, "block int, text string"), ["block"], "text", 2)
+    pairs = ((*a, b[1], edit_distance(a[1], b[1])) for a, b in combinations(sorted(set(texts)), 2) if a[0] == b[0])
+    assert sorted((row[0], *sorted(row[1:3]), row[3]) for row in found.collect()) == [p for p in pairs if p[3] <= 2]
+    assert varied == {1}
