@@ -88,9 +88,10 @@ class CustomerHistory:
             known["later_net"] = from_cents(F.sum("cents").over(in_time.rangeBetween(1, days_ahead)))
 
         day_number = F.datediff("day", F.lit(self.settings.as_of))
-        timeline = union_all([occasions, self.activity]).withColumn("day_number", day_number)
+        # Shuffling first moves the few columns of a day, and not all the weighted amounts that are made from them.
+        timeline = self.by_customer(union_all([occasions, self.activity])).withColumn("day_number", day_number)
         described = timeline.withColumns(known).where(F.col("traded").isNull())
-        return described.select(*occasions.columns, *known).join(self.profiles, ACCOUNT)
+        return described.select(*occasions.columns, *known).join(self.by_customer(self.profiles), ACCOUNT)
 
     def features(self) -> dict[str, Column]:
         """Model inputs by name, over the rows of ``describe``."""

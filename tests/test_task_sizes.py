@@ -1,9 +1,28 @@
 """More rows make more tasks, not larger ones. The bounds are lowered so that small tables reach them."""
 
+from datetime import date
+
+import pytest
 from pyspark.sql import functions as F
 
 from patronage import workspace
 from patronage.models import linear
+from patronage.models.history import CustomerHistory
+from patronage.operators import spreading
+from patronage.settings import QUARTER_CLOSE
+from patronage.sources import open_sources
+from patronage.sources.schemas import ADDRESSES, TRANSACTIONS
+from tests.shop import person, sale, write_tables
+
+BUYERS = 400
+
+
+@pytest.fixture
+def shop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    sales = [sale(number, f"{year}-03-01", 50, str(year)) for number in range(BUYERS) for year in (2023, 2024)]
+    tables = {ADDRESSES: [person(number) for number in range(BUYERS)], TRANSACTIONS: sales}
+    return open_sources(spark, write_tables(tmp_path / "in", tables))
 
 
 def largest_task(rows) -> int:
@@ -18,3 +37,10 @@ def test_one_large_file_of_examples_is_cached_in_small_parts(spark, monkeypatch)
         assert cached.count() == 100_000
         assert largest_task(cached) <= 16_000
     assert not examples.is_cached
+
+
+def test_occasions_are_described_by_as_many_tasks_as_the_activity_needs(shop):
+    history = CustomerHistory(shop.addresses, shop.transactions, shop.advertising, QUARTER_CLOSE)
+    described = history.describe(history.everyone_on(date(2025, 1, 1)))
+    assert [row.past_net for row in described.collect()] == [100] * BUYERS
+    assert largest_task(described) <= BUYERS / 4
