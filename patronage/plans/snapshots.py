@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from patronage.functions.aggregates import count_sum
 from patronage.functions.dates import half_year_ends, half_year_start, scoring_periods
 from patronage.functions.money import from_cents, to_cents
+from patronage.operators.spreading import spread
 from patronage.plans import rfm
 from patronage.plans.accounts import ACCOUNT, accounts, by_account
 from patronage.settings import Settings
@@ -23,11 +24,18 @@ from patronage.settings import Settings
 ORDER = [*ACCOUNT, "order_number"]
 
 
-def ledger_entries(transactions: DataFrame, slot: Column, earlier_entries: DataFrame | None = None) -> DataFrame:
-    """One entry per account, order number and slot. All ``earlier_entries`` must have earlier slots."""
+def ledger_entries(
+    transactions: DataFrame, slot: Column, earlier_entries: DataFrame | None = None, load: int | None = None
+) -> DataFrame:
+    """One entry per account, order number and slot. All ``earlier_entries`` must have earlier slots.
+
+    ``load``, the number of transactions if it is known, sizes the tasks that sort the entries.
+    """
     entries = by_account(transactions, "order_number", slot.alias("slot")).agg(
         F.sum(to_cents("net_amount")).alias("cents"), F.max("transaction_date").alias("last_day")
     )
+    if load:
+        entries = spread(entries, ORDER, load)
     previous = F.lag("slot").over(Window.partitionBy(*ORDER).orderBy("slot"))
     if earlier_entries is not None:
         continued = earlier_entries.join(transactions.select(*ORDER).distinct(), ORDER, "left_semi")
@@ -60,13 +68,17 @@ def scored_on_dates(
 
     Entries with the same slots are merged, which shrinks even a collective account to the size of the
     calendar. They are repeated per date only after the last shuffle, so more dates move no more data.
+    A task holds totals for each of its customers and dates, so more dates do make more tasks.
     """
-    entries = ledger_entries(transactions, F.col("transaction_date"))
+    sales = transactions.count()
+    load = max(sales, addresses.count() * len(dates))
+    entries = ledger_entries(transactions, F.col("transaction_date"), load=sales)
     merged = entries.groupBy(*ACCOUNT, "slot", "previous_slot").agg(
         F.sum("orders").alias("orders"), F.sum("cents").alias("cents"), F.col("slot").alias("last_day")
     )
     each_date = F.explode(F.array(*(scoring_periods(F.lit(day)) for day in dates)))
-    rows = accounts(addresses).join(merged, ACCOUNT, "left").withColumn("periods", each_date)
+    customers = accounts(spread(addresses, ACCOUNT, load))
+    rows = customers.join(spread(merged, ACCOUNT, load), ACCOUNT, "left").withColumn("periods", each_date)
     metrics = rows.groupBy(*ACCOUNT, F.col("periods.as_of").alias("as_of")).agg(*ledger_metrics(F.col("periods")))
     return rfm.with_scores(metrics, settings, F.col("as_of"))
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import workspace
+from patronage.functions.dates import half_year_ends
 from patronage.models import linear
 from patronage.models.history import CustomerHistory
 from patronage.operators import spreading
+from patronage.plans.snapshots import scored_on_dates
 from patronage.settings import QUARTER_CLOSE
 from patronage.sources import open_sources
 from patronage.sources.schemas import ADDRESSES, TRANSACTIONS
@@ -44,3 +46,9 @@ def test_occasions_are_described_by_as_many_tasks_as_the_activity_needs(shop):
     described = history.describe(history.everyone_on(date(2025, 1, 1)))
     assert [row.past_net for row in described.collect()] == [100] * BUYERS
     assert largest_task(described) <= BUYERS / 4
+
+
+def test_scoring_on_many_dates_makes_many_tasks(shop):
+    scored = scored_on_dates(shop.addresses, shop.transactions, half_year_ends(date(2025, 7, 1), 6), QUARTER_CLOSE)
+    assert scored.count() == 6 * BUYERS
+    assert largest_task(scored) <= 2 * spreading.ROWS_PER_TASK
