@@ -24,3 +24,10 @@ def spread(rows: DataFrame, keys: Sequence, load: int) -> DataFrame:
     if load <= ROWS_PER_TASK:
         return rows.repartition(*keys)
     return rows.repartition(tasks_for(rows.sparkSession, load), *keys)
+
+
+def spread_in_order(rows: DataFrame, order: Sequence, load: int) -> DataFrame:
+    """Like ``spread``, but each partition is a range of ``order``."""
+    if load <= ROWS_PER_TASK:
+        return rows.repartitionByRange(*order)
+    return rows.repartitionByRange(tasks_for(rows.sparkSession, load), *order)

@@ -26,6 +26,7 @@ from patronage.reports.segment_changes import history
 from patronage.session import concurrently
 from patronage.settings import Settings
 from patronage.sources.tables import publish, read_table, replace_table
+from patronage.workspace import Staging
 
 FACTS, CUSTOMERS, DATES = "sales_facts", "customer_dimension", "date_dimension"
 KEYS = {CUSTOMERS: "customer_key", DATES: "date_key"}
@@ -65,8 +66,10 @@ def customer_versions(
     before = accounts(addresses).withColumns({"customer_segment": F.lit(UNKNOWN), "valid_to": F.lit(min(snapshots))})
     spans = union_all([history(addresses, transactions, snapshots, settings).drop("snapshots"), before])
     profiles = customers.profiles(addresses, settings).select(*ACCOUNT, "age_group", "source_name")
-    described = spans.join(profiles, ACCOUNT)
-    return with_preceding(described, [], [*ACCOUNT, "valid_from"], customer_key=Running.sum(F.lit(1)))
+    with Staging(addresses.sparkSession) as stage:
+        # Numbering reads its rows twice, which would score every customer on every date twice.
+        described = stage(spans.join(profiles, ACCOUNT))
+        return with_preceding(described, [], [*ACCOUNT, "valid_from"], customer_key=Running.sum(F.lit(1)))
 
 
 def sales_facts(versions: DataFrame, transactions: DataFrame) -> DataFrame:

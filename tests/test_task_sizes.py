@@ -11,6 +11,7 @@ from patronage.models import linear
 from patronage.models.history import CustomerHistory
 from patronage.operators import spreading
 from patronage.plans.snapshots import scored_on_dates
+from patronage.reports import star_schema
 from patronage.settings import QUARTER_CLOSE
 from patronage.sources import open_sources
 from patronage.sources.schemas import ADDRESSES, TRANSACTIONS
@@ -52,3 +53,21 @@ def test_scoring_on_many_dates_makes_many_tasks(shop):
     scored = scored_on_dates(shop.addresses, shop.transactions, half_year_ends(date(2025, 7, 1), 6), QUARTER_CLOSE)
     assert scored.count() == 6 * BUYERS
     assert largest_task(scored) <= 2 * spreading.ROWS_PER_TASK
+
+
+def test_the_customer_dimension_computes_each_span_once(spark, shop, monkeypatch):
+    made, history = spark.sparkContext.accumulator(0), star_schema.history
+
+    def counting(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    def counted_history(*arguments):
+        spans = history(*arguments)
+        return spans.mapInArrow(counting, spans.schema)
+
+    monkeypatch.setattr(star_schema, "history", counted_history)
+    versions = star_schema.customer_versions(shop.addresses, shop.transactions, [date(2025, 6, 30)], QUARTER_CLOSE)
+    assert sorted(row.customer_key for row in versions.collect()) == list(range(2 * BUYERS))
+    assert made.value == BUYERS
