@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import count_sum
-from patronage.operators.reshape import stack
+from patronage.operators.joins import lookup
+from patronage.operators.reshape import stack, union_all
+from patronage.session import concurrently
+from patronage.workspace import materialize
 
 # The columns without which the customer export is of no use to its consumers.
 REQUIRED_ANALYSIS_COLUMNS = (
@@ -22,12 +26,23 @@ def profile(
     """One row per group of ``by`` and required column. A missing column is reported and raises nothing.
 
     ``duplicate_rows`` counts rows that repeat an earlier one in every column, or in ``key`` if that is given.
+    Rows are counted by a hash of those columns first, and only rows that share one are compared in full.
     """
     present = [name for name in dict.fromkeys(required) if name in rows.columns]
-    kinds = rows.groupBy(*dict.fromkeys([*by, *(key or rows.columns)])).agg(
-        F.count("*").alias("_copies"),
-        *(F.count(name).alias(f"_filled_{place}") for place, name in enumerate(present)),
+    compared = list(dict.fromkeys([*by, *(key or rows.columns)]))
+    hashed = rows.withColumn("_hash", F.xxhash64(*compared) if compared else F.lit(0))
+    counts = {"_copies": F.count("*")} | {f"_filled_{place}": F.count(name) for place, name in enumerate(present)}
+    alike = hashed.groupBy(*by, "_hash").agg(*(count.alias(name) for name, count in counts.items()))
+    screened = materialize(
+        alike.groupBy(*by, F.when(F.col("_copies") > 1, F.col("_hash")).alias("_hash")).agg(
+            *(F.sum(name).alias(name) for name in counts)
+        )
     )
+    kinds, shared = screened.withColumn("_repeats", F.lit(0)), screened.select("_hash").dropna()
+    if not shared.isEmpty():
+        suspects = lookup(hashed, shared, ["_hash"], "left_semi")
+        repeats = suspects.groupBy(*compared).agg((F.count("*") - 1).alias("_repeats"))
+        kinds = union_all([kinds, repeats.select(*by, "_repeats")])
     total = count_sum("_copies")
     nulls = {name: total - count_sum(f"_filled_{place}") for place, name in enumerate(present)}
     findings = [
@@ -41,7 +56,7 @@ def profile(
     summary = kinds.groupBy(*by).agg(
         F.array(*findings).alias("_findings"),
         total.alias("total_rows"),
-        (total - F.count_if(F.col("_copies") > 0)).alias("duplicate_rows"),
+        count_sum("_repeats").alias("duplicate_rows"),
     )
     return summary.select(*by, F.inline("_findings"), "total_rows", "duplicate_rows")
 
@@ -50,11 +65,12 @@ def profile_sources(
     raw_tables: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """The profile of each raw source by country."""
-    profiles = {
-        table: profile(rows.drop("row_seq"), required[table], by=["country_code"])
+    spark = next(iter(raw_tables.values())).sparkSession
+    checks = (
+        partial(profile, rows.drop("row_seq"), required[table], by=["country_code"])
         for table, rows in raw_tables.items()
-    }
-    return stack(profiles, "source_table")
+    )
+    return stack(dict(zip(raw_tables, concurrently(spark, checks))), "source_table")
 
 
 def validate_analysis(analysis_rows: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from patronage.models import linear
 from patronage.models.history import CustomerHistory
 from patronage.operators import spreading
 from patronage.plans.snapshots import scored_on_dates
+from patronage.quality.profile import profile
+from patronage.reporting import local_table
 from patronage.reports import star_schema
 from patronage.settings import QUARTER_CLOSE
 from patronage.sources import open_sources
 from patronage.sources.schemas import ADDRESSES, TRANSACTIONS
-from tests.shop import person, sale, write_tables
+from tests.shop import person, rows_of, sale, write_tables
 
 BUYERS = 400
 
@@ -71,3 +73,13 @@ def test_the_customer_dimension_computes_each_span_once(spark, shop, monkeypatch
     versions = star_schema.customer_versions(shop.addresses, shop.transactions, [date(2025, 6, 30)], QUARTER_CLOSE)
     assert sorted(row.customer_key for row in versions.collect()) == list(range(2 * BUYERS))
     assert made.value == BUYERS
+
+
+def test_rows_are_compared_in_full_only_if_their_hashes_meet(spark, capsys):
+    different = profile(local_table(spark, [("a", "b"), ("c", None)], "name string, long_note string"), ["name"])
+    different.explain()
+    assert "long_note" not in capsys.readouterr().out
+    assert rows_of(different) == [("name", False, 0, 2, 0)]
+    # Spark's hash skips nulls, so the first three rows share one.
+    alike = local_table(spark, [("a", None), (None, "a"), (None, "a"), ("b", "c")], "name string, long_note string")
+    assert rows_of(profile(alike, ["name"])) == [("name", False, 2, 4, 1)]
