@@ -6,16 +6,20 @@ renaming, so a reader never sees half an export and other countries' exports are
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.operators.reshape import union_all
+from patronage.operators.spreading import spread_in_order
 from patronage.paths import ScratchFolder, SharedPath
 from patronage.reporting import local_table
 from patronage.sources.dialect import SHOP_DIALECT, Dialect
@@ -63,9 +67,9 @@ class ExportFolder:
         return paths
 
     def stage(self, rows: DataFrame, export: Export) -> StagedExport:
-        """Write the export to where consumers do not look."""
+        """Write the export to where consumers do not look. A piece is read whole, so more rows make more pieces."""
         order = [F.col("country_code"), *map(F.expr, export.order)]
-        spread = rows.repartition("country_code") if self.single_file else rows.repartitionByRange(*order)
+        spread = rows.repartition("country_code") if self.single_file else spread_in_order(rows, order, rows.count())
         writer = spread.sortWithinPartitions(*order).select("country_code", *export.columns).write
         if self.single_file:
             writer = writer.option("maxRecordsPerFile", 0)
@@ -86,9 +90,8 @@ class ExportFolder:
         starts = records.groupBy(*piece).count().select(
             *piece, (F.sum("count").over(in_piece_order) - F.col("count")).alias("_earlier")
         )
-        placed = records.withColumn("_place", F.monotonically_increasing_id()).join(starts, piece)
-        record_no = F.col("_earlier") + F.row_number().over(Window.partitionBy(*piece).orderBy("_place"))
-        return placed.select("country_code", "file_name", record_no.alias("record_no"), *export.columns)
+        placed = records.join(F.broadcast(starts), piece).withColumnRenamed("_earlier", "record_no")
+        return _counted_on(placed.select("country_code", "file_name", "record_no", *export.columns))
 
     def _records(self, export: Export, countries: Collection[str]) -> DataFrame:
         spark = self.root.spark
@@ -105,6 +108,27 @@ class ExportFolder:
         )
 
 
+def _counted_on(records: DataFrame) -> DataFrame:
+    """Add each record's place in its piece to ``record_no``, which holds the number of records in earlier pieces.
+
+    One task reads a piece from start to end, so nothing is shuffled or sorted.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = {}
+        for batch in filter(len, batches):
+            countries, earlier = batch["country_code"], batch["record_no"].to_numpy()
+            changes = np.diff(earlier) | np.diff(countries.dictionary_encode().indices.to_numpy())
+            numbers = np.empty(len(batch), np.int64)
+            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                piece = countries[start].as_py(), earlier[start]
+                numbers[start:end] = reached.get(piece, earlier[start]) + np.arange(1, end - start + 1)
+                reached[piece] = numbers[end - 1]
+            yield batch.set_column(batch.schema.get_field_index("record_no"), "record_no", pa.array(numbers))
+
+    return records.mapInArrow(count, records.schema)
+
+
 @dataclass(frozen=True)
 class StagedExport:
     """An export that is written but not yet published. ``folders`` holds each country's pieces."""

@@ -1,12 +1,14 @@
 """More rows make more tasks, not larger ones. The bounds are lowered so that small tables reach them."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from patronage import workspace
 from patronage.functions.dates import half_year_ends
+from patronage.jobs.export_jobs import GROUP_EXPORT
 from patronage.models import linear
 from patronage.models.history import CustomerHistory
 from patronage.operators import spreading
@@ -16,6 +18,7 @@ from patronage.reporting import local_table
 from patronage.reports import star_schema
 from patronage.settings import QUARTER_CLOSE
 from patronage.sources import open_sources
+from patronage.sources.exports import ExportFolder
 from patronage.sources.schemas import ADDRESSES, TRANSACTIONS
 from tests.shop import person, rows_of, sale, write_tables
 
@@ -83,3 +86,15 @@ def test_rows_are_compared_in_full_only_if_their_hashes_meet(spark, capsys):
     # Spark's hash skips nulls, so the first three rows share one.
     alike = local_table(spark, [("a", None), (None, "a"), (None, "a"), ("b", "c")], "name string, long_note string")
     assert rows_of(profile(alike, ["name"])) == [("name", False, 2, 4, 1)]
+
+
+def test_a_long_export_has_short_pieces_and_is_numbered_across_them(spark, folder, monkeypatch, configure):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37", "spark.sql.files.minPartitionNum": "2"})
+    records = [(country, f"{number:04}", number + 1) for country in ("F01", "F02") for number in range(800)]
+    rows = local_table(spark, records[::-1], "country_code string, customer_id string, customer_group int")
+    exports = ExportFolder(folder)
+    paths = exports.write(rows, GROUP_EXPORT)
+    pieces = [piece for path in paths.values() for piece in Path(path.removeprefix("file:")).glob("part-*")]
+    assert max(len(piece.read_bytes().splitlines()) for piece in pieces) <= 2 * spreading.ROWS_PER_TASK
+    assert rows_of(exports.read_numbered(GROUP_EXPORT, paths), "country_code", "customer_id", "record_no") == records
