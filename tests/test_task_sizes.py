@@ -11,7 +11,7 @@ from patronage.functions.dates import half_year_ends
 from patronage.jobs.export_jobs import GROUP_EXPORT
 from patronage.models import linear
 from patronage.models.history import CustomerHistory
-from patronage.operators import spreading
+from patronage.operators import joins, spreading
 from patronage.plans.snapshots import scored_on_dates
 from patronage.quality.profile import profile
 from patronage.reporting import local_table
@@ -98,3 +98,12 @@ def test_a_long_export_has_short_pieces_and_is_numbered_across_them(spark, folde
     pieces = [piece for path in paths.values() for piece in Path(path.removeprefix("file:")).glob("part-*")]
     assert max(len(piece.read_bytes().splitlines()) for piece in pieces) <= 2 * spreading.ROWS_PER_TASK
     assert rows_of(exports.read_numbered(GROUP_EXPORT, paths), "country_code", "customer_id", "record_no") == records
+
+
+def test_the_children_of_one_parent_are_shared_among_tasks(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "CHILDREN_PER_SHARE", 50)
+    parents = local_table(spark, [(0, "a"), (0, "b"), (1, "c"), (2, "d"), (None, "e")], "k int, name string")
+    children = local_table(spark, [*((0, n) for n in range(2000)), (1, 5), (1, 5), (3, 6), (None, 7)], "k int, n int")
+    joined = joins.with_children(parents, ["k"], children)
+    assert rows_of(joined, "k", "name", "n") == rows_of(parents.join(children, "k", "left"))
+    assert largest_task(joined) <= 2000
