@@ -51,7 +51,7 @@ def parse_records(files: Sequence[SharedPath], dialect: Dialect, parse: Callable
         parts = marked.mapInArrow(lambda batches: _join_lines(batches, shared.value), _PARTS)
         whole, text = F.col("begins") & F.col("ends"), F.col("record")
         apart = parts.withColumns({"record": F.when(whole, text), "fragment": F.when(~whole, text)})
-        stored = materialize(parse(apart).drop("record"))
+        stored = materialize(parse(apart).drop("record"), "zstd")
 
     records = stored.where(whole).drop("begins", "ends", "fragment")
     if stored.where(~whole).isEmpty():
