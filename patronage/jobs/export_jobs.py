@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from patronage.plans import customers, rfm
-from patronage.plans.accounts import order_totals
+from patronage.plans.accounts import ACCOUNT, order_totals
 from patronage.quality.profile import validate_analysis
 from patronage.settings import Settings
 from patronage.sources import Sources
@@ -79,7 +79,7 @@ def _analysis(tables: Tables, settings: Settings) -> DataFrame:
     others = tables[ADVERTISING], settings, tables[EMAILS]
     if ORDERS not in tables:
         return customers.analysis(tables[ADDRESSES], tables[TRANSACTIONS], *others)
-    orders = tables[ORDERS].withColumnRenamed("order_number", "order_id")
+    orders = tables[ORDERS].selectExpr(*ACCOUNT, "order_number AS order_id", "order_date", "order_value")
     return customers.analysis_of_orders(tables[ADDRESSES], orders, *others)
 
 

@@ -14,7 +14,7 @@ from patronage.functions.labels import country_label
 from patronage.functions.money import MONEY, amount_or_zero, money_sum
 from patronage.operators.joins import lookup, with_children
 from patronage.operators.reshape import computed_once
-from patronage.plans.accounts import ACCOUNT, by_account, legacy_multipliers, sales_by_order
+from patronage.plans.accounts import ACCOUNT, by_account, identified, legacy_multipliers, sales_by_order
 from patronage.plans.cleaning import label_addresses
 from patronage.settings import Settings
 from patronage.sources.schemas import AMOUNT_COLUMNS
@@ -66,7 +66,9 @@ def latest_advertising_measures(legacy: bool = False) -> list[Column]:
 
 def latest_advertising(advertising: DataFrame, legacy: bool = False) -> DataFrame:
     """The latest advertising date and medium of every account."""
-    return by_account(advertising).agg(*latest_advertising_measures(legacy))
+    # Spark sorts the rows to aggregate text, which is slow if the first key is one that most of them share.
+    contacts = identified(advertising).groupBy(F.xxhash64(*ACCOUNT).alias("_hash"), *ACCOUNT)
+    return contacts.agg(*latest_advertising_measures(legacy)).drop("_hash")
 
 
 def analysis(

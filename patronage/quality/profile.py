@@ -21,16 +21,23 @@ REQUIRED_ANALYSIS_COLUMNS = (
 
 
 def profile(
-    rows: DataFrame, required: Sequence[str], by: Sequence[str] = (), key: Sequence[str] | None = None
+    rows: DataFrame,
+    required: Sequence[str],
+    by: Sequence[str] = (),
+    key: Sequence[str] | None = None,
+    telling: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group of ``by`` and required column. A missing column is reported and raises nothing.
 
     ``duplicate_rows`` counts rows that repeat an earlier one in every column, or in ``key`` if that is given.
     Rows are counted by a hash of those columns first, and only rows that share one are compared in full.
+    ``telling`` names those of them that tell nearly all rows apart. If all are there, no others are hashed; the
+    result is the same.
     """
     present = [name for name in dict.fromkeys(required) if name in rows.columns]
     compared = list(dict.fromkeys([*by, *(key or rows.columns)]))
-    hashed = rows.withColumn("_hash", F.xxhash64(*compared) if compared else F.lit(0))
+    distinctive = [*by, *telling] if telling and set(telling) <= set(compared) else compared
+    hashed = rows.withColumn("_hash", F.xxhash64(*distinctive) if distinctive else F.lit(0))
     counts = {"_copies": F.count("*")} | {f"_filled_{place}": F.count(name) for place, name in enumerate(present)}
     alike = hashed.groupBy(*by, "_hash").agg(*(count.alias(name) for name, count in counts.items()))
     screened = materialize(
@@ -75,7 +82,7 @@ def profile_sources(
 
 def validate_analysis(analysis_rows: DataFrame) -> DataFrame:
     """The profile of the customer export by country."""
-    return profile(analysis_rows, REQUIRED_ANALYSIS_COLUMNS, by=["country_code"])
+    return profile(analysis_rows, REQUIRED_ANALYSIS_COLUMNS, by=["country_code"], telling=["customer_id", "order_id"])
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "stage") -> DataFrame:
