@@ -59,6 +59,13 @@ def test_any_text_encodes_and_decodes_like_the_library(pair, texts):
     assert codec.decode(ids).to_pylist() == library.decode_batch(ids.to_pylist(), skip_special_tokens=False)
 
 
+def test_white_space_at_the_end_of_a_text_ignores_the_next_text(pair):
+    codec, library = pair
+    texts = ["", "\n\n", "0", "a\n\n", "", "b", ""]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert to_lists(*codec.encode(pa.array(texts))).to_pylist() == expected
+
+
 def test_whole_tables(spark, pair):
     codec, library = pair
     texts = [*ODD, prose(random.Random(6), 400_000, "fr"), *ODD]
