@@ -5,6 +5,7 @@
 ``language``           Tell a text's language with character language models
 ``jaccard``            Join documents on shared word n-grams and drop near duplicates
 ``repeats``            Cut out passages that occur more than once
+``passages``           Find the runs of words that documents share
 ``neighbour_descent``  Group near-duplicate embeddings
 ``prefix_forest``      Search embeddings for the largest inner products
 ``pii``                Find and redact personal data, also where it is disguised

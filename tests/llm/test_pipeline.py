@@ -68,6 +68,22 @@ def test_digests(spark, tmp_path):
         (2, 0, 0, 0, 0, nothing, "", 0),
     ]
     assert sorted(queries.repeated_passages(spark, str(tmp_path)).collect())[1:] == [
-        (2, 0, 0, 0, nothing), (3, 403, 401, 1, sha256(b"<>").hexdigest())
+        (2, 0, 0, 0, nothing, 0), (3, 403, 401, 1, sha256(b"<>").hexdigest(), 0)
     ]
     assert sorted(queries.token_round_trip(spark, str(tmp_path)).collect())[1] == (2, 0, nothing, nothing)
+
+
+def test_shared_passages_too_short_to_remove_are_reported(spark, tmp_path):
+    # The passages are made up for the test.
+    def passage(letter, count):
+        return " ".join(f"{letter}{number}" for number in range(count))
+
+    enough, short, long = passage("a", 51), passage("b", 50), passage("c", 120)
+    texts = [f"one {enough} two", f"three {enough}", f"four {short} five", f"six {short} seven", long, None]
+    rows = [*enumerate(texts), (4, long), (None, enough)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_shared_words"]
+    assert found.select("doc_id", "n_removed", "n_shared_words").orderBy("doc_id").collect() == [
+        (None, 0, 51), (0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), *[(4, len(long), 120)] * 2, (5, 0, 0)
+    ]
